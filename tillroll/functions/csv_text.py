@@ -21,7 +21,7 @@ _QUOTED_FIELD = r'(?<![^,])(?:"[^"]*+")++(?![^,])'
 
 def is_blank(line: ColumnLike) -> Column:
     """The line is empty or only ASCII white space."""
-    return F.btrim(line, F.lit(" \t\n\v\f\r")) == ""
+    return ~as_column(line).rlike(r"\S")
 
 
 def is_record(line_no: ColumnLike = "line_no", line: ColumnLike = "line") -> Column:

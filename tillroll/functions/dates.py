@@ -8,24 +8,24 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampType
 
-from tillroll.functions.columns import ColumnLike, as_column, floor_div
+from tillroll.functions.columns import ColumnLike, all_of, as_column, floor_div
 
 SECOND_MICROS = 1_000_000
 MINUTE_MICROS = 60 * SECOND_MICROS
 HOUR_MICROS = 60 * MINUTE_MICROS
 DAY_MICROS = 24 * HOUR_MICROS
 
+# The patterns fix the shape of a text. The cast that follows rejects impossible values.
 _YEAR = r"(?!0000)\d{4}"
-_HOUR = r"(?:[01]\d|2[0-3])"
-_SIXTY = r"[0-5]\d"
-_ISO_CLOCK = rf"{_YEAR}-\d\d-\d\d[T ]{_HOUR}:{_SIXTY}:{_SIXTY}(?:\.\d{{1,6}})?"
+_ISO_CLOCK = rf"{_YEAR}-\d\d-\d\d[T ]\d\d:\d\d:\d\d"
+_FRACTION = r"(?:\.\d{1,6})?"
 
 _ISO_DAY = rf"^\s*({_YEAR}-\d\d?-\d\d?)(?!\d)"
 _DAY_FIRST_DAY = rf"(?s)^\s*(\d\d?)/(\d\d?)/({_YEAR})(?!\d).*"
-_ZONED_INSTANT = rf"^{_ISO_CLOCK}(?:Z|[+-](?:(?:0\d|1[0-7]):{_SIXTY}|18:00))\z"
-_UNZONED_INSTANT = rf"^{_ISO_CLOCK}\z"
-_DAY_FIRST_INSTANT = rf"^(\d\d?)/(\d\d?)/({_YEAR}) ((?:\d|{_HOUR}):{_SIXTY})\z"
-_ID_CLOCK = rf"^({_YEAR})(\d\d)(\d\d)({_HOUR})({_SIXTY})({_SIXTY})(\d{{6}})\d{{3}}\z"
+_ZONED_INSTANT = rf"^ *{_ISO_CLOCK}{_FRACTION}(?:Z|[+-]\d\d:\d\d) *\z"
+_UNZONED_INSTANT = rf"^ *{_ISO_CLOCK}{_FRACTION} *\z"
+_DAY_FIRST_INSTANT = rf"^ *(\d\d?)/(\d\d?)/({_YEAR}) (\d\d?:\d\d) *\z"
+_ID_CLOCK = rf"^({_YEAR})(\d\d)(\d\d)(\d\d)(\d\d)(\d\d)(\d{{6}})\d{{3}}\z"
 _STANDARD_TEXT = r"^(\d{4})-(\d\d)-(\d\d)T(\d\d:\d\d):\d\dZ\z"
 
 
@@ -35,13 +35,17 @@ def _rewritten(text: Column, pattern: str, replacement: str) -> Column:
 
 def iso_day(text: ColumnLike) -> Column:
     """The real date that leads the text as year-month-day, else null. The rest is ignored."""
-    found = F.regexp_extract(text, _ISO_DAY, 1)
-    return F.nullif(found, F.lit("")).try_cast("date")
+    # Nearly all texts look like 2024-03-05T08:00:00Z, and those are cut without a pattern.
+    marks = {1: "2", 5: "-", 8: "-", 11: "T"}
+    is_usual = all_of(F.substring(text, place, 1) == mark for place, mark in marks.items())
+    found = F.nullif(F.regexp_extract(text, _ISO_DAY, 1), F.lit(""))
+    return F.when(is_usual, F.substring(text, 1, 10)).otherwise(found).try_cast("date")
 
 
 def day_first_day(text: ColumnLike) -> Column:
     """The real date that leads the text as day/month/year, so ``05/03/2024`` is 5 March."""
-    return _rewritten(as_column(text), _DAY_FIRST_DAY, "$3-$2-$1").try_cast("date")
+    text = as_column(text)
+    return F.when(text.contains("/"), _rewritten(text, _DAY_FIRST_DAY, "$3-$2-$1")).try_cast("date")
 
 
 def purchase_day(text: ColumnLike = "transaction_date") -> Column:
@@ -54,10 +58,10 @@ def purchase_instant(text: ColumnLike = "transaction_date") -> Column:
 
     Accepted are ``d/M/yyyy H:mm`` and ``yyyy-MM-dd[T ]HH:mm:ss[.ffffff][Z|+HH:mm|-HH:mm]``.
     """
-    text = F.trim(text)
+    text = as_column(text)
     zoned = (
         F.when(text.rlike(_ZONED_INSTANT), text)
-        .when(text.rlike(_UNZONED_INSTANT), F.concat(text, F.lit("Z")))
+        .when(text.rlike(_UNZONED_INSTANT), F.concat(F.rtrim(text), F.lit("Z")))
         .otherwise(_rewritten(text, _DAY_FIRST_INSTANT, "$3-$2-$1T$4:00Z"))
     )
     return zoned.try_cast(TimestampType())

@@ -49,6 +49,12 @@ def tally(purchases: DataFrame, *keys: ColumnLike) -> DataFrame:
     )
 
 
+def single_tallies(purchases: DataFrame, *keys: ColumnLike) -> DataFrame:
+    """Each purchase as a tally of one, to be combined with stored tallies in a single shuffle."""
+    one = F.lit(1).cast("bigint").alias("transactions")
+    return purchases.select(*keys, one, money.exact("amount").alias("spend"))
+
+
 def combine_tallies(tallies: DataFrame, *keys: ColumnLike) -> DataFrame:
     """Add up the results of :func:`tally` that share a key."""
     return tallies.groupBy(*keys).agg(

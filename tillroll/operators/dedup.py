@@ -1,40 +1,35 @@
-"""Keeping one whole row per key.
+"""Keeping one whole row per key. Null is a key value like any other.
 
-These are aggregations rather than windows, so every task reduces its own rows before the shuffle
-and a key with millions of copies arrives as one row per task. Null is a key value like any other.
+Every task reduces its own rows before the shuffle, so a key with millions of copies arrives as
+one row per task: Spark applies a limit on ``row_number`` ahead of the shuffle, as it does an
+aggregate.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Iterable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def _keep_one(
-    rows: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[str],
-    pick: Callable[[Column, Column], Column],
-    count_as: str | None,
-) -> DataFrame:
-    others = [name for name in rows.columns if name not in keys]
-    aggregates = [pick(F.struct(*others), F.struct(*order)).alias("_kept")]
-    columns = [name if name in keys else F.col("_kept")[name].alias(name) for name in rows.columns]
-    if count_as:
-        aggregates.append(F.count("*").alias(count_as))
-        columns.append(count_as)
-    return rows.groupBy(*keys).agg(*aggregates).select(*columns)
-
-
-def keep_first(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], count_as: str | None = None
-) -> DataFrame:
-    """Each key's least row by ``order``; ``count_as`` names a column for the key's row count."""
-    return _keep_one(rows, keys, order, F.min_by, count_as)
-
-
-def keep_last(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], count_as: str | None = None
-) -> DataFrame:
+def _keep_one(rows: DataFrame, keys: Sequence[str], order: Iterable[Column]) -> DataFrame:
+    place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+    return rows.withColumn("_place", place).where(F.col("_place") == 1).drop("_place")
+
+
+def keep_first(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Each key's least row by ``order``."""
+    return _keep_one(rows, keys, map(F.asc, order))
+
+
+def keep_last(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Each key's greatest row by ``order``, in which null is lowest and NaN highest."""
-    return _keep_one(rows, keys, order, F.max_by, count_as)
+    return _keep_one(rows, keys, map(F.desc, order))
+
+
+def keep_first_counted(rows: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
+    """:func:`keep_first` by a column without nulls, with the key's number of ``copies``."""
+    others = F.struct(*[name for name in rows.columns if name not in keys])
+    kept = rows.groupBy(*keys).agg(
+        F.min_by(others, order).alias("_kept"), F.count("*").alias("copies")
+    )
+    return kept.select(*keys, "_kept.*", "copies").select(*rows.columns, "copies")

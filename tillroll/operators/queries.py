@@ -7,7 +7,7 @@ from tillroll.functions import money
 from tillroll.functions.dates import day_first_day, iso_day, purchase_day
 from tillroll.functions.rules import has_customer, is_finite, is_positive
 from tillroll.operators import cleaning
-from tillroll.operators.dedup import keep_first
+from tillroll.operators.dedup import keep_first_counted
 from tillroll.schemas import LANDING_HEADER, TRANSACTION_COLUMNS, TRANSACTION_KEY
 from tillroll.sources.datasets import load
 
@@ -22,7 +22,7 @@ def _days(spark: SparkSession, data_dir: str, **days: Column) -> DataFrame:
 
 def dedup_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each transaction id's first row, valid or not, and its number of ``copies``."""
-    return keep_first(_raw(spark, data_dir), TRANSACTION_KEY, ["seq"], count_as="copies")
+    return keep_first_counted(_raw(spark, data_dir), TRANSACTION_KEY, "seq")
 
 
 def clean_transactions(spark: SparkSession, data_dir: str) -> DataFrame:

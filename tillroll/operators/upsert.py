@@ -1,4 +1,4 @@
-"""Merging changes into keyed rows. Each merge is one partially aggregated shuffle."""
+"""Merging changes into keyed rows. Tasks reduce their own rows before every shuffle."""
 
 from collections.abc import Sequence
 
@@ -23,6 +23,17 @@ def replace_rows(
     return keep_last(stacked, keys, ["_is_change", *order]).select(*stored.columns)
 
 
+def replace_rows_gathered(
+    stored: DataFrame, changes: DataFrame, keys: Sequence[str], order: Sequence[str]
+) -> DataFrame:
+    """:func:`replace_rows`, with the rows that share the first key column in one task.
+
+    The changes are reduced by themselves, so that the stored rows are shuffled only once.
+    """
+    stacked = _stacked(stored, keep_last(changes, keys, order), order=[]).repartition(keys[0])
+    return keep_last(stacked, keys, ["_is_change"]).select(*stored.columns)
+
+
 def replace_older_rows(
     stored: DataFrame, changes: DataFrame, keys: Sequence[str], order: Sequence[str]
 ) -> DataFrame:

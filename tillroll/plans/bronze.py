@@ -7,40 +7,35 @@ from pyspark.sql import functions as F
 
 from tillroll.operators.dedup import keep_first
 from tillroll.plans.reports import StageReport
-from tillroll.schemas import TRANSACTION_COLUMNS, TRANSACTION_KEY
+from tillroll.schemas import TRANSACTION_KEY
+from tillroll.session import default_settings
 from tillroll.sources import landing
+from tillroll.sources.connectors import open_lake
 from tillroll.sources.scratch import staged
-from tillroll.sources.tables import Table
 
 logger = logging.getLogger(__name__)
 
 
-def rebuild_bronze(spark: SparkSession, landing_folder: str, bronze: str) -> StageReport:
+def rebuild_bronze(
+    spark: SparkSession, landing_folder: str, bronze: str, run_id: int = 1
+) -> StageReport:
     """Replace the raw table with every record of the landing folder, unfiltered."""
-    with landing.many_small_files(spark):
-        written = Table(spark, bronze).replace(landing.read_records(spark, landing_folder))
+    with default_settings(spark, landing.small_file_settings(spark)):
+        records = landing.read_records(spark, landing_folder, landing.Load(run_id))
+        written = open_lake(spark, bronze).replace(records)
     return StageReport("bronze", written, written, 0, written).logged()
 
 
-def append_run(bronze: Table, records: DataFrame) -> tuple[int, int]:
-    """Append landing records to a growing raw table as its next run.
+def next_load(spark: SparkSession, bronze: str) -> landing.Load:
+    """The load that follows all the rows of a growing raw table."""
+    table = open_lake(spark, bronze)
+    return landing.Load.after(table.read()) if table.exists() else landing.Load()
 
-    They get numeric ``seq`` values after all stored ones, in their order of arrival and with gaps.
-    Returns the run's id and the number of rows appended.
-    """
-    last_seq = last_run = 0
-    if bronze.exists():
-        highest = [F.zeroifnull(F.max(name)) for name in ("seq", "run_id")]
-        last_seq, last_run = bronze.read().agg(*highest).first()
-    run_id = last_run + 1
-    rows = records.orderBy("seq").select(
-        (F.monotonically_increasing_id() + last_seq + 1).alias("seq"),
-        F.col("file_id").alias("batch_id"),
-        F.lit(run_id).cast("bigint").alias("run_id"),
-        "landed_at",
-        *TRANSACTION_COLUMNS,
-    )
-    return run_id, bronze.append(rows)
+
+def append_records(records: DataFrame, bronze: str) -> int:
+    """Append records to a raw table, which need not keep all their columns."""
+    table = open_lake(records.sparkSession, bronze)
+    return table.append(records.select(*table.read().columns) if table.exists() else records)
 
 
 def append_new_transactions(
@@ -51,18 +46,19 @@ def append_new_transactions(
     Records without an id go to ``quarantine``. Returns the appended rows as stored; a second
     call appends none.
     """
-    table = Table(spark, bronze)
+    table, load = open_lake(spark, bronze), next_load(spark, bronze)
     has_id = F.col("transaction_id").isNotNull()
     with (
-        landing.many_small_files(spark),
-        staged(spark, landing.read_records(spark, landing_folder)) as (records, read),
+        default_settings(spark, landing.small_file_settings(spark)),
+        staged(spark, landing.read_records(spark, landing_folder, load)) as (records, read),
     ):
-        set_aside = Table(spark, quarantine).replace(records.where(~has_id))
+        set_aside = open_lake(spark, quarantine).replace(records.where(~has_id))
         unseen = keep_first(records.where(has_id), TRANSACTION_KEY, ["seq"])
         if table.exists():
             stored_ids = table.read().select(*TRANSACTION_KEY).distinct()
-            unseen = unseen.join(stored_ids, TRANSACTION_KEY, "left_anti")
-        run_id, appended = append_run(table, unseen)
+            # Both sides are shuffled by id already, and neither is small.
+            unseen = unseen.join(stored_ids.hint("merge"), TRANSACTION_KEY, "left_anti")
+        appended = append_records(unseen, bronze)
     skipped = read - appended - set_aside
     logger.info("bronze: %d rows appended, %d skipped, %d set aside", appended, skipped, set_aside)
-    return table.read().where(F.col("run_id") == run_id)
+    return table.read().where(F.col("run_id") == load.run_id)

@@ -53,7 +53,7 @@ def etl_stages(
     """The four jobs of a run, in order. Each may be repeated without harm."""
     bronze, silver, quarantine = warehouse.bronze, warehouse.silver, warehouse.quarantine
     return {
-        "bronze": partial(rebuild_bronze, spark, landing_folder, bronze),
+        "bronze": partial(rebuild_bronze, spark, landing_folder, bronze, run_id),
         "serve_transactions": partial(
             serve_transactions,
             spark,
@@ -63,7 +63,7 @@ def etl_stages(
         ),
         "silver": partial(append_daily_totals, spark, bronze, silver, run_id),
         _LAST_STAGE: partial(
-            serve_totals, spark, silver, warehouse.served_totals, quarantine(SERVED_TOTALS)
+            serve_totals, spark, silver, warehouse.served_totals, quarantine(SERVED_TOTALS), run_id
         ),
     }
 
@@ -95,6 +95,7 @@ def run_etl(spark: SparkSession, landing_folder: str, warehouse: Warehouse) -> l
 
     Returns the row counts of all four stages.
     """
-    set_up_serving(spark, warehouse)
+    if not warehouse.uses_cassandra:
+        set_up_serving(spark, warehouse)
     journal = Journal.current(spark, warehouse)
     return run_stages(etl_stages(spark, landing_folder, warehouse, journal.run_id), journal)

@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 from tillroll.functions import money
 from tillroll.functions.rules import is_finite
 from tillroll.operators.cleaning import clean_with_day, sum_by_customer_day
-from tillroll.operators.dedup import keep_last
 from tillroll.operators.upsert import replace_rows
-from tillroll.plans.serving import NEWEST_TOTAL, TOTALS_LAYOUT, totals_table
+from tillroll.plans.serving import TOTALS_LAYOUT, totals_table
 from tillroll.schemas import TOTALS_COLUMNS, TOTALS_KEY
+from tillroll.sources.connectors import open_lake
 from tillroll.sources.tables import Layout, Table
 
 CLUSTERED_LAYOUT = Layout(TOTALS_LAYOUT.partition_key, TOTALS_LAYOUT.newest_first)
@@ -34,13 +34,24 @@ def cluster_totals(spark: SparkSession, totals: str, clustered: str) -> DataFram
     return stored.select(*TOTALS_COLUMNS, row_no.alias("row_no"), "file_name", "file_position")
 
 
+def _one_per_run(silver: DataFrame) -> DataFrame:
+    """Each key's total in each run. Of a retried run's several ``copies`` the greatest counts."""
+    return silver.groupBy(*TOTALS_KEY, "run_id").agg(
+        F.max("daily_total").alias("daily_total"), F.count("*").alias("copies")
+    )
+
+
 def compact_totals(spark: SparkSession, silver: str, compacted: str) -> DataFrame:
     """Shrink silver to its newest row per customer and day, stored with one partition per day.
 
     ``merged_rows`` counts the rows that a key had. Serving the result equals serving silver.
     """
-    rows = Table(spark, silver).read().select(*TOTALS_COLUMNS, "run_id")
-    newest = keep_last(rows, TOTALS_KEY, NEWEST_TOTAL, count_as="merged_rows")
+    per_key = _one_per_run(open_lake(spark, silver).read()).groupBy(*TOTALS_KEY)
+    newest = per_key.agg(
+        F.max_by("daily_total", "run_id").alias("daily_total"),
+        F.max("run_id").alias("run_id"),
+        F.sum("copies").alias("merged_rows"),
+    )
     target = Table(spark, compacted, COMPACTED_LAYOUT)
     # Rebalancing gives few, large files per day and still spreads a heavy day over many tasks.
     target.replace(newest.hint("rebalance", "transaction_date"))
@@ -53,8 +64,7 @@ def total_versions(silver: DataFrame) -> DataFrame:
     is_first = F.lag("run_id").over(by_run).isNull()
     is_changed = ~F.lag("daily_total").over(by_run).eqNullSafe(F.col("daily_total"))
     return (
-        silver.groupBy(*TOTALS_KEY, "run_id")
-        .agg(F.max("daily_total").alias("daily_total"))
+        _one_per_run(silver)
         .withColumn("starts_version", is_first | is_changed)
         .where("starts_version")
         .select(
@@ -70,7 +80,7 @@ def total_versions(silver: DataFrame) -> DataFrame:
 def write_total_history(spark: SparkSession, silver: str, history: str) -> DataFrame:
     """Store :func:`total_versions` of silver as a table, and return it."""
     target = Table(spark, history)
-    target.replace(total_versions(Table(spark, silver).read()))
+    target.replace(total_versions(open_lake(spark, silver).read()))
     return target.read()
 
 
@@ -85,10 +95,11 @@ def backfill_totals(
     if first_day > last_day:
         raise ValueError(f"the range {first_day} to {last_day} is reversed")
     in_range = F.col("transaction_date").between(first_day, last_day)
-    recomputed = sum_by_customer_day(clean_with_day(Table(spark, bronze).read()).where(in_range))
+    purchases = clean_with_day(open_lake(spark, bronze).read())
+    recomputed = sum_by_customer_day(purchases.where(in_range))
     target = totals_table(spark, served)
     touched = target.partitions_of(target.read().where(in_range))
-    target.replace(target.read(touched).where(~in_range).unionByName(recomputed), touched)
+    target.rewrite(touched, lambda stored: stored.where(~in_range).unionByName(recomputed))
     return target.read()
 
 
@@ -99,17 +110,22 @@ def add_to_archive(archive: Table, totals: DataFrame) -> None:
     because it was restated, therefore replaces its earlier self and is not counted twice.
     """
     month_start = F.trunc("transaction_date", "month").alias("month_start")
-    touched = None
+
+    def by_month(days: DataFrame) -> DataFrame:
+        return days.groupBy("customer_id", month_start).agg(
+            F.count("*").alias("day_count"),
+            money.total(F.when(is_finite("daily_total"), F.col("daily_total"))).alias("total"),
+            F.sort_array(F.collect_list(F.struct("transaction_date", "daily_total"))).alias("days"),
+        )
+
+    def added(stored: DataFrame) -> DataFrame:
+        archived = stored.select("customer_id", F.inline("days"))
+        return by_month(replace_rows(archived, totals, TOTALS_KEY, order=[]))
+
     if archive.exists():
-        touched = archive.partitions_of(totals.select(month_start))
-        archived = archive.read(touched).select("customer_id", F.inline("days"))
-        totals = replace_rows(archived, totals, TOTALS_KEY, order=[])
-    months = totals.groupBy("customer_id", month_start).agg(
-        F.count("*").alias("day_count"),
-        money.total(F.when(is_finite("daily_total"), F.col("daily_total"))).alias("total"),
-        F.sort_array(F.collect_list(F.struct("transaction_date", "daily_total"))).alias("days"),
-    )
-    archive.replace(months, touched)
+        archive.rewrite(archive.partitions_of(totals.select(month_start)), added)
+    else:
+        archive.append(by_month(totals.repartition("customer_id")))
 
 
 def archive_totals(
@@ -124,8 +140,7 @@ def archive_totals(
     serving, archiving = totals_table(spark, served), Table(spark, archive, ARCHIVE_LAYOUT)
     old = serving.read().where(is_old)
     add_to_archive(archiving, old)
-    touched = serving.partitions_of(old)
-    serving.replace(serving.read(touched).where(~is_old), touched)
+    serving.rewrite(serving.partitions_of(old), lambda stored: stored.where(~is_old))
 
     days = serving.read().select(
         F.lit("served"), "customer_id", "transaction_date", F.lit(1), "daily_total"

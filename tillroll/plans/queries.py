@@ -10,14 +10,14 @@ from contextlib import suppress
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.functions.csv_text import is_record
 from tillroll.operators.upsert import replace_rows
 from tillroll.plans import bronze, etl, lookups, maintenance, serving, silver
 from tillroll.plans.reports import StageReport, reports_as_rows
 from tillroll.plans.warehouse import SERVED_TOTALS, SERVED_TRANSACTIONS, Warehouse
 from tillroll.schemas import TOTALS_COLUMNS, TOTALS_KEY, TRANSACTION_COLUMNS, TRANSACTION_KEY
-from tillroll.sources import landing
+from tillroll.sources import deliveries, landing
 from tillroll.sources.datasets import load, location
+from tillroll.sources.queries import by_file_and_record, restored_landing_folder
 from tillroll.sources.scratch import scratch_folder
 from tillroll.sources.tables import Table
 
@@ -45,12 +45,6 @@ def _serving_warehouse(spark: SparkSession, data_dir: str, *names: str) -> Wareh
     return warehouse
 
 
-def _landing_folder(spark: SparkSession, data_dir: str) -> str:
-    folder = scratch_folder(spark, "landing")
-    landing.restore_files(load(spark, data_dir, "landing_lines"), folder)
-    return folder
-
-
 def _beside_served_totals(totals: DataFrame, warehouse: Warehouse) -> DataFrame:
     served = Table(totals.sparkSession, warehouse.served_totals).read()
     joined = totals.join(served.withColumnRenamed("daily_total", "served_total"), TOTALS_KEY, "left")
@@ -70,9 +64,8 @@ def create_serving_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 def ingest_landing_to_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw table after loading every landing file, with each record's file and position."""
     warehouse = _empty_warehouse(spark)
-    bronze.rebuild_bronze(spark, _landing_folder(spark, data_dir), warehouse.bronze)
-    stored = Table(spark, warehouse.bronze).read()
-    return stored.select("file_id", "record_no", *TRANSACTION_COLUMNS)
+    bronze.rebuild_bronze(spark, restored_landing_folder(spark, data_dir), warehouse.bronze)
+    return by_file_and_record(Table(spark, warehouse.bronze).read())
 
 
 def _serve_transactions(spark: SparkSession, data_dir: str, keep_known_fields: bool) -> DataFrame:
@@ -102,7 +95,7 @@ def daily_customer_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse, run_id = _empty_warehouse(spark), 1
     raw = location(data_dir, "bronze_transactions")
     silver.append_daily_totals(spark, raw, warehouse.silver, run_id)
-    return silver.read_run(spark, warehouse.silver, run_id).select(*TOTALS_COLUMNS)
+    return serving.read_run(spark, warehouse.silver, run_id).select(*TOTALS_COLUMNS)
 
 
 def serve_daily_totals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -134,14 +127,15 @@ def upsert_daily_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 def etl_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
     """The served totals after one whole run over the landing files."""
     warehouse = _serving_warehouse(spark, data_dir, SERVED_TRANSACTIONS, SERVED_TOTALS)
-    etl.run_etl(spark, _landing_folder(spark, data_dir), warehouse)
+    etl.run_etl(spark, restored_landing_folder(spark, data_dir), warehouse)
     return Table(spark, warehouse.served_totals).read()
 
 
 def stage_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows that each job of one whole run reads, sends, sets aside and leaves stored."""
     warehouse = _serving_warehouse(spark, data_dir, SERVED_TRANSACTIONS, SERVED_TOTALS)
-    return reports_as_rows(spark, etl.run_etl(spark, _landing_folder(spark, data_dir), warehouse))
+    reports = etl.run_etl(spark, restored_landing_folder(spark, data_dir), warehouse)
+    return reports_as_rows(spark, reports)
 
 
 def etl_rerun_with_new_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -150,7 +144,7 @@ def etl_rerun_with_new_files(spark: SparkSession, data_dir: str) -> DataFrame:
     lines = load(spark, data_dir, "landing_lines")
     is_last_delivery = F.col("run_id") == lines.agg(F.max("run_id")).first()[0]
     for delivered in (~is_last_delivery, is_last_delivery):
-        landing.restore_files(lines.where(delivered), folder)
+        deliveries.restore_files(lines.where(delivered), folder)
         etl.run_etl(spark, folder, warehouse)
     stored = Table(spark, warehouse.silver).read()
     run_no = F.col("run_id").cast("int").alias("run_no")
@@ -162,7 +156,7 @@ def etl_restart_after_failure(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The run stops at the worst moment: silver has its new totals, but the journal does not say so.
     """
-    warehouse, folder = _empty_warehouse(spark), _landing_folder(spark, data_dir)
+    warehouse, folder = _empty_warehouse(spark), restored_landing_folder(spark, data_dir)
     journal = etl.Journal.current(spark, warehouse)
     stages = etl.etl_stages(spark, folder, warehouse, journal.run_id)
 
@@ -181,34 +175,29 @@ def etl_restart_after_failure(spark: SparkSession, data_dir: str) -> DataFrame:
     return _beside_served_totals(totals, warehouse)
 
 
-def _growing_bronze(spark: SparkSession, data_dir: str, warehouse: Warehouse) -> Table:
+def _loaded_warehouse(spark: SparkSession, data_dir: str) -> Warehouse:
+    """A new warehouse whose raw table starts as the data folder's."""
+    warehouse = _empty_warehouse(spark)
     schema = load(spark, data_dir, "bronze_transactions").schema
-    return Table(spark, warehouse.bronze).create(schema, location(data_dir, "bronze_transactions"))
+    Table(spark, warehouse.bronze).create(schema, location(data_dir, "bronze_transactions"))
+    return warehouse
 
 
 def incremental_bronze_append(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows that the landing files add to the raw table: one per id that it lacked."""
-    warehouse = _empty_warehouse(spark)
-    raw = _growing_bronze(spark, data_dir, warehouse)
-    appended = bronze.append_new_transactions(
-        spark, _landing_folder(spark, data_dir), raw.location, warehouse.quarantine("bronze")
-    )
+    warehouse, folder = _loaded_warehouse(spark, data_dir), restored_landing_folder(spark, data_dir)
+    quarantine = warehouse.quarantine("bronze")
+    appended = bronze.append_new_transactions(spark, folder, warehouse.bronze, quarantine)
     return appended.select(*TRANSACTION_COLUMNS, F.col("batch_id").alias("file_id"))
 
 
 def incremental_totals_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored totals of bronze that change when the landing records are added to it."""
-    warehouse = _empty_warehouse(spark)
-    raw, totals = _growing_bronze(spark, data_dir, warehouse), f"{warehouse.root}/running_totals"
-    silver.refresh_totals(spark, raw.location, totals)
-    records = landing.parse_lines(
-        load(spark, data_dir, "landing_lines").where(is_record()),
-        F.struct("file_id", "line_no").alias("seq"),
-        "file_id",
-        F.current_timestamp().alias("landed_at"),
-    )
-    bronze.append_run(raw, records)
-    return silver.refresh_totals(spark, raw.location, totals)
+    warehouse, lines = _loaded_warehouse(spark, data_dir), load(spark, data_dir, "landing_lines")
+    raw, totals = warehouse.bronze, warehouse.derived("running_totals")
+    silver.refresh_totals(spark, raw, totals)
+    bronze.append_records(landing.records_of_archive(lines, bronze.next_load(spark, raw)), raw)
+    return silver.refresh_totals(spark, raw, totals)
 
 
 def transaction_lookup(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,24 +4,28 @@ Both are split by month. An upsert reads and rewrites only the months that it ch
 cost follows the span of the changes and not the age of the table.
 """
 
-from collections.abc import Callable, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.functions.columns import all_of
-from tillroll.operators.upsert import replace_known_fields, replace_rows
+from tillroll.operators.upsert import replace_known_fields, replace_rows, replace_rows_gathered
 from tillroll.plans.reports import StageReport
 from tillroll.plans.warehouse import SERVED_TOTALS, SERVED_TRANSACTIONS, Warehouse
-from tillroll.schemas import TOTALS_SCHEMA, TRANSACTION_KEY, TRANSACTION_SCHEMA
+from tillroll.schemas import TOTALS_KEY, TOTALS_SCHEMA, TRANSACTION_KEY, TRANSACTION_SCHEMA
 from tillroll.session import literal_rows
 from tillroll.sources import files
+from tillroll.sources.connectors import CASSANDRA, CassandraTable, cql_table, open_lake
 from tillroll.sources.tables import Layout, Stamp, Table
 
 # An id starts with the year and month of its issue. Ids that do not share one partition.
 TRANSACTIONS_LAYOUT = Layout(
     partition_key=TRANSACTION_KEY,
-    split_by="nullif(regexp_extract(transaction_id, '^20[0-9]{2}(0[1-9]|1[0-2])', 0), '')",
+    split_by=(
+        "CASE WHEN transaction_id RLIKE '^20[0-9][0-9](0[1-9]|1[0-2])'"
+        " THEN int(left(transaction_id, 6)) END"
+    ),
 )
 TOTALS_LAYOUT = Layout(
     partition_key=["customer_id"],
@@ -32,8 +36,6 @@ TOTALS_LAYOUT = Layout(
 # The newest run's total wins. A retried run may have left two, of which the greater does.
 NEWEST_TOTAL = ["run_id", "daily_total"]
 
-Merge = Callable[[DataFrame, DataFrame, Sequence[str], Sequence[str]], DataFrame]
-
 
 class NullKeyError(ValueError):
     """Rows without a key were sent to a keyed table, and there is no quarantine for them."""
@@ -42,17 +44,19 @@ class NullKeyError(ValueError):
 def transactions_table(
     spark: SparkSession, location: str, starting_from: str | None = None
 ) -> Table:
-    """The table keyed by transaction id, created if absent."""
+    """The Parquet table keyed by transaction id, created if absent."""
     return Table(spark, location, TRANSACTIONS_LAYOUT).create(TRANSACTION_SCHEMA, starting_from)
 
 
 def totals_table(spark: SparkSession, location: str, starting_from: str | None = None) -> Table:
-    """The table keyed by customer and day, newest day first, created if absent."""
+    """The Parquet table keyed by customer and day, newest day first, created if absent."""
     return Table(spark, location, TOTALS_LAYOUT).create(TOTALS_SCHEMA, starting_from)
 
 
 def set_up_serving(spark: SparkSession, warehouse: Warehouse) -> dict[str, Table]:
     """Create whatever is absent of the namespace and its two tables. Safe to repeat."""
+    if warehouse.uses_cassandra:
+        raise ValueError("a CQL store is set up by running the statements of serving_cql in it")
     files.make_folder(spark, warehouse.serving)
     return {
         SERVED_TRANSACTIONS: transactions_table(spark, warehouse.served_transactions),
@@ -60,6 +64,16 @@ def set_up_serving(spark: SparkSession, warehouse: Warehouse) -> dict[str, Table
     }
 
 
+def serving_cql(keyspace: str, replicas: int = 3) -> list[str]:
+    """The statements that do what :func:`set_up_serving` does, in a store that speaks CQL."""
+    replication = f"{{'class': 'NetworkTopologyStrategy', 'replication_factor': {replicas}}}"
+    return [
+        f"CREATE KEYSPACE IF NOT EXISTS {keyspace} WITH replication = {replication};",
+        cql_table(f"{keyspace}.{SERVED_TRANSACTIONS}", TRANSACTION_SCHEMA, TRANSACTIONS_LAYOUT),
+        cql_table(f"{keyspace}.{SERVED_TOTALS}", TOTALS_SCHEMA, TOTALS_LAYOUT),
+    ]
+
+
 def describe_serving(spark: SparkSession, warehouse: Warehouse) -> DataFrame:
     """One row per column of each table in the serving namespace, as it is stored."""
     described = []
@@ -79,49 +93,44 @@ def describe_serving(spark: SparkSession, warehouse: Warehouse) -> DataFrame:
     )
 
 
-def _set_aside(quarantine: Table, rows: DataFrame, stamp: Stamp | None) -> None:
-    if stamp is None:
-        quarantine.replace(rows)
-    else:
-        quarantine.append(rows.subtract(quarantine.create(rows.schema).read()), stamp)
+class Changes(NamedTuple):
+    """The rows that may be sent to a keyed table, and the partitions that they belong to."""
 
+    rows: DataFrame
+    partitions: list[str]
+    sent: int
+    set_aside: int
 
-def upsert(
-    target: Table,
-    changes: DataFrame,
-    order: Sequence[str],
-    quarantine: str | None = None,
-    merge: Merge = replace_rows,
-    stamp: Stamp | None = None,
-) -> tuple[int, int]:
-    """Merge changes into a keyed table; returns how many were sent and how many set aside.
-
-    Keys are checked before anything is written. Rows with a null key go to the ``quarantine``
-    table, or raise :class:`NullKeyError` if there is none. Without a ``stamp`` the changes are
-    a whole source, whose keyless rows replace the quarantine's. With one they are an increment,
-    and only rows that the quarantine lacks are added.
+    def report(self, stage: str, rows_stored: int) -> StageReport:
+        """Log and return the counts of a job that has sent these changes."""
+        rows_read = self.sent + self.set_aside
+        return StageReport(stage, rows_read, self.sent, self.set_aside, rows_stored).logged()
+
+
+def check_keys(
+    rows: DataFrame, layout: Layout, quarantine: str | None, stamp: Stamp | None = None
+) -> Changes:
+    """Set aside the rows that have a null key, before anything is written to a keyed table.
+
+    They go to the ``quarantine`` table, or raise :class:`NullKeyError` if there is none. Without
+    a ``stamp`` the rows are a whole source, whose keyless rows replace the quarantine's. With one
+    they are an increment, and only those that the quarantine lacks are added.
     """
-    layout = target.layout
     has_key = all_of(F.col(name).isNotNull() for name in layout.key)
-    sent, set_aside, touched = changes.agg(
-        F.count_if(has_key),
-        F.count_if(~has_key),
-        F.collect_set(F.when(has_key, layout.partition())),
-    ).first()
+    counts = layout.count_by_partition(rows, has_key.alias("has_key")).collect()
+    keyed = {row["part"]: row["count"] for row in counts if row["has_key"]}
+    set_aside = sum(row["count"] for row in counts if not row["has_key"])
 
     if quarantine:
-        keyless = changes.where(~has_key) if set_aside else changes.limit(0)
-        _set_aside(Table(target.spark, quarantine), keyless, stamp)
+        table = Table(rows.sparkSession, quarantine)
+        keyless = rows.where(~has_key) if set_aside else rows.limit(0)
+        if stamp:
+            table.append(keyless.subtract(table.create(rows.schema).read()), stamp)
+        else:
+            table.replace(keyless)
     elif set_aside:
-        raise NullKeyError(f"{set_aside} rows for {target.location} lack one of {layout.key}")
-
-    merged = merge(target.read(touched), changes.where(has_key), layout.key, order)
-    target.replace(merged, touched, stamp)
-    return sent, set_aside
-
-
-def _report(stage: str, target: Table, sent: int, set_aside: int) -> StageReport:
-    return StageReport(stage, sent + set_aside, sent, set_aside, target.count()).logged()
+        raise NullKeyError(f"{set_aside} rows lack one of {layout.key}")
+    return Changes(rows.where(has_key), list(keyed), sum(keyed.values()), set_aside)
 
 
 def serve_transactions(
@@ -136,19 +145,44 @@ def serve_transactions(
     An id's last row replaces the stored one whole, or with ``keep_known_fields`` field by field,
     so that a null in a resend erases nothing.
     """
-    target = transactions_table(spark, served)
+    if served.startswith(CASSANDRA):
+        target = CassandraTable(spark, served, TRANSACTIONS_LAYOUT, keep_known_fields)
+    else:
+        target = transactions_table(spark, served)
+    changes = check_keys(open_lake(spark, bronze).read(), target.layout, quarantine)
     merge = replace_known_fields if keep_known_fields else replace_rows
-    counts = upsert(target, Table(spark, bronze).read(), ["seq"], quarantine, merge)
-    return _report("serve_transactions", target, *counts)
+    target.rewrite(
+        changes.partitions, lambda stored: merge(stored, changes.rows, TRANSACTION_KEY, ["seq"])
+    )
+    return changes.report("serve_transactions", target.count())
+
+
+def read_run(spark: SparkSession, silver: str, run_id: int) -> DataFrame:
+    """The rows that one run appended to silver."""
+    return open_lake(spark, silver).read([str(run_id)]).where(F.col("run_id") == run_id)
 
 
 def serve_totals(
-    spark: SparkSession, silver: str, served: str, quarantine: str | None = None
+    spark: SparkSession,
+    silver: str,
+    served: str,
+    quarantine: str | None = None,
+    only_run: int | None = None,
 ) -> StageReport:
-    """Upsert all of silver into the table keyed by customer and day.
+    """Upsert silver into the table keyed by customer and day.
 
-    The newest total replaces the stored one; it is never added to it.
+    The newest total replaces the stored one; it is never added to it. If all earlier runs have
+    been served, ``only_run`` gives the same table without reading them again.
     """
-    target = totals_table(spark, served)
-    counts = upsert(target, Table(spark, silver).read(), NEWEST_TOTAL, quarantine)
-    return _report("serve_totals", target, *counts)
+    if served.startswith(CASSANDRA):
+        target = CassandraTable(spark, served, TOTALS_LAYOUT)
+    else:
+        target = totals_table(spark, served)
+    rows = open_lake(spark, silver).read() if only_run is None else read_run(spark, silver, only_run)
+    changes = check_keys(rows, target.layout, quarantine)
+    target.rewrite(
+        changes.partitions,
+        lambda stored: replace_rows_gathered(stored, changes.rows, TOTALS_KEY, NEWEST_TOTAL),
+        is_gathered=True,
+    )
+    return changes.report("serve_totals", target.count())

@@ -9,8 +9,9 @@ from tillroll.functions import money
 from tillroll.operators.cleaning import clean_with_day, combine_tallies, daily_totals, tally
 from tillroll.operators.joins import join_lookup
 from tillroll.plans.reports import StageReport
-from tillroll.plans.serving import TOTALS_LAYOUT
+from tillroll.plans.serving import TOTALS_LAYOUT, read_run
 from tillroll.schemas import TOTALS_KEY, TRANSACTION_KEY
+from tillroll.sources.connectors import open_lake
 from tillroll.sources.scratch import materialize
 from tillroll.sources.tables import Layout, Stamp, Table
 
@@ -22,18 +23,13 @@ RUNNING_TOTALS_LAYOUT = Layout(split_by=TOTALS_LAYOUT.split_by)
 _REFRESHED_THROUGH = "refreshed through seq"
 
 
-def read_run(spark: SparkSession, silver: str, run_id: int) -> DataFrame:
-    """The rows that one run appended to silver."""
-    return Table(spark, silver).read([str(run_id)]).where(F.col("run_id") == run_id)
-
-
 def append_daily_totals(spark: SparkSession, bronze: str, silver: str, run_id: int) -> StageReport:
     """Clean the raw table, total it per customer and day, and append the totals to silver.
 
     Silver is created if absent and keeps its earlier rows; one with other columns or types is
     refused. A run that silver already holds is not appended again, so a retry doubles nothing.
     """
-    source, target = Table(spark, bronze), Table(spark, silver, SILVER_LAYOUT)
+    source, target = open_lake(spark, bronze), open_lake(spark, silver, SILVER_LAYOUT)
     written = read_run(spark, silver, run_id).count() if target.exists() else 0
     if not written:
         run = {"run_id": F.lit(run_id).cast("bigint"), "run_at": F.current_timestamp()}
@@ -51,11 +47,14 @@ def add_to_totals(totals: Table, additions: DataFrame, stamp: Stamp | None) -> D
 
     The table keeps each unrounded sum, so rounding errors never accumulate.
     """
-    totals.create(with_daily_total(additions).schema)
-    touched = totals.partitions_of(additions)
+
+    def added(stored: DataFrame) -> DataFrame:
+        both = stored.drop("daily_total").unionByName(additions)
+        return with_daily_total(combine_tallies(both, *TOTALS_KEY))
+
+    touched = totals.create(added(additions).schema).partitions_of(additions)
     before = totals.read(touched)
-    combined = combine_tallies(before.drop("daily_total").unionByName(additions), *TOTALS_KEY)
-    totals.replace(with_daily_total(combined), touched, stamp)
+    totals.rewrite(touched, added, stamp)
     return before
 
 
@@ -66,20 +65,20 @@ def refresh_totals(spark: SparkSession, bronze: str, totals: str) -> DataFrame:
     table records the highest ``seq`` that it covers, so repeating the call changes nothing.
     Returns ``added_rows``, ``old_total`` and ``new_total`` for each key that changed.
     """
-    raw, target = Table(spark, bronze).read(), Table(spark, totals, RUNNING_TOTALS_LAYOUT)
+    raw, target = open_lake(spark, bronze).read(), Table(spark, totals, RUNNING_TOTALS_LAYOUT)
     covered_seq = target.last_number(_REFRESHED_THROUGH)
     last_seq = raw.agg(F.max("seq")).first()[0]
     stamp = None if last_seq is None else Stamp(_REFRESHED_THROUGH, last_seq)
 
     if covered_seq is None:
-        target.replace(with_daily_total(tally(clean_with_day(raw), *TOTALS_KEY)), stamp=stamp)
+        target.replace(with_daily_total(tally(clean_with_day(raw), *TOTALS_KEY)), stamp)
         additions, before = target.read().drop("daily_total"), target.read([])
     else:
         is_new = F.col("seq") > covered_seq
-        spent_ids = raw.where(~is_new).select(*TRANSACTION_KEY).distinct()
-        purchases = clean_with_day(raw.where(is_new))
-        unseen = join_lookup(purchases, spent_ids, TRANSACTION_KEY, "left_anti")
-        additions = materialize(tally(unseen, *TOTALS_KEY))
+        # An earlier row spends its id, but without its other fields it adds nothing.
+        spent_ids = raw.where(~is_new).select("seq", *TRANSACTION_KEY)
+        rows = raw.where(is_new).unionByName(spent_ids, allowMissingColumns=True)
+        additions = materialize(tally(clean_with_day(rows), *TOTALS_KEY))
         before = add_to_totals(target, additions, stamp)
     logger.info("totals: refreshed from seq %s through seq %s", covered_seq, last_seq)
 

@@ -2,26 +2,37 @@
 
 from dataclasses import dataclass
 
+from tillroll.sources.connectors import CASSANDRA, DELTA
+
 SERVED_TRANSACTIONS = "customer_transactions"
 SERVED_TOTALS = "daily_customer_totals"
 
 
 @dataclass(frozen=True)
 class Warehouse:
-    """The standard locations below one root folder. The serving tables share a namespace."""
+    """The standard locations below one root folder.
+
+    Attributes:
+        root: A folder that all executors reach.
+        namespace: What the two serving tables share: a folder, or a keyspace.
+        uses_delta: The raw and silver tables are Delta Lake tables, not Parquet ones.
+        uses_cassandra: The serving tables are kept by a store that speaks CQL.
+    """
 
     root: str
     namespace: str = "dev"
+    uses_delta: bool = False
+    uses_cassandra: bool = False
 
     @property
     def bronze(self) -> str:
         """The raw table."""
-        return f"{self.root}/bronze"
+        return self._in_lake("bronze")
 
     @property
     def silver(self) -> str:
         """The totals of every run."""
-        return f"{self.root}/silver"
+        return self._in_lake("silver")
 
     @property
     def serving(self) -> str:
@@ -31,18 +42,34 @@ class Warehouse:
     @property
     def served_transactions(self) -> str:
         """Raw rows keyed by transaction id."""
-        return f"{self.serving}/{SERVED_TRANSACTIONS}"
+        return self._served(SERVED_TRANSACTIONS)
 
     @property
     def served_totals(self) -> str:
         """Totals keyed by customer and day."""
-        return f"{self.serving}/{SERVED_TOTALS}"
+        return self._served(SERVED_TOTALS)
 
     @property
     def journals(self) -> str:
         """The folder in which each run records its finished stages."""
         return f"{self.root}/runs"
 
+    def derived(self, name: str) -> str:
+        """A further table, such as an archive or a stream's result."""
+        return f"{self.root}/derived/{name}"
+
     def quarantine(self, name: str) -> str:
         """A table for rows that were set aside."""
         return f"{self.root}/quarantine/{name}"
+
+    def checkpoint(self, name: str) -> str:
+        """The folder in which a stream saves its progress."""
+        return f"{self.root}/checkpoints/{name}"
+
+    def _in_lake(self, name: str) -> str:
+        return f"{DELTA if self.uses_delta else ''}{self.root}/{name}"
+
+    def _served(self, name: str) -> str:
+        if self.uses_cassandra:
+            return f"{CASSANDRA}{self.namespace}.{name}"
+        return f"{self.serving}/{name}"

@@ -12,4 +12,4 @@ FROM bronze_transactions"""
 
 ALL_RAW_ROWS = "SELECT * FROM bronze_transactions"
 
-ALL_SILVER_ROWS = "SELECT * FROM silver_totals"
+SILVER_ROWS_TWICE = "SELECT * FROM silver_totals UNION ALL SELECT * FROM silver_totals"

@@ -1,67 +1,94 @@
-"""The landing folder: CSV files with one header line, at any depth below it.
+"""Reading the landing folder: CSV files with one header line, at any depth below it.
 
-A file below a folder named ``file_id=<number>`` has that id, and ids give the order of arrival.
-Other files have a null id; they come first and are ordered by path.
+A file named ``batch_<number>.csv``, or lying in a folder ``file_id=<number>``, has that number as
+its id, and numbers give the order of arrival. Other files come first, oldest first, and take an
+id from their path.
 
 Files are read as lines, which are then parsed with the fixed five-field schema. Spark's CSV
 source cannot tell a line's position, and the position decides which copy of a transaction counts.
+A small file is read in one go, so numbering its lines needs no shuffle. A large one is split over
+many tasks.
 """
 
-import uuid
-from collections.abc import Callable, Sequence
-from contextlib import AbstractContextManager
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from tillroll.functions.columns import ColumnLike
-from tillroll.functions.csv_text import CSV_DIALECT, is_blank, is_record, split_fields, typed_fields
+from tillroll.functions.csv_text import is_blank, is_record, split_fields, typed_fields
 from tillroll.operators.ordered import least_of, row_count, sum_of, with_preceding
-from tillroll.schemas import LANDING_HEADER, TRANSACTION_COLUMNS, TRANSACTION_SCHEMA
-from tillroll.session import default_settings, task_count
 from tillroll.sources.scratch import materialize
 
-WHOLE_FILE_BYTES = 16 * 2**20
+WHOLE_FILE_BYTES = 8 * 2**20
+
+# Up to this many files, their list is broadcast. A longer list is joined by a shuffle.
+_BROADCAST_FILES = 500_000
 
 _BY_LINE = {"recursiveFileLookup": True, "lineSep": "\n"}
-_FILE_COLUMNS = ["file_id", "file_path", "landed_at"]
+_FILE = ["file_path", "file_no", "landed_at"]
+_FILE_NUMBER = r"/(?:batch_|file_id=)(-?\d+)(?:\.csv[.\w]*|/part-[^/]+)$"
+_COMPRESSED = r"\.(bz2|deflate|gz|lz4|snappy|zst)$"
+_LINE_END = r"\r?\n"
+_LINE_END_AND_BLANK_LINES = r"\r?\n(?:\s*\n)?"
+
+
+class Load(NamedTuple):
+    """One load into a raw table: its run, and the highest ``seq`` that earlier loads have used."""
 
+    run_id: int = 1
+    after_seq: int = 0
 
-def many_small_files(spark: SparkSession) -> AbstractContextManager:
+    @classmethod
+    def after(cls, raw: DataFrame) -> "Load":
+        """The load that follows the given raw rows."""
+        highest = [F.zeroifnull(F.max(name)) for name in ("run_id", "seq")]
+        last_run, last_seq = raw.agg(*highest).first()
+        return cls(last_run + 1, last_seq)
+
+
+def small_file_settings(spark: SparkSession) -> dict[str, int]:
     """Settings under which thousands of small files do not become thousands of tiny tasks."""
     cores = spark.sparkContext.defaultParallelism
-    return default_settings(
-        spark,
-        {
-            "spark.sql.sources.parallelPartitionDiscovery.parallelism": cores,
-            "spark.sql.files.openCostInBytes": 256 * 2**10,
-        },
-    )
+    return {
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": cores,
+        "spark.sql.files.openCostInBytes": 256 * 2**10,
+    }
 
 
-def _file_id() -> Column:
-    digits = F.regexp_extract("_metadata.file_path", r"/file_id=(-?\d+)/[^/]+$", 1)
-    return F.nullif(digits, F.lit("")).cast("bigint").alias("file_id")
+def file_number() -> Column:
+    """The number in the path of the file that a row was read from, or null."""
+    digits = F.regexp_extract("_metadata.file_path", _FILE_NUMBER, 1)
+    return F.nullif(digits, F.lit("")).try_cast("bigint")
 
 
 def _file_columns() -> list[Column]:
-    landed_at = F.col("_metadata.file_modification_time").alias("landed_at")
-    return [_file_id(), F.col("_metadata.file_path"), landed_at]
+    return [
+        F.col("_metadata.file_path"),
+        file_number().alias("file_no"),
+        F.col("_metadata.file_modification_time").alias("landed_at"),
+    ]
+
+
+def _file_id() -> Column:
+    return F.coalesce("file_no", F.xxhash64("file_path"))
 
 
 def _pieces(text: DataFrame) -> DataFrame:
     """Lines with the piece of their file that they were read from."""
-    line = F.regexp_replace("value", r"\r\z", "").alias("line")
-    return text.select(*_file_columns(), F.col("_metadata.file_block_start").alias("piece"), line)
+    line = F.col("value")
+    line = F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
+    piece = F.col("_metadata.file_block_start")
+    return text.select(*_file_columns(), piece.alias("piece"), line.alias("line"))
 
 
-def _in_read_order(pieces: DataFrame) -> DataFrame:
-    return pieces.withColumn("read_order", F.monotonically_increasing_id())
+def in_read_order(rows: DataFrame) -> DataFrame:
+    """Add ``read_order``, which rises along each piece of a file that one task has read."""
+    return rows.withColumn("read_order", F.monotonically_increasing_id())
 
 
 def _number_pieces(pieces: DataFrame) -> DataFrame:
-    """Number the lines of files that may have been read by many tasks."""
+    """Add ``line_no`` and ``record_no`` to lines that many tasks may have read."""
     filled = (~is_blank("line")).cast("int")
     counted = with_preceding(
         pieces,
@@ -73,73 +100,102 @@ def _number_pieces(pieces: DataFrame) -> DataFrame:
         header=least_of(F.struct("piece", "read_order", filled.alias("filled"))),
     )
     record_no = F.col("filled_lines") - F.col("header.filled") + 1
-    line_no = F.col("lines") + 1
-    return counted.select(
-        *_FILE_COLUMNS, line_no.alias("line_no"), record_no.alias("record_no"), "line"
-    )
-
-
-def _number_whole_files(texts: DataFrame, keep: Callable[[Column, Column], Column]) -> DataFrame:
-    """Number the lines of files that are each read in one go, which needs no shuffle."""
-    text = F.col("value")
-    terminated = F.when(text.endswith("\n"), text).otherwise(F.concat(text, F.lit("\n")))
-    split = texts.select(*_file_columns(), F.split(terminated, r"\r?\n").alias("lines"))
-    numbered = F.transform(
-        F.slice("lines", 1, F.size("lines") - 1),
-        lambda line, index: F.struct((index + 1).alias("line_no"), line.alias("line")),
-    )
-    kept = F.filter(numbered, lambda item: keep(item["line_no"], item["line"]))
-    return split.select(*_FILE_COLUMNS, F.posexplode(kept).alias("index", "item")).select(
-        *_FILE_COLUMNS,
-        F.col("item.line_no").cast("bigint").alias("line_no"),
-        (F.col("index") + 1).cast("bigint").alias("record_no"),
-        "item.line",
-    )
-
-
-def _read_numbered(
-    spark: SparkSession, folder: str, keep: Callable[[Column, Column], Column], whole_bytes: int
-) -> DataFrame:
-    is_small = F.col("_metadata.file_size") <= whole_bytes
-    with many_small_files(spark):
-        small = spark.read.text(folder, wholetext=True, recursiveFileLookup=True).where(is_small)
-        large = spark.read.text(folder, **_BY_LINE).where(~is_small)
-    numbered = _number_whole_files(small, keep)
-    if large.isEmpty():
-        return numbered
+    return counted.withColumns({"line_no": F.col("lines") + 1, "record_no": record_no})
+
+
+def _split_whole_files(files: DataFrame, separator: str) -> DataFrame:
+    """Each ``line`` between two separators, with its ``place`` in the file from 0."""
+    text = F.make_valid_utf8(F.col("content").cast("string"))
+    terminated = F.concat(text, F.when(text.endswith("\n"), "").otherwise("\n"))
+    lines = F.slice("lines", 1, F.size("lines") - 1)
+    split = files.select(*_FILE, F.split(terminated, separator).alias("lines"))
+    # Every file has a line. The outer form spares the test for that, which would split it again.
+    return split.select(*_FILE, F.posexplode_outer(lines).alias("place", "line"))
+
+
+def _open(
+    spark: SparkSession, folder: str, whole_bytes: int
+) -> tuple[DataFrame, DataFrame | None, int]:
+    """The small files, the lines of the others if there are any, and the number of all files."""
+    is_plain = ~F.col("_metadata.file_name").rlike(_COMPRESSED)
+    is_small = (F.col("_metadata.file_size") <= whole_bytes) & is_plain
+    files = spark.read.load(folder, format="binaryFile", recursiveFileLookup=True)
+    file_count, large_count = files.agg(F.count("*"), F.count_if(~is_small)).first()
+    small = files.where(is_small).select(*_file_columns(), "length", "content")
+    if not large_count:
+        return small, None, file_count
+    large = spark.read.text(folder, **_BY_LINE).where(~is_small)
     # Numbering reads its input twice, and a second scan might cut the files elsewhere.
-    pieces = materialize(_in_read_order(_pieces(large)))
-    return numbered.unionByName(_number_pieces(pieces).where(keep(F.col("line_no"), F.col("line"))))
+    return small, materialize(in_read_order(_pieces(large))), file_count
 
 
 def parse_lines(lines: DataFrame, *carried: ColumnLike) -> DataFrame:
     """The ``carried`` columns and the five fields of each ``line``."""
-    return lines.withColumn("fields", split_fields("line")).select(
-        *carried, *typed_fields("fields")
-    )
+    split = lines.withColumn("fields", split_fields("line"))
+    return split.select(*carried, *typed_fields("fields"))
 
 
-def _parse(records: DataFrame) -> DataFrame:
-    path = F.when(F.col("file_id").isNull(), F.col("file_path")).alias("file_path")
-    seq = F.struct("file_id", path, "line_no").alias("seq")
-    return parse_lines(records, seq, "file_id", "record_no", "landed_at")
+def _records_of_pieces(pieces: DataFrame) -> tuple[DataFrame, DataFrame]:
+    records = _number_pieces(pieces).where(is_record()).select(*_FILE, "record_no", "line")
+    return records, pieces.groupBy(*_FILE).agg(F.count("*").alias("length"))
+
+
+def _as_raw_rows(records: DataFrame, files: DataFrame, load: Load, is_short: bool) -> DataFrame:
+    """Parse records and give each file a stretch of ``seq`` values as long as its ``length``.
+
+    Only the list of files is put in order, one row for each, and never their records.
+    """
+    earlier_files = Window.orderBy("file_no", "landed_at", "file_path")
+    used = F.sum("length").over(earlier_files) - F.col("length") + load.after_seq
+    stretches = files.select("file_path", used.alias("after_seq"))
+    return parse_lines(
+        records.join(F.broadcast(stretches) if is_short else stretches, "file_path"),
+        (F.col("after_seq") + F.col("record_no")).alias("seq"),
+        _file_id().alias("batch_id"),
+        F.lit(load.run_id).cast("bigint").alias("run_id"),
+        "landed_at",
+        F.col("record_no").cast("bigint"),
+    )
 
 
 def read_lines(spark: SparkSession, folder: str, whole_bytes: int = WHOLE_FILE_BYTES) -> DataFrame:
-    """Every raw line of a landing folder with its file and ``line_no``, for audits."""
-    return _read_numbered(spark, folder, lambda *_: F.lit(True), whole_bytes).drop("record_no")
+    """Every raw ``line`` of a landing folder with its ``file_id`` and ``line_no``, for audits."""
+    small, pieces, _ = _open(spark, folder, whole_bytes)
+    columns = [_file_id().alias("file_id"), F.col("line_no").cast("bigint"), "line"]
+    lines = _split_whole_files(small, _LINE_END).withColumn("line_no", F.col("place") + 1)
+    lines = lines.select(*columns)
+    return lines if pieces is None else lines.union(_number_pieces(pieces).select(*columns))
 
 
 def read_records(
-    spark: SparkSession, folder: str, whole_bytes: int = WHOLE_FILE_BYTES
+    spark: SparkSession, folder: str, load: Load = Load(), whole_bytes: int = WHOLE_FILE_BYTES
 ) -> DataFrame:
-    """Every record of a landing folder, unfiltered, with fields bound by position.
+    """Every record of a landing folder as a raw row, unfiltered, with fields bound by position.
 
-    Beside the five fields a record has ``file_id``, ``record_no`` (from 1 in its file),
-    ``landed_at`` and ``seq``, a struct that sorts in order of arrival. Files larger than
-    ``whole_bytes`` are split over many tasks.
+    Beside the five fields a row has its file (``batch_id``), its ``record_no`` there from 1,
+    ``run_id``, ``landed_at`` and ``seq``, which is unique and rises in order of arrival.
     """
-    return _parse(_read_numbered(spark, folder, is_record, whole_bytes))
+    small, pieces, file_count = _open(spark, folder, whole_bytes)
+    lines = _split_whole_files(small, _LINE_END_AND_BLANK_LINES)
+    records = lines.where(F.col("place") > 0).withColumnRenamed("place", "record_no")
+    files = small.drop("content")
+    if pieces is not None:
+        more_records, more_files = _records_of_pieces(pieces)
+        records, files = records.unionByName(more_records), files.unionByName(more_files)
+    return _as_raw_rows(records, files, load, is_short=file_count <= _BROADCAST_FILES)
+
+
+def records_of_archive(lines: DataFrame, load: Load) -> DataFrame:
+    """Raw rows, without ``record_no``, from a table of ``file_id``, ``line_no`` and ``line``."""
+    file = {
+        "file_path": F.col("file_id"),
+        "file_no": F.col("file_id"),
+        "landed_at": F.current_timestamp(),
+    }
+    lines = lines.withColumns(file)
+    files = lines.groupBy(*_FILE).agg(F.max("line_no").alias("length"))
+    records = lines.where(is_record()).withColumnRenamed("line_no", "record_no")
+    return _as_raw_rows(records, files, load, is_short=False).drop("record_no")
 
 
 def stream_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -147,58 +203,6 @@ def stream_lines(spark: SparkSession, folder: str) -> DataFrame:
     return _pieces(spark.readStream.text(folder, **_BY_LINE))
 
 
-def records_of_increment(lines: DataFrame) -> DataFrame:
-    """What :func:`read_records` gives, for one micro-batch of :func:`stream_lines`."""
-    return _parse(_number_pieces(_in_read_order(lines)).where(is_record()))
-
-
-def _new_delivery(folder: str) -> str:
-    return f"{folder.rstrip('/')}/delivery-{uuid.uuid4().hex[:12]}"
-
-
-def _by_file(rows: DataFrame) -> DataFrame:
-    return rows.repartition(task_count(rows.sparkSession), "file_id")
-
-
-def write_batches(transactions: DataFrame, folder: str, order: Sequence[str]) -> str:
-    """Add one CSV file per ``file_id`` to a landing folder, in a new subfolder that is returned.
-
-    Files have the landing header and write null as an empty field. Earlier files are left alone.
-    """
-    delivery = _new_delivery(folder)
-    fields = [F.col(name).alias(head) for name, head in zip(TRANSACTION_COLUMNS, LANDING_HEADER)]
-    ordered = _by_file(transactions).sortWithinPartitions("file_id", *order)
-    writer = ordered.select("file_id", *fields).write.partitionBy("file_id")
-    writer.options(header=True, maxRecordsPerFile=0, **CSV_DIALECT).csv(delivery)
-    return delivery
-
-
-def read_batches(spark: SparkSession, delivery: str) -> DataFrame:
-    """Read back what :func:`write_batches` wrote, also fields that hold line breaks.
-
-    Such a file cannot be split, so it is read by one task, just as it was written by one.
-    """
-    schema = StructType()
-    for head, column in zip(LANDING_HEADER, TRANSACTION_SCHEMA):
-        schema.add(head, column.dataType)
-    with many_small_files(spark):
-        reader = spark.read.schema(schema).options(**CSV_DIALECT, **_BY_LINE)
-        rows = reader.csv(delivery, header=True, multiLine=True).select(_file_id(), "*")
-    position = F.row_number().over(Window.partitionBy("file_id").orderBy("read_order"))
-    return _in_read_order(rows.toDF("file_id", *TRANSACTION_COLUMNS)).select(
-        "file_id", position.cast("bigint").alias("record_no"), *TRANSACTION_COLUMNS
-    )
-
-
-def restore_files(lines: DataFrame, folder: str) -> str:
-    """Turn archived lines back into files of a landing folder, in a new subfolder that is returned.
-
-    Lines that the archive lacks are written blank, so that every line keeps its number.
-    """
-    delivery = _new_delivery(folder)
-    previous = F.lag("line_no", default=0).over(Window.partitionBy("file_id").orderBy("line_no"))
-    padded = F.concat(F.repeat(F.lit("\n"), F.col("line_no") - previous - 1), "line")
-    ordered = _by_file(lines).withColumn("line", padded).sortWithinPartitions("file_id", "line_no")
-    writer = ordered.select("file_id", "line").write.partitionBy("file_id")
-    writer.option("maxRecordsPerFile", 0).text(delivery)
-    return delivery
+def records_of_increment(lines: DataFrame, load: Load) -> DataFrame:
+    """What :func:`read_records` gives, for streamed lines that were stored :func:`in_read_order`."""
+    return _as_raw_rows(*_records_of_pieces(lines), load, is_short=False)

@@ -1,51 +1,54 @@
 """Round trips through the sources and sinks, on the tables of a data folder."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tillroll.schemas import TRANSACTION_COLUMNS
-from tillroll.sources import landing
+from tillroll.sources import deliveries, landing
+from tillroll.sources.connectors import open_lake
 from tillroll.sources.datasets import load, location
 from tillroll.sources.scratch import scratch_folder
-from tillroll.sources.tables import Table
 
 
-def _split_at_last_run(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
-    is_last = F.col("run_id") == rows.agg(F.max("run_id")).first()[0]
-    return rows.where(~is_last), rows.where(is_last)
+def restored_landing_folder(spark: SparkSession, data_dir: str) -> str:
+    """A landing folder in scratch space that holds the data folder's lines as CSV files."""
+    folder = scratch_folder(spark, "landing")
+    deliveries.restore_files(load(spark, data_dir, "landing_lines"), folder)
+    return folder
+
+
+def by_file_and_record(raw: DataFrame) -> DataFrame:
+    """The five fields of raw rows, with the file and the position that each came from."""
+    return raw.select(raw["batch_id"].alias("file_id"), "record_no", *TRANSACTION_COLUMNS)
 
 
 def csv_landing_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every record of the landing files, read without storing it."""
-    folder = scratch_folder(spark, "landing")
-    landing.restore_files(load(spark, data_dir, "landing_lines"), folder)
-    return landing.read_records(spark, folder).select("file_id", "record_no", *TRANSACTION_COLUMNS)
+    return by_file_and_record(landing.read_records(spark, restored_landing_folder(spark, data_dir)))
 
 
 def export_csv_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw table written as one CSV file per batch, in load order, and read back."""
     rows = load(spark, data_dir, "bronze_transactions").withColumnRenamed("batch_id", "file_id")
-    delivery = landing.write_batches(rows, scratch_folder(spark, "landing"), ["seq"])
-    return landing.read_batches(spark, delivery).withColumnRenamed("file_id", "batch_id")
+    delivery = deliveries.write_batches(rows, scratch_folder(spark, "landing"), ["seq"])
+    return deliveries.read_batches(spark, delivery).withColumnRenamed("file_id", "batch_id")
 
 
 def table_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current contents of the raw table, opened by its location."""
-    return Table(spark, location(data_dir, "bronze_transactions")).read()
+    return open_lake(spark, location(data_dir, "bronze_transactions")).read()
 
 
 def bronze_overwrite(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A raw table that held only the last run, after it is replaced by all runs."""
-    rows = load(spark, data_dir, "bronze_transactions")
-    table = Table(spark, scratch_folder(spark, "bronze"))
-    table.replace(_split_at_last_run(rows)[1])
-    table.replace(rows)
+    """A table that was overwritten twice with the raw rows, and so holds each once."""
+    table = open_lake(spark, scratch_folder(spark, "bronze"))
+    for _ in range(2):
+        table.replace(load(spark, data_dir, "bronze_transactions"))
     return table.read()
 
 
 def silver_append(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A silver table that held the earlier runs, after the last run is appended."""
-    table = Table(spark, scratch_folder(spark, "silver"))
-    for rows in _split_at_last_run(load(spark, data_dir, "silver_totals")):
-        table.append(rows)
+    """A table to which silver's rows were appended twice, and which so holds each twice."""
+    table = open_lake(spark, scratch_folder(spark, "silver"))
+    for _ in range(2):
+        table.append(load(spark, data_dir, "silver_totals"))
     return table.read()

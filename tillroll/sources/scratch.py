@@ -15,6 +15,9 @@ from tillroll.sources.files import OwnFolder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# Files that are read once or twice do not repay the time that dictionary encoding takes.
+SHORT_LIVED = {"parquet.enable.dictionary": "false"}
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The session's checkpoint folder. Only a local session without one gets a temporary one."""
@@ -37,7 +40,8 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
 
 def _write_and_reopen(spark: SparkSession, rows: DataFrame, folder: str) -> tuple[DataFrame, int]:
     written = Observation()
-    rows.observe(written, F.count("*").alias("rows")).write.parquet(f"{folder}/rows")
+    counted = rows.observe(written, F.count("*").alias("rows"))
+    counted.write.options(**SHORT_LIVED).parquet(f"{folder}/rows")
     return spark.read.schema(rows.schema).parquet(f"{folder}/rows"), written.get["rows"]
 
 

@@ -5,15 +5,17 @@ that reads its own target and loses the table when a job fails. Here Spark write
 a new folder under ``_data``. A small file under ``_versions`` then lists the folders that make up
 the table. Until that file appears, readers see the earlier version.
 
-A table takes one writer at a time. Nothing is ever deleted.
+A table takes one writer at a time. Nothing is ever deleted; :meth:`Table.unused_folders` tells
+what a retention policy may remove.
 """
 
 from __future__ import annotations
 
 import math
 import uuid
-from collections.abc import Collection, Sequence
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import asdict, dataclass, field, replace
+from functools import cached_property
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -22,7 +24,8 @@ from pyspark.sql.types import StructType
 
 from tillroll.sources import files
 
-OTHER_PARTITION = "other"
+# What Spark calls the folder of a null partition value.
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
 class SchemaMismatchError(ValueError):
@@ -59,9 +62,11 @@ class Layout:
         """The columns that identify a row."""
         return [*self.partition_key, *self.newest_first]
 
-    def partition(self) -> Column:
-        """The name of the partition that a row belongs to."""
-        return F.coalesce(F.expr(self.split_by or "null").cast("string"), F.lit(OTHER_PARTITION))
+    def count_by_partition(self, rows: DataFrame, *also_by: Column) -> DataFrame:
+        """The ``count`` of rows that belong to each partition, which is named in ``part``."""
+        counts = rows.groupBy(F.expr(self.split_by or "null").alias("part"), *also_by).count()
+        name = F.coalesce(F.col("part").cast("string"), F.lit(_NULL_PARTITION))
+        return counts.withColumn("part", name)
 
 
 @dataclass(frozen=True)
@@ -86,8 +91,13 @@ class _Version:
         return stamp is not None and self.stamps.get(stamp.writer, -math.inf) >= stamp.number
 
 
-def _types(schema: StructType) -> dict[str, str]:
-    return {column.name: column.dataType.simpleString() for column in schema}
+def check_columns(given: StructType, expected: StructType, location: str) -> None:
+    """Raise :class:`SchemaMismatchError` unless both have the same names and types."""
+    types = [{item.name: item.dataType.simpleString() for item in side} for side in (given, expected)]
+    if types[0] != types[1]:
+        raise SchemaMismatchError(
+            f"{location} holds {expected.simpleString()}, not {given.simpleString()}"
+        )
 
 
 class Table:
@@ -119,13 +129,13 @@ class Table:
         """
         current = self._current()
         if current:
-            self._check(schema, current.schema)
+            check_columns(schema, current.schema, self.location)
             return self
         first = _Version(1, schema, self._initial_layout, rows=0)
         if starting_from:
             source = Table(self.spark, files.absolute(self.spark, starting_from))
             shared = source._existing()
-            self._check(shared.schema, schema)
+            check_columns(shared.schema, schema, self.location)
             folders = dict.fromkeys(map(source._resolve, shared.folders))
             first = replace(first, folders=folders, rows=shared.rows)
         self._publish(first)
@@ -153,13 +163,22 @@ class Table:
         return set(self._existing().folders.values()) - {None}
 
     def partitions_of(self, rows: DataFrame) -> list[str]:
-        """The names of the partitions that ``rows`` belong to."""
-        return rows.agg(F.collect_set(self.layout.partition())).first()[0]
+        """The names of the stored partitions that ``rows`` belong to."""
+        if not self.partitions():
+            return []
+        return [row["part"] for row in self.layout.count_by_partition(rows).collect()]
 
-    def has(self, stamp: Stamp | None) -> bool:
-        """Whether a write with this stamp has already taken effect."""
-        current = self._current()
-        return current is not None and current.has(stamp)
+    def unused_folders(self) -> list[str]:
+        """The folders that only earlier versions or failed writes have used."""
+        used = self._existing().folders
+        partly_used = {path.rpartition("/")[0] for path in used}
+
+        def below(folder: str) -> list[str]:
+            names = files.names_in(self.spark, f"{self.location}/{folder}")
+            paths = [f"{folder}/{name}" for name in names]
+            return [leaf for path in paths for leaf in (below(path) if path in partly_used else [path])]
+
+        return [self._resolve(path) for path in below("_data") if path not in used]
 
     def last_number(self, writer: str) -> int | None:
         """The number of a writer's latest stamp, if it has written."""
@@ -168,46 +187,60 @@ class Table:
 
     def append(self, rows: DataFrame, stamp: Stamp | None = None) -> int:
         """Add rows, creating the table if it is absent. Returns the number written."""
-        current = self._current_or_new(rows)
-        return self._write(current, rows, [], stamp)
-
-    def replace(
-        self, rows: DataFrame, partitions: Collection[str] | None = None, stamp: Stamp | None = None
-    ) -> int:
-        """Put ``rows`` in place of all that ``read(partitions)`` gives.
+        return self._write(self._current_or_new(rows), rows, [], stamp)
 
-        Creates the table if it is absent. Returns the number of rows written.
-        """
+    def replace(self, rows: DataFrame, stamp: Stamp | None = None) -> int:
+        """Replace all rows, creating the table if it is absent. Returns the number written."""
         current = self._current_or_new(rows)
-        return self._write(current, rows, current.folders_of(partitions), stamp)
+        return self._write(current, rows, current.folders, stamp)
+
+    def rewrite(
+        self,
+        partitions: Collection[str] | None,
+        change: Callable[[DataFrame], DataFrame],
+        stamp: Stamp | None = None,
+        is_gathered: bool = False,
+    ) -> None:
+        """Put ``change(stored)`` in place of the stored rows that ``read(partitions)`` gives.
+
+        ``is_gathered`` says that the result is already shuffled by the layout's partition key.
+        """
+        current = self._existing()
+        rows = change(self.read(partitions))
+        self._write(current, rows, current.folders_of(partitions), stamp, is_gathered)
 
     def _write(
-        self, current: _Version, rows: DataFrame, superseded: Sequence[str], stamp: Stamp | None
+        self,
+        current: _Version,
+        rows: DataFrame,
+        superseded: Collection[str],
+        stamp: Stamp | None,
+        is_gathered: bool = False,
     ) -> int:
-        self._check(rows.schema, current.schema)
+        check_columns(rows.schema, current.schema, self.location)
         if current.has(stamp):
             return 0
+        if current.layout.newest_first and not is_gathered:
+            rows = rows.repartition(*current.layout.partition_key)
         added, written = self._write_folder(rows.select(*current.schema.names), current.layout)
         kept = {path: name for path, name in current.folders.items() if path not in superseded}
-        rows_kept = 0 if not kept else None if superseded else current.rows
+        rows_kept = None if superseded else current.rows
         self._publish(
             replace(
                 current,
                 number=current.number + 1,
                 folders=kept | added,
                 stamps=current.stamps | dict([stamp] if stamp else []),
-                rows=None if rows_kept is None else rows_kept + written,
+                rows=None if kept and rows_kept is None else (rows_kept or 0) + written,
             )
         )
         return written
 
-    def _write_folder(self, rows: DataFrame, layout: Layout) -> tuple[dict[str, str], int]:
+    def _write_folder(self, rows: DataFrame, layout: Layout) -> tuple[dict[str, str | None], int]:
         folder = f"_data/{uuid.uuid4().hex}"
         split = ["part"] if layout.split_by else []
         if split:
-            rows = rows.select("*", layout.partition().alias("part"))
-        if layout.newest_first:
-            rows = rows.repartition(*split, *layout.partition_key)
+            rows = rows.select("*", F.expr(layout.split_by).alias("part"))
         written = Observation()
         rows = rows.observe(written, F.count("*").alias("rows"))
         if layout.key:
@@ -215,31 +248,27 @@ class Table:
             rows = rows.sortWithinPartitions(*split, *layout.partition_key, *descending)
         rows.write.partitionBy(*split).option("maxRecordsPerFile", 0).parquet(self._resolve(folder))
         if not split:
-            return {folder: OTHER_PARTITION}, written.get["rows"]
+            return {folder: None}, written.get["rows"]
         names = files.names_in(self.spark, self._resolve(folder))
         added = {f"{folder}/{name}": name.removeprefix("part=") for name in names}
         return added, written.get["rows"]
 
-    def _check(self, given: StructType, expected: StructType) -> None:
-        if _types(given) != _types(expected):
-            raise SchemaMismatchError(
-                f"{self.location} holds {expected.simpleString()}, not {given.simpleString()}"
-            )
-
     def _resolve(self, path: str) -> str:
         is_own = not path or path.startswith("_data/")
         return f"{self.location}/{path}".rstrip("/") if is_own else path
 
+    @cached_property
+    def _plain_files(self) -> _Version:
+        schema = self.spark.read.parquet(self.location).schema
+        return _Version(0, schema, self._initial_layout, {"": None})
+
     def _current(self) -> _Version | None:
         versions = files.names_in(self.spark, f"{self.location}/_versions")
         if versions:
             saved = files.read_json(self.spark, f"{self.location}/_versions/{versions[-1]}")
             schema, layout = StructType.fromJson(saved["schema"]), Layout(**saved["layout"])
             return _Version(**saved | {"schema": schema, "layout": layout})
-        if files.names_in(self.spark, self.location):
-            schema = self.spark.read.parquet(self.location).schema
-            return _Version(0, schema, self._initial_layout, {"": None})
-        return None
+        return self._plain_files if files.names_in(self.spark, self.location) else None
 
     def _existing(self) -> _Version:
         current = self._current()

@@ -9,9 +9,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillroll.functions.columns import ColumnLike
 from tillroll.functions.rules import is_purchase
-from tillroll.operators.cleaning import CLEANING_COLUMNS
 from tillroll.schemas import TRANSACTION_KEY
-from tillroll.session import default_settings
+from tillroll.session import default_settings, settings
 from tillroll.sources.scratch import staged
 from tillroll.sources.tables import Stamp
 
@@ -32,11 +31,13 @@ class Progress:
     """Where a stream saves how far it has got, and how often it looks for more.
 
     With ``every`` (such as ``"5 minutes"``) it runs until stopped. Without, it handles what has
-    arrived and stops; starting it again resumes from the checkpoint.
+    arrived and stops; starting it again resumes from the checkpoint. ``state_partitions`` is fixed
+    by a stream's first start, and is the session's number of shuffle partitions unless given.
     """
 
     checkpoint: str
     every: str | None = None
+    state_partitions: int | None = None
 
 
 def for_each_increment(stream: DataFrame, progress: Progress, handle: Handler) -> StreamingQuery:
@@ -52,7 +53,9 @@ def for_each_increment(stream: DataFrame, progress: Progress, handle: Handler) -
         .trigger(**trigger)
         .foreachBatch(lambda rows, number: handle(rows, Stamp(progress.checkpoint, number)))
     )
-    with default_settings(stream.sparkSession, _STATE_ON_DISK):
+    spark, partitions = stream.sparkSession, "spark.sql.shuffle.partitions"
+    sized = {partitions: progress.state_partitions or spark.conf.get(partitions)}
+    with default_settings(spark, _STATE_ON_DISK), settings(spark, sized):
         return writer.start()
 
 
@@ -105,8 +108,9 @@ def for_each_clean_increment(
 ) -> StreamingQuery:
     """Hand ``handle`` the newly clean rows of a raw stream that arrives in ``seq`` order.
 
-    Together they equal :func:`tillroll.operators.cleaning.clean` of the whole stream.
+    Together they equal :func:`tillroll.operators.cleaning.clean` of the whole stream. They have
+    ``seq``, ``customer_id``, ``amount`` and the ``carried`` columns.
     """
-    candidates = raw.where(is_purchase()).select(*CLEANING_COLUMNS, *carried)
+    candidates = raw.where(is_purchase()).select("seq", "customer_id", "amount", *carried)
     stream = candidates.unionByName(_first_sightings(raw), allowMissingColumns=True)
     return for_each_staged_increment(stream, progress, handle, prepare=_confirmed)

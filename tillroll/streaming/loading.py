@@ -5,30 +5,53 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillroll.operators.upsert import replace_older_rows
-from tillroll.plans.serving import TRANSACTIONS_LAYOUT, upsert
-from tillroll.schemas import TRANSACTION_COLUMNS
+from tillroll.plans.serving import TRANSACTIONS_LAYOUT, check_keys
+from tillroll.schemas import TRANSACTION_COLUMNS, TRANSACTION_KEY
 from tillroll.sources import landing
-from tillroll.sources.tables import Stamp, Table
-from tillroll.streaming.increments import Progress, for_each_clean_increment, for_each_increment
+from tillroll.sources.tables import Layout, Stamp, Table
+from tillroll.streaming.increments import (
+    Progress,
+    for_each_clean_increment,
+    for_each_increment,
+    for_each_staged_increment,
+)
+
+STREAMED_BRONZE_LAYOUT = Layout(split_by="run_id")
+
+
+def _next_load(bronze: Table) -> landing.Load:
+    """The load after the latest run, which is the only one that has to be read for it."""
+    if not bronze.exists():
+        return landing.Load()
+    latest = sorted(bronze.partitions(), key=int)[-1:]
+    return landing.Load.after(bronze.read(latest))
 
 
 def load_landing_files(
     spark: SparkSession, landing_folder: str, bronze: str, progress: Progress
 ) -> StreamingQuery:
-    """Append the records of each CSV file to the raw table as it lands, exactly once."""
-    table = Table(spark, bronze)
+    """Append the records of each CSV file to the raw table as it lands, exactly once.
+
+    Every increment becomes a run of its own, with ``seq`` values after all earlier ones.
+    """
+    table = Table(spark, bronze, STREAMED_BRONZE_LAYOUT)
 
     def append(lines: DataFrame, stamp: Stamp) -> None:
-        table.append(landing.records_of_increment(lines), stamp)
+        table.append(landing.records_of_increment(lines, _next_load(table)), stamp)
 
-    with landing.many_small_files(spark):
-        return for_each_increment(landing.stream_lines(spark, landing_folder), progress, append)
+    lines = landing.stream_lines(spark, landing_folder)
+    return for_each_staged_increment(lines, progress, append, prepare=landing.in_read_order)
 
 
 def load_clean_rows(raw: DataFrame, cleaned: str, progress: Progress) -> StreamingQuery:
     """Append each id's first row if it is a valid purchase. A repeat is dropped however late."""
     table = Table(raw.sparkSession, cleaned)
-    return for_each_clean_increment(raw, ["transaction_date", "merchant"], progress, table.append)
+    carried = [*TRANSACTION_KEY, "transaction_date", "merchant"]
+
+    def append(purchases: DataFrame, stamp: Stamp) -> None:
+        table.append(purchases.select("seq", *TRANSACTION_COLUMNS), stamp)
+
+    return for_each_clean_increment(raw, carried, progress, append)
 
 
 def serve_rows(
@@ -44,13 +67,17 @@ def serve_rows(
     A table that is absent starts as ``initial_rows``, which any streamed row replaces.
     """
     table = Table(raw.sparkSession, served, TRANSACTIONS_LAYOUT)
-    changes = raw.select(*TRANSACTION_COLUMNS, F.col("seq").alias("source_seq"))
+    rows = raw.select(*TRANSACTION_COLUMNS, F.col("seq").alias("source_seq"))
     if initial_rows is not None and not table.exists():
-        no_seq = F.lit(None).cast(raw.schema["seq"].dataType)
-        table.append(initial_rows.withColumn("source_seq", no_seq))
-    table.create(changes.schema)
+        table.append(initial_rows.withColumn("source_seq", F.lit(None).cast("bigint")))
+    table.create(rows.schema)
 
-    def merge(rows: DataFrame, stamp: Stamp) -> None:
-        upsert(table, rows, ["source_seq"], quarantine, replace_older_rows, stamp)
+    def upsert(increment: DataFrame, stamp: Stamp) -> None:
+        changes = check_keys(increment, table.layout, quarantine, stamp)
+        table.rewrite(
+            changes.partitions,
+            lambda stored: replace_older_rows(stored, changes.rows, TRANSACTION_KEY, ["source_seq"]),
+            stamp,
+        )
 
-    return for_each_increment(changes, progress, merge)
+    return for_each_increment(rows, progress, upsert)

@@ -91,11 +91,14 @@ def answer_lookups(
         timed = events.select(F.coalesce("requested_at", "landed_at").alias("instant"))
         weeks = [str(week) for week in periods_near(timed, "instant", reach, WEEK)]
         asked = events.dropna(subset="request_id").select(*_REQUEST, no_answer)
-        stored = table.create(_outcomes(asked).schema).read(weeks).select(*asked.columns)
-        known = stored.unionByName(asked).groupBy(*_REQUEST).agg(F.min("answer").alias("answer"))
-        matched = earliest_in_reach(known, seen.read(weeks), reach)
-        improved = matched.withColumn("answer", F.least("answer", "found"))
-        table.replace(_outcomes(improved), weeks, stamp)
+
+        def improved(stored: DataFrame) -> DataFrame:
+            both = stored.select(*asked.columns).unionByName(asked)
+            known = both.groupBy(*_REQUEST).agg(F.min("answer").alias("answer"))
+            matched = earliest_in_reach(known, seen.read(weeks), reach)
+            return _outcomes(matched.withColumn("answer", F.least("answer", "found")))
+
+        table.create(_outcomes(asked).schema).rewrite(weeks, improved, stamp)
 
     events = requests.select(*_REQUEST).unionByName(raw.select(*_ARRIVAL), allowMissingColumns=True)
     return for_each_staged_increment(events, progress, answer)

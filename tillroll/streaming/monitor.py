@@ -39,7 +39,8 @@ def monitor_defects(raw: DataFrame, windows: str, progress: Progress) -> Streami
     table = Table(raw.sparkSession, windows)
 
     def update(changed: DataFrame, stamp: Stamp) -> None:
-        stored = table.create(changed.schema).read()
-        table.replace(replace_rows(stored, changed, ["window_start"], order=[]), stamp=stamp)
+        table.create(changed.schema).rewrite(
+            None, lambda stored: replace_rows(stored, changed, ["window_start"], order=[]), stamp
+        )
 
     return for_each_staged_increment(defect_windows(raw), progress, update)

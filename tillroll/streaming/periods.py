@@ -24,5 +24,5 @@ def periods_near(
 ) -> list[int]:
     """The numbers of all periods that lie within ``reach`` of some row's instant."""
     first, last = (F.expr(period_sql(instant, length, side * micros(reach))) for side in (-1, 1))
-    periods = rows.select(F.explode(F.sequence(first, last)).alias("period"))
-    return periods.agg(F.collect_set("period")).first()[0]
+    spans = rows.select(first, last).distinct().collect()
+    return sorted({period for start, end in spans for period in range(start, end + 1)})

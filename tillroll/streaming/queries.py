@@ -11,14 +11,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tillroll.functions import money
-from tillroll.schemas import TOTALS_COLUMNS, TRANSACTION_COLUMNS
+from tillroll.schemas import TOTALS_COLUMNS, TRANSACTION_COLUMNS, TRANSACTION_KEY
+from tillroll.session import default_settings
 from tillroll.sources.datasets import load
-from tillroll.sources.landing import restore_files
+from tillroll.sources.deliveries import restore_files
+from tillroll.sources.landing import small_file_settings
+from tillroll.sources.queries import by_file_and_record
 from tillroll.sources.scratch import scratch_folder
 from tillroll.sources.tables import Table
 from tillroll.streaming import loading, lookups, monitor, spend
 from tillroll.streaming.increments import Progress
-from tillroll.streaming.replay import Inbox, cut, replay
+from tillroll.streaming.replay import Inbox, increment_number, replay
 
 
 class _Workspace:
@@ -28,18 +31,23 @@ class _Workspace:
         root = scratch_folder(spark, "stream")
         self._spark = spark
         self.result, self.side_table = f"{root}/result", f"{root}/side"
-        self.progress = Progress(f"{root}/checkpoint")
+        cores = spark.sparkContext.defaultParallelism
+        self.progress = Progress(f"{root}/checkpoint", state_partitions=cores)
 
     def read(self) -> DataFrame:
         return Table(self._spark, self.result).read()
 
 
+def _bronze_inbox(spark: SparkSession, data_dir: str) -> Inbox:
+    raw = load(spark, data_dir, "bronze_transactions")
+    return Inbox(raw.select("seq", "landed_at", *TRANSACTION_COLUMNS), "seq")
+
+
 def _replay_bronze(
     spark: SparkSession, data_dir: str, job: Callable[..., StreamingQuery], *arguments: object
 ) -> None:
-    raw = load(spark, data_dir, "bronze_transactions")
-    inbox = Inbox(raw)
-    replay(cut(raw, "seq"), inbox.deliver, partial(job, inbox.stream, *arguments))
+    inbox = _bronze_inbox(spark, data_dir)
+    replay(inbox.deliver, partial(job, inbox.stream, *arguments))
 
 
 def _in_cents(tallies: DataFrame) -> DataFrame:
@@ -49,12 +57,14 @@ def _in_cents(tallies: DataFrame) -> DataFrame:
 def stream_landing_to_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw table after the landing files have arrived in several deliveries."""
     work, folder = _Workspace(spark), scratch_folder(spark, "landing")
-    replay(
-        cut(load(spark, data_dir, "landing_lines"), "file_id"),
-        partial(restore_files, folder=folder),
-        partial(loading.load_landing_files, spark, folder, work.result, work.progress),
-    )
-    return work.read().select("file_id", "record_no", *TRANSACTION_COLUMNS)
+    lines = load(spark, data_dir, "landing_lines")
+    delivery = increment_number(lines, "file_id")
+    with default_settings(spark, small_file_settings(spark)):
+        replay(
+            lambda number: restore_files(lines.where(delivery == number), folder),
+            partial(loading.load_landing_files, spark, folder, work.result, work.progress),
+        )
+    return by_file_and_record(work.read())
 
 
 def stream_dedup_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,11 +76,10 @@ def stream_dedup_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_serve_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The served raw rows after the raw table has arrived with its newest increment first."""
-    work, raw = _Workspace(spark), load(spark, data_dir, "bronze_transactions")
-    inbox, initial_rows = Inbox(raw), load(spark, data_dir, "served_transactions")
-    *earlier, newest = cut(raw, "seq")
+    work, inbox = _Workspace(spark), _bronze_inbox(spark, data_dir)
+    initial_rows = load(spark, data_dir, "served_transactions")
     arguments = (inbox.stream, work.result, work.side_table, work.progress, initial_rows)
-    replay([newest, *earlier], inbox.deliver, partial(loading.serve_rows, *arguments))
+    replay(inbox.deliver, partial(loading.serve_rows, *arguments), numbers=[2, 0, 1])
     return work.read()
 
 
@@ -115,15 +124,14 @@ def stream_customer_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_pending_lookups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The outcome of each lookup request, matched with the transactions as they landed."""
     work = _Workspace(spark)
-    requests = load(spark, data_dir, "lookup_requests")
     raw = load(spark, data_dir, "bronze_transactions")
-    asking, landing = Inbox(requests), Inbox(raw)
+    asking = Inbox(load(spark, data_dir, "lookup_requests"), "requested_at")
+    landing = Inbox(raw.select("seq", "landed_at", *TRANSACTION_KEY), "landed_at")
 
-    def deliver(increments: tuple[DataFrame, DataFrame]) -> None:
-        for inbox, rows in zip((asking, landing), increments):
-            inbox.deliver(rows)
+    def deliver(number: int) -> None:
+        asking.deliver(number)
+        landing.deliver(number)
 
     arguments = (asking.stream, landing.stream, work.result, work.side_table, work.progress)
-    increments = zip(cut(requests, "requested_at"), cut(raw, "landed_at"))
-    replay(increments, deliver, partial(lookups.answer_lookups, *arguments))
+    replay(deliver, partial(lookups.answer_lookups, *arguments))
     return work.read().select("request_id", "status", "seq", "wait_seconds")

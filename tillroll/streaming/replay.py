@@ -1,45 +1,55 @@
 """Replaying a stored table as a stream, to rebuild a streamed table or to rehearse a job."""
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillroll.sources.scratch import scratch_folder
+from tillroll.sources import files
+from tillroll.sources.scratch import SHORT_LIVED, scratch_folder
 
 INCREMENTS = 3
 
 
-def cut(rows: DataFrame, order: str, count: int = INCREMENTS) -> list[DataFrame]:
-    """Cut rows into consecutive stretches of a number or timestamp, of about equal size."""
+def increment_number(rows: DataFrame, order: str, count: int = INCREMENTS) -> Column:
+    """Numbers from 0 for consecutive, about equally full stretches of a number or timestamp."""
     position = F.col(order).cast("double")
     shares = [place / count for place in range(1, count)]
-    limits = rows.agg(F.percentile_approx(position, shares, 1000)).first()[0] if shares else None
-    stretch = sum(((position > limit).cast("int") for limit in limits or []), F.lit(0))
-    return [rows.where(stretch == place) for place in range(count)]
+    limits = rows.agg(F.percentile_approx(position, shares, 100)).first()[0] if shares else None
+    return sum(((position > limit).cast("int") for limit in limits or []), F.lit(0))
 
 
 class Inbox:
-    """A folder in scratch space that a stream watches for rows like those of a table."""
-
-    def __init__(self, like: DataFrame):
-        spark = like.sparkSession
-        self._folder = scratch_folder(spark, "inbox")
-        self.stream = spark.readStream.schema(like.schema).parquet(self._folder)
-
-    def deliver(self, rows: DataFrame) -> None:
-        """Add rows for the stream to find."""
-        rows.write.mode("append").parquet(self._folder)
+    """A table cut into increments along ``order``, and the ``stream`` of those delivered."""
+
+    def __init__(self, rows: DataFrame, order: str, count: int = INCREMENTS):
+        self._spark = spark = rows.sparkSession
+        self._waiting = f"{scratch_folder(spark, 'waiting')}/rows"
+        self._watched = scratch_folder(spark, "inbox")
+        numbered = rows.withColumn("increment", increment_number(rows, order, count))
+        numbered.write.options(**SHORT_LIVED).parquet(self._waiting, partitionBy="increment")
+        self._no_rows = rows.limit(0)
+        reader = spark.readStream.schema(rows.schema)
+        self.stream = reader.parquet(self._watched, recursiveFileLookup=True)
+
+    def deliver(self, number: int) -> None:
+        """Let the stream find an increment, all of it at once."""
+        increment = f"{self._waiting}/increment={number}"
+        if not files.exists(self._spark, increment):
+            self._no_rows.write.parquet(increment)
+        files.move(self._spark, increment, f"{self._watched}/{number}")
 
 
 def replay(
-    increments: Iterable, deliver: Callable[..., object], start: Callable[[], StreamingQuery]
+    deliver: Callable[[int], object],
+    start: Callable[[], StreamingQuery],
+    numbers: Sequence[int] = range(INCREMENTS),
 ) -> None:
-    """Deliver each increment, then start the job and let it run until it has caught up.
+    """Deliver each numbered increment, then start the job and let it run until it has caught up.
 
     The job stops in between, so every increment after the first resumes from saved progress.
     """
-    for increment in increments:
-        deliver(increment)
+    for number in numbers:
+        deliver(number)
         start().awaitTermination()

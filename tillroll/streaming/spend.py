@@ -12,9 +12,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillroll.functions import money
 from tillroll.functions.dates import purchase_day, purchase_instant, time_slot, utc_hour_start
-from tillroll.operators.cleaning import combine_tallies, tally
+from tillroll.operators.cleaning import combine_tallies, single_tallies
 from tillroll.operators.joins import join_lookup, with_listed_merchant
-from tillroll.operators.ordered import row_count, seq_block, spend_of, with_preceding
+from tillroll.operators.ordered import seq_block
 from tillroll.plans.serving import TOTALS_LAYOUT
 from tillroll.plans.silver import RUNNING_TOTALS_LAYOUT, add_to_totals
 from tillroll.schemas import TOTALS_KEY
@@ -27,6 +27,9 @@ SESSION_GAP = datetime.timedelta(minutes=30)
 LATEST_ARRIVAL = datetime.timedelta(hours=48)
 EARLIEST_ARRIVAL = datetime.timedelta(hours=1)
 
+# What a row that is set aside needs, besides its customer and amount, to be whole.
+_OTHER_FIELDS = ["transaction_id", "transaction_date", "merchant"]
+
 HOURLY_LAYOUT = Layout(split_by=period_sql("hour_start", FOUR_WEEKS))
 # A session may span periods, so its partition is named after both its first and its last.
 SESSIONS_LAYOUT = Layout(
@@ -47,9 +50,9 @@ def keep_daily_totals(
     def add(purchases: DataFrame, stamp: Stamp) -> None:
         undated.append(purchases.where(F.col("day").isNull()).drop("day"), stamp)
         dated = purchases.dropna(subset="day").withColumn("transaction_date", F.col("day"))
-        add_to_totals(totals, tally(dated, *TOTALS_KEY), stamp)
+        add_to_totals(totals, single_tallies(dated, *TOTALS_KEY), stamp)
 
-    carried = ["transaction_date", "merchant", purchase_day().alias("day")]
+    carried = [*_OTHER_FIELDS, purchase_day().alias("day")]
     return for_each_clean_increment(raw, carried, progress, add)
 
 
@@ -71,44 +74,51 @@ def keep_hourly_spend(
     def add(purchases: DataFrame, stamp: Stamp) -> None:
         side_table.append(purchases.where(~is_timely), stamp)
         timely = purchases.where(is_timely).withColumn("hour_start", utc_hour_start("instant"))
-        additions = tally(with_listed_merchant(timely, known_merchants), *key)
-        touched = table.create(additions.schema).partitions_of(timely)
-        combined = combine_tallies(table.read(touched).unionByName(additions), *key)
-        table.replace(combined, touched, stamp)
+        additions = single_tallies(with_listed_merchant(timely, known_merchants), *key)
+
+        def added(stored: DataFrame) -> DataFrame:
+            return combine_tallies(stored.unionByName(additions), *key)
 
-    carried = ["transaction_date", "merchant", "landed_at", purchase_instant().alias("instant")]
+        table.rewrite(table.create(added(additions).schema).partitions_of(timely), added, stamp)
+
+    carried = [*_OTHER_FIELDS, "landed_at", purchase_instant().alias("instant")]
     return for_each_clean_increment(raw, carried, progress, add)
 
 
-def limit_crossings(purchases: DataFrame, before: DataFrame, limit: float) -> DataFrame:
-    """For each customer and day, the purchase that takes the tally ``before`` above the limit."""
-    earlier = before.select(
-        *TOTALS_KEY, F.col("transactions").alias("earlier_count"), F.col("spend").alias("earlier")
-    )
-    crossing = (
-        join_lookup(tally(purchases, *TOTALS_KEY), earlier, TOTALS_KEY, "left")
+def _first_above(tallies: DataFrame, order: str, limit: float) -> DataFrame:
+    """Each customer and day's first tally, by ``order``, with which the sum passes the limit.
+
+    The sums start from ``earlier_count`` and ``earlier``, which come back as they stood just
+    before that tally.
+    """
+    so_far = Window.partitionBy(*TOTALS_KEY).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+    count = F.col("earlier_count") + F.zeroifnull(F.sum("transactions").over(so_far))
+    return (
+        tallies.withColumns({"earlier_count": count, "since": money.add_up("spend", so_far)})
+        .withColumn("earlier", money.plus("earlier", "since"))
         .where(~money.exceeds("earlier", limit))
         .where(money.exceeds(money.plus("earlier", "spend"), limit))
-        .select(*earlier.columns)
     )
-    climbed = with_preceding(
-        join_lookup(purchases, crossing, TOTALS_KEY),
-        TOTALS_KEY,
-        ["seq"],
-        seq_block(),
-        ahead=row_count(),
-        spent=spend_of("amount"),
-    )
-    return (
-        climbed.withColumn("spent", money.plus("earlier", "spent"))
-        .withColumn("reached", money.plus("spent", money.exact("amount")))
-        .where(~money.exceeds("spent", limit) & money.exceeds("reached", limit))
-        .select(
-            *TOTALS_KEY,
-            F.col("seq").alias("trigger_seq"),
-            (F.zeroifnull("earlier_count") + F.col("ahead") + 1).alias("transactions"),
-            money.to_cents("reached").alias("running_total"),
-        )
+
+
+def limit_crossings(purchases: DataFrame, before: DataFrame, limit: float) -> DataFrame:
+    """For each customer and day, the purchase that takes the tally ``before`` above the limit.
+
+    Sums per block of ``seq`` find the block in which that happens, and only that block's
+    purchases are put in order.
+    """
+    singles = single_tallies(purchases, *TOTALS_KEY, "seq", seq_block().alias("block"))
+    # The earlier tally has a null block, and so comes first.
+    stacked = singles.unionByName(before, allowMissingColumns=True)
+    start = {"earlier_count": F.lit(0), "earlier": money.exact(F.lit(0.0))}
+    blocks = combine_tallies(stacked, *TOTALS_KEY, "block").withColumns(start)
+    crossing = _first_above(blocks, "block", limit).drop("transactions", "spend", "since")
+    candidates = join_lookup(singles, crossing, [*TOTALS_KEY, "block"])
+    return _first_above(candidates, "seq", limit).select(
+        *TOTALS_KEY,
+        F.col("seq").alias("trigger_seq"),
+        (F.col("earlier_count") + 1).alias("transactions"),
+        money.to_cents(money.plus("earlier", "spend")).alias("running_total"),
     )
 
 
@@ -121,7 +131,7 @@ def raise_limit_alerts(
 
     def alert(purchases: DataFrame, stamp: Stamp) -> None:
         dated = purchases.dropna(subset="transaction_date")
-        additions = tally(dated, *TOTALS_KEY)
+        additions = single_tallies(dated, *TOTALS_KEY)
         before = totals.read(totals.partitions_of(dated)) if totals.exists() else additions.limit(0)
         # Alerts go first: they need the totals as they were, also when the increment is repeated.
         table.append(limit_crossings(dated, before, limit), stamp)
@@ -145,15 +155,14 @@ def session_fragments(purchases: DataFrame, gap: datetime.timedelta) -> DataFram
 
     This bounds a customer's rows by time before any window sees them.
     """
-    single = purchases.select(
+    singles = single_tallies(
+        purchases,
         "customer_id",
         time_slot("instant", micros(gap)).alias("slot"),
         F.col("instant").alias("session_start"),
         F.col("instant").alias("session_end"),
-        F.lit(1).alias("transactions"),
-        money.exact("amount").alias("spend"),
     )
-    return _spanning(single, "slot")
+    return _spanning(singles, "slot")
 
 
 def merge_sessions(fragments: DataFrame, gap: datetime.timedelta) -> DataFrame:
@@ -182,7 +191,6 @@ def keep_sessions(
         periods = periods_near(timed, "instant", gap, FOUR_WEEKS)
         stored = table.create(fragments.schema).partitions()
         touched = [partition for partition in stored if _reaches_any(partition, periods)]
-        merged = merge_sessions(table.read(touched).unionByName(fragments), gap)
-        table.replace(merged, touched, stamp)
+        table.rewrite(touched, lambda rows: merge_sessions(rows.unionByName(fragments), gap), stamp)
 
     return for_each_clean_increment(raw, [purchase_instant().alias("instant")], progress, merge)

@@ -14,7 +14,7 @@ from tillroll.functions.dates import DAY_MICROS, SECOND_MICROS, clock_digits, st
 from tillroll.functions.draws import random_below
 from tillroll.operators.ordered import row_count, with_preceding_overall
 from tillroll.session import task_count
-from tillroll.sources import landing
+from tillroll.sources import deliveries
 from tillroll.sources.tables import Table
 from tillroll.synthetic.defects import ROW_IDENTITY, inject_all
 
@@ -102,7 +102,7 @@ def land_batches(
     """
     rows = inject_all(sound_transactions(batches, seed, batch_size), seed)
     rows = rows.withColumnRenamed("batch_id", "file_id")
-    delivery = landing.write_batches(rows, landing_folder, ["row_index"])
+    delivery = deliveries.write_batches(rows, landing_folder, ["row_index"])
     report = rows.groupBy("file_id").agg(F.count("*").alias("declared_rows"))
     written = _report_table(batches.sparkSession, delivery).replace(report)
     logger.info("generated %d files of %d records each in %s", written, batch_size, delivery)

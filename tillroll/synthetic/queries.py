@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.schemas import TRANSACTION_COLUMNS
-from tillroll.sources import landing
+from tillroll.sources import deliveries
 from tillroll.sources.datasets import load
 from tillroll.sources.scratch import scratch_folder
 from tillroll.synthetic import defects, generator
@@ -27,7 +27,7 @@ def _dirtied(spark: SparkSession, data_dir: str, inject: Callable, *args) -> Dat
 def generate_landing_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """A dirty CSV file for each listed file, read back from the landing folder."""
     batches, folder = load(spark, data_dir, "landing_files"), scratch_folder(spark, "landing")
-    records = landing.read_batches(spark, generator.land_batches(batches, folder, SEED))
+    records = deliveries.read_batches(spark, generator.land_batches(batches, folder, SEED))
     row_index = (F.col("record_no") - 1).cast("int").alias("row_index")
     return records.select("file_id", row_index, *TRANSACTION_COLUMNS)
 
