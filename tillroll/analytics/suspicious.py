@@ -82,7 +82,7 @@ def bursts(raw: DataFrame, seconds: int = 600, min_purchases: int = 5) -> DataFr
     so_far = slot.rangeBetween(Window.unboundedPreceding, 0)
     expired = slot.rangeBetween(Window.unboundedPreceding, -span - 1)
     count = F.sum("transactions").over(so_far) - F.zeroifnull(F.sum("transactions").over(expired))
-    dense = (
+    dense = materialize(
         _in_overlapping_slots(tally(purchases, *moment), span)
         .withColumns(
             {
@@ -93,6 +93,7 @@ def bursts(raw: DataFrame, seconds: int = 600, min_purchases: int = 5) -> DataFr
         )
         .where(F.col("at_home") & (F.col("window_count") >= min_purchases))
         .withColumn("window_amount", money.to_cents(money.minus("so_far", "expired")))
+        .select(*moment, "window_count", "window_amount")
     )
     event_time = F.timestamp_micros("micros").alias("event_time")
     return join_lookup(purchases, dense, moment).select(
@@ -108,7 +109,7 @@ def linked_customers(raw: DataFrame) -> DataFrame:
     """
     named = raw.where(has_customer()).select("customer_id", *TRANSACTION_KEY)
     identified = named.dropna(subset=TRANSACTION_KEY)
-    shared_ids = (
+    shared_ids = materialize(
         identified.groupBy(*TRANSACTION_KEY)
         .agg(F.min("customer_id").alias("least"), F.max("customer_id").alias("greatest"))
         .where(F.col("least") != F.col("greatest"))

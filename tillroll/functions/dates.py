@@ -21,7 +21,7 @@ _ISO_CLOCK = rf"{_YEAR}-\d\d-\d\d[T ]\d\d:\d\d:\d\d"
 _FRACTION = r"(?:\.\d{1,6})?"
 
 _ISO_DAY = rf"^\s*({_YEAR}-\d\d?-\d\d?)(?!\d)"
-_DAY_FIRST_DAY = rf"(?s)^\s*(\d\d?)/(\d\d?)/({_YEAR})(?!\d).*"
+_SLASHED_DAY = rf"(?s)^\s*(\d\d?)/(\d\d?)/({_YEAR})(?!\d).*"
 _ZONED_INSTANT = rf"^ *{_ISO_CLOCK}{_FRACTION}(?:Z|[+-]\d\d:\d\d) *\z"
 _UNZONED_INSTANT = rf"^ *{_ISO_CLOCK}{_FRACTION} *\z"
 _DAY_FIRST_INSTANT = rf"^ *(\d\d?)/(\d\d?)/({_YEAR}) (\d\d?:\d\d) *\z"
@@ -38,14 +38,20 @@ def iso_day(text: ColumnLike) -> Column:
     # Nearly all texts look like 2024-03-05T08:00:00Z, and those are cut without a pattern.
     marks = {1: "2", 5: "-", 8: "-", 11: "T"}
     is_usual = all_of(F.substring(text, place, 1) == mark for place, mark in marks.items())
-    found = F.nullif(F.regexp_extract(text, _ISO_DAY, 1), F.lit(""))
-    return F.when(is_usual, F.substring(text, 1, 10)).otherwise(found).try_cast("date")
+    cut = F.when(is_usual, F.substring(text, 1, 10))
+    return F.coalesce(cut.try_cast("date"), F.regexp_extract(text, _ISO_DAY, 1).try_cast("date"))
 
 
 def day_first_day(text: ColumnLike) -> Column:
     """The real date that leads the text as day/month/year, so ``05/03/2024`` is 5 March."""
     text = as_column(text)
-    return F.when(text.contains("/"), _rewritten(text, _DAY_FIRST_DAY, "$3-$2-$1")).try_cast("date")
+    return F.when(text.contains("/"), _rewritten(text, _SLASHED_DAY, "$3-$2-$1")).try_cast("date")
+
+
+def month_first_day(text: ColumnLike) -> Column:
+    """The real date that leads the text as month/day/year. Totals never read a date this way."""
+    text = as_column(text)
+    return F.when(text.contains("/"), _rewritten(text, _SLASHED_DAY, "$3-$1-$2")).try_cast("date")
 
 
 def purchase_day(text: ColumnLike = "transaction_date") -> Column:

@@ -21,6 +21,7 @@ def _leading_date(pattern: str, year: int, month: int, day: int) -> str:
 
 ISO_DAY = _leading_date(r"(\d{4})-(\d{1,2})-(\d{1,2})", year=1, month=2, day=3)
 DAY_FIRST_DAY = _leading_date(r"(\d{1,2})/(\d{1,2})/(\d{4})", year=3, month=2, day=1)
+MONTH_FIRST_DAY = _leading_date(r"(\d{1,2})/(\d{1,2})/(\d{4})", year=3, month=1, day=2)
 DAY = f"coalesce({ISO_DAY}, {DAY_FIRST_DAY})"
 
 _TIME_TEXT = "trim(transaction_date, ' ')"
@@ -52,6 +53,13 @@ def total(amount: str, clause: str = "") -> str:
     return as_double(f"round(sum({exact(amount)}) {clause}, 2)")
 
 
+def parsed_amount(text: str) -> str:
+    """The number that a field's text holds, else null."""
+    return rf"""CASE WHEN regexp_full_match(trim({text}, ' '),
+        '[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?|NaN|Infinity|-Infinity')
+        THEN try_cast({text} AS DOUBLE) END"""
+
+
 def one_per_id(source: str, order: str = "seq") -> str:
     """Each transaction id's first row by ``order``."""
     return f"""(SELECT * FROM {source}
@@ -73,19 +81,14 @@ CLEAN = clean("bronze_transactions")
 TIMED = f"""(SELECT * FROM (SELECT *, {INSTANT_MICROS} AS micros FROM {CLEAN})
     WHERE micros IS NOT NULL)"""
 
-SPLIT_RECORDS = f"""(
+LINE_FIELDS = r"""[nullif(regexp_replace(field, '^"(.*)"$', '\1'), '')
+    FOR field IN regexp_extract_all(',' || line, ',("[^"]*"|[^,]*)', 1)]"""
+RECORDS = f"""(
     SELECT *, row_number() OVER (ORDER BY file_id, line_no) AS seq,
         row_number() OVER (PARTITION BY file_id ORDER BY line_no) AS record_no,
-        [nullif(regexp_replace(field, '^"(.*)"$', '\\1'), '')
-            FOR field IN regexp_extract_all(',' || line, ',("[^"]*"|[^,]*)', 1)] AS fields
-    FROM landing_lines WHERE {IS_RECORD})"""
-RECORDS = rf"""(
-    SELECT *, fields[1] AS transaction_id, fields[2] AS customer_id,
-        CASE WHEN regexp_full_match(trim(fields[3], ' '),
-            '[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?|NaN|Infinity|-Infinity')
-        THEN try_cast(fields[3] AS DOUBLE) END AS amount,
-        fields[4] AS transaction_date, fields[5] AS merchant
-    FROM {SPLIT_RECORDS})"""
+        fields[1] AS transaction_id, fields[2] AS customer_id,
+        {parsed_amount("fields[3]")} AS amount, fields[4] AS transaction_date, fields[5] AS merchant
+    FROM (SELECT *, {LINE_FIELDS} AS fields FROM landing_lines WHERE {IS_RECORD}))"""
 
 NEWEST_FIRST = "ORDER BY run_id DESC, daily_total DESC NULLS LAST"
 NEWEST_SILVER = f"""(

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.analytics.series import buying_days
-from tillroll.models.fitting import STABLE_DIGITS, Evaluated, fit_probability, fit_value
+from tillroll.models.fitting import Evaluated, fit_probability, fit_value, stable
 from tillroll.operators.ordered import sum_of, with_preceding
 from tillroll.schemas import TOTALS_KEY
 from tillroll.sources.scratch import materialize, materialize_counted
@@ -16,7 +16,8 @@ from tillroll.sources.scratch import materialize, materialize_counted
 SEGMENT_FEATURES = ["log_active_days", "mean_log_total", "weekend_share"]
 
 _WEEK_DAYS = 7
-_CUSTOMERS_PER_TASK = 500_000
+_FEWEST_TASKS = 4
+_CUSTOMERS_PER_TASK = 200_000
 _HALF_LIFE_DAYS = {"lately": 5, "usually": 28}
 # A weekday's own buying rate counts as much as the overall one after this many such weekdays.
 _WEEKDAY_PRIOR = 2
@@ -39,12 +40,12 @@ def segments(totals: DataFrame, seed: int, count: int = 5) -> DataFrame:
 
     moments = [F.struct(F.avg(name), F.stddev_pop(name)) for name in SEGMENT_FEATURES]
     scaled = [
-        F.round((F.col(name) - mean) / spread, STABLE_DIGITS) if spread > 1e-12 else F.lit(0.0)
+        stable((F.col(name) - mean) / spread) if spread > 1e-12 else F.lit(0.0)
         for name, (mean, spread) in zip(SEGMENT_FEATURES, customers.agg(*moments).first())
     ]
     points = customers.withColumn("features", array_to_vector(F.array(*scaled)))
     # MLlib draws its first centres per partition, so the layout is fixed by the data alone.
-    partitions = 1 + customer_count // _CUSTOMERS_PER_TASK
+    partitions = _FEWEST_TASKS + customer_count // _CUSTOMERS_PER_TASK
     laid_out = points.repartition(partitions, "customer_id").sortWithinPartitions("customer_id")
     model = KMeans(k=count, seed=seed, maxIter=100, tol=2e-3, predictionCol="segment").fit(laid_out)
     return model.transform(points).drop("features")

@@ -33,13 +33,18 @@ class Evaluated(NamedTuple):
         return self
 
 
+def stable(number: Column) -> Column:
+    """A number to :data:`STABLE_DIGITS` decimals, without the decimal arithmetic of ``round``."""
+    return F.rint(number * 10**STABLE_DIGITS) / 10**STABLE_DIGITS
+
+
 def _examples(rows: DataFrame, label: Column, features: Mapping[str, Column]) -> DataFrame:
     vector = array_to_vector(F.array(*[value.cast("double") for value in features.values()]))
     return rows.select(label.cast("double").alias("label"), vector.alias("features"))
 
 
 def _weighted_sum(model, features: Mapping[str, Column]) -> Column:
-    weights = {name: round(float(w), STABLE_DIGITS) for name, w in zip(features, model.coefficients)}
+    weights = dict(zip(features, model.coefficients.toArray().round(STABLE_DIGITS).tolist()))
     logger.info("fitted weights: %s", weights)
     terms = (features[name].cast("double") * weight for name, weight in weights.items())
     return sum(terms, F.lit(round(model.intercept, STABLE_DIGITS)))

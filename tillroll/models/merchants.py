@@ -1,130 +1,76 @@
-"""Models of who buys where: restoring lost merchants and suggesting new ones."""
+"""Suggesting new merchants to customers, by item-to-item collaborative filtering."""
 
 import datetime
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillroll.functions.dates import purchase_instant, utc_hour
-from tillroll.functions.rules import has_corrupt_merchant, has_customer, is_finite
-from tillroll.models.fitting import STABLE_DIGITS, Evaluated
+from tillroll.functions.rules import has_customer
+from tillroll.models.fitting import Evaluated
 from tillroll.operators.cooccurrence import TILE_WIDTH, Tiling, shared_customers, vector_sum
 from tillroll.operators.joins import at_listed_merchants, join_lookup
 from tillroll.sources.scratch import materialize
 
-# Imagined purchases, spread like everyone's, that are added to a customer's and a setting's own.
-_CUSTOMER_PRIOR = 2.0
-_SETTING_PRIOR = 5.0
+# Similarities are whole numbers up to this, so their rounded sums do not depend on the order.
+_FULL_SIMILARITY = 1e9
+# A merchant's similarity to itself. It sinks the score of every merchant that is used already.
+_USED = -1e30
 
 
-def _setting() -> Column:
-    """A purchase's band of amounts and of hours, either of which may be unknown."""
-    amount_band = F.when(is_finite("amount"), F.floor(F.log(F.abs("amount")) * 2))
-    hour_band = F.floor(utc_hour(purchase_instant()) / 3)
-    return F.struct(amount_band.alias("amount_band"), hour_band.alias("hour_band"))
+def _most_popular_first() -> list[Column]:
+    return [F.desc("customers"), F.asc("merchant")]
 
 
-def _best_per_category(weights: DataFrame, *keys: str) -> DataFrame:
-    """Per key, a list of ``options``: each category's likeliest merchant and its whole ``mass``."""
-    best = F.max(F.struct("weight", "merchant")).alias("best")
-    per_category = weights.groupBy(*keys, "category").agg(best, F.sum("mass").alias("mass"))
-    options = F.sort_array(F.collect_list(F.struct("category", "best", "mass")))
-    return per_category.groupBy(*keys).agg(options.alias("options"))
+def _catalog(visits: DataFrame, tiling: Tiling) -> DataFrame:
+    """Each listed merchant with its slot, its ``customers`` and its rank by those in its tile."""
+    in_tile = Window.partitionBy("tile").orderBy(*_most_popular_first())
+    return (
+        tiling.slots()
+        .join(visits.groupBy("merchant").count(), "merchant", "left")
+        .select("merchant", "tile", "slot", F.zeroifnull("count").alias("customers"))
+        .withColumn("rank_in_tile", F.row_number().over(in_tile))
+    )
 
 
-def _predict_merchants(training: DataFrame, catalog: DataFrame, rows: DataFrame) -> DataFrame:
-    """Add ``predicted_merchant`` and ``confidence``; ``catalog`` has each merchant's ``share``."""
-    prior = F.col("share") * _CUSTOMER_PRIOR
-    everyones = _best_per_category(catalog.withColumns({"weight": prior, "mass": prior}))
-    habits = training.where(has_customer()).groupBy("customer_id", "merchant").count()
-    own = {"weight": F.col("count") + prior, "mass": F.col("count").cast("double")}
-    customers = _best_per_category(
-        join_lookup(habits, catalog, ["merchant"]).withColumns(own), "customer_id"
-    )
-    categories = catalog.groupBy("category").agg(F.sum("share").alias("share"))
-    fit = F.struct("category", F.col("count") / F.col("share"))
-    settings = (
-        training.groupBy("setting", "category")
-        .count()
-        .join(categories, "category")
-        .groupBy("setting")
-        .agg(F.map_from_entries(F.collect_list(fit)).alias("fits"))
-    )
+def _similarities(visits: DataFrame, catalog: DataFrame, tiling: Tiling) -> DataFrame:
+    """Per merchant and tile: its cosine similarity to the merchant in each slot."""
+
+    def similarity(other: Column) -> Column:
+        shared = F.zeroifnull(F.get("shared", other["slot"]))
+        norm = F.sqrt("customers") * F.sqrt(other["customers"])
+        cosine = F.rint(_FULL_SIMILARITY * shared / F.greatest(norm, F.lit(1.0)))
+        return F.when(other["merchant"] == F.col("merchant"), _USED).otherwise(cosine)
 
-    def weighed(option: Column) -> Column:
-        fit = F.zeroifnull(F.try_element_at("fits", option["category"])) + _SETTING_PRIOR
-        return F.struct(
-            (option["best"]["weight"] * fit).alias("score"),
-            option["best"]["merchant"].alias("merchant"),
-            (option["mass"] * fit).alias("mass"),
-        )
-
-    options = F.concat(F.coalesce("options", F.array()), everyones.scalar())
-    winner = F.array_max("weighed")
-    evidence = F.aggregate("weighed.mass", F.lit(0.0), lambda so_far, mass: so_far + mass)
-    known = join_lookup(rows, customers, ["customer_id"], "left")
+    in_slots = F.sort_array(F.collect_list(F.struct("slot", "merchant", "customers")))
     return (
-        join_lookup(known, settings, ["setting"], "left")
-        .withColumn("options", options)
-        .withColumn("weighed", F.transform("options", weighed))
-        .select(
-            *rows.columns,
-            winner["merchant"].alias("predicted_merchant"),
-            F.round(winner["score"] / evidence, STABLE_DIGITS).alias("confidence"),
-        )
+        catalog.withColumn("tile", F.explode(F.sequence(F.lit(0), F.lit(tiling.count - 1))))
+        .join(catalog.groupBy("tile").agg(in_slots.alias("others")), "tile")
+        .join(shared_customers(visits, tiling), ["merchant", "tile"], "left")
+        .select("merchant", "tile", F.transform("others", similarity).alias("similarities"))
     )
 
 
-def impute_merchants(
-    raw: DataFrame, known_merchants: DataFrame, cutoff: datetime.datetime
-) -> Evaluated:
-    """Predict the merchant of rows where it is corrupt or missing, and of held-out later rows.
+def _contenders(visits: DataFrame, tiling: Tiling, count: int) -> DataFrame:
+    """The unused merchants that may be among a customer's best, by ``score`` or by popularity.
 
-    By Bayes' rule, a merchant's chance is the customer's habit of buying there times how well
-    the amount and hour fit its category. Within a category the habit alone decides, so comparing
-    the categories' favourites finds the best of all merchants. Only rows landed before ``cutoff``
-    are learned from. Accuracy is reported beside that of always naming the commonest merchant.
+    Every listed merchant is scored. One that is not among the best of its tile cannot be among
+    the best of all.
     """
-    listed = known_merchants.withColumn("category", F.coalesce("category", F.lit("")))
-    is_labelled = F.col("category").isNotNull()
-    role = (
-        F.when(is_labelled & (F.col("landed_at") < cutoff), "train")
-        .when(is_labelled, "test")
-        .when(F.col("merchant").isNull() | has_corrupt_merchant(), "imputed")
-    )
-    rows = materialize(
-        join_lookup(raw, listed, ["merchant"], "left")
-        .withColumns({"row_role": role, "setting": _setting()})
-        .dropna(subset="row_role")
-        .select("seq", "row_role", "customer_id", "setting", "merchant", "category")
-    )
-    training = rows.where(F.col("row_role") == "train")
-    counted = listed.join(training.groupBy("merchant").count(), "merchant", "left")
-    smoothed = F.zeroifnull("count") + 1
-    share = smoothed / counted.agg(F.sum(smoothed)).scalar()
-    catalog = materialize(counted.select("merchant", "category", share.alias("share")))
-
-    asked = rows.where(F.col("row_role") != "train").drop("category")
-    predicted = materialize(_predict_merchants(training, catalog, asked).drop("setting"))
-    commonest = catalog.agg(F.max_by("merchant", F.struct("share", "merchant"))).scalar()
-    tested = predicted.where(F.col("row_role") == "test").withColumn("commonest", commonest)
-    metrics = tested.agg(
-        *[
-            F.avg((F.col(guess) == F.col("merchant")).cast("int")).alias(name)
-            for name, guess in [("accuracy", "predicted_merchant"), ("baseline_accuracy", "commonest")]
-        ]
+    catalog = materialize(_catalog(visits, tiling))
+    similarities = materialize(_similarities(visits, catalog, tiling))
+    scores = vector_sum(F.col("similarities"))
+    bar = F.zeroifnull(F.get(F.sort_array(scores), F.size(scores) - count))
+    offers = (
+        join_lookup(visits.repartition("customer_id"), similarities, ["merchant"])
+        .groupBy("customer_id", "tile")
+        .agg(scores.alias("scores"), F.rint(bar).alias("bar"), F.count("*").alias("used"))
+        .select("customer_id", "tile", "bar", "used", F.posexplode("scores").alias("slot", "score"))
+        .withColumn("score", F.rint("score"))
+        .where(F.col("score") >= 0)
     )
-    predictions = predicted.select("seq", "row_role", "predicted_merchant", "confidence")
-    return Evaluated(predictions, metrics.first().asDict()).logged("merchant imputation")
-
-
-def _best_unused(scores: Column, count: int) -> Column:
-    """A tile's best merchants that the customer has not used; ties go to the more popular."""
-    ranked = F.sort_array(F.arrays_zip(scores.alias("cost"), "unpopularity", "names"))
-    # At most size(used) of the best can have been used, so the rest need not be looked at.
-    contenders = F.slice(ranked, 1, F.size("used") + count)
-    unused = F.filter(contenders, lambda offer: ~F.array_contains("used", offer["names"]))
-    return F.slice(unused, 1, count)
+    is_popular = F.col("rank_in_tile") <= F.col("used") + count
+    named = join_lookup(offers, catalog, ["tile", "slot"])
+    return named.where((F.col("score") >= F.col("bar")) | is_popular)
 
 
 def recommend(
@@ -134,75 +80,33 @@ def recommend(
     count: int = 3,
     tile_width: int = TILE_WIDTH,
 ) -> Evaluated:
-    """Suggest merchants that each customer has not used, by item-to-item collaborative filtering.
+    """Suggest merchants that each customer has not used.
 
-    Every listed merchant is scored by its cosine similarity to the merchants that the customer
-    used before ``cutoff``. A suggestion is a ``hit`` if they went there later. Hits are reported
-    beside those of suggesting the most popular unused merchants.
+    A merchant's score is the sum of its similarities to those that the customer used before
+    ``cutoff``; ties go to the more popular. A suggestion is a ``hit`` if they went there later.
+    Hits are reported beside those of suggesting the most popular unused merchants.
     """
-    is_early = F.col("landed_at") < cutoff
+    pair = ["customer_id", "merchant"]
     visits = materialize(
         at_listed_merchants(raw.where(has_customer()), known_merchants)
-        .groupBy("customer_id", "merchant")
-        .agg(F.bool_or(is_early).alias("early"))
-    )
-    training, tiling = visits.where("early"), Tiling.of(known_merchants, tile_width)
-    reach = training.groupBy("merchant").count()
-    by_slot = F.sort_array(F.collect_list(F.struct("slot", "merchant", "unpopularity")))
-    tiles = (
-        tiling.slots()
-        .join(reach, "merchant", "left")
-        .withColumn("unpopularity", -F.zeroifnull("count"))
-        .groupBy("tile")
-        .agg(by_slot["merchant"].alias("names"), by_slot["unpopularity"].alias("unpopularity"))
-    )
-    # Costs are negated similarities, so that one ascending sort ranks by cost, then by name.
-    costs = F.zip_with(
-        "shared",
-        "unpopularity",
-        lambda shared, other: -shared / F.sqrt(F.greatest(-other, F.lit(1.0)) * F.col("count")),
-    )
-    similarities = materialize(
-        shared_customers(training, tiling)
-        .join(reach, "merchant")
-        .join(tiles, "tile")
-        .select("merchant", "tile", costs.alias("costs"))
-    )
-    tastes = (
-        join_lookup(training, similarities, ["merchant"])
-        .groupBy("customer_id", "tile")
-        .agg(vector_sum(F.col("costs")).cast("array<float>").alias("costs"))
-    )
-
-    customers = visits.groupBy("customer_id").agg(
-        F.collect_set(F.when(F.col("early"), F.col("merchant"))).alias("used"),
-        F.collect_set(F.when(~F.col("early"), F.col("merchant"))).alias("found_later"),
-    )
-    no_taste = F.array_repeat(F.lit(0.0).cast("float"), F.size("names"))
-    methods = {"model": F.coalesce("costs", no_taste), "baseline": no_taste}
-    offers = F.create_map(
-        *[item for name, cost in methods.items() for item in (F.lit(name), _best_unused(cost, count))]
-    )
-    place = F.row_number().over(Window.partitionBy("customer_id", "method").orderBy("offer"))
-    tiled = customers.where(F.size("used") > 0).withColumn(
-        "tile", F.explode(F.sequence(F.lit(0), F.lit(tiling.count - 1)))
-    )
-    suggestions = materialize(
-        join_lookup(tiled.join(tastes, ["customer_id", "tile"], "left"), tiles, ["tile"])
-        .select("customer_id", "found_later", F.explode(offers).alias("method", "offers"))
-        .select("customer_id", "found_later", "method", F.explode("offers").alias("offer"))
-        .select(
-            "method",
-            "customer_id",
-            place.alias("suggestion_no"),
-            F.col("offer.names").alias("merchant"),
-            F.array_contains("found_later", F.col("offer.names")).alias("hit"),
-        )
-        .where(F.col("suggestion_no") <= count)
-    )
-    is_model = F.col("method") == "model"
-    metrics = suggestions.where("hit").agg(
-        F.count_if(is_model).alias("hits"), F.count_if(~is_model).alias("baseline_hits")
-    )
-    predictions = suggestions.where(is_model).drop("method")
-    return Evaluated(predictions, metrics.first().asDict()).logged("merchant suggestions")
+        .groupBy(*pair)
+        .agg(F.bool_or(F.col("landed_at") < cutoff).alias("early"))
+    )
+    customer = Window.partitionBy("customer_id")
+    by_score = customer.orderBy(F.desc("score"), *_most_popular_first())
+    by_popularity = customer.orderBy(*_most_popular_first())
+    is_suggested, is_baseline = F.col("suggestion_no") <= count, F.col("baseline_no") <= count
+    ranked = materialize(
+        _contenders(visits.where("early"), Tiling.of(known_merchants, tile_width), count)
+        .withColumn("suggestion_no", F.row_number().over(by_score))
+        .withColumn("baseline_no", F.row_number().over(by_popularity))
+        .where(is_suggested | is_baseline)
+        .join(visits.where(~F.col("early")), pair, "left")
+        .select(*pair, "suggestion_no", "baseline_no", F.col("early").isNotNull().alias("hit"))
+    )
+    metrics = ranked.where("hit").agg(
+        F.count_if(is_suggested).alias("hits"), F.count_if(is_baseline).alias("baseline_hits")
+    )
+    reported = ["customer_id", "suggestion_no", "merchant", "hit"]
+    result = Evaluated(ranked.where(is_suggested).select(*reported), metrics.first().asDict())
+    return result.logged("merchant suggestions")

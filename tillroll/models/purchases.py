@@ -5,13 +5,14 @@ import datetime
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillroll.functions.columns import first_label
 from tillroll.functions.dates import purchase_instant, utc_hour
 from tillroll.functions.rules import is_finite
-from tillroll.models.fitting import STABLE_DIGITS, Evaluated, fit_probability
-from tillroll.operators.cleaning import clean
+from tillroll.models.fitting import Evaluated, fit_probability, stable
+from tillroll.operators.cleaning import CLEANING_COLUMNS, clean
 from tillroll.operators.joins import join_lookup, with_listed_merchant
 from tillroll.operators.medians import middle_bins
-from tillroll.operators.ordered import row_count, with_preceding_overall
+from tillroll.operators.ordered import with_rank
 from tillroll.sources.scratch import materialize
 
 _BINS_PER_E_FOLD = 10
@@ -21,6 +22,7 @@ _HABIT_PRIOR = 5
 # Degrees of freedom of the Student-t distribution that log amounts are judged by.
 _TAIL_DEGREES = 8
 _NORMAL_SPREAD_PER_MAD = 1.4826
+_HABITS = ("hour", "merchant")
 
 
 def _typical(rows: DataFrame, keys: list[str], value: Column, name: str) -> DataFrame:
@@ -52,7 +54,7 @@ def score_inflation(raw: DataFrame, reviews: DataFrame, cutoff: datetime.datetim
     """
     size = F.abs("amount")
     amounts = raw.where(is_finite("amount") & (size > 0)).select("seq", "customer_id", "amount")
-    levels = _typical(amounts, ["customer_id"], F.log(size), "level")
+    levels = materialize(_typical(amounts, ["customer_id"], F.log(size), "level"))
     excess = F.log(size) - _own_level("level", _typical_overall(amounts, F.log(size)))
     role = (
         F.when(F.col("inflated").isNull(), "unlabelled")
@@ -84,41 +86,47 @@ def score_inflation(raw: DataFrame, reviews: DataFrame, cutoff: datetime.datetim
     return Evaluated(predictions, metrics.first().asDict()).logged("inflated amounts")
 
 
-def _amount_surprise(purchases: DataFrame) -> DataFrame:
-    """Add how unlikely the amount is, given its category's prices and the customer's level."""
-    prices = _typical(purchases, ["category"], F.log("amount"), "price").drop("row_count")
-    priced = join_lookup(purchases, prices, ["category"])
-    markup = F.log("amount") - F.col("price")
-    levels = _typical(priced, ["customer_id"], markup, "level")
-    residual = (markup - _own_level("level", F.lit(0.0))).alias("residual")
-    judged = materialize(
-        join_lookup(priced, levels, ["customer_id"]).select(*purchases.columns, residual)
-    )
-    spread = _typical_overall(judged, F.abs("residual")) * _NORMAL_SPREAD_PER_MAD
-    squared = (F.col("residual") / spread) ** 2
-    surprise = (_TAIL_DEGREES + 1) / 2 * F.log1p(squared / _TAIL_DEGREES)
-    return judged.withColumn("amount_surprise", surprise)
-
-
-def _habit_surprise(purchases: DataFrame, trait: str) -> DataFrame:
-    """Per customer and known value of a trait, how much rarer it is than their average one.
+def _habit_surprises(purchases: DataFrame, trait: str) -> DataFrame:
+    """Per customer, a map from each value of a trait to how much rarer it is than their average.
 
     A purchase is left out of its own count, and a customer with few is judged mostly by everyone.
+    A map has at most one entry per band of hours or per listed merchant.
     """
-    counts = purchases.dropna(subset=trait).groupBy("customer_id", trait).count()
-    everyone = counts.groupBy(trait).agg(F.sum("count").alias("overall"))
+    known = purchases.dropna(subset=trait)
+    everyone = materialize(known.groupBy(trait).agg(F.count("*").alias("overall")))
     share = F.col("overall") / everyone.agg(F.sum("overall")).scalar()
-    rarity = -F.log(F.col("count") - 1 + _HABIT_PRIOR * share)
     customer = Window.partitionBy("customer_id")
     usual = F.sum(F.col("rarity") * F.col("count")).over(customer) / F.sum("count").over(customer)
-    surprise = F.greatest(F.col("rarity") - usual, F.lit(0.0))
+    surprises = F.map_from_entries(F.collect_list(F.struct(trait, "surprise")))
     return (
-        join_lookup(counts, everyone, [trait])
-        .withColumn("rarity", rarity)
-        .select("customer_id", trait, surprise.alias(f"{trait}_surprise"))
+        join_lookup(known.groupBy("customer_id", trait).count(), everyone, [trait])
+        .withColumn("rarity", -F.log(F.col("count") - 1 + _HABIT_PRIOR * share))
+        .withColumn("surprise", stable(F.col("rarity") - usual))
+        .where(F.col("surprise") > 0)
+        .groupBy("customer_id")
+        .agg(surprises.alias(f"{trait}_surprises"))
     )
 
 
+def _against_profiles(purchases: DataFrame) -> DataFrame:
+    """Add the surprise of each habit, and the ``residual`` of the log amount.
+
+    That is what its category's prices and the customer's level leave unexplained. All that is
+    known of a customer is gathered in one row first, so the purchases are joined only once.
+    """
+    prices = _typical(purchases, ["category"], F.log("amount"), "price").drop("row_count")
+    priced = join_lookup(purchases, materialize(prices), ["category"])
+    markup = F.log("amount") - F.col("price")
+    profiles = _typical(priced, ["customer_id"], markup, "level")
+    judgements = {"residual": markup - _own_level("level", F.lit(0.0))}
+    for trait in _HABITS:
+        profiles = profiles.join(_habit_surprises(purchases, trait), "customer_id", "left")
+        surprise = F.try_element_at(f"{trait}_surprises", F.col(trait))
+        judgements[f"{trait}_surprise"] = F.zeroifnull(surprise)
+    judged = join_lookup(priced, materialize(profiles), ["customer_id"]).withColumns(judgements)
+    return judged.select(*CLEANING_COLUMNS, "merchant", *judgements)
+
+
 def anomaly_scores(raw: DataFrame, known_merchants: DataFrame) -> DataFrame:
     """Rank every clean purchase by how unusual it is for its customer, without any labels.
 
@@ -128,32 +136,18 @@ def anomaly_scores(raw: DataFrame, known_merchants: DataFrame) -> DataFrame:
     """
     hour = F.floor(utc_hour(purchase_instant()) / 3).alias("hour")
     purchases = materialize(with_listed_merchant(clean(raw, "merchant", hour), known_merchants))
-    scored = _amount_surprise(purchases)
-    for trait in ("hour", "merchant"):
-        habits = _habit_surprise(purchases, trait)
-        scored = join_lookup(scored, habits, ["customer_id", trait], "left")
-
-    reasons = ("amount", "hour", "merchant")
-    surprises = [f"{reason}_surprise" for reason in reasons]
-    greatest = F.greatest(
-        *[
-            F.struct(F.col(surprise).alias("surprise"), F.lit(reason).alias("reason"))
-            for surprise, reason in zip(surprises, reasons)
-        ]
-    )
-    scored = materialize(
-        scored.withColumns(
-            {name: F.round(F.zeroifnull(name), STABLE_DIGITS) for name in surprises}
-        ).select(
-            "seq",
-            "transaction_id",
-            "customer_id",
-            "amount",
-            "merchant",
-            *surprises,
-            sum(map(F.col, surprises)).alias("anomaly_score"),
-            greatest["reason"].alias("main_reason"),
-        )
+    judged = materialize(_against_profiles(purchases))
+
+    spread = _typical_overall(judged, F.abs("residual")) * _NORMAL_SPREAD_PER_MAD
+    squared = (F.col("residual") / spread) ** 2
+    amount_surprise = stable((_TAIL_DEGREES + 1) / 2 * F.log1p(squared / _TAIL_DEGREES))
+    surprises = {reason: F.col(f"{reason}_surprise") for reason in ("amount", *_HABITS)}
+    scored = (
+        judged.withColumn("amount_surprise", amount_surprise)
+        .withColumn("anomaly_score", stable(sum(surprises.values())))
+        .select(*CLEANING_COLUMNS, "merchant", *surprises.values(), "anomaly_score")
     )
-    ranked = with_preceding_overall(scored, [F.desc("anomaly_score"), "seq"], ahead=row_count())
-    return ranked.withColumn("anomaly_rank", F.col("ahead") + 1).drop("ahead")
+    greatest = F.greatest(*surprises.values())
+    main_reason = first_label({reason: value == greatest for reason, value in surprises.items()})
+    ranked = with_rank(scored, [F.desc("anomaly_score"), "seq"], "anomaly_rank")
+    return ranked.withColumn("main_reason", main_reason)

@@ -7,7 +7,7 @@ import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillroll.models import customers, merchants, purchases
+from tillroll.models import customers, imputation, merchants, purchases
 from tillroll.sources.datasets import load
 
 SEED = 42
@@ -36,7 +36,7 @@ def impute_invalid_merchants(spark: SparkSession, data_dir: str) -> DataFrame:
     """The likeliest merchant of rows that have lost theirs, and of the held-out rows."""
     raw = load(spark, data_dir, "bronze_transactions")
     known = load(spark, data_dir, "known_merchants")
-    return merchants.impute_merchants(raw, known, HELD_OUT_FROM).predictions
+    return imputation.impute_merchants(raw, known, HELD_OUT_FROM).predictions
 
 
 def recommend_merchants(spark: SparkSession, data_dir: str) -> DataFrame:

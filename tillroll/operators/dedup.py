@@ -26,6 +26,13 @@ def keep_last(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Dat
     return _keep_one(rows, keys, map(F.desc, order))
 
 
+def keep_unseen(rows: DataFrame, seen: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
+    """:func:`keep_first` by a column without nulls, for the keys that ``seen`` does not have."""
+    # A seen key is stacked on with a null order, so it comes first and shuts the other rows out.
+    stacked = rows.unionByName(seen.select(*keys), allowMissingColumns=True)
+    return keep_first(stacked, keys, [order]).where(F.col(order).isNotNull())
+
+
 def keep_first_counted(rows: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
     """:func:`keep_first` by a column without nulls, with the key's number of ``copies``."""
     others = F.struct(*[name for name in rows.columns if name not in keys])

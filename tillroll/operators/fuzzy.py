@@ -11,24 +11,24 @@ from pyspark.sql import functions as F
 from tillroll.operators.joins import join_lookup
 
 
-def _segment_key(form: Column, name_length: Column, number: Column, shift: Column, count: int):
+def _segment_key(form: Column, name_length: Column, shift: Column, count: int) -> Column:
+    """Identifies the segment ``number`` of ``count``, cut ``shift`` characters further on."""
+    number = F.col("number")
     start, end = (F.floor(name_length * place / count) for place in (number, number + 1))
     piece = F.substr(form, (start + shift + 1).cast("int"), (end - start).cast("int"))
     return F.xxhash64(name_length, number, piece).alias("_segment")
 
 
 def _probes(limit: int) -> Column:
-    """Where to look for each segment of a name that is ``longer`` characters below the text."""
+    """Where to look for each segment of a name than which the text is ``longer``."""
     probes = [
-        F.struct(
-            F.lit(longer).alias("longer"), F.lit(number).alias("number"), F.lit(shift).alias("shift")
-        )
+        F.struct(F.lit(longer), F.lit(number), F.lit(shift))
         for longer in range(-limit, limit + 1)
         for number in range(limit + 1)
         for shift in range(-number, number + 1)
         if abs(longer - shift) <= limit - number
     ]
-    return F.array(*probes)
+    return F.array(*probes).cast("array<struct<longer int, number int, shift int>>")
 
 
 def near_matches(texts: DataFrame, names: DataFrame, limit: int) -> DataFrame:
@@ -38,16 +38,16 @@ def near_matches(texts: DataFrame, names: DataFrame, limit: int) -> DataFrame:
     ``distance`` counts insertions, deletions and substitutions of code points.
     """
     count = limit + 1
-    name_form, text_form, number = F.col("name_form"), F.col("text_form"), F.col("number")
+    name_form, text_form = F.col("name_form"), F.col("text_form")
     segments = names.withColumn("number", F.explode(F.lit(list(range(count))))).select(
-        "name", name_form, _segment_key(name_form, F.length(name_form), number, F.lit(0), count)
+        "name", name_form, _segment_key(name_form, F.length(name_form), F.lit(0), count)
     )
     name_length = F.length(text_form) - F.col("longer")
     longest_name = names.agg(F.max(F.length(name_form))).scalar()
     pieces = (
         texts.where(F.length(text_form) <= longest_name + limit)
         .select("text", text_form, F.inline(_probes(limit)))
-        .select("*", _segment_key(text_form, name_length, number, F.col("shift"), count))
+        .select("*", _segment_key(text_form, name_length, F.col("shift"), count))
     )
     return (
         join_lookup(pieces, segments, ["_segment"])

@@ -21,6 +21,9 @@ def join_lookup(
     measures it to be small, and otherwise splits hot partitions of ``rows`` over many tasks.
     Adaptive execution makes that split only if the join shares its partitioning with no
     neighbouring aggregate. Null-safe equality ensures this, as it hashes on keys of its own.
+
+    Materialize a lookup that is derived from a large table but usually small. Spark then knows
+    its size before the join starts, and can leave ``rows`` unshuffled.
     """
     renamed = {key: f"_lookup_{key}" for key in keys}
     matches = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]

@@ -1,10 +1,11 @@
 """Exact medians for groups of any size.
 
-The median of n values is the one at place ceil(n/2) in ascending order. A histogram finds the
-narrow bin that holds it, and only the distinct values of that bin are ever sorted.
+The median of n values is the one at place ceil(n/2) in ascending order. A small group is simply
+sorted. In a large one a histogram finds the narrow bin that holds the median, and only the
+distinct values of that bin are ever sorted.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -12,6 +13,9 @@ from pyspark.sql import functions as F
 from tillroll.functions.columns import floor_div
 from tillroll.operators.joins import join_lookup
 from tillroll.operators.ordered import magnitude_block
+from tillroll.sources.scratch import materialize, materialize_counted
+
+SMALL_GROUP_ROWS = 50_000
 
 
 def middle_bins(rows: DataFrame, keys: Sequence[str], bin_of_value: Column) -> DataFrame:
@@ -28,16 +32,53 @@ def middle_bins(rows: DataFrame, keys: Sequence[str], bin_of_value: Column) -> D
     )
 
 
-def exact_medians(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
-    """Per key: its ``row_count`` and the ``median`` of a finite, non-null number."""
-    middles = middle_bins(rows, keys, magnitude_block(value))
-    binned = rows.select(*keys, F.col(value).alias("median"), magnitude_block(value).alias("bin"))
-    through = F.sum("copies").over(Window.partitionBy(*keys).orderBy("median"))
-    return (
+def _by_histogram(rows: DataFrame, keys: Sequence[str], name: str, value: Column) -> DataFrame:
+    middles = materialize(middle_bins(rows, keys, magnitude_block(value)))
+    binned = rows.select(*keys, value.alias(name), magnitude_block(value).alias("bin"))
+    below = F.sum("copies").over(Window.partitionBy(*keys).orderBy(name)) - F.col("copies")
+    medians = (
         join_lookup(binned, middles, [*keys, "bin"])
-        .groupBy(*keys, "row_count", "place", "median")
+        .groupBy(*keys, "place", name)
         .agg(F.count("*").alias("copies"))
-        .withColumn("places_left", F.col("place") - through + F.col("copies"))
-        .where(F.col("places_left").between(1, F.col("copies")))
-        .select(*keys, "row_count", "median")
+        .withColumn("place", F.col("place") - below)
+        .where(F.col("place").between(1, F.col("copies")))
+    )
+    return join_lookup(rows, materialize(medians.select(*keys, name)), keys)
+
+
+def _by_sorting(rows: DataFrame, keys: Sequence[str], name: str, value: Column) -> DataFrame:
+    in_order = Window.partitionBy(*keys).orderBy(name)
+    group = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    numbers = {"row_count": F.count("*").over(group), "_place": F.row_number().over(in_order)}
+    is_middle = F.col("_place") == floor_div(F.col("row_count") + 1, 2)
+    return (
+        rows.withColumn(name, value)
+        .withColumns(numbers)
+        .withColumn(name, F.max(F.when(is_middle, F.col(name))).over(group))
+        .drop("_place")
     )
+
+
+def with_medians(
+    rows: DataFrame,
+    keys: Sequence[str],
+    values: Mapping[str, Column],
+    small_group_rows: int = SMALL_GROUP_ROWS,
+) -> DataFrame:
+    """Add the group's ``row_count`` and its median of each finite, non-null value.
+
+    A value may use the medians named before it. ``rows`` is evaluated several times.
+    """
+    sizes = rows.groupBy(*keys).agg(F.count("*").alias("row_count"))
+    large_keys, any_large = materialize_counted(sizes.where(F.col("row_count") > small_group_rows))
+
+    small = join_lookup(rows, large_keys, keys, "left_anti")
+    for name, value in values.items():
+        small = _by_sorting(small, keys, name, value)
+    if not any_large:
+        return small
+
+    large = materialize(join_lookup(rows, large_keys, keys))
+    for name, value in values.items():
+        large = _by_histogram(large, keys, name, value)
+    return small.unionByName(large)

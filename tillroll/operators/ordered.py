@@ -106,3 +106,17 @@ def with_preceding_overall(
     """
     ranged = rows.repartitionByRange(*order).withColumn("_range", F.spark_partition_id())
     return with_preceding(materialize(ranged), [], order, F.col("_range"), **folds).drop("_range")
+
+
+def with_rank(rows: DataFrame, order: Sequence[ColumnLike], name: str) -> DataFrame:
+    """Add each row's place, from 1, in an order without ties. It takes one distributed sort."""
+    position = {"_range": F.spark_partition_id(), "_position": F.monotonically_increasing_id()}
+    placed = materialize(rows.orderBy(*order).withColumns(position))
+    # There is one row per task of the sort, however many rows were sorted.
+    ranges = placed.groupBy("_range").agg(
+        F.count("*").alias("rows"), F.max("_position").alias("last_position")
+    )
+    last_rank = F.sum("rows").over(Window.orderBy("_range"))
+    shifts = ranges.select("_range", (last_rank - F.col("last_position")).alias("_shift"))
+    rank = (F.col("_position") + F.col("_shift")).alias(name)
+    return placed.join(F.broadcast(shifts), "_range").select(*rows.columns, rank)

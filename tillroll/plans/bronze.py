@@ -5,10 +5,10 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.operators.dedup import keep_first
+from tillroll.operators.dedup import keep_unseen
 from tillroll.plans.reports import StageReport
 from tillroll.schemas import TRANSACTION_KEY
-from tillroll.session import default_settings
+from tillroll.session import small_files
 from tillroll.sources import landing
 from tillroll.sources.connectors import open_lake
 from tillroll.sources.scratch import staged
@@ -20,7 +20,7 @@ def rebuild_bronze(
     spark: SparkSession, landing_folder: str, bronze: str, run_id: int = 1
 ) -> StageReport:
     """Replace the raw table with every record of the landing folder, unfiltered."""
-    with default_settings(spark, landing.small_file_settings(spark)):
+    with small_files(spark):
         records = landing.read_records(spark, landing_folder, landing.Load(run_id))
         written = open_lake(spark, bronze).replace(records)
     return StageReport("bronze", written, written, 0, written).logged()
@@ -49,15 +49,12 @@ def append_new_transactions(
     table, load = open_lake(spark, bronze), next_load(spark, bronze)
     has_id = F.col("transaction_id").isNotNull()
     with (
-        default_settings(spark, landing.small_file_settings(spark)),
+        small_files(spark),
         staged(spark, landing.read_records(spark, landing_folder, load)) as (records, read),
     ):
         set_aside = open_lake(spark, quarantine).replace(records.where(~has_id))
-        unseen = keep_first(records.where(has_id), TRANSACTION_KEY, ["seq"])
-        if table.exists():
-            stored_ids = table.read().select(*TRANSACTION_KEY).distinct()
-            # Both sides are shuffled by id already, and neither is small.
-            unseen = unseen.join(stored_ids.hint("merge"), TRANSACTION_KEY, "left_anti")
+        stored = table.read() if table.exists() else records.limit(0)
+        unseen = keep_unseen(records.where(has_id), stored, TRANSACTION_KEY, "seq")
         appended = append_records(unseen, bronze)
     skipped = read - appended - set_aside
     logger.info("bronze: %d rows appended, %d skipped, %d set aside", appended, skipped, set_aside)

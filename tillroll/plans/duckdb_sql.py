@@ -39,6 +39,11 @@ FROM (VALUES
 
 DAILY_TOTALS = f"SELECT * FROM {daily_totals('bronze_transactions')}"
 
+SILVER_WITH_NEXT_RUN = f"""
+SELECT customer_id, transaction_date, daily_total, run_id FROM silver_totals
+UNION ALL
+SELECT *, (SELECT coalesce(max(run_id), 0) + 1 FROM silver_totals) FROM ({DAILY_TOTALS})"""
+
 UPSERTED_TRANSACTIONS = f"""
 SELECT {FIELDS} FROM {one_per_id("bronze_transactions", "seq DESC")}
 WHERE transaction_id IS NOT NULL

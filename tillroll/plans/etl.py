@@ -72,7 +72,7 @@ def _run_with_retry(name: str, stage: Stage) -> StageReport:
     try:
         return stage()
     except Exception as error:
-        logger.warning("%s failed and is tried once more: %r", name, error)
+        logger.warning("%s failed and is tried once more: %s", name, error)
     return stage()
 
 

@@ -1,6 +1,8 @@
-"""Answering large sets of requests from the serving tables."""
+"""Reading the serving tables by key: for one id or customer, or for large sets of requests."""
 
-from pyspark.sql import Column, DataFrame, Window
+import datetime
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions import money
@@ -8,6 +10,36 @@ from tillroll.functions.rules import has_customer, is_finite
 from tillroll.operators.joins import join_lookup
 from tillroll.plans.serving import NEWEST_TOTAL
 from tillroll.schemas import PURCHASE_COLUMNS, TOTALS_KEY, TRANSACTION_KEY
+from tillroll.session import literal_rows
+from tillroll.sources.tables import Table
+
+
+def find_transaction(spark: SparkSession, served: str, transaction_id: str) -> DataFrame:
+    """Fetch the served row of one id.
+
+    Only the month of its issue is opened. Files are sorted by id, so most pages are skipped.
+    """
+    table = Table(spark, served)
+    month = table.partitions_of(literal_rows(spark, [[transaction_id]], "transaction_id string"))
+    return table.read(month).where(F.col("transaction_id") == transaction_id)
+
+
+def find_totals(
+    spark: SparkSession,
+    served: str,
+    customer_id: str,
+    first_day: datetime.date | None = None,
+    last_day: datetime.date | None = None,
+) -> DataFrame:
+    """Fetch one customer's served totals, newest first, within an inclusive range of days."""
+    day = F.col("transaction_date")
+    return (
+        Table(spark, served)
+        .read()
+        .where(F.col("customer_id") == customer_id)
+        .where(day.between(first_day or day, last_day or day))
+        .orderBy(day.desc())
+    )
 
 
 def look_up_transactions(requests: DataFrame, served: DataFrame) -> DataFrame:

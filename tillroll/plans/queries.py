@@ -14,10 +14,15 @@ from tillroll.operators.upsert import replace_rows
 from tillroll.plans import bronze, etl, lookups, maintenance, serving, silver
 from tillroll.plans.reports import StageReport, reports_as_rows
 from tillroll.plans.warehouse import SERVED_TOTALS, SERVED_TRANSACTIONS, Warehouse
-from tillroll.schemas import TOTALS_COLUMNS, TOTALS_KEY, TRANSACTION_COLUMNS, TRANSACTION_KEY
+from tillroll.schemas import (
+    SILVER_SCHEMA,
+    TOTALS_COLUMNS,
+    TOTALS_KEY,
+    TRANSACTION_COLUMNS,
+    TRANSACTION_KEY,
+)
 from tillroll.sources import deliveries, landing
-from tillroll.sources.datasets import load, location
-from tillroll.sources.queries import by_file_and_record, restored_landing_folder
+from tillroll.sources.datasets import load, location, restored_landing_folder
 from tillroll.sources.scratch import scratch_folder
 from tillroll.sources.tables import Table
 
@@ -47,8 +52,8 @@ def _serving_warehouse(spark: SparkSession, data_dir: str, *names: str) -> Wareh
 
 def _beside_served_totals(totals: DataFrame, warehouse: Warehouse) -> DataFrame:
     served = Table(totals.sparkSession, warehouse.served_totals).read()
-    joined = totals.join(served.withColumnRenamed("daily_total", "served_total"), TOTALS_KEY, "left")
-    return joined.select(*totals.columns, "served_total")
+    served = served.withColumnRenamed("daily_total", "served_total")
+    return totals.join(served, TOTALS_KEY, "left").select(*totals.columns, "served_total")
 
 
 def create_serving_tables(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,7 +70,7 @@ def ingest_landing_to_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw table after loading every landing file, with each record's file and position."""
     warehouse = _empty_warehouse(spark)
     bronze.rebuild_bronze(spark, restored_landing_folder(spark, data_dir), warehouse.bronze)
-    return by_file_and_record(Table(spark, warehouse.bronze).read())
+    return landing.by_file_and_record(Table(spark, warehouse.bronze).read())
 
 
 def _serve_transactions(spark: SparkSession, data_dir: str, keep_known_fields: bool) -> DataFrame:
@@ -98,6 +103,14 @@ def daily_customer_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return serving.read_run(spark, warehouse.silver, run_id).select(*TOTALS_COLUMNS)
 
 
+def silver_append(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Silver with all its earlier rows, after the raw table's totals were added as the next run."""
+    table = Table(spark, _empty_warehouse(spark).silver, silver.SILVER_LAYOUT)
+    table.create(SILVER_SCHEMA, starting_from=location(data_dir, "silver_totals"))
+    silver.append_daily_totals(spark, location(data_dir, "bronze_transactions"), table.location)
+    return table.read().drop("run_at")
+
+
 def serve_daily_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The served totals after each key's newest silver total has replaced the stored one."""
     warehouse = _serving_warehouse(spark, data_dir, SERVED_TOTALS)
@@ -249,5 +262,5 @@ def backfill_totals_range(spark: SparkSession, data_dir: str) -> DataFrame:
 def archive_old_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The served totals and the monthly archive of those before :data:`ARCHIVE_CUTOFF`."""
     warehouse = _serving_warehouse(spark, data_dir, SERVED_TOTALS)
-    archive = f"{warehouse.root}/archive"
+    archive = warehouse.derived("archive")
     return maintenance.archive_totals(spark, warehouse.served_totals, archive, ARCHIVE_CUTOFF)

@@ -19,7 +19,7 @@ from tillroll.sources import files
 from tillroll.sources.connectors import CASSANDRA, CassandraTable, cql_table, open_lake
 from tillroll.sources.tables import Layout, Stamp, Table
 
-# An id starts with the year and month of its issue. Ids that do not share one partition.
+# An id starts with the year and month of its issue. All other ids share one partition.
 TRANSACTIONS_LAYOUT = Layout(
     partition_key=TRANSACTION_KEY,
     split_by=(
@@ -65,7 +65,7 @@ def set_up_serving(spark: SparkSession, warehouse: Warehouse) -> dict[str, Table
 
 
 def serving_cql(keyspace: str, replicas: int = 3) -> list[str]:
-    """The statements that do what :func:`set_up_serving` does, in a store that speaks CQL."""
+    """Give the statements that set up the two serving tables in a store that speaks CQL."""
     replication = f"{{'class': 'NetworkTopologyStrategy', 'replication_factor': {replicas}}}"
     return [
         f"CREATE KEYSPACE IF NOT EXISTS {keyspace} WITH replication = {replication};",
@@ -178,7 +178,10 @@ def serve_totals(
         target = CassandraTable(spark, served, TOTALS_LAYOUT)
     else:
         target = totals_table(spark, served)
-    rows = open_lake(spark, silver).read() if only_run is None else read_run(spark, silver, only_run)
+    if only_run is None:
+        rows = open_lake(spark, silver).read()
+    else:
+        rows = read_run(spark, silver, only_run)
     changes = check_keys(rows, target.layout, quarantine)
     target.rewrite(
         changes.partitions,

@@ -1,19 +1,21 @@
 """Computing daily totals from the raw table: whole for each run, or only what has changed."""
 
 import logging
+from collections.abc import Collection
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.functions import money
-from tillroll.operators.cleaning import clean_with_day, combine_tallies, daily_totals, tally
-from tillroll.operators.joins import join_lookup
+from tillroll.functions.dates import purchase_day
+from tillroll.functions.rules import is_purchase
+from tillroll.operators.cleaning import CLEANING_COLUMNS, daily_totals, single_tallies
+from tillroll.operators.dedup import keep_unseen
 from tillroll.plans.reports import StageReport
 from tillroll.plans.serving import TOTALS_LAYOUT, read_run
-from tillroll.schemas import TOTALS_KEY, TRANSACTION_KEY
+from tillroll.schemas import SILVER_SCHEMA, TOTALS_KEY, TRANSACTION_KEY
 from tillroll.sources.connectors import open_lake
-from tillroll.sources.scratch import materialize
-from tillroll.sources.tables import Layout, Stamp, Table
+from tillroll.sources.tables import Layout, Stamp, Table, check_columns
 
 logger = logging.getLogger(__name__)
 
@@ -23,39 +25,58 @@ RUNNING_TOTALS_LAYOUT = Layout(split_by=TOTALS_LAYOUT.split_by)
 _REFRESHED_THROUGH = "refreshed through seq"
 
 
-def append_daily_totals(spark: SparkSession, bronze: str, silver: str, run_id: int) -> StageReport:
+def append_daily_totals(
+    spark: SparkSession, bronze: str, silver: str, run_id: int | None = None
+) -> StageReport:
     """Clean the raw table, total it per customer and day, and append the totals to silver.
 
     Silver is created if absent and keeps its earlier rows; one with other columns or types is
-    refused. A run that silver already holds is not appended again, so a retry doubles nothing.
+    refused. The totals become the run after silver's latest, unless ``run_id`` names one. A run
+    that silver already holds is not appended again, so a retry with its number doubles nothing.
     """
     source, target = open_lake(spark, bronze), open_lake(spark, silver, SILVER_LAYOUT)
-    written = read_run(spark, silver, run_id).count() if target.exists() else 0
+    written = 0
+    if target.exists():
+        check_columns(SILVER_SCHEMA, target.read().schema, silver)
+        if run_id is None:
+            run_id = target.read().agg(F.zeroifnull(F.max("run_id"))).first()[0] + 1
+        else:
+            written = read_run(spark, silver, run_id).count()
     if not written:
-        run = {"run_id": F.lit(run_id).cast("bigint"), "run_at": F.current_timestamp()}
+        number = F.lit(1 if run_id is None else run_id).cast("bigint")
+        run = {"run_id": number, "run_at": F.current_timestamp()}
         written = target.append(daily_totals(source.read()).withColumns(run))
     return StageReport("silver", source.count(), written, 0, target.count()).logged()
 
 
-def with_daily_total(tallies: DataFrame) -> DataFrame:
-    """Add the rounded ``daily_total`` beside the unrounded ``spend``."""
-    return tallies.withColumn("daily_total", money.to_cents("spend"))
+def _summed(tallies: DataFrame) -> DataFrame:
+    spend = money.add_up("spend")
+    return tallies.groupBy(*TOTALS_KEY).agg(
+        money.to_cents(spend).alias("daily_total"),
+        F.sum("transactions").alias("transactions"),
+        spend.alias("spend"),
+        F.count_if("is_added").alias("added_rows"),
+        money.add_up(F.when(~F.col("is_added"), F.col("spend"))).alias("earlier_spend"),
+    )
 
 
-def add_to_totals(totals: Table, additions: DataFrame, stamp: Stamp | None) -> DataFrame:
-    """Add tallies to stored totals, rewriting only their months. Returns those as they were.
+def add_to_totals(
+    totals: Table, purchases: DataFrame, months: Collection[str] | None, stamp: Stamp | None
+) -> DataFrame:
+    """Add purchases to running totals, rewriting only the ``months`` that they may fall in.
 
-    The table keeps each unrounded sum, so rounding errors never accumulate.
+    The table keeps each unrounded ``spend``, so rounding errors never accumulate. Returns the
+    stored rows that changed, with their ``added_rows`` and ``earlier_spend``. Those are stored
+    too, so a call that is repeated with the same stamp returns the same rows.
     """
+    additions = single_tallies(purchases, *TOTALS_KEY).withColumn("is_added", F.lit(True))
 
     def added(stored: DataFrame) -> DataFrame:
-        both = stored.drop("daily_total").unionByName(additions)
-        return with_daily_total(combine_tallies(both, *TOTALS_KEY))
+        earlier = stored.withColumn("is_added", F.lit(False)).select(*additions.columns)
+        return _summed(earlier.union(additions))
 
-    touched = totals.create(added(additions).schema).partitions_of(additions)
-    before = totals.read(touched)
-    totals.rewrite(touched, added, stamp)
-    return before
+    totals.create(_summed(additions).schema).rewrite(months, added, stamp)
+    return totals.read(months).where(F.col("added_rows") > 0)
 
 
 def refresh_totals(spark: SparkSession, bronze: str, totals: str) -> DataFrame:
@@ -70,22 +91,15 @@ def refresh_totals(spark: SparkSession, bronze: str, totals: str) -> DataFrame:
     last_seq = raw.agg(F.max("seq")).first()[0]
     stamp = None if last_seq is None else Stamp(_REFRESHED_THROUGH, last_seq)
 
-    if covered_seq is None:
-        target.replace(with_daily_total(tally(clean_with_day(raw), *TOTALS_KEY)), stamp)
-        additions, before = target.read().drop("daily_total"), target.read([])
-    else:
-        is_new = F.col("seq") > covered_seq
-        # An earlier row spends its id, but without its other fields it adds nothing.
-        spent_ids = raw.where(~is_new).select("seq", *TRANSACTION_KEY)
-        rows = raw.where(is_new).unionByName(spent_ids, allowMissingColumns=True)
-        additions = materialize(tally(clean_with_day(rows), *TOTALS_KEY))
-        before = add_to_totals(target, additions, stamp)
+    is_new = F.lit(True) if covered_seq is None else F.col("seq") > covered_seq
+    new_rows = raw.where(is_new).select(*CLEANING_COLUMNS, purchase_day().alias("transaction_date"))
+    firsts = keep_unseen(new_rows, raw.where(~is_new), TRANSACTION_KEY, "seq")
+    months = target.partitions_of(new_rows)
+    changed = add_to_totals(target, firsts.where(is_purchase()), months, stamp)
     logger.info("totals: refreshed from seq %s through seq %s", covered_seq, last_seq)
-
-    earlier = before.select(*TOTALS_KEY, F.col("spend").alias("earlier"))
-    return join_lookup(additions, earlier, TOTALS_KEY, "left").select(
+    return changed.select(
         *TOTALS_KEY,
-        F.col("transactions").alias("added_rows"),
-        money.to_cents("earlier").alias("old_total"),
-        money.to_cents(money.plus("earlier", "spend")).alias("new_total"),
+        "added_rows",
+        money.to_cents("earlier_spend").alias("old_total"),
+        F.col("daily_total").alias("new_total"),
     )

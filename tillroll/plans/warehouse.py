@@ -62,6 +62,10 @@ class Warehouse:
         """A table for rows that were set aside."""
         return f"{self.root}/quarantine/{name}"
 
+    def state(self, name: str) -> str:
+        """A table that a stream keeps for its own use."""
+        return f"{self.root}/state/{name}"
+
     def checkpoint(self, name: str) -> str:
         """The folder in which a stream saves its progress."""
         return f"{self.root}/checkpoints/{name}"

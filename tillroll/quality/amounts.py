@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tillroll.functions.rules import is_finite
 from tillroll.operators.cleaning import clean
 from tillroll.operators.joins import at_listed_merchants, join_lookup
-from tillroll.operators.medians import exact_medians
+from tillroll.operators.medians import with_medians
 from tillroll.operators.ordered import (
     greatest_of,
     magnitude_block,
@@ -47,7 +47,7 @@ def drift_by_run(raw: DataFrame) -> DataFrame:
     counts = finite.groupBy("run_id", "amount").agg(F.count("*").alias("copies"))
     pairs = materialize(_run_pairs(finite.withColumn("copies", F.lit(1))))
 
-    next_runs = pairs.select(F.col("previous_run_id").alias("run_id"), F.col("run_id").alias("next"))
+    next_runs = pairs.select("previous_run_id", "run_id").toDF("run_id", "next")
     none = F.lit(0).cast("bigint")
     roles = F.array(
         F.struct("run_id", F.col("copies").alias("own"), none.alias("other")),
@@ -87,29 +87,22 @@ def customer_outliers(raw: DataFrame, deviations: int = 20, min_rows: int = 5) -
     Both medians are exact. Customers with fewer than ``min_rows`` rows, or whose deviation is
     zero, have no outliers.
     """
-    key = ["customer_id"]
-    value = F.least("amount", F.lit(_LARGEST_JUDGED)).cast(_JUDGED_DECIMAL).alias("value")
-    purchases = materialize(clean(raw).select("seq", "customer_id", "amount", value))
-    centres = (
-        exact_medians(purchases, key, "value")
-        .where(F.col("row_count") >= min_rows)
-        .select(*key, F.col("median").alias("centre"))
-    )
-    excess = F.col("value") - F.col("centre")
-    centred = materialize(join_lookup(purchases, centres, key))
-    spreads = (
-        exact_medians(centred.withColumn("distance", F.abs(excess)), key, "distance")
-        .where(F.col("median") > 0)
-        .select(*key, F.col("median").alias("spread"))
+    purchases = materialize(clean(raw).select("seq", "customer_id", "amount"))
+    # Rounding keeps amounts in order, so the middle one is found before it is made a decimal.
+    value, centre = (
+        F.least(name, F.lit(_LARGEST_JUDGED)).cast(_JUDGED_DECIMAL)
+        for name in ("amount", "middle_amount")
     )
+    medians = {"middle_amount": F.col("amount"), "spread": F.abs(value - centre)}
     return (
-        join_lookup(centred.where(excess > 0), spreads, key)
-        .where(excess > F.col("spread") * deviations)
+        with_medians(purchases, ["customer_id"], medians)
+        .where((F.col("row_count") >= min_rows) & (F.col("amount") > F.col("middle_amount")))
+        .where((F.col("spread") > 0) & (value - centre > F.col("spread") * deviations))
         .select(
             "seq",
             "customer_id",
             "amount",
-            F.col("centre").cast("double").alias("median_amount"),
+            centre.cast("double").alias("median_amount"),
             F.col("spread").cast("double").alias("median_deviation"),
         )
     )

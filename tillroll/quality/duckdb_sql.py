@@ -9,12 +9,15 @@ from tillroll.functions.duckdb_sql import (
     INSTANT_MICROS,
     IS_PURCHASE,
     IS_RECORD,
+    LINE_FIELDS,
+    MONTH_FIRST_DAY,
     NEWEST_SILVER,
     RECORDS,
     as_double,
     daily_totals,
     exact,
     one_per_id,
+    parsed_amount,
     total,
 )
 from tillroll.schemas import PURCHASE_COLUMNS
@@ -202,3 +205,59 @@ SELECT * FROM (
     FROM {NEWEST_SILVER} AS newest
     FULL JOIN served_totals AS served USING (customer_id, transaction_date))
 WHERE status IS NOT NULL AND customer_id IS NOT NULL AND transaction_date IS NOT NULL"""
+
+CONTROL_TOTALS = f"""
+SELECT run_id, coalesce(reason, 'counted') AS outcome, count(*) AS row_count,
+    coalesce({total("CASE WHEN isfinite(amount) THEN amount END")}, 0) AS total_amount
+FROM bronze_transactions LEFT JOIN (SELECT seq, reason FROM ({REJECTED_ROWS})) USING (seq)
+GROUP BY 1, 2"""
+
+RECOVERED_RECORDS = rf"""
+WITH lines AS (SELECT *, ({LINE_FIELDS})[1:5] AS fields FROM landing_lines),
+headers AS (
+    SELECT file_id, [
+        list_position([replace(lower(trim(head, ' ')), 'transaction_date', 'timestamp')
+            FOR head IN fields], name)
+        FOR name IN ['transaction_id', 'customer_id', 'amount', 'timestamp', 'merchant']] AS places
+    FROM lines WHERE line_no = 1),
+bound AS (
+    SELECT *, coalesce([fields[place] FOR place IN places], fields) AS meant,
+        regexp_replace(regexp_replace(meant[3], '^ *\$', ''), '^( *-?\d+),(\d\d? *)$', '\1.\2')
+            AS plain
+    FROM lines LEFT JOIN (
+        FROM headers WHERE list_count(places) = 5 AND places <> [1, 2, 3, 4, 5]) USING (file_id))
+SELECT * FROM (
+    SELECT file_id, line_no, meant[1] AS transaction_id, meant[2] AS customer_id,
+        {parsed_amount("plain")} AS amount, meant[4] AS transaction_date, meant[5] AS merchant,
+        concat_ws(',', CASE WHEN places IS NOT NULL THEN 'column_order' END,
+            CASE WHEN line_no = 1 THEN 'missing_header' END,
+            CASE WHEN plain <> meant[3] AND amount IS NOT NULL THEN 'amount_format' END) AS repairs
+    FROM bound)
+WHERE repairs <> '' AND (line_no > 1 OR {DAY} IS NOT NULL) AND (file_id, line_no) IN (
+    SELECT file_id, line_no FROM landing_lines WHERE line_no = 1 OR {IS_RECORD})"""
+
+MISDATED_PURCHASES = f"""
+SELECT seq, transaction_id, customer_id, amount, transaction_date, day AS booked_day, landed_on,
+    CASE WHEN likely_day = month_first THEN 'month_first'
+        WHEN likely_day IS NOT NULL THEN 'wrong_year'
+        WHEN day IS NULL THEN 'unreadable' ELSE 'unexplained' END AS cause,
+    likely_day
+FROM (
+    SELECT *, [reading FOR reading IN [
+        month_first, (day + to_years(years_off))::DATE, (day + to_years(years_off - 1))::DATE]
+        IF landed_on - reading BETWEEN -1 AND 45][1] AS likely_day
+    FROM (
+        SELECT *, make_timestamp(epoch_us(landed_at))::DATE AS landed_on,
+            (year(landed_on + 1) - year(day))::INT AS years_off, {MONTH_FIRST_DAY} AS month_first
+        FROM {CLEAN}))
+WHERE day IS NULL OR landed_on - day NOT BETWEEN -1 AND 45"""
+
+MISSPELT_CUSTOMERS = f"""
+WITH customers AS (
+    SELECT customer_id, count(*) AS transactions, {total("amount")} AS spend,
+        nullif(translate(trim(customer_id, ' '), 'abcdefghijklmnopqrstuvwxyz',
+            'ABCDEFGHIJKLMNOPQRSTUVWXYZ'), '') AS proper_id
+    FROM {CLEAN} GROUP BY customer_id)
+SELECT misspelt.*, proper.transactions AS proper_transactions, proper.spend AS proper_spend
+FROM customers AS misspelt LEFT JOIN customers AS proper ON misspelt.proper_id = proper.customer_id
+WHERE misspelt.customer_id <> coalesce(misspelt.proper_id, '')"""

@@ -9,6 +9,7 @@ from pyspark.sql.types import NumericType
 from tillroll.functions.columns import floor_div
 from tillroll.functions.draws import random_bits
 from tillroll.operators.joins import join_lookup
+from tillroll.sources.scratch import materialize
 
 _LOT_BLOCK_BITS = 12
 _WHOLE_TABLE = {"nulls": F.sum, "least": F.min, "greatest": F.max}
@@ -69,7 +70,7 @@ def audit_sample(raw: DataFrame, seed: int, one_in: int = 100) -> DataFrame:
     run_rows = F.sum("rows").over(run)
     quota = floor_div(run_rows + one_in - 1, one_in)
     taken_before = F.sum("rows").over(run.orderBy("_block")) - F.col("rows")
-    open_blocks = (
+    open_blocks = materialize(
         drawn.groupBy(*cell)
         .agg(F.count("*").alias("rows"))
         .select(*cell, (quota - taken_before).alias("_places"), (run_rows / quota).alias("weight"))

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillroll.quality import amounts, landing, merchants, profile, reconcile, rows, timing
+from tillroll.quality import amounts, landing, merchants, profile, reconcile, repairs, rows, timing
 from tillroll.schemas import TRANSACTION_COLUMNS
 from tillroll.sources.datasets import load
 from tillroll.sources.scratch import scratch_folder
@@ -111,3 +111,23 @@ def reconcile_served_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return reconcile.total_differences(
         load(spark, data_dir, "silver_totals"), load(spark, data_dir, "served_totals")
     )
+
+
+def run_control_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each run's rows, and how much of its money, were counted or rejected and why."""
+    return rows.control_totals(load(spark, data_dir, "bronze_transactions"))
+
+
+def recovered_landing_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The records that swapped columns, a missing header or an amount's format spoil, put right."""
+    return repairs.recover_records(load(spark, data_dir, "landing_lines"))
+
+
+def misdated_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean rows booked to an impossible day or to none, with the cause and the likely day."""
+    return repairs.misdated_purchases(load(spark, data_dir, "bronze_transactions"))
+
+
+def misspelt_customer_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The spend that is totalled apart from its customer because of an id's case or padding."""
+    return repairs.misspelt_customers(load(spark, data_dir, "bronze_transactions"))

@@ -38,7 +38,7 @@ def _faults() -> dict[str, Column]:
 
 def _repeated_ids(raw: DataFrame, *measures: Column) -> DataFrame:
     """The few ids that have several rows, with their ``first_seq``. Null is one id."""
-    return (
+    return materialize(
         raw.groupBy(*TRANSACTION_KEY)
         .agg(F.count("*").alias("copies"), F.min("seq").alias("first_seq"), *measures)
         .where(F.col("copies") > 1)
@@ -81,6 +81,20 @@ def quarantine_rejected_rows(raw: DataFrame, quarantine: str) -> DataFrame:
     return table.read()
 
 
+def control_totals(raw: DataFrame) -> DataFrame:
+    """Where each run's rows and money went: 'counted' in a dated total, or rejected for a reason.
+
+    A run's outcomes add up to its rows and to its finite amounts, which the sender can confirm.
+    """
+    reasons = {"duplicate_id": F.col("seq") > F.col("first_seq")} | _faults()
+    amount = money.total(F.when(is_finite("amount"), F.col("amount")))
+    return (
+        _with_first_seq(raw)
+        .groupBy("run_id", first_label(reasons, otherwise="counted").alias("outcome"))
+        .agg(F.count("*").alias("row_count"), F.zeroifnull(amount).alias("total_amount"))
+    )
+
+
 def batch_defects(raw: DataFrame, usable_share: Fraction = USABLE_SHARE) -> DataFrame:
     """Count each batch's known defects. It has ``passed`` if enough of its rows are usable."""
     faults = _faults()

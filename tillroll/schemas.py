@@ -23,6 +23,18 @@ TOTALS_SCHEMA = (
 TOTALS_COLUMNS = TOTALS_SCHEMA.fieldNames()
 TOTALS_KEY = ["customer_id", "transaction_date"]
 
+# A raw row as it is loaded: its place in the load order, its file and run, and its five fields.
+_ORIGIN = (
+    StructType()
+    .add("seq", "long")
+    .add("batch_id", "long")
+    .add("run_id", "long")
+    .add("landed_at", "timestamp")
+    .add("record_no", "long")
+)
+BRONZE_SCHEMA = StructType([*_ORIGIN, *TRANSACTION_SCHEMA])
+SILVER_SCHEMA = StructType(list(TOTALS_SCHEMA)).add("run_id", "long").add("run_at", "timestamp")
+
 # The header of a landing file. Senders call the fourth field "timestamp".
 LANDING_HEADER = ["transaction_id", "customer_id", "amount", "timestamp", "merchant"]
 

@@ -1,20 +1,26 @@
 """Starting a Spark session and working with one that the caller owns."""
 
 from collections.abc import Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+_DEFAULTS = {
+    "spark.app.name": "tillroll",
+    "spark.ui.enabled": "false",
+    # Joins rely on adaptive execution to spread a hot key over many tasks.
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Noting the Python line behind every column expression makes plans slow to build.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
 
-def start_session(app_name: str = "tillroll") -> SparkSession:
-    """Get or start a session; its master and sizes come from ``spark-submit``."""
-    return (
-        SparkSession.builder.appName(app_name)
-        .config("spark.sql.adaptive.enabled", "true")
-        .config("spark.sql.adaptive.skewJoin.enabled", "true")
-        .getOrCreate()
-    )
+
+def start_session(overrides: Mapping[str, str] | None = None) -> SparkSession:
+    """Get or start a session; its master and sizes come from ``spark-submit`` or ``overrides``."""
+    return SparkSession.builder.config(map={**_DEFAULTS, **(overrides or {})}).getOrCreate()
 
 
 @contextmanager
@@ -33,12 +39,18 @@ def settings(spark: SparkSession, values: Mapping[str, object]) -> Iterator[None
                 spark.conf.set(name, value)
 
 
-@contextmanager
-def default_settings(spark: SparkSession, values: Mapping[str, object]) -> Iterator[None]:
-    """Like :func:`settings`, but whatever the caller has set explicitly stays in force."""
-    unset = {name: value for name, value in values.items() if spark.conf.get(name, None) is None}
-    with settings(spark, unset):
-        yield
+def small_files(spark: SparkSession) -> AbstractContextManager[None]:
+    """A block in which thousands of small files do not become thousands of tiny tasks.
+
+    Whatever the caller has set explicitly stays in force.
+    """
+    cores = spark.sparkContext.defaultParallelism
+    defaults = {
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": cores,
+        "spark.sql.files.openCostInBytes": 32 * 2**10,
+    }
+    unset = {name: value for name, value in defaults.items() if spark.conf.get(name, None) is None}
+    return settings(spark, unset)
 
 
 def task_count(spark: SparkSession) -> int:

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.dates import purchase_day
@@ -19,6 +19,8 @@ _RANK_ACCURACY = 5000
 # Tracking this many values per expected heavy one keeps the counting error under a sixth of the
 # threshold.
 _TRACKED_PER_HEAVY_VALUE = 16
+# A million tasks' sketches are merged by this many, so that no task reads them all.
+_MERGE_GROUPS = 1024
 
 
 def daily_customer_sketches(raw: DataFrame) -> DataFrame:
@@ -67,20 +69,26 @@ def amount_percentiles(
 def heavy_keys(rows: DataFrame, columns: Sequence[str], min_share: float = 0.0015) -> DataFrame:
     """The values of each text column that fill about ``min_share`` of the rows or more.
 
-    Every task keeps one frequent-items sketch per column, and only those are shuffled. Null is a
-    value.
+    Every task keeps one frequent-items sketch per column. Only those are shuffled, and they are
+    merged in two steps. Null is a value.
     """
     most_heavy = int(1 / min_share) + 1
-    sizes = (F.lit(2 * most_heavy), F.lit(_TRACKED_PER_HEAVY_VALUE * most_heavy))
-    sketched = [
-        F.struct(
-            F.lit(name).alias("column_name"),
-            F.call_function("approx_top_k", name, *sizes).alias("frequent"),
-        )
-        for name in columns
-    ]
+    tracked = F.lit(_TRACKED_PER_HEAVY_VALUE * most_heavy)
+
+    def sketch(name: str) -> Column:
+        return F.call_function("approx_top_k_accumulate", name, tracked).alias(name)
+
+    def frequent(name: str) -> Column:
+        merged = F.call_function("approx_top_k_combine", name, tracked)
+        items = F.call_function("approx_top_k_estimate", merged, F.lit(2 * most_heavy))
+        return F.struct(F.lit(name).alias("column_name"), items.alias("frequent"))
+
+    sketched = F.array(*map(frequent, columns)).alias("sketched")
     return (
-        rows.agg(F.count("*").alias("table_rows"), F.array(*sketched).alias("sketched"))
+        rows.withColumn("_group", F.spark_partition_id() % _MERGE_GROUPS)
+        .groupBy("_group")
+        .agg(F.count("*").alias("_rows"), *map(sketch, columns))
+        .agg(F.sum("_rows").alias("table_rows"), sketched)
         .select("table_rows", F.inline("sketched"))
         .select("column_name", F.inline("frequent"), "table_rows")
         .toDF("column_name", "key_value", "row_estimate", "table_rows")

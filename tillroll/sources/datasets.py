@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.schemas import TOTALS_SCHEMA, TRANSACTION_SCHEMA
+from tillroll.sources.deliveries import restore_files
+from tillroll.sources.scratch import scratch_folder
 
 _TRANSACTION, _TOTAL = (
     ", ".join(f"{column.name} {column.dataType.simpleString()}" for column in schema)
@@ -44,3 +46,10 @@ def location(data_dir: str, name: str) -> str:
 def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read an input table with its declared schema."""
     return spark.read.schema(SCHEMAS[name]).parquet(location(data_dir, name))
+
+
+def restored_landing_folder(spark: SparkSession, data_dir: str) -> str:
+    """A landing folder in scratch space that holds the data folder's lines as CSV files."""
+    folder = scratch_folder(spark, "landing")
+    restore_files(load(spark, data_dir, "landing_lines"), folder)
+    return folder

@@ -24,10 +24,12 @@ from tillroll.sources import files
 from tillroll.sources.landing import file_number, in_read_order
 
 _MOUNTED = "file:"
+# Left to itself, Spark would start a task for every few dozen small files.
+_READERS_PER_WRITER = 4
 
 
 def _write_to_mount(texts: DataFrame, folder: str) -> None:
-    """Have each task write its files, as ``batch_<file_id>.csv``, to a folder that all have mounted.
+    """Have each task write its files, ``batch_<file_id>.csv``, to a folder that all mount.
 
     Spark's own writer would make a folder for every file and move them all one by one when it
     commits. A file gets its name only once it is whole, so a task may be repeated.
@@ -97,10 +99,13 @@ def read_batches(spark: SparkSession, delivery: str) -> DataFrame:
     for head, column in zip(LANDING_HEADER, TRANSACTION_SCHEMA):
         schema.add(head, column.dataType)
     reader = spark.read.schema(schema).options(recursiveFileLookup=True, **CSV_DIALECT)
-    rows = reader.csv(delivery, header=True, multiLine=True, lineSep="\n").select(file_number(), "*")
+    rows = reader.csv(delivery, header=True, multiLine=True, lineSep="\n")
+    rows = rows.select(file_number("_metadata.file_path"), "*")
     position = F.row_number().over(Window.partitionBy("file_id").orderBy("read_order"))
-    return in_read_order(rows.toDF("file_id", *TRANSACTION_COLUMNS)).select(
-        "file_id", position.cast("bigint").alias("record_no"), *TRANSACTION_COLUMNS
+    return (
+        in_read_order(rows.toDF("file_id", *TRANSACTION_COLUMNS))
+        .coalesce(task_count(spark) * _READERS_PER_WRITER)
+        .select("file_id", position.cast("bigint").alias("record_no"), *TRANSACTION_COLUMNS)
     )
 
 

@@ -11,5 +11,3 @@ SELECT batch_id, row_number() OVER (PARTITION BY batch_id ORDER BY seq) AS recor
 FROM bronze_transactions"""
 
 ALL_RAW_ROWS = "SELECT * FROM bronze_transactions"
-
-SILVER_ROWS_TWICE = "SELECT * FROM silver_totals UNION ALL SELECT * FROM silver_totals"

@@ -12,12 +12,15 @@ many tasks.
 
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.functions.columns import ColumnLike
 from tillroll.functions.csv_text import is_blank, is_record, split_fields, typed_fields
-from tillroll.operators.ordered import least_of, row_count, sum_of, with_preceding
+from tillroll.functions.dates import MINUTE_MICROS, time_slot
+from tillroll.operators.joins import join_lookup
+from tillroll.operators.ordered import least_of, row_count, seq_block, sum_of, with_preceding
+from tillroll.schemas import TRANSACTION_COLUMNS
 from tillroll.sources.scratch import materialize
 
 WHOLE_FILE_BYTES = 8 * 2**20
@@ -26,8 +29,9 @@ WHOLE_FILE_BYTES = 8 * 2**20
 _BROADCAST_FILES = 500_000
 
 _BY_LINE = {"recursiveFileLookup": True, "lineSep": "\n"}
-_FILE = ["file_path", "file_no", "landed_at"]
-_FILE_NUMBER = r"/(?:batch_|file_id=)(-?\d+)(?:\.csv[.\w]*|/part-[^/]+)$"
+# By default a stream ignores files that were last changed a week before its newest one.
+_ANY_AGE = {"maxFileAge": "36500d"}
+_FILE_NUMBER = r"(?:/batch_|^file_id=)(-?\d+)(?:\.csv[.\w]*|/part-[^/]+)$"
 _COMPRESSED = r"\.(bz2|deflate|gz|lz4|snappy|zst)$"
 _LINE_END = r"\r?\n"
 _LINE_END_AND_BLANK_LINES = r"\r?\n(?:\s*\n)?"
@@ -47,36 +51,24 @@ class Load(NamedTuple):
         return cls(last_run + 1, last_seq)
 
 
-def small_file_settings(spark: SparkSession) -> dict[str, int]:
-    """Settings under which thousands of small files do not become thousands of tiny tasks."""
-    cores = spark.sparkContext.defaultParallelism
-    return {
-        "spark.sql.sources.parallelPartitionDiscovery.parallelism": cores,
-        "spark.sql.files.openCostInBytes": 256 * 2**10,
-    }
-
-
-def file_number() -> Column:
-    """The number in the path of the file that a row was read from, or null."""
-    digits = F.regexp_extract("_metadata.file_path", _FILE_NUMBER, 1)
+def file_number(path: ColumnLike = "file_path") -> Column:
+    """The number in the name of a file or of its folder, or null."""
+    digits = F.regexp_extract(F.substring_index(path, "/", -2), _FILE_NUMBER, 1)
     return F.nullif(digits, F.lit("")).try_cast("bigint")
 
 
-def _file_columns() -> list[Column]:
-    return [
-        F.col("_metadata.file_path"),
-        file_number().alias("file_no"),
-        F.col("_metadata.file_modification_time").alias("landed_at"),
-    ]
+def _file_id() -> Column:
+    return F.coalesce(file_number(), F.xxhash64("file_path"))
 
 
-def _file_id() -> Column:
-    return F.coalesce("file_no", F.xxhash64("file_path"))
+def _file_columns() -> list[Column]:
+    landed_at = F.col("_metadata.file_modification_time").alias("landed_at")
+    return [F.col("_metadata.file_path"), landed_at]
 
 
 def _pieces(text: DataFrame) -> DataFrame:
     """Lines with the piece of their file that they were read from."""
-    line = F.col("value")
+    line = F.make_valid_utf8("value")
     line = F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
     piece = F.col("_metadata.file_block_start")
     return text.select(*_file_columns(), piece.alias("piece"), line.alias("line"))
@@ -104,13 +96,13 @@ def _number_pieces(pieces: DataFrame) -> DataFrame:
 
 
 def _split_whole_files(files: DataFrame, separator: str) -> DataFrame:
-    """Each ``line`` between two separators, with its ``place`` in the file from 0."""
+    """Each ``line`` between two separators of a ``content``, with its ``place`` from 0."""
     text = F.make_valid_utf8(F.col("content").cast("string"))
     terminated = F.concat(text, F.when(text.endswith("\n"), "").otherwise("\n"))
-    lines = F.slice("lines", 1, F.size("lines") - 1)
-    split = files.select(*_FILE, F.split(terminated, separator).alias("lines"))
+    lines = F.slice("content", 1, F.size("content") - 1)
+    split = files.withColumn("content", F.split(terminated, separator))
     # Every file has a line. The outer form spares the test for that, which would split it again.
-    return split.select(*_FILE, F.posexplode_outer(lines).alias("place", "line"))
+    return split.select("*", F.posexplode_outer(lines).alias("place", "line")).drop("content")
 
 
 def _open(
@@ -129,32 +121,35 @@ def _open(
     return small, materialize(in_read_order(_pieces(large))), file_count
 
 
-def parse_lines(lines: DataFrame, *carried: ColumnLike) -> DataFrame:
-    """The ``carried`` columns and the five fields of each ``line``."""
-    split = lines.withColumn("fields", split_fields("line"))
-    return split.select(*carried, *typed_fields("fields"))
+def _files_of(pieces: DataFrame) -> DataFrame:
+    return pieces.groupBy("file_path", "landed_at").agg(F.count("*").alias("length"))
 
 
-def _records_of_pieces(pieces: DataFrame) -> tuple[DataFrame, DataFrame]:
-    records = _number_pieces(pieces).where(is_record()).select(*_FILE, "record_no", "line")
-    return records, pieces.groupBy(*_FILE).agg(F.count("*").alias("length"))
+def _records_of(pieces: DataFrame) -> DataFrame:
+    return _number_pieces(pieces).where(is_record()).select("file_path", "record_no", "line")
 
 
-def _as_raw_rows(records: DataFrame, files: DataFrame, load: Load, is_short: bool) -> DataFrame:
-    """Parse records and give each file a stretch of ``seq`` values as long as its ``length``.
+def _with_stretches(files: DataFrame, file_count: int) -> DataFrame:
+    """Give each file a stretch of ``seq`` values as long as its ``length``, in order of arrival.
 
-    Only the list of files is put in order, one row for each, and never their records.
+    Only the list of files is put in order, and never their records.
     """
-    earlier_files = Window.orderBy("file_no", "landed_at", "file_path")
-    used = F.sum("length").over(earlier_files) - F.col("length") + load.after_seq
-    stretches = files.select("file_path", used.alias("after_seq"))
-    return parse_lines(
-        records.join(F.broadcast(stretches) if is_short else stretches, "file_path"),
-        (F.col("after_seq") + F.col("record_no")).alias("seq"),
-        _file_id().alias("batch_id"),
+    files = files.withColumns({"file_no": file_number(), "batch_id": _file_id()})
+    minute = F.when(F.col("file_no").isNull(), time_slot("landed_at", MINUTE_MICROS))
+    block = F.struct(seq_block("file_no"), minute)
+    arrival = ["file_no", "landed_at", "file_path"]
+    files = with_preceding(files, [], arrival, block, stretch_start=sum_of("length"))
+    return F.broadcast(files) if file_count <= _BROADCAST_FILES else files
+
+
+def _as_raw_rows(records: DataFrame, load: Load) -> DataFrame:
+    return records.withColumn("fields", split_fields("line")).select(
+        (F.col("stretch_start") + F.col("record_no") + load.after_seq).alias("seq"),
+        "batch_id",
         F.lit(load.run_id).cast("bigint").alias("run_id"),
         "landed_at",
         F.col("record_no").cast("bigint"),
+        *typed_fields("fields"),
     )
 
 
@@ -176,33 +171,43 @@ def read_records(
     ``run_id``, ``landed_at`` and ``seq``, which is unique and rises in order of arrival.
     """
     small, pieces, file_count = _open(spark, folder, whole_bytes)
-    lines = _split_whole_files(small, _LINE_END_AND_BLANK_LINES)
-    records = lines.where(F.col("place") > 0).withColumnRenamed("place", "record_no")
     files = small.drop("content")
     if pieces is not None:
-        more_records, more_files = _records_of_pieces(pieces)
-        records, files = records.unionByName(more_records), files.unionByName(more_files)
-    return _as_raw_rows(records, files, load, is_short=file_count <= _BROADCAST_FILES)
+        files = files.unionByName(_files_of(pieces))
+    files = _with_stretches(files, file_count)
+
+    contents = small.select("file_path", "content").join(files, "file_path")
+    lines = _split_whole_files(contents, _LINE_END_AND_BLANK_LINES)
+    records = lines.where(F.col("place") > 0).withColumnRenamed("place", "record_no")
+    if pieces is not None:
+        records = records.unionByName(join_lookup(_records_of(pieces), files, ["file_path"]))
+    return _as_raw_rows(records, load)
 
 
 def records_of_archive(lines: DataFrame, load: Load) -> DataFrame:
     """Raw rows, without ``record_no``, from a table of ``file_id``, ``line_no`` and ``line``."""
-    file = {
-        "file_path": F.col("file_id"),
-        "file_no": F.col("file_id"),
-        "landed_at": F.current_timestamp(),
-    }
-    lines = lines.withColumns(file)
-    files = lines.groupBy(*_FILE).agg(F.max("line_no").alias("length"))
-    records = lines.where(is_record()).withColumnRenamed("line_no", "record_no")
-    return _as_raw_rows(records, files, load, is_short=False).drop("record_no")
+    lines = lines.select(F.col("file_id").alias("batch_id"), "line_no", "line")
+    lengths = lines.groupBy("batch_id").agg(F.max("line_no").alias("length")).where("length > 0")
+    files = with_preceding(
+        lengths, [], ["batch_id"], seq_block("batch_id"), stretch_start=sum_of("length")
+    )
+    records = join_lookup(lines.where(is_record()), materialize(files), ["batch_id"])
+    placed = {"record_no": F.col("line_no"), "landed_at": F.current_timestamp()}
+    return _as_raw_rows(records.withColumns(placed), load).drop("record_no")
 
 
 def stream_lines(spark: SparkSession, folder: str) -> DataFrame:
     """The lines of landing files as they appear; see :func:`records_of_increment`."""
-    return _pieces(spark.readStream.text(folder, **_BY_LINE))
+    return _pieces(spark.readStream.options(**_ANY_AGE).text(folder, **_BY_LINE))
 
 
 def records_of_increment(lines: DataFrame, load: Load) -> DataFrame:
-    """What :func:`read_records` gives, for streamed lines that were stored :func:`in_read_order`."""
-    return _as_raw_rows(*_records_of_pieces(lines), load, is_short=False)
+    """What :func:`read_records` gives, for streamed lines stored :func:`in_read_order`."""
+    files = _files_of(lines)
+    files = _with_stretches(files, files.count())
+    return _as_raw_rows(join_lookup(_records_of(lines), files, ["file_path"]), load)
+
+
+def by_file_and_record(raw: DataFrame) -> DataFrame:
+    """The five fields of raw rows, with the file and the position that each came from."""
+    return raw.select(F.col("batch_id").alias("file_id"), "record_no", *TRANSACTION_COLUMNS)

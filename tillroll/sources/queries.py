@@ -2,28 +2,17 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillroll.schemas import TRANSACTION_COLUMNS
 from tillroll.sources import deliveries, landing
 from tillroll.sources.connectors import open_lake
-from tillroll.sources.datasets import load, location
+from tillroll.sources.datasets import load, location, restored_landing_folder
 from tillroll.sources.scratch import scratch_folder
-
-
-def restored_landing_folder(spark: SparkSession, data_dir: str) -> str:
-    """A landing folder in scratch space that holds the data folder's lines as CSV files."""
-    folder = scratch_folder(spark, "landing")
-    deliveries.restore_files(load(spark, data_dir, "landing_lines"), folder)
-    return folder
-
-
-def by_file_and_record(raw: DataFrame) -> DataFrame:
-    """The five fields of raw rows, with the file and the position that each came from."""
-    return raw.select(raw["batch_id"].alias("file_id"), "record_no", *TRANSACTION_COLUMNS)
+from tillroll.sources.tables import Table
 
 
 def csv_landing_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every record of the landing files, read without storing it."""
-    return by_file_and_record(landing.read_records(spark, restored_landing_folder(spark, data_dir)))
+    folder = restored_landing_folder(spark, data_dir)
+    return landing.by_file_and_record(landing.read_records(spark, folder))
 
 
 def export_csv_batches(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,16 +28,8 @@ def table_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def bronze_overwrite(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A table that was overwritten twice with the raw rows, and so holds each once."""
-    table = open_lake(spark, scratch_folder(spark, "bronze"))
-    for _ in range(2):
-        table.replace(load(spark, data_dir, "bronze_transactions"))
-    return table.read()
-
-
-def silver_append(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A table to which silver's rows were appended twice, and which so holds each twice."""
-    table = open_lake(spark, scratch_folder(spark, "silver"))
-    for _ in range(2):
-        table.append(load(spark, data_dir, "silver_totals"))
+    """The raw table after it was overwritten with its own rows, which leaves each of them once."""
+    raw = Table(spark, location(data_dir, "bronze_transactions"))
+    table = Table(spark, scratch_folder(spark, "bronze")).create(raw.read().schema, raw.location)
+    table.replace(table.read())
     return table.read()

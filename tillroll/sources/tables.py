@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import math
 import uuid
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Callable, Collection, Iterator, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from functools import cached_property
 from typing import NamedTuple
@@ -27,6 +27,16 @@ from tillroll.sources import files
 # What Spark calls the folder of a null partition value.
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
+# Columns whose values hardly repeat. Trying a dictionary on them only slows a write down.
+_VARIED_COLUMNS = {
+    ("seq", "bigint"),
+    ("source_seq", "bigint"),
+    ("transaction_id", "string"),
+    ("transaction_date", "string"),
+    ("amount", "double"),
+    ("daily_total", "double"),
+}
+
 
 class SchemaMismatchError(ValueError):
     """The rows to be written do not have the table's columns and types."""
@@ -93,8 +103,10 @@ class _Version:
 
 def check_columns(given: StructType, expected: StructType, location: str) -> None:
     """Raise :class:`SchemaMismatchError` unless both have the same names and types."""
-    types = [{item.name: item.dataType.simpleString() for item in side} for side in (given, expected)]
-    if types[0] != types[1]:
+    given_types, expected_types = (
+        {item.name: item.dataType.simpleString() for item in schema} for schema in (given, expected)
+    )
+    if given_types != expected_types:
         raise SchemaMismatchError(
             f"{location} holds {expected.simpleString()}, not {given.simpleString()}"
         )
@@ -162,21 +174,21 @@ class Table:
         """The names of the stored partitions."""
         return set(self._existing().folders.values()) - {None}
 
-    def partitions_of(self, rows: DataFrame) -> list[str]:
-        """The names of the stored partitions that ``rows`` belong to."""
-        if not self.partitions():
-            return []
-        return [row["part"] for row in self.layout.count_by_partition(rows).collect()]
+    def partitions_of(self, rows: DataFrame) -> dict[str, int] | None:
+        """How many of ``rows`` belong to each partition; None, for all, if none is stored yet."""
+        if not self.exists() or not self.partitions():
+            return None
+        return dict(self.layout.count_by_partition(rows).collect())
 
     def unused_folders(self) -> list[str]:
         """The folders that only earlier versions or failed writes have used."""
         used = self._existing().folders
         partly_used = {path.rpartition("/")[0] for path in used}
 
-        def below(folder: str) -> list[str]:
-            names = files.names_in(self.spark, f"{self.location}/{folder}")
-            paths = [f"{folder}/{name}" for name in names]
-            return [leaf for path in paths for leaf in (below(path) if path in partly_used else [path])]
+        def below(folder: str) -> Iterator[str]:
+            for name in files.names_in(self.spark, f"{self.location}/{folder}"):
+                path = f"{folder}/{name}"
+                yield from below(path) if path in partly_used else [path]
 
         return [self._resolve(path) for path in below("_data") if path not in used]
 
@@ -246,7 +258,10 @@ class Table:
         if layout.key:
             descending = map(F.desc, layout.newest_first)
             rows = rows.sortWithinPartitions(*split, *layout.partition_key, *descending)
-        rows.write.partitionBy(*split).option("maxRecordsPerFile", 0).parquet(self._resolve(folder))
+        writer = rows.write.partitionBy(*split).option("maxRecordsPerFile", 0)
+        for name, _ in _VARIED_COLUMNS.intersection(rows.dtypes):
+            writer = writer.option(f"parquet.enable.dictionary#{name}", False)
+        writer.parquet(self._resolve(folder))
         if not split:
             return {folder: None}, written.get["rows"]
         names = files.names_in(self.spark, self._resolve(folder))

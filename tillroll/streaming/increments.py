@@ -1,29 +1,29 @@
 """What all streaming jobs share: cleaning a stream, and handling each increment exactly once."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillroll.functions.columns import ColumnLike
 from tillroll.functions.rules import is_purchase
+from tillroll.operators.cleaning import CLEANING_COLUMNS
+from tillroll.operators.dedup import keep_unseen
+from tillroll.operators.joins import join_lookup
+from tillroll.plans.serving import TRANSACTIONS_LAYOUT
 from tillroll.schemas import TRANSACTION_KEY
-from tillroll.session import default_settings, settings
 from tillroll.sources.scratch import staged
-from tillroll.sources.tables import Stamp
+from tillroll.sources.tables import Layout, Stamp, Table
 
 Handler = Callable[[DataFrame, Stamp], object]
 
-# Ids are never forgotten, so their state belongs on disk rather than on the executors' heaps.
-_STATE_ON_DISK = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-}
+SEEN_IDS_LAYOUT = Layout(split_by=TRANSACTIONS_LAYOUT.split_by)
+
+# An increment's ids are broadcast if there are at most this many, and this share of those seen.
+_BROADCAST_IDS = 1_000_000
+_BROADCAST_SHARE = 0.1
 
 
 @dataclass(frozen=True)
@@ -31,13 +31,11 @@ class Progress:
     """Where a stream saves how far it has got, and how often it looks for more.
 
     With ``every`` (such as ``"5 minutes"``) it runs until stopped. Without, it handles what has
-    arrived and stops; starting it again resumes from the checkpoint. ``state_partitions`` is fixed
-    by a stream's first start, and is the session's number of shuffle partitions unless given.
+    arrived and stops; starting it again resumes from the checkpoint.
     """
 
     checkpoint: str
     every: str | None = None
-    state_partitions: int | None = None
 
 
 def for_each_increment(stream: DataFrame, progress: Progress, handle: Handler) -> StreamingQuery:
@@ -47,70 +45,48 @@ def for_each_increment(stream: DataFrame, progress: Progress, handle: Handler) -
     stamp to all its writes therefore takes effect exactly once.
     """
     trigger = {"processingTime": progress.every} if progress.every else {"availableNow": True}
-    writer = (
+    return (
         stream.writeStream.outputMode("update")
         .option("checkpointLocation", progress.checkpoint)
         .trigger(**trigger)
         .foreachBatch(lambda rows, number: handle(rows, Stamp(progress.checkpoint, number)))
+        .start()
     )
-    spark, partitions = stream.sparkSession, "spark.sql.shuffle.partitions"
-    sized = {partitions: progress.state_partitions or spark.conf.get(partitions)}
-    with default_settings(spark, _STATE_ON_DISK), settings(spark, sized):
-        return writer.start()
-
-
-def for_each_staged_increment(
-    stream: DataFrame,
-    progress: Progress,
-    handle: Handler,
-    prepare: Callable[[DataFrame], DataFrame] = lambda rows: rows,
-) -> StreamingQuery:
-    """:func:`for_each_increment` for handlers that read their rows more or less than once.
-
-    The increment is prepared and written to scratch space first. Stream state thus advances
-    exactly once, and the handler's joins get the adaptive execution that stateful streams lack.
-    """
-
-    def handle_staged(rows: DataFrame, stamp: Stamp) -> None:
-        with staged(stream.sparkSession, prepare(rows)) as (increment, _):
-            handle(increment, stamp)
 
-    return for_each_increment(stream, progress, handle_staged)
 
+def _earlier_ids(seen: Table, ids: DataFrame) -> DataFrame:
+    """The seen ids that ``ids`` may repeat: those issued in the same months.
 
-def _first_sightings(raw: DataFrame) -> DataFrame:
-    """The lowest ``seq`` of each id, in the increment that brings the id for the first time.
-
-    ``dropDuplicates`` would keep an arbitrary row of the increment and send all copies of a hot
-    id to one task. This aggregate is reduced before its shuffle and remembers two numbers per id.
+    For a small increment they are narrowed down as they are read, and so are never shuffled.
     """
-    increment_time = F.current_timestamp()
-    return (
-        raw.withColumn("seen_at", increment_time)
-        .groupBy(*TRANSACTION_KEY)
-        .agg(F.min("seq").alias("seq"), F.min("seen_at").alias("first_seen_at"))
-        .select("seq", (F.col("first_seen_at") == increment_time).alias("_is_first"))
-    )
-
-
-def _confirmed(candidates_and_sightings: DataFrame) -> DataFrame:
-    """The candidate rows that directly follow a first sighting of their ``seq``."""
-    sighting_first = Window.partitionBy("seq").orderBy(F.desc_nulls_last("_is_first"))
-    return (
-        candidates_and_sightings.withColumn("_is_first", F.lag("_is_first").over(sighting_first))
-        .where("_is_first")
-        .drop("_is_first")
-    )
+    months = seen.partitions_of(ids)
+    earlier = seen.read(months)
+    if months and sum(months.values()) <= min(_BROADCAST_IDS, seen.count() * _BROADCAST_SHARE):
+        return join_lookup(earlier, F.broadcast(ids), TRANSACTION_KEY, "left_semi")
+    return earlier
 
 
 def for_each_clean_increment(
-    raw: DataFrame, carried: list[ColumnLike], progress: Progress, handle: Handler
+    raw: DataFrame, carried: Sequence[ColumnLike], progress: Progress, handle: Handler
 ) -> StreamingQuery:
     """Hand ``handle`` the newly clean rows of a raw stream that arrives in ``seq`` order.
 
-    Together they equal :func:`tillroll.operators.cleaning.clean` of the whole stream. They have
-    ``seq``, ``customer_id``, ``amount`` and the ``carried`` columns.
+    Together they equal :func:`tillroll.operators.cleaning.clean` of the whole stream.
+
+    Ids are never forgotten, so they are kept in a table beside the checkpoint and not in stream
+    state, which would have to fit on the executors. ``dropDuplicates`` would also keep an
+    arbitrary row of an increment, and send all copies of a hot id to one task.
     """
-    candidates = raw.where(is_purchase()).select("seq", "customer_id", "amount", *carried)
-    stream = candidates.unionByName(_first_sightings(raw), allowMissingColumns=True)
-    return for_each_staged_increment(stream, progress, handle, prepare=_confirmed)
+    spark = raw.sparkSession
+    seen = Table(spark, f"{progress.checkpoint}/seen_ids", SEEN_IDS_LAYOUT)
+    seen.create(raw.select(*TRANSACTION_KEY).schema)
+
+    def handle_clean(increment: DataFrame, stamp: Stamp) -> None:
+        earlier = _earlier_ids(seen, increment.select(*TRANSACTION_KEY))
+        rows = increment.select(*CLEANING_COLUMNS, *carried)
+        with staged(spark, keep_unseen(rows, earlier, TRANSACTION_KEY, "seq")) as (firsts, _):
+            handle(firsts.where(is_purchase()), stamp)
+            # The ids go last, so an increment that is repeated after a crash finds them unseen.
+            seen.append(firsts.select(*TRANSACTION_KEY), stamp)
+
+    return for_each_increment(raw, progress, handle_clean)

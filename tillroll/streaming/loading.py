@@ -6,25 +6,36 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillroll.operators.upsert import replace_older_rows
 from tillroll.plans.serving import TRANSACTIONS_LAYOUT, check_keys
-from tillroll.schemas import TRANSACTION_COLUMNS, TRANSACTION_KEY
-from tillroll.sources import landing
-from tillroll.sources.tables import Layout, Stamp, Table
-from tillroll.streaming.increments import (
-    Progress,
-    for_each_clean_increment,
-    for_each_increment,
-    for_each_staged_increment,
-)
+from tillroll.schemas import BRONZE_SCHEMA, TRANSACTION_COLUMNS, TRANSACTION_KEY
+from tillroll.sources import files, landing
+from tillroll.sources.scratch import staged
+from tillroll.sources.tables import Stamp, Table
+from tillroll.streaming.increments import Progress, for_each_clean_increment, for_each_increment
 
-STREAMED_BRONZE_LAYOUT = Layout(split_by="run_id")
 
+def read_bronze(spark: SparkSession, bronze: str) -> DataFrame:
+    """The raw rows that :func:`load_landing_files` has stored so far."""
+    return spark.read.schema(BRONZE_SCHEMA).parquet(bronze, recursiveFileLookup=True)
 
-def _next_load(bronze: Table) -> landing.Load:
-    """The load after the latest run, which is the only one that has to be read for it."""
-    if not bronze.exists():
-        return landing.Load()
-    latest = sorted(bronze.partitions(), key=int)[-1:]
-    return landing.Load.after(bronze.read(latest))
+
+def stream_bronze(spark: SparkSession, bronze: str) -> DataFrame:
+    """Those raw rows as a stream in ``seq`` order, which the other streaming jobs take."""
+    return spark.readStream.schema(BRONZE_SCHEMA).parquet(bronze, recursiveFileLookup=True)
+
+
+def _store_increment(lines: DataFrame, bronze: str, number: int) -> None:
+    """Add the lines' records as a subfolder that appears whole, unless it is there already."""
+    spark, name = lines.sparkSession, f"increment={number:010d}"
+    stored = files.names_in(spark, bronze)
+    if name in stored:
+        return
+    latest = read_bronze(spark, f"{bronze}/{stored[-1]}") if stored else None
+    load = landing.Load() if latest is None else landing.Load.after(latest)
+    draft = files.OwnFolder(spark, bronze, "_draft")
+    landing.records_of_increment(lines, load).write.parquet(f"{draft.path}/{name}")
+    if not read_bronze(spark, f"{draft.path}/{name}").isEmpty():
+        files.move(spark, f"{draft.path}/{name}", f"{bronze}/{name}")
+    draft.remove()
 
 
 def load_landing_files(
@@ -32,26 +43,25 @@ def load_landing_files(
 ) -> StreamingQuery:
     """Append the records of each CSV file to the raw table as it lands, exactly once.
 
-    Every increment becomes a run of its own, with ``seq`` values after all earlier ones.
+    Every increment becomes a run of its own, with ``seq`` values after all earlier ones. The table
+    is plain Parquet, so that it can be read as a stream in turn, and belongs to this checkpoint.
+    With many small files, run it in a session that has :func:`tillroll.session.small_files`.
     """
-    table = Table(spark, bronze, STREAMED_BRONZE_LAYOUT)
 
     def append(lines: DataFrame, stamp: Stamp) -> None:
-        table.append(landing.records_of_increment(lines, _next_load(table)), stamp)
+        with staged(spark, landing.in_read_order(lines)) as (ordered_lines, _):
+            _store_increment(ordered_lines, bronze, stamp.number)
 
-    lines = landing.stream_lines(spark, landing_folder)
-    return for_each_staged_increment(lines, progress, append, prepare=landing.in_read_order)
+    if files.names_in(spark, bronze) and not files.names_in(spark, progress.checkpoint):
+        raise FileExistsError(f"{bronze} holds rows that {progress.checkpoint} has no record of")
+    files.make_folder(spark, bronze)
+    return for_each_increment(landing.stream_lines(spark, landing_folder), progress, append)
 
 
 def load_clean_rows(raw: DataFrame, cleaned: str, progress: Progress) -> StreamingQuery:
     """Append each id's first row if it is a valid purchase. A repeat is dropped however late."""
     table = Table(raw.sparkSession, cleaned)
-    carried = [*TRANSACTION_KEY, "transaction_date", "merchant"]
-
-    def append(purchases: DataFrame, stamp: Stamp) -> None:
-        table.append(purchases.select("seq", *TRANSACTION_COLUMNS), stamp)
-
-    return for_each_clean_increment(raw, carried, progress, append)
+    return for_each_clean_increment(raw, ["transaction_date", "merchant"], progress, table.append)
 
 
 def serve_rows(
@@ -74,10 +84,10 @@ def serve_rows(
 
     def upsert(increment: DataFrame, stamp: Stamp) -> None:
         changes = check_keys(increment, table.layout, quarantine, stamp)
-        table.rewrite(
-            changes.partitions,
-            lambda stored: replace_older_rows(stored, changes.rows, TRANSACTION_KEY, ["source_seq"]),
-            stamp,
-        )
+
+        def newest(stored: DataFrame) -> DataFrame:
+            return replace_older_rows(stored, changes.rows, TRANSACTION_KEY, ["source_seq"])
+
+        table.rewrite(changes.partitions, newest, stamp)
 
     return for_each_increment(rows, progress, upsert)

@@ -15,8 +15,9 @@ from tillroll.functions.dates import MINUTE_MICROS, SECOND_MICROS
 from tillroll.operators.joins import join_lookup
 from tillroll.operators.ordered import least_of, with_preceding
 from tillroll.schemas import TRANSACTION_KEY
+from tillroll.sources.scratch import staged
 from tillroll.sources.tables import Layout, Stamp, Table
-from tillroll.streaming.increments import Progress, for_each_staged_increment
+from tillroll.streaming.increments import Progress, for_each_increment
 from tillroll.streaming.periods import WEEK, micros, period_sql, periods_near
 
 LOOKUP_REACH = datetime.timedelta(hours=24)
@@ -26,34 +27,41 @@ ARRIVALS_LAYOUT = Layout(split_by=period_sql("landed_at", WEEK))
 
 _REQUEST = ["request_id", "requested_at", "transaction_id"]
 _ARRIVAL = ["seq", "landed_at", "transaction_id"]
+_MOMENT = ["transaction_id", "micros"]
 
 
-def earliest_in_reach(
-    requests: DataFrame, arrivals: DataFrame, reach: datetime.timedelta
-) -> DataFrame:
-    """Add ``found``: the time and ``seq`` of the id's first arrival within ``reach``, or null."""
-    point = [*TRANSACTION_KEY, "micros"]
-    opening = requests.withColumn("micros", F.unix_micros("requested_at") - micros(reach))
+def _opening(requests: DataFrame, reach: datetime.timedelta) -> DataFrame:
+    """Add ``micros``, the earliest moment at which an answer to the request may have landed."""
+    return requests.withColumn("micros", F.unix_micros("requested_at") - micros(reach))
+
+
+def _time_lines(requests: DataFrame, arrivals: DataFrame) -> DataFrame:
+    """Each requested id's moments of opening and of landing, with the lowest ``seq`` landed."""
     wanted_ids = requests.select(*TRANSACTION_KEY).distinct()
     landings = join_lookup(arrivals, wanted_ids, TRANSACTION_KEY, "left_semi").select(
         *TRANSACTION_KEY, F.unix_micros("landed_at").alias("micros"), "seq"
     )
-    time_line = (
-        landings.unionByName(opening.select(*point), allowMissingColumns=True)
+    return (
+        landings.unionByName(requests.select(*_MOMENT), allowMissingColumns=True)
         .dropna(subset=TRANSACTION_KEY)
-        .groupBy(*point)
+        .groupBy(*_MOMENT)
         .agg(F.min("seq").alias("seq"))
     )
+
+
+def _answered(requests: DataFrame, time_lines: DataFrame, reach: datetime.timedelta) -> DataFrame:
+    """Let the id's first landing within ``reach`` replace the ``answer`` if it is earlier."""
     landing = F.when(F.col("seq").isNotNull(), F.struct("micros", "seq"))
     next_landings = with_preceding(
-        time_line,
+        time_lines,
         TRANSACTION_KEY,
         [F.desc("micros")],
         -floor_div("micros", MINUTE_MICROS),
         later=least_of(landing),
-    ).select(*point, F.coalesce(landing, "later").alias("found"))
+    ).select(*_MOMENT, F.coalesce(landing, "later").alias("found"))
     in_reach = next_landings.where(F.col("found.micros") - F.col("micros") <= 2 * micros(reach))
-    return join_lookup(opening, in_reach, point, "left").drop("micros")
+    matched = join_lookup(requests, in_reach, _MOMENT, "left")
+    return matched.withColumn("answer", F.least("answer", "found"))
 
 
 def _outcomes(requests: DataFrame) -> DataFrame:
@@ -91,14 +99,13 @@ def answer_lookups(
         timed = events.select(F.coalesce("requested_at", "landed_at").alias("instant"))
         weeks = [str(week) for week in periods_near(timed, "instant", reach, WEEK)]
         asked = events.dropna(subset="request_id").select(*_REQUEST, no_answer)
-
-        def improved(stored: DataFrame) -> DataFrame:
-            both = stored.select(*asked.columns).unionByName(asked)
-            known = both.groupBy(*_REQUEST).agg(F.min("answer").alias("answer"))
-            matched = earliest_in_reach(known, seen.read(weeks), reach)
-            return _outcomes(matched.withColumn("answer", F.least("answer", "found")))
-
-        table.create(_outcomes(asked).schema).rewrite(weeks, improved, stamp)
+        stored = table.create(_outcomes(asked).schema).read(weeks).select(*asked.columns)
+        in_play = stored.union(asked).groupBy(*_REQUEST).agg(F.min("answer").alias("answer"))
+        with (
+            staged(spark, _opening(in_play, reach)) as (opened, _),
+            staged(spark, _time_lines(opened, seen.read(weeks))) as (time_lines, _),
+        ):
+            table.rewrite(weeks, lambda _: _outcomes(_answered(opened, time_lines, reach)), stamp)
 
     events = requests.select(*_REQUEST).unionByName(raw.select(*_ARRIVAL), allowMissingColumns=True)
-    return for_each_staged_increment(events, progress, answer)
+    return for_each_increment(events, progress, answer)

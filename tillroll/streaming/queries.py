@@ -12,11 +12,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillroll.functions import money
 from tillroll.schemas import TOTALS_COLUMNS, TRANSACTION_COLUMNS, TRANSACTION_KEY
-from tillroll.session import default_settings
+from tillroll.session import small_files
 from tillroll.sources.datasets import load
 from tillroll.sources.deliveries import restore_files
-from tillroll.sources.landing import small_file_settings
-from tillroll.sources.queries import by_file_and_record
+from tillroll.sources.landing import by_file_and_record
 from tillroll.sources.scratch import scratch_folder
 from tillroll.sources.tables import Table
 from tillroll.streaming import loading, lookups, monitor, spend
@@ -31,8 +30,7 @@ class _Workspace:
         root = scratch_folder(spark, "stream")
         self._spark = spark
         self.result, self.side_table = f"{root}/result", f"{root}/side"
-        cores = spark.sparkContext.defaultParallelism
-        self.progress = Progress(f"{root}/checkpoint", state_partitions=cores)
+        self.progress = Progress(f"{root}/checkpoint")
 
     def read(self) -> DataFrame:
         return Table(self._spark, self.result).read()
@@ -59,12 +57,12 @@ def stream_landing_to_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
     work, folder = _Workspace(spark), scratch_folder(spark, "landing")
     lines = load(spark, data_dir, "landing_lines")
     delivery = increment_number(lines, "file_id")
-    with default_settings(spark, small_file_settings(spark)):
+    with small_files(spark):
         replay(
             lambda number: restore_files(lines.where(delivery == number), folder),
             partial(loading.load_landing_files, spark, folder, work.result, work.progress),
         )
-    return by_file_and_record(work.read())
+    return by_file_and_record(loading.read_bronze(spark, work.result))
 
 
 def stream_dedup_transactions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,10 +14,11 @@ from tillroll.functions import money
 from tillroll.functions.dates import purchase_day, purchase_instant, time_slot, utc_hour_start
 from tillroll.operators.cleaning import combine_tallies, single_tallies
 from tillroll.operators.joins import join_lookup, with_listed_merchant
-from tillroll.operators.ordered import seq_block
+from tillroll.operators.ordered import row_count, seq_block, spend_of, with_preceding
 from tillroll.plans.serving import TOTALS_LAYOUT
 from tillroll.plans.silver import RUNNING_TOTALS_LAYOUT, add_to_totals
 from tillroll.schemas import TOTALS_KEY
+from tillroll.sources.scratch import staged
 from tillroll.sources.tables import Layout, Stamp, Table
 from tillroll.streaming.increments import Progress, for_each_clean_increment
 from tillroll.streaming.periods import FOUR_WEEKS, micros, period_sql, periods_near
@@ -27,8 +28,8 @@ SESSION_GAP = datetime.timedelta(minutes=30)
 LATEST_ARRIVAL = datetime.timedelta(hours=48)
 EARLIEST_ARRIVAL = datetime.timedelta(hours=1)
 
-# What a row that is set aside needs, besides its customer and amount, to be whole.
-_OTHER_FIELDS = ["transaction_id", "transaction_date", "merchant"]
+# What a row that is set aside needs, besides the columns that cleaning keeps, to be whole.
+_OTHER_FIELDS = ["transaction_date", "merchant"]
 
 HOURLY_LAYOUT = Layout(split_by=period_sql("hour_start", FOUR_WEEKS))
 # A session may span periods, so its partition is named after both its first and its last.
@@ -50,7 +51,7 @@ def keep_daily_totals(
     def add(purchases: DataFrame, stamp: Stamp) -> None:
         undated.append(purchases.where(F.col("day").isNull()).drop("day"), stamp)
         dated = purchases.dropna(subset="day").withColumn("transaction_date", F.col("day"))
-        add_to_totals(totals, single_tallies(dated, *TOTALS_KEY), stamp)
+        add_to_totals(totals, dated, totals.partitions_of(dated), stamp)
 
     carried = [*_OTHER_FIELDS, purchase_day().alias("day")]
     return for_each_clean_increment(raw, carried, progress, add)
@@ -85,69 +86,59 @@ def keep_hourly_spend(
     return for_each_clean_increment(raw, carried, progress, add)
 
 
-def _first_above(tallies: DataFrame, order: str, limit: float) -> DataFrame:
-    """Each customer and day's first tally, by ``order``, with which the sum passes the limit.
+def limit_crossings(purchases: DataFrame, limit: float) -> DataFrame:
+    """For each customer and day, the purchase that takes the running total above the limit.
 
-    The sums start from ``earlier_count`` and ``earlier``, which come back as they stood just
-    before that tally.
+    Every purchase carries the ``earlier_count`` and ``earlier_spend`` that its day starts from.
     """
-    so_far = Window.partitionBy(*TOTALS_KEY).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
-    count = F.col("earlier_count") + F.zeroifnull(F.sum("transactions").over(so_far))
-    return (
-        tallies.withColumns({"earlier_count": count, "since": money.add_up("spend", so_far)})
-        .withColumn("earlier", money.plus("earlier", "since"))
-        .where(~money.exceeds("earlier", limit))
-        .where(money.exceeds(money.plus("earlier", "spend"), limit))
+    running = with_preceding(
+        purchases, TOTALS_KEY, ["seq"], seq_block(), ahead=row_count(), since=spend_of("amount")
     )
-
-
-def limit_crossings(purchases: DataFrame, before: DataFrame, limit: float) -> DataFrame:
-    """For each customer and day, the purchase that takes the tally ``before`` above the limit.
-
-    Sums per block of ``seq`` find the block in which that happens, and only that block's
-    purchases are put in order.
-    """
-    singles = single_tallies(purchases, *TOTALS_KEY, "seq", seq_block().alias("block"))
-    # The earlier tally has a null block, and so comes first.
-    stacked = singles.unionByName(before, allowMissingColumns=True)
-    start = {"earlier_count": F.lit(0), "earlier": money.exact(F.lit(0.0))}
-    blocks = combine_tallies(stacked, *TOTALS_KEY, "block").withColumns(start)
-    crossing = _first_above(blocks, "block", limit).drop("transactions", "spend", "since")
-    candidates = join_lookup(singles, crossing, [*TOTALS_KEY, "block"])
-    return _first_above(candidates, "seq", limit).select(
-        *TOTALS_KEY,
-        F.col("seq").alias("trigger_seq"),
-        (F.col("earlier_count") + 1).alias("transactions"),
-        money.to_cents(money.plus("earlier", "spend")).alias("running_total"),
+    return (
+        running.withColumn("before", money.plus("earlier_spend", "since"))
+        .withColumn("after", money.plus("before", money.exact("amount")))
+        .where(money.exceeds("after", limit) & ~money.exceeds("before", limit))
+        .select(
+            *TOTALS_KEY,
+            F.col("seq").alias("trigger_seq"),
+            (F.col("earlier_count") + F.col("ahead") + 1).alias("transactions"),
+            money.to_cents("after").alias("running_total"),
+        )
     )
 
 
 def raise_limit_alerts(
     raw: DataFrame, alerts: str, running_totals: str, progress: Progress, limit: float = DAILY_LIMIT
 ) -> StreamingQuery:
-    """Append one alert per customer and day, in the increment in which it passes the limit."""
+    """Append one alert per customer and day, in the increment in which it passes the limit.
+
+    The running totals tell the few days that have just passed it. Only their purchases are put in
+    order, to find the one that did it.
+    """
     spark = raw.sparkSession
     table, totals = Table(spark, alerts), Table(spark, running_totals, RUNNING_TOTALS_LAYOUT)
+    has_passed = money.exceeds("spend", limit) & ~money.exceeds("earlier_spend", limit)
+    earlier_count = (F.col("transactions") - F.col("added_rows")).alias("earlier_count")
 
     def alert(purchases: DataFrame, stamp: Stamp) -> None:
         dated = purchases.dropna(subset="transaction_date")
-        additions = single_tallies(dated, *TOTALS_KEY)
-        before = totals.read(totals.partitions_of(dated)) if totals.exists() else additions.limit(0)
-        # Alerts go first: they need the totals as they were, also when the increment is repeated.
-        table.append(limit_crossings(dated, before, limit), stamp)
-        add_to_totals(totals, additions, stamp)
+        changed = add_to_totals(totals, dated, totals.partitions_of(dated), stamp)
+        passed = changed.where(has_passed).select(*TOTALS_KEY, earlier_count, "earlier_spend")
+        with staged(spark, passed) as (days, _):
+            table.append(limit_crossings(join_lookup(dated, days, TOTALS_KEY), limit), stamp)
 
     carried = [purchase_day().alias("transaction_date")]
     return for_each_clean_increment(raw, carried, progress, alert)
 
 
-def _spanning(sessions: DataFrame, *keys: str) -> DataFrame:
-    return sessions.groupBy("customer_id", *keys).agg(
+def _spanning(sessions: DataFrame, key: str) -> DataFrame:
+    spans = sessions.groupBy("customer_id", key).agg(
         F.min("session_start").alias("session_start"),
         F.max("session_end").alias("session_end"),
         F.sum("transactions").alias("transactions"),
         money.add_up("spend").alias("spend"),
-    ).drop(*keys)
+    )
+    return spans.drop(key)
 
 
 def session_fragments(purchases: DataFrame, gap: datetime.timedelta) -> DataFrame:

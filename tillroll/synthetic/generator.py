@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.dates import DAY_MICROS, SECOND_MICROS, clock_digits, standard_text
 from tillroll.functions.draws import random_below
-from tillroll.operators.ordered import row_count, with_preceding_overall
+from tillroll.operators.ordered import with_rank
 from tillroll.session import task_count
 from tillroll.sources import deliveries
 from tillroll.sources.tables import Table
@@ -74,10 +74,10 @@ def sound_transactions(batches: DataFrame, seed: int, batch_size: int = BATCH_SI
         raise ValueError("a batch needs at least one row")
     listed = batches.select(F.col("file_id").alias("batch_id"), "landed_at")
     latest_first = [F.desc("landed_at"), F.desc("batch_id")]
-    first_issue = F.unix_micros("landed_at") - (F.col("later_batches") + 1) * batch_size
+    first_issue = F.unix_micros("landed_at") - F.col("place_from_end") * batch_size
     row_index = F.col("row_index")
     return (
-        with_preceding_overall(listed, latest_first, later_batches=row_count())
+        with_rank(listed, latest_first, "place_from_end")
         .withColumn("first_issue_micros", first_issue)
         .repartition(task_count(batches.sparkSession), "batch_id")
         .withColumn("row_index", F.explode(F.sequence(F.lit(0), F.lit(batch_size - 1))))
