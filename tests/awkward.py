@@ -40,6 +40,9 @@ ODD_TIMES = [
     "junk",
     "2024-03-05",
     "2024-3-5",
+    "2024-03-5xT",
+    "2025-02-27T08:00:00Z",
+    "02/27/2024 08:00",
     "\t\n 2024-03-05x",
     "\v05/03/2024",
     " 2024-03-05",
@@ -72,7 +75,8 @@ ODD_TIMES = [
     "5/3/2024 24:00",
     "5/3/2024 8:00:00",
 ]
-ODD_IDS = [None, "", " ", "t1", "T1 ", "0" * 23, "20240230120000000000123", "20240305250000000000123"]
+ODD_IDS = [None, "", " ", "t1", "T1 ", "0" * 23]
+ODD_IDS += ["20240230120000000000123", "20240305250000000000123"]
 
 
 def _transaction_id(dice: random.Random) -> str | None:
@@ -113,8 +117,8 @@ def _bronze(dice: random.Random) -> list[tuple]:
 
 def _csv_line(dice: random.Random) -> str:
     customer, _, time, merchant = _purchase(dice, START)
-    texts = [_transaction_id(dice), customer, time, merchant]
-    plain = [text if text and text.isprintable() and not {*'"\\'} & {*text} else "" for text in texts]
+    texts = [text or "" for text in (_transaction_id(dice), customer, time, merchant)]
+    plain = [text if text.isprintable() and not {*'"\\'} & {*text} else "" for text in texts]
     fields = [f'"{text}"' if "," in text or dice.random() < 0.1 else text for text in plain]
     fields.insert(2, dice.choice(AMOUNT_TEXTS))
     shapes = [fields[:3], fields[:4], [*fields, ""], [*fields, "x", "y"], LANDING_HEADER]
@@ -134,6 +138,7 @@ def _landing_lines(dice: random.Random) -> list[tuple]:
         11: [header, *first, first[0]],
         12: [header, "a,b", "a,b", "c"],
         13: [header, "a,b", "c", "c"],
+        14: ["Merchant, amount,transaction_id,customer_id,transaction_date", "Q,$2,T1,C1,5/3/2024"],
         2**40: [header, *first[:50], *[_csv_line(dice) for _ in range(100)]],
     }
     lines = [
@@ -204,11 +209,15 @@ def awkward_tables(seed: int = 1) -> dict[str, list[tuple]]:
     return {name: dice.sample(rows, len(rows)) for name, rows in tables.items()}
 
 
+def arrow_rows(declaration: str, rows: list[tuple]) -> pa.Table:
+    """Rows as an Arrow table with columns declared like ``"seq bigint, amount double"``."""
+    columns = map(str.split, declaration.split(","))
+    schema = pa.schema([(column, ARROW_TYPES[kind]) for column, kind in columns])
+    return pa.Table.from_pylist([dict(zip(schema.names, row, strict=True)) for row in rows], schema)
+
+
 def write_tables(folder: Path, tables: dict[str, list[tuple]]) -> str:
     """Write a data folder. Tables that are not given are empty."""
     for name, declaration in SCHEMAS.items():
-        columns = map(str.split, declaration.split(","))
-        schema = pa.schema([(column, ARROW_TYPES[kind]) for column, kind in columns])
-        rows = [dict(zip(schema.names, row, strict=True)) for row in tables.get(name, [])]
-        pq.write_table(pa.Table.from_pylist(rows, schema), location(str(folder), name))
+        pq.write_table(arrow_rows(declaration, tables.get(name, [])), location(str(folder), name))
     return str(folder)

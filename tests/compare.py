@@ -1,5 +1,7 @@
 """Comparing results with each other and with DuckDB, in any row order."""
 
+import contextlib
+import io
 import math
 
 import duckdb
@@ -34,6 +36,20 @@ def records(rows: DataFrame) -> list[dict]:
     return rows.toArrow().to_pylist()
 
 
+def tuples(rows: DataFrame) -> list[tuple]:
+    """The rows as tuples, sorted with nulls first."""
+    values = [tuple(row.values()) for row in records(rows)]
+    return sorted(values, key=lambda row: list(map(_sortable, row)))
+
+
+def final_plan(rows: DataFrame) -> str:
+    """The physical plan with which Spark has really computed the rows."""
+    rows.toArrow()
+    with contextlib.redirect_stdout(io.StringIO()) as printed:
+        rows.explain()
+    return printed.getvalue().partition("== Initial Plan ==")[0]
+
+
 def _kind(data_type: pa.DataType) -> str:
     return "timestamp" if pa.types.is_timestamp(data_type) else str(data_type)
 

@@ -10,6 +10,7 @@ from contextlib import suppress
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillroll.operators.joins import join_lookup
 from tillroll.operators.upsert import replace_rows
 from tillroll.plans import bronze, etl, lookups, maintenance, serving, silver
 from tillroll.plans.reports import StageReport, reports_as_rows
@@ -23,7 +24,8 @@ from tillroll.schemas import (
 )
 from tillroll.sources import deliveries, landing
 from tillroll.sources.datasets import load, location, restored_landing_folder
-from tillroll.sources.scratch import scratch_folder
+from tillroll.sources.files import OwnFolder
+from tillroll.sources.scratch import materialize, scratch_folder
 from tillroll.sources.tables import Table
 
 BACKFILL_DAYS = (datetime.date(2024, 3, 1), datetime.date(2024, 3, 7))
@@ -152,13 +154,25 @@ def stage_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def etl_rerun_with_new_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Silver beside the served totals after two runs, with the last delivery landing between."""
+    """Silver beside the served totals after two runs, with the last delivery landing between.
+
+    If that delivery continues a file, the first run sees its start and the second all of it.
+    """
     warehouse, folder = _empty_warehouse(spark), scratch_folder(spark, "landing")
     lines = load(spark, data_dir, "landing_lines")
     is_last_delivery = F.col("run_id") == lines.agg(F.max("run_id")).first()[0]
-    for delivered in (~is_last_delivery, is_last_delivery):
-        deliveries.restore_files(lines.where(delivered), folder)
-        etl.run_etl(spark, folder, warehouse)
+    last_files = materialize(lines.where(is_last_delivery).select("file_id").distinct())
+    early, late = (join_lookup(lines, last_files, ["file_id"], how) for how in ("anti", "semi"))
+
+    unfinished = OwnFolder(spark, folder, "unfinished")
+    deliveries.restore_files(late.where(~is_last_delivery), unfinished.path)
+    deliveries.restore_files(early, folder)
+    etl.run_etl(spark, folder, warehouse)
+
+    unfinished.remove()
+    deliveries.restore_files(late, folder)
+    etl.run_etl(spark, folder, warehouse)
+
     stored = Table(spark, warehouse.silver).read()
     run_no = F.col("run_id").cast("int").alias("run_no")
     return _beside_served_totals(stored.select(run_no, *TOTALS_COLUMNS), warehouse)

@@ -76,21 +76,19 @@ def heavy_keys(rows: DataFrame, columns: Sequence[str], min_share: float = 0.001
     tracked = F.lit(_TRACKED_PER_HEAVY_VALUE * most_heavy)
 
     def sketch(name: str) -> Column:
-        return F.call_function("approx_top_k_accumulate", name, tracked).alias(name)
+        frequent = F.call_function("approx_top_k_accumulate", name, tracked)
+        return F.struct(F.lit(name).alias("column_name"), frequent.alias("sketch"))
 
-    def frequent(name: str) -> Column:
-        merged = F.call_function("approx_top_k_combine", name, tracked)
-        items = F.call_function("approx_top_k_estimate", merged, F.lit(2 * most_heavy))
-        return F.struct(F.lit(name).alias("column_name"), items.alias("frequent"))
-
-    sketched = F.array(*map(frequent, columns)).alias("sketched")
+    merged = F.call_function("approx_top_k_combine", "sketch", tracked)
+    heaviest = F.call_function("approx_top_k_estimate", merged, F.lit(2 * most_heavy))
     return (
         rows.withColumn("_group", F.spark_partition_id() % _MERGE_GROUPS)
         .groupBy("_group")
-        .agg(F.count("*").alias("_rows"), *map(sketch, columns))
-        .agg(F.sum("_rows").alias("table_rows"), sketched)
-        .select("table_rows", F.inline("sketched"))
-        .select("column_name", F.inline("frequent"), "table_rows")
+        .agg(F.count("*").alias("rows"), F.array(*map(sketch, columns)).alias("sketches"))
+        .select("rows", F.inline("sketches"))
+        .groupBy("column_name")
+        .agg(F.sum("rows").alias("table_rows"), heaviest.alias("heaviest"))
+        .select("column_name", F.inline("heaviest"), "table_rows")
         .toDF("column_name", "key_value", "row_estimate", "table_rows")
         .where(F.col("row_estimate") >= F.col("table_rows") * min_share)
     )
