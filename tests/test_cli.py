@@ -7,7 +7,7 @@ from tillroll.catalog import QUERIES
 from tillroll.cli import COMMANDS, main
 
 
-def test_generated_files_can_be_run_and_looked_up(spark, tmp_path, capsys):
+def test_generated_files_can_be_run_looked_up_and_checked(spark, tmp_path, capsys):
     landing, root, exported = (f"{tmp_path}/{name}" for name in ("landing", "root", "exported"))
     main(["generate", landing, "--batches", "2", "--batch-size", "100"])
     main(["run", landing, root, "--namespace", "shop"])
@@ -22,6 +22,11 @@ def test_generated_files_can_be_run_and_looked_up(spark, tmp_path, capsys):
     main(["setup", root, "--namespace", "shop"])
     assert "|198 " in capsys.readouterr().out
 
+    main(["snapshot", root, f"{tmp_path}/data", "--namespace", "shop"])
+    for check in ("reconcile_served_transactions", "reconcile_served_totals"):
+        assert QUERIES[check](spark, f"{tmp_path}/data").isEmpty()
+    assert QUERIES["duplicate_id_conflicts"](spark, f"{tmp_path}/data").count() == 2
+
 
 def test_a_query_runs_by_name(spark, small_dir, capsys):
     main(["query", "landing_file_audit", small_dir, "--show", "1"])

@@ -137,7 +137,7 @@ def test_unnumbered_totals_become_the_next_run_of_a_matching_table(spark, raw, w
 def test_only_unseen_ids_are_appended_and_only_once(spark, folder, raw, warehouse):
     (folder / "batch_2.csv").write_text(LATE_FILE)
     arguments = (spark, str(folder), raw, warehouse.quarantine("bronze"))
-    assert tuples(bronze.append_new_transactions(*arguments).select("transaction_id")) == [("T12",)]
-    assert bronze.append_new_transactions(*arguments).isEmpty()
-    assert Table(spark, raw).count() == 17
+    assert bronze.append_new_transactions(*arguments) == bronze.AppendReport(2, 1, 15, 2)
+    assert bronze.append_new_transactions(*arguments) == bronze.AppendReport(3, 0, 16, 2)
+    assert stored(spark, raw, "run_id", "transaction_id")[16:] == [(2, "T12")]
     assert Table(spark, warehouse.quarantine("bronze")).count() == 2

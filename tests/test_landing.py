@@ -1,6 +1,8 @@
 """Reading and writing landing files. Their contents, broken or not, are made up for the tests."""
 
 import gzip
+import itertools
+import math
 import os
 
 import pytest
@@ -8,7 +10,7 @@ import pytest
 from tests.compare import assert_same_rows, run_sql, tuples
 from tillroll.session import settings
 from tillroll.sources import deliveries, landing
-from tillroll.sources.datasets import load
+from tillroll.sources.datasets import SCHEMAS, load
 from tillroll.sources.duckdb_sql import EXPORTED_RECORDS, LANDING_RECORDS
 
 WHOLE_AND_IN_PIECES = pytest.mark.parametrize("whole_bytes", [landing.WHOLE_FILE_BYTES, 0])
@@ -33,7 +35,9 @@ def test_fields_bind_by_position_and_nothing_is_filtered(spark, tmp_path, whole_
     ]
 
 
-def test_files_load_oldest_first_and_then_by_number(spark, tmp_path):
+@pytest.mark.parametrize("short_list", [landing.SHORT_LIST_FILES, 0])
+def test_files_load_oldest_first_and_then_by_number(spark, tmp_path, monkeypatch, short_list):
+    monkeypatch.setattr(landing, "SHORT_LIST_FILES", short_list)
     names = ["z.csv", "a b.csv", "batch_9.csv.gz", "batch_10.csv", "batch_70000.csv"]
     for name, modified in zip(names, [1000, 2000, 900, 800, 700]):
         text = f"header\n{name} 1\n{name} 2\n".encode()
@@ -79,5 +83,16 @@ def test_batches_survive_a_file_system_that_is_not_mounted(spark, awkward_dir, t
     spark._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.far.link./data", tmp_path.as_uri())
     rows = load(spark, awkward_dir, "bronze_transactions").withColumnRenamed("batch_id", "file_id")
     delivery = deliveries.write_batches(rows, "viewfs://far/data/landing", ["seq"])
-    read_back = deliveries.read_batches(spark, delivery).withColumnRenamed("file_id", "batch_id")
-    assert_same_rows(read_back, run_sql(awkward_dir, EXPORTED_RECORDS))
+    read_back = deliveries.read_batches(spark, delivery, line_breaks=True)
+    expected = run_sql(awkward_dir, EXPORTED_RECORDS)
+    assert_same_rows(read_back.withColumnRenamed("file_id", "batch_id"), expected)
+
+
+def test_the_loader_reads_exported_quotes_commas_and_spaces_back(spark, frame, tmp_path):
+    texts = ['say "hi"', '"', '""', '",', 'a\\"', "back\\", " ", " a ", "#", "a,b", "\t", "\0", "É"]
+    amounts = itertools.cycle([1e-9, 1e300, -math.inf, 0.1 + 0.2, None])
+    rows = [(1, n, text, text, next(amounts), None, text) for n, text in enumerate(texts, start=1)]
+    exported = frame(f"file_id bigint, record_no bigint, {SCHEMAS['served_transactions']}", rows)
+    assert not deliveries.has_line_breaks(exported)
+    delivery = deliveries.write_batches(exported, str(tmp_path), ["record_no"])
+    assert tuples(deliveries.read_batches(spark, delivery)) == rows

@@ -2,16 +2,18 @@
 
 import datetime
 import math
+import random
 from collections import Counter
 from operator import itemgetter
 
 import pytest
 
+from tests.awkward import START, write_tables
 from tests.brute_force import edit_distance, grouped, merged_sets, trimmed_range
 from tests.compare import assert_same_rows, records, run_sql, tuples
 from tillroll.analytics import duckdb_sql as analytics_sql
 from tillroll.analytics.merchants import affinity
-from tillroll.analytics.queries import linked_customer_groups
+from tillroll.analytics.queries import linked_customer_groups, velocity_alerts
 from tillroll.functions.duckdb_sql import CLEAN, RECORDS
 from tillroll.quality import landing, profile, queries, repairs, rows
 from tillroll.schemas import CORRUPT_MERCHANT
@@ -70,6 +72,17 @@ def test_customers_are_grouped_by_chains_of_shared_ids(spark, data_dir, raw):
     assert tuples(linked_customer_groups(spark, data_dir)) == sorted(expected)
 
 
+def test_a_crowded_burst_is_counted_second_by_second(spark, tmp_path):
+    dice = random.Random(1)
+    times = [START + datetime.timedelta(seconds=dice.randint(-3000, 3000) / 4) for _ in range(3000)]
+    purchases = [
+        (seq, 1, 1, START, f"T{seq}", "C1", dice.choice([0.1, 1.005]), at.isoformat(), "SHOP")
+        for seq, at in enumerate(times)
+    ]
+    folder = write_tables(tmp_path, {"bronze_transactions": purchases})
+    assert_same_rows(velocity_alerts(spark, folder), run_sql(folder, analytics_sql.PURCHASE_BURSTS))
+
+
 def test_affinity_is_the_same_in_narrow_tiles(spark, data_dir, raw):
     pairs = affinity(raw, load(spark, data_dir, "known_merchants"), tile_width=2)
     assert_same_rows(pairs, run_sql(data_dir, analytics_sql.MERCHANT_AFFINITY))

@@ -69,6 +69,20 @@ def test_plain_parquet_files_are_adopted_and_left_as_they_are(spark, frame, tmp_
     assert tuples(spark.read.parquet(location)) == [("a", 1)]
 
 
+def test_a_clone_shares_files_but_not_later_changes(spark, table, frame, tmp_path):
+    clone = Table(spark, f"{tmp_path}/clone").clone_from(table.location)
+    assert set(clone.read().inputFiles()) == set(table.read().inputFiles())
+    table.replace(frame(PAIRS, []))
+    assert len(tuples(clone.read())) == 3
+    with pytest.raises(FileExistsError):
+        clone.clone_from(table.location)
+
+
+def test_a_table_sees_what_another_handle_has_written(spark, table, frame):
+    Table(spark, table.location).replace(frame(PAIRS, [("z", 9)]))
+    assert tuples(table.read()) == [("z", 9)]
+
+
 def test_a_missing_table_is_an_error(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         Table(spark, f"{tmp_path}/absent").read()

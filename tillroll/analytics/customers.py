@@ -101,10 +101,11 @@ def concentration(totals: DataFrame) -> DataFrame:
     customers = materialize(
         buying_days(totals).groupBy("customer_id").agg(money.total("daily_total").alias("spend"))
     )
+    spend = money.exact("spend")
     ranked = with_preceding_overall(
-        customers, [F.desc("spend"), "customer_id"], ahead=row_count(), above=spend_of("spend")
+        customers, [F.desc("spend"), "customer_id"], ahead=row_count(), above=spend_of(spend)
     )
-    so_far = money.to_cents(money.plus("above", money.exact("spend")))
+    so_far = money.to_cents(money.plus("above", spend))
     whole = customers.agg(money.total("spend")).scalar()
     return ranked.select(
         "customer_id",

@@ -1,49 +1,73 @@
 """Spend by merchant and category, and which merchants share their customers."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions import money
-from tillroll.functions.columns import all_of, first_label
 from tillroll.operators.cleaning import clean, clean_with_day, tally
 from tillroll.operators.cooccurrence import TILE_WIDTH, Tiling, shared_customers
 from tillroll.operators.joins import at_listed_merchants, with_listed_merchant
 from tillroll.sources.scratch import materialize
 
 DIMENSIONS = ["category", "merchant", "transaction_date"]
+# Grains that can share a sort stand next to each other.
 GRAINS = {
     "merchant_day": ["category", "merchant", "transaction_date"],
     "merchant": ["category", "merchant"],
-    "category_day": ["category", "transaction_date"],
     "category": ["category"],
-    "day": ["transaction_date"],
     "all": [],
+    "category_day": ["transaction_date", "category"],
+    "day": ["transaction_date"],
 }
 
 
+def _finest_cells(purchases: DataFrame) -> DataFrame:
+    """Tallies per merchant and day, with a count of customers for each grain that can be summed.
+
+    A customer counts in a group through the first of their cells in it. They have at most one
+    cell per listed merchant and day, so all grains are settled in one shuffle of those cells.
+    """
+    is_first = {}
+    for grain, kept in GRAINS.items():
+        rest = [name for name in DIMENSIONS if name not in kept]
+        group = Window.partitionBy("customer_id", *kept).orderBy(*rest)
+        is_first[f"new_in_{grain}"] = F.row_number().over(group) == 1 if rest else F.lit(True)
+    return (
+        tally(purchases, "customer_id", *DIMENSIONS)
+        .repartition("customer_id")
+        .withColumns(is_first)
+        .groupBy(*DIMENSIONS)
+        .agg(
+            F.sum("transactions").alias("transactions"),
+            money.add_up("spend").alias("spend"),
+            *[F.count_if(name).alias(name) for name in is_first],
+        )
+    )
+
+
 def spend_rollup(raw: DataFrame, known_merchants: DataFrame) -> DataFrame:
     """Clean purchases, distinct customers and spend at each of :data:`GRAINS`.
 
     Purchases without a valid merchant have a null merchant and category; ``grain`` tells such a
     null from a column that was rolled up.
     """
-    purchases = with_listed_merchant(clean_with_day(raw, "merchant"), known_merchants)
-    grain = first_label(
-        {
-            name: all_of(F.grouping(column) == int(column not in kept) for column in DIMENSIONS)
-            for name, kept in GRAINS.items()
-        }
-    )
+    groups = [
+        F.struct(
+            F.lit(grain).alias("grain"),
+            *[F.when(F.lit(name in kept), F.col(name)).alias(name) for name in DIMENSIONS],
+            F.col(f"new_in_{grain}").alias("customers"),
+        )
+        for grain, kept in GRAINS.items()
+    ]
     return (
-        tally(purchases, *DIMENSIONS, "customer_id")
-        .groupingSets(list(GRAINS.values()), *DIMENSIONS)
+        _finest_cells(with_listed_merchant(clean_with_day(raw, "merchant"), known_merchants))
+        .select("transactions", "spend", F.inline(F.array(*groups)))
+        .groupBy("grain", *DIMENSIONS)
         .agg(
-            grain.alias("grain"),
             F.sum("transactions").alias("transactions"),
-            F.count_distinct("customer_id").alias("customers"),
+            F.sum("customers").alias("customers"),
             money.to_cents(money.add_up("spend")).alias("total_amount"),
         )
-        .select("grain", *DIMENSIONS, "transactions", "customers", "total_amount")
     )
 
 

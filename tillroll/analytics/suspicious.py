@@ -7,14 +7,16 @@ from tillroll.functions import money
 from tillroll.functions.columns import floor_div
 from tillroll.functions.dates import SECOND_MICROS, purchase_instant
 from tillroll.functions.rules import has_corrupt_merchant, has_customer
-from tillroll.operators.cleaning import clean, tally
+from tillroll.operators.cleaning import clean
 from tillroll.operators.components import connected_components
 from tillroll.operators.joins import join_lookup
-from tillroll.operators.ordered import seq_block
+from tillroll.operators.ordered import seq_block, spend_of, sum_of, with_preceding
 from tillroll.schemas import TRANSACTION_KEY
 from tillroll.sources.scratch import materialize
 
 _SPANS_PER_SLOT = 6
+_CROWDED_ROWS = 1000
+_CUSTOMER_SLOT = ["customer_id", "slot"]
 
 
 def _timed_purchases(raw: DataFrame, *carried: str) -> DataFrame:
@@ -69,34 +71,49 @@ def double_charges(raw: DataFrame, max_gap_seconds: int = 120) -> DataFrame:
     )
 
 
+def _trailing_tallies(purchases: DataFrame, span_micros: int) -> DataFrame:
+    """``window_count`` and ``window_amount`` at each instant of a slot at which they change.
+
+    A purchase enters the window at its instant and leaves it a span later, so the window is a
+    running sum of these changes. In a crowded slot that is taken second by second.
+    """
+    step = F.col("step")
+    micros = F.when(step > 0, F.col("micros")).otherwise(F.col("micros") + span_micros + 1)
+    changes = materialize(
+        purchases.withColumn("step", F.explode(F.lit([1, -1])))
+        .withColumns({"micros": micros, "spend": money.exact(F.col("amount") * step)})
+        .groupBy(*_CUSTOMER_SLOT, "is_crowded", "micros")
+        .agg(F.sum(step).alias("step"), money.add_up("spend").alias("spend"))
+    )
+    block = F.when(F.col("is_crowded"), floor_div("micros", SECOND_MICROS)).otherwise(0)
+    running = with_preceding(
+        changes, _CUSTOMER_SLOT, ["micros"], block, steps=sum_of(step), spent=spend_of("spend")
+    )
+    return running.select(
+        *_CUSTOMER_SLOT,
+        "micros",
+        (F.col("steps") + step).alias("window_count"),
+        money.to_cents(money.plus("spent", "spend")).alias("window_amount"),
+    )
+
+
 def bursts(raw: DataFrame, seconds: int = 600, min_purchases: int = 5) -> DataFrame:
     """Clean rows whose customer made at least ``min_purchases`` in the ``seconds`` up to them.
 
-    Purchases are tallied per instant first, and a trailing sum is the difference of two running
-    sums, so the work stays linear however dense a burst is.
+    Most slots of time hold too few of a customer's purchases for that, and are ruled out first.
     """
     span = seconds * SECOND_MICROS
-    moment = ["customer_id", "micros"]
-    purchases = materialize(_timed_purchases(raw))
-    slot = Window.partitionBy("customer_id", "slot").orderBy("micros")
-    so_far = slot.rangeBetween(Window.unboundedPreceding, 0)
-    expired = slot.rangeBetween(Window.unboundedPreceding, -span - 1)
-    count = F.sum("transactions").over(so_far) - F.zeroifnull(F.sum("transactions").over(expired))
-    dense = materialize(
-        _in_overlapping_slots(tally(purchases, *moment), span)
-        .withColumns(
-            {
-                "window_count": count,
-                "so_far": money.add_up("spend", so_far),
-                "expired": money.add_up("spend", expired),
-            }
-        )
-        .where(F.col("at_home") & (F.col("window_count") >= min_purchases))
-        .withColumn("window_amount", money.to_cents(money.minus("so_far", "expired")))
-        .select(*moment, "window_count", "window_amount")
+    slotted = _in_overlapping_slots(materialize(_timed_purchases(raw)), span)
+    busy_slots = materialize(
+        slotted.groupBy(*_CUSTOMER_SLOT)
+        .count()
+        .where(F.col("count") >= min_purchases)
+        .select(*_CUSTOMER_SLOT, (F.col("count") > _CROWDED_ROWS).alias("is_crowded"))
     )
+    busy = materialize(join_lookup(slotted, busy_slots, _CUSTOMER_SLOT))
+    dense = _trailing_tallies(busy, span).where(F.col("window_count") >= min_purchases)
     event_time = F.timestamp_micros("micros").alias("event_time")
-    return join_lookup(purchases, dense, moment).select(
+    return join_lookup(busy.where("at_home"), dense, [*_CUSTOMER_SLOT, "micros"]).select(
         "seq", "customer_id", event_time, "window_count", "window_amount"
     )
 

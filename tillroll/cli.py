@@ -12,12 +12,13 @@ from pyspark.sql import DataFrame, SparkSession
 from tillroll.catalog import QUERIES
 from tillroll.plans import bronze, etl, lookups, maintenance, serving, silver
 from tillroll.plans.reports import StageReport
-from tillroll.plans.warehouse import Warehouse
+from tillroll.plans.warehouse import Warehouse, snapshot
 from tillroll.session import small_files, start_session
 from tillroll.sources.connectors import open_lake
 from tillroll.streaming.jobs import STREAMS, start_stream
 from tillroll.synthetic import generator
 
+_LOG_FORMAT = "%(asctime)s %(levelname)s %(name)s: %(message)s"
 _PARSERS = {str: str, int: int, datetime.date: datetime.date.fromisoformat}
 _CHOICES = {"query": QUERIES, "stream": STREAMS}
 
@@ -49,9 +50,11 @@ def _run(
     namespace: str = Warehouse.namespace,
     delta: bool = False,
     cassandra: bool = False,
+    retry_seconds: int = 0,
 ) -> list[StageReport]:
     """Run the four batch jobs from a landing folder into a warehouse, or resume a stopped run."""
-    return etl.run_etl(spark, landing_folder, Warehouse(root, namespace, delta, cassandra))
+    warehouse = Warehouse(root, namespace, delta, cassandra)
+    return etl.run_etl(spark, landing_folder, warehouse, retry_seconds)
 
 
 def _stream(
@@ -67,6 +70,13 @@ def _read(spark: SparkSession, table: str) -> DataFrame:
     return open_lake(spark, table).read()
 
 
+def _snapshot(
+    spark: SparkSession, root: str, data_dir: str, namespace: str = Warehouse.namespace
+) -> None:
+    """Make a warehouse's tables as they stand available in a data folder, without copying them."""
+    snapshot(spark, Warehouse(root, namespace), data_dir)
+
+
 def _query(spark: SparkSession, query: str, data_dir: str) -> DataFrame:
     """Run a ready-made query on the tables of a data folder."""
     return QUERIES[query](spark, data_dir)
@@ -95,6 +105,7 @@ COMMANDS: dict[str, Callable] = {
     "lookup": lookups.find_transaction,
     "history": lookups.find_totals,
     "read": _read,
+    "snapshot": _snapshot,
     "query": _query,
     "queries": _list_queries,
 }
@@ -121,6 +132,7 @@ def _add_argument(parser: argparse.ArgumentParser, parameter: inspect.Parameter)
 def _parser() -> argparse.ArgumentParser:
     shared = argparse.ArgumentParser(add_help=False)
     shared.add_argument("--conf", action="append", metavar="KEY=VALUE", help="a Spark setting")
+    shared.add_argument("--log-file", help="append the job's log to this file")
     shared.add_argument("--output", help="write resulting rows to this new Parquet folder")
     shared.add_argument("--show", type=int, default=20, help="or else print this many of them")
     parser = argparse.ArgumentParser("tillroll", description="Transaction jobs on Spark.")
@@ -150,7 +162,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     """Run one command. Any failure propagates, so that the process ends with an error."""
     arguments = vars(_parser().parse_args(argv))
     command, conf, output, show = map(arguments.pop, ["command", "conf", "output", "show"])
-    logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
+    logging.basicConfig(filename=arguments.pop("log_file"), format=_LOG_FORMAT)
     logging.getLogger("tillroll").setLevel(logging.INFO)
     function = COMMANDS[command]
     if "spark" in inspect.signature(function).parameters:

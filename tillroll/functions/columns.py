@@ -39,8 +39,7 @@ def joined_labels(conditions: Mapping[str, Column]) -> Column:
 def floor_div(number: ColumnLike, divisor: int) -> Column:
     """Whole-number division that rounds down, also below zero, without going through a double."""
     number = as_column(number)
-    quotient = F.call_function("div", number, F.lit(divisor))
-    return F.when(number % divisor < 0, quotient - 1).otherwise(quotient)
+    return F.call_function("div", number, F.lit(divisor)) - (number % divisor < 0).cast("int")
 
 
 def add_present(left: Column, right: Column) -> Column:

@@ -39,8 +39,9 @@ def split_fields(line: ColumnLike) -> Column:
 
 def field_count(line: ColumnLike) -> Column:
     """The number of fields in a line. Empty fields count, and quoted commas do not separate."""
-    unquoted = F.regexp_replace(line, _QUOTED_FIELD, "")
-    return F.length(unquoted) - F.length(F.replace(unquoted, F.lit(","))) + 1
+    line = as_column(line)
+    unquoted = F.when(line.contains('"'), F.regexp_replace(line, _QUOTED_FIELD, "")).otherwise(line)
+    return F.octet_length(unquoted) - F.octet_length(F.replace(unquoted, F.lit(","))) + 1
 
 
 def parse_amount(text: Column) -> Column:

@@ -99,26 +99,21 @@ def utc_hour_start(instant: ColumnLike) -> Column:
     return F.timestamp_micros(time_slot(instant, HOUR_MICROS) * HOUR_MICROS)
 
 
-def _digits(instant: ColumnLike, unit_micros: int, cycle: int, width: int) -> Column:
-    number = F.pmod(time_slot(instant, unit_micros), F.lit(cycle))
-    return F.lpad(number.cast("string"), width, "0")
-
-
-def _utc_clock(instant: ColumnLike, separator: str) -> Column:
-    units = [(HOUR_MICROS, 24), (MINUTE_MICROS, 60), (SECOND_MICROS, 60)]
-    return F.concat_ws(separator, *[_digits(instant, unit, cycle, 2) for unit, cycle in units])
+def _utc_text(instant: ColumnLike) -> Column:
+    """Like ``2024-03-05 08:00:00``. ``date_format`` would use the session's time zone."""
+    epoch = F.lit("1970-01-01").cast("timestamp_ntz")
+    return F.timestamp_add("SECOND", time_slot(instant, SECOND_MICROS), epoch).cast("string")
 
 
 def standard_text(instant: ColumnLike) -> Column:
     """An instant as UTC text to the second, like ``2024-03-05T08:00:00Z``."""
-    day = utc_day(instant).cast("string")
-    return F.concat(day, F.lit("T"), _utc_clock(instant, ":"), F.lit("Z"))
+    return F.concat(F.replace(_utc_text(instant), F.lit(" "), F.lit("T")), F.lit("Z"))
 
 
 def clock_digits(instant: ColumnLike) -> Column:
     """An instant as the 20 UTC digits that lead a transaction id."""
-    day = F.replace(utc_day(instant).cast("string"), F.lit("-"))
-    return F.concat(day, _utc_clock(instant, ""), _digits(instant, 1, SECOND_MICROS, 6))
+    fraction = F.pmod(F.unix_micros(instant), F.lit(SECOND_MICROS)).cast("string")
+    return F.concat(F.translate(_utc_text(instant), "- :", ""), F.lpad(fraction, 6, "0"))
 
 
 def as_day_first(text: ColumnLike) -> Column:

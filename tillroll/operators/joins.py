@@ -20,7 +20,8 @@ def join_lookup(
     Null keys match each other. There is no broadcast hint: Spark broadcasts the lookup if it
     measures it to be small, and otherwise splits hot partitions of ``rows`` over many tasks.
     Adaptive execution makes that split only if the join shares its partitioning with no
-    neighbouring aggregate. Null-safe equality ensures this, as it hashes on keys of its own.
+    neighbouring step. Null-safe equality hashes on keys of its own, which ensures this unless two
+    lookups on the same keys follow each other; join such lookups to each other first.
 
     Materialize a lookup that is derived from a large table but usually small. Spark then knows
     its size before the join starts, and can leave ``rows`` unshuffled.

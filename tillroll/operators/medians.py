@@ -33,20 +33,22 @@ def middle_bins(rows: DataFrame, keys: Sequence[str], bin_of_value: Column) -> D
 
 
 def _by_histogram(rows: DataFrame, keys: Sequence[str], name: str, value: Column) -> DataFrame:
+    """One row per key, with its median."""
     middles = materialize(middle_bins(rows, keys, magnitude_block(value)))
     binned = rows.select(*keys, value.alias(name), magnitude_block(value).alias("bin"))
     below = F.sum("copies").over(Window.partitionBy(*keys).orderBy(name)) - F.col("copies")
-    medians = (
+    return (
         join_lookup(binned, middles, [*keys, "bin"])
         .groupBy(*keys, "place", name)
         .agg(F.count("*").alias("copies"))
         .withColumn("place", F.col("place") - below)
         .where(F.col("place").between(1, F.col("copies")))
+        .select(*keys, name)
     )
-    return join_lookup(rows, materialize(medians.select(*keys, name)), keys)
 
 
 def _by_sorting(rows: DataFrame, keys: Sequence[str], name: str, value: Column) -> DataFrame:
+    """Every row, with its group's ``row_count`` and median."""
     in_order = Window.partitionBy(*keys).orderBy(name)
     group = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     numbers = {"row_count": F.count("*").over(group), "_place": F.row_number().over(in_order)}
@@ -70,15 +72,16 @@ def with_medians(
     A value may use the medians named before it. ``rows`` is evaluated several times.
     """
     sizes = rows.groupBy(*keys).agg(F.count("*").alias("row_count"))
-    large_keys, any_large = materialize_counted(sizes.where(F.col("row_count") > small_group_rows))
+    groups, any_large = materialize_counted(sizes.where(F.col("row_count") > small_group_rows))
 
-    small = join_lookup(rows, large_keys, keys, "left_anti")
+    small = join_lookup(rows, groups, keys, "left_anti")
     for name, value in values.items():
         small = _by_sorting(small, keys, name, value)
     if not any_large:
         return small
 
-    large = materialize(join_lookup(rows, large_keys, keys))
+    large = materialize(join_lookup(rows, groups, keys, "left_semi"))
     for name, value in values.items():
-        large = _by_histogram(large, keys, name, value)
-    return small.unionByName(large)
+        medians = _by_histogram(join_lookup(large, groups, keys), keys, name, value)
+        groups = materialize(join_lookup(medians, groups, keys))
+    return small.unionByName(join_lookup(large, groups, keys))

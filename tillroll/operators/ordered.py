@@ -51,9 +51,9 @@ def greatest_of(value: ColumnLike) -> Fold:
     return Fold(as_column(value), _reducer(F.max), F.greatest)
 
 
-def spend_of(amount: ColumnLike) -> Fold:
-    """The exact, unrounded sum of an amount."""
-    return Fold(money.exact(amount), money.add_up, money.plus)
+def spend_of(exact_amount: ColumnLike) -> Fold:
+    """The unrounded sum of exact amounts."""
+    return Fold(as_column(exact_amount), money.add_up, money.plus)
 
 
 def seq_block(number: ColumnLike = "seq") -> Column:

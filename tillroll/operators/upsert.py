@@ -48,10 +48,13 @@ def replace_known_fields(
     stored: DataFrame, changes: DataFrame, keys: Sequence[str], order: Sequence[str]
 ) -> DataFrame:
     """Each field takes its last non-null value, so that a null never erases what is known."""
-    recency = F.struct("_is_change", *order)
-    fields = [
-        F.max_by(name, F.when(F.col(name).isNotNull(), recency)).alias(name)
-        for name in stored.columns
-        if name not in keys
-    ]
-    return _stacked(stored, changes, order).groupBy(*keys).agg(*fields).select(*stored.columns)
+    recency = F.struct(*order) if len(order) > 1 else F.col(order[0])
+    updates = {name: f"_new_{name}" for name in stored.columns if name not in keys}
+    known = changes.groupBy(*keys).agg(
+        *[
+            F.max_by(name, F.when(F.col(name).isNotNull(), recency)).alias(update)
+            for name, update in updates.items()
+        ]
+    )
+    merged = {name: F.coalesce(update, name) for name, update in updates.items()}
+    return stored.join(known, list(keys), "full").withColumns(merged).select(*stored.columns)

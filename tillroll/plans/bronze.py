@@ -1,6 +1,7 @@
 """Loading landing files into the raw (bronze) table."""
 
 import logging
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,6 +17,15 @@ from tillroll.sources.scratch import staged
 logger = logging.getLogger(__name__)
 
 
+class AppendReport(NamedTuple):
+    """What became of the records that were offered to a raw table as the run ``run_id``."""
+
+    run_id: int
+    rows_appended: int
+    rows_skipped: int
+    rows_set_aside: int
+
+
 def rebuild_bronze(
     spark: SparkSession, landing_folder: str, bronze: str, run_id: int = 1
 ) -> StageReport:
@@ -40,11 +50,10 @@ def append_records(records: DataFrame, bronze: str) -> int:
 
 def append_new_transactions(
     spark: SparkSession, landing_folder: str, bronze: str, quarantine: str
-) -> DataFrame:
+) -> AppendReport:
     """Append the first record of every id that the raw table lacks, instead of rebuilding it.
 
-    Records without an id go to ``quarantine``. Returns the appended rows as stored; a second
-    call appends none.
+    Records without an id go to ``quarantine``. A second call appends nothing.
     """
     table, load = open_lake(spark, bronze), next_load(spark, bronze)
     has_id = F.col("transaction_id").isNotNull()
@@ -56,6 +65,6 @@ def append_new_transactions(
         stored = table.read() if table.exists() else records.limit(0)
         unseen = keep_unseen(records.where(has_id), stored, TRANSACTION_KEY, "seq")
         appended = append_records(unseen, bronze)
-    skipped = read - appended - set_aside
-    logger.info("bronze: %d rows appended, %d skipped, %d set aside", appended, skipped, set_aside)
-    return table.read().where(F.col("run_id") == load.run_id)
+    report = AppendReport(load.run_id, appended, read - appended - set_aside, set_aside)
+    logger.info("bronze run %d: %d rows appended, %d skipped, %d set aside", *report)
+    return report

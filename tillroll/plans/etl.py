@@ -1,6 +1,7 @@
 """One whole run: landing files to bronze, to the served raw rows, to silver, to served totals."""
 
 import logging
+import time
 from collections.abc import Callable, Mapping
 from functools import partial
 
@@ -68,15 +69,18 @@ def etl_stages(
     }
 
 
-def _run_with_retry(name: str, stage: Stage) -> StageReport:
+def _run_with_retry(name: str, stage: Stage, retry_seconds: int) -> StageReport:
     try:
         return stage()
     except Exception as error:
-        logger.warning("%s failed and is tried once more: %s", name, error)
+        logger.warning("%s failed and is tried again in %d s: %s", name, retry_seconds, error)
+    time.sleep(retry_seconds)
     return stage()
 
 
-def run_stages(stages: Mapping[str, Stage], journal: Journal) -> list[StageReport]:
+def run_stages(
+    stages: Mapping[str, Stage], journal: Journal, retry_seconds: int = 0
+) -> list[StageReport]:
     """Run the unfinished stages in order. One that fails twice raises, and no later one starts."""
     reports = []
     for name, stage in stages.items():
@@ -84,13 +88,15 @@ def run_stages(stages: Mapping[str, Stage], journal: Journal) -> list[StageRepor
         if report:
             logger.info("%s is skipped: run %d has already finished it", name, journal.run_id)
         else:
-            report = _run_with_retry(name, stage)
+            report = _run_with_retry(name, stage, retry_seconds)
             journal.record(name, report)
         reports.append(report)
     return reports
 
 
-def run_etl(spark: SparkSession, landing_folder: str, warehouse: Warehouse) -> list[StageReport]:
+def run_etl(
+    spark: SparkSession, landing_folder: str, warehouse: Warehouse, retry_seconds: int = 0
+) -> list[StageReport]:
     """Start a new run, or resume the latest one if it stopped midway.
 
     Returns the row counts of all four stages.
@@ -98,4 +104,5 @@ def run_etl(spark: SparkSession, landing_folder: str, warehouse: Warehouse) -> l
     if not warehouse.uses_cassandra:
         set_up_serving(spark, warehouse)
     journal = Journal.current(spark, warehouse)
-    return run_stages(etl_stages(spark, landing_folder, warehouse, journal.run_id), journal)
+    stages = etl_stages(spark, landing_folder, warehouse, journal.run_id)
+    return run_stages(stages, journal, retry_seconds)

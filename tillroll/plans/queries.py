@@ -15,13 +15,7 @@ from tillroll.operators.upsert import replace_rows
 from tillroll.plans import bronze, etl, lookups, maintenance, serving, silver
 from tillroll.plans.reports import StageReport, reports_as_rows
 from tillroll.plans.warehouse import SERVED_TOTALS, SERVED_TRANSACTIONS, Warehouse
-from tillroll.schemas import (
-    SILVER_SCHEMA,
-    TOTALS_COLUMNS,
-    TOTALS_KEY,
-    TRANSACTION_COLUMNS,
-    TRANSACTION_KEY,
-)
+from tillroll.schemas import TOTALS_COLUMNS, TOTALS_KEY, TRANSACTION_COLUMNS, TRANSACTION_KEY
 from tillroll.sources import deliveries, landing
 from tillroll.sources.datasets import load, location, restored_landing_folder
 from tillroll.sources.files import OwnFolder
@@ -44,11 +38,11 @@ def _serving_warehouse(spark: SparkSession, data_dir: str, *names: str) -> Wareh
     """A new warehouse in which the named serving tables start as the data folder's."""
     warehouse = _empty_warehouse(spark)
     if SERVED_TRANSACTIONS in names:
-        rows = location(data_dir, "served_transactions")
-        serving.transactions_table(spark, warehouse.served_transactions, starting_from=rows)
+        table = Table(spark, warehouse.served_transactions, serving.TRANSACTIONS_LAYOUT)
+        table.clone_from(location(data_dir, "served_transactions"))
     if SERVED_TOTALS in names:
-        rows = location(data_dir, "served_totals")
-        serving.totals_table(spark, warehouse.served_totals, starting_from=rows)
+        table = Table(spark, warehouse.served_totals, serving.TOTALS_LAYOUT)
+        table.clone_from(location(data_dir, "served_totals"))
     return warehouse
 
 
@@ -108,7 +102,7 @@ def daily_customer_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 def silver_append(spark: SparkSession, data_dir: str) -> DataFrame:
     """Silver with all its earlier rows, after the raw table's totals were added as the next run."""
     table = Table(spark, _empty_warehouse(spark).silver, silver.SILVER_LAYOUT)
-    table.create(SILVER_SCHEMA, starting_from=location(data_dir, "silver_totals"))
+    table.clone_from(location(data_dir, "silver_totals"))
     silver.append_daily_totals(spark, location(data_dir, "bronze_transactions"), table.location)
     return table.read().drop("run_at")
 
@@ -205,8 +199,7 @@ def etl_restart_after_failure(spark: SparkSession, data_dir: str) -> DataFrame:
 def _loaded_warehouse(spark: SparkSession, data_dir: str) -> Warehouse:
     """A new warehouse whose raw table starts as the data folder's."""
     warehouse = _empty_warehouse(spark)
-    schema = load(spark, data_dir, "bronze_transactions").schema
-    Table(spark, warehouse.bronze).create(schema, location(data_dir, "bronze_transactions"))
+    Table(spark, warehouse.bronze).clone_from(location(data_dir, "bronze_transactions"))
     return warehouse
 
 
@@ -214,7 +207,8 @@ def incremental_bronze_append(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows that the landing files add to the raw table: one per id that it lacked."""
     warehouse, folder = _loaded_warehouse(spark, data_dir), restored_landing_folder(spark, data_dir)
     quarantine = warehouse.quarantine("bronze")
-    appended = bronze.append_new_transactions(spark, folder, warehouse.bronze, quarantine)
+    report = bronze.append_new_transactions(spark, folder, warehouse.bronze, quarantine)
+    appended = Table(spark, warehouse.bronze).read().where(F.col("run_id") == report.run_id)
     return appended.select(*TRANSACTION_COLUMNS, F.col("batch_id").alias("file_id"))
 
 

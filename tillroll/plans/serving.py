@@ -41,16 +41,14 @@ class NullKeyError(ValueError):
     """Rows without a key were sent to a keyed table, and there is no quarantine for them."""
 
 
-def transactions_table(
-    spark: SparkSession, location: str, starting_from: str | None = None
-) -> Table:
+def transactions_table(spark: SparkSession, location: str) -> Table:
     """The Parquet table keyed by transaction id, created if absent."""
-    return Table(spark, location, TRANSACTIONS_LAYOUT).create(TRANSACTION_SCHEMA, starting_from)
+    return Table(spark, location, TRANSACTIONS_LAYOUT).create(TRANSACTION_SCHEMA)
 
 
-def totals_table(spark: SparkSession, location: str, starting_from: str | None = None) -> Table:
+def totals_table(spark: SparkSession, location: str) -> Table:
     """The Parquet table keyed by customer and day, newest day first, created if absent."""
-    return Table(spark, location, TOTALS_LAYOUT).create(TOTALS_SCHEMA, starting_from)
+    return Table(spark, location, TOTALS_LAYOUT).create(TOTALS_SCHEMA)
 
 
 def set_up_serving(spark: SparkSession, warehouse: Warehouse) -> dict[str, Table]:

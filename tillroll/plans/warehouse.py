@@ -2,7 +2,11 @@
 
 from dataclasses import dataclass
 
+from pyspark.sql import SparkSession
+
 from tillroll.sources.connectors import CASSANDRA, DELTA
+from tillroll.sources.datasets import location
+from tillroll.sources.tables import Table
 
 SERVED_TRANSACTIONS = "customer_transactions"
 SERVED_TOTALS = "daily_customer_totals"
@@ -77,3 +81,15 @@ class Warehouse:
         if self.uses_cassandra:
             return f"{CASSANDRA}{self.namespace}.{name}"
         return f"{self.serving}/{name}"
+
+
+def snapshot(spark: SparkSession, warehouse: Warehouse, data_dir: str) -> None:
+    """Clone a Parquet warehouse's four tables into a data folder, for the ready-made queries."""
+    sources = {
+        "bronze_transactions": warehouse.bronze,
+        "silver_totals": warehouse.silver,
+        "served_transactions": warehouse.served_transactions,
+        "served_totals": warehouse.served_totals,
+    }
+    for name, source in sources.items():
+        Table(spark, location(data_dir, name)).clone_from(source)

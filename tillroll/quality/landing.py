@@ -97,31 +97,27 @@ def _contents_digest() -> Column:
     sums = []
     for start in (1, 1 + _DIGEST_HEX_DIGITS):
         bits = F.conv(F.substring(F.sha2("line", 256), start, _DIGEST_HEX_DIGITS), 16, 10)
-        sums.append(F.sum(bits.cast("bigint").cast("decimal(19,0)") * F.col("copies")))
-    return F.struct(F.sum("copies"), *sums)
+        sums.append(F.sum(bits.cast("bigint").cast("decimal(19,0)")))
+    return F.struct(F.count("*"), *sums)
 
 
 def find_resent_files(lines: DataFrame) -> DataFrame:
     """Per file: how many records an earlier file had, and the earliest file that it copies."""
-    records = (
-        lines.where(is_record()).groupBy("line", "file_id").agg(F.count("*").alias("copies"))
-    )
-    shared_lines = (
+    records = lines.where(is_record())
+    shared_lines = materialize(
         records.groupBy("line")
-        .agg(F.min("file_id").alias("first_file"), F.count("*").alias("files"))
-        .where(F.col("files") > 1)
+        .agg(F.min("file_id").alias("first_file"), F.max("file_id").alias("last_file"))
+        .where(F.col("first_file") < F.col("last_file"))
     )
-    seen = F.when(F.col("first_file") < F.col("file_id"), F.col("copies")).otherwise(0)
-    files = (
+    files = materialize(
         join_lookup(records, shared_lines, ["line"], "left")
         .groupBy("file_id")
         .agg(
-            F.sum("copies").alias("record_count"),
-            F.sum(seen).alias("seen_before"),
+            F.count("*").alias("record_count"),
+            F.count_if(F.col("first_file") < F.col("file_id")).alias("seen_before"),
             _contents_digest().alias("digest"),
         )
     )
-    files = materialize(files)
     originals = files.groupBy("digest").agg(F.min("file_id").alias("original"))
     copy_of = F.nullif("original", "file_id").alias("copy_of")
     return join_lookup(files, originals, ["digest"]).select(

@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
 from tillroll.functions.columns import floor_div
-from tillroll.functions.draws import random_bits
+from tillroll.functions.draws import random_fraction
 from tillroll.operators.joins import join_lookup
 from tillroll.sources.scratch import materialize
 
-_LOT_BLOCK_BITS = 12
+_LOT_BLOCKS = 2**20
 _WHOLE_TABLE = {"nulls": F.sum, "least": F.min, "greatest": F.max}
 
 
@@ -60,11 +60,13 @@ def profile_columns(rows: DataFrame, columns: Sequence[str], by: str) -> DataFra
 def audit_sample(raw: DataFrame, seed: int, one_in: int = 100) -> DataFrame:
     """Exactly one in ``one_in`` rows of every run, rounded up, with the ``weight`` of each.
 
-    Every row draws a lot and a run's lowest lots are taken. A histogram of the lots' leading bits
-    tells which rows can be among them, so all the others are dropped before any shuffle.
+    Every row draws a lot and a run's lowest lots are taken. A histogram of the lots tells which
+    rows can be among them, so all the others are dropped without being sorted.
     """
-    lot = random_bits(seed, "audit", "seq")
-    drawn = raw.withColumns({"_lot": lot, "_block": F.shiftright(lot, 64 - _LOT_BLOCK_BITS)})
+    lot = random_fraction(seed, "audit", "seq")
+    # Lots above twice the sampling rate share a block, which only a small run ever reaches.
+    block = F.floor(F.least(lot, F.lit(2 / one_in)) * _LOT_BLOCKS)
+    drawn = raw.withColumns({"_lot": lot, "_block": block})
     cell = ["run_id", "_block"]
     run = Window.partitionBy("run_id")
     run_rows = F.sum("rows").over(run)

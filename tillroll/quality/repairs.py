@@ -37,7 +37,7 @@ def _reordered_files(lines: DataFrame) -> DataFrame:
         for head, name in zip(LANDING_HEADER, TRANSACTION_COLUMNS)
     ]
     return (
-        _with_fields(lines.where(F.col("line_no") == 1))
+        materialize(_with_fields(lines.where(F.col("line_no") == 1)))
         .select("file_id", F.array(*places).alias("places"))
         .where((F.array_min("places") >= 0) & (F.col("places") != F.sort_array("places")))
     )
@@ -67,7 +67,7 @@ def recover_records(lines: DataFrame) -> DataFrame:
     # This cheap test spares nearly all lines from being split.
     is_suspect = is_first | F.col("places").isNotNull() | F.col("line").rlike('[$"]')
     filled = lines.where((F.col("line_no") > 0) & ~is_blank("line"))
-    placed = join_lookup(filled, materialize(_reordered_files(lines)), ["file_id"], "left")
+    placed = join_lookup(filled, _reordered_files(lines), ["file_id"], "left")
     return (
         materialize(_with_fields(placed.where(is_suspect)).drop("line"))
         .withColumns(bound)

@@ -17,11 +17,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tillroll.functions.columns import any_of
 from tillroll.functions.csv_text import CSV_DIALECT
 from tillroll.schemas import LANDING_HEADER, TRANSACTION_COLUMNS, TRANSACTION_SCHEMA
 from tillroll.session import task_count
-from tillroll.sources import files
-from tillroll.sources.landing import file_number, in_read_order
+from tillroll.sources import files, landing
 
 _MOUNTED = "file:"
 # Left to itself, Spark would start a task for every few dozen small files.
@@ -90,22 +90,30 @@ def write_batches(transactions: DataFrame, folder: str, order: Sequence[str]) ->
     return _deliver(texts.select("file_id", "text"), folder)
 
 
-def read_batches(spark: SparkSession, delivery: str) -> DataFrame:
-    """Read back what :func:`write_batches` wrote, also fields that hold line breaks.
+def has_line_breaks(transactions: DataFrame) -> bool:
+    """Whether a field holds a line break, so that its record would take more than one line."""
+    texts = [name for name, kind in transactions.dtypes if kind == "string"]
+    breaks = (F.col(name).contains(mark) for name in texts for mark in "\r\n")
+    return transactions.where(any_of(breaks)).count() > 0
 
-    Such a file cannot be split, so it is read by one task, just as it was written by one.
+
+def read_batches(spark: SparkSession, delivery: str, line_breaks: bool = False) -> DataFrame:
+    """Read back what :func:`write_batches` wrote, by ``file_id`` and ``record_no``.
+
+    Files whose fields hold ``line_breaks`` cannot be split, so each is then read by one task.
     """
+    if not line_breaks:
+        records = landing.by_file_and_record(landing.read_records(spark, delivery))
+        return records.coalesce(task_count(spark) * _READERS_PER_WRITER)
     schema = StructType()
     for head, column in zip(LANDING_HEADER, TRANSACTION_SCHEMA):
         schema.add(head, column.dataType)
     reader = spark.read.schema(schema).options(recursiveFileLookup=True, **CSV_DIALECT)
     rows = reader.csv(delivery, header=True, multiLine=True, lineSep="\n")
-    rows = rows.select(file_number("_metadata.file_path"), "*")
+    rows = rows.select(landing.file_number("_metadata.file_path"), "*")
     position = F.row_number().over(Window.partitionBy("file_id").orderBy("read_order"))
-    return (
-        in_read_order(rows.toDF("file_id", *TRANSACTION_COLUMNS))
-        .coalesce(task_count(spark) * _READERS_PER_WRITER)
-        .select("file_id", position.cast("bigint").alias("record_no"), *TRANSACTION_COLUMNS)
+    return landing.in_read_order(rows.toDF("file_id", *TRANSACTION_COLUMNS)).select(
+        "file_id", position.cast("bigint").alias("record_no"), *TRANSACTION_COLUMNS
     )
 
 

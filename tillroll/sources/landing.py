@@ -12,7 +12,7 @@ many tasks.
 
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.columns import ColumnLike
@@ -25,8 +25,8 @@ from tillroll.sources.scratch import materialize
 
 WHOLE_FILE_BYTES = 8 * 2**20
 
-# Up to this many files, their list is broadcast. A longer list is joined by a shuffle.
-_BROADCAST_FILES = 500_000
+# A list of up to this many files is sorted by one task and broadcast. A longer one is shuffled.
+SHORT_LIST_FILES = 500_000
 
 _BY_LINE = {"recursiveFileLookup": True, "lineSep": "\n"}
 # By default a stream ignores files that were last changed a week before its newest one.
@@ -135,11 +135,13 @@ def _with_stretches(files: DataFrame, file_count: int) -> DataFrame:
     Only the list of files is put in order, and never their records.
     """
     files = files.withColumns({"file_no": file_number(), "batch_id": _file_id()})
+    arrival = ["file_no", "landed_at", "file_path"]
+    if file_count <= SHORT_LIST_FILES:
+        start = F.sum("length").over(Window.orderBy(*arrival)) - F.col("length")
+        return F.broadcast(files.withColumn("stretch_start", start))
     minute = F.when(F.col("file_no").isNull(), time_slot("landed_at", MINUTE_MICROS))
     block = F.struct(seq_block("file_no"), minute)
-    arrival = ["file_no", "landed_at", "file_path"]
-    files = with_preceding(files, [], arrival, block, stretch_start=sum_of("length"))
-    return F.broadcast(files) if file_count <= _BROADCAST_FILES else files
+    return with_preceding(files, [], arrival, block, stretch_start=sum_of("length"))
 
 
 def _as_raw_rows(records: DataFrame, load: Load) -> DataFrame:

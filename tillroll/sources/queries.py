@@ -19,7 +19,8 @@ def export_csv_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw table written as one CSV file per batch, in load order, and read back."""
     rows = load(spark, data_dir, "bronze_transactions").withColumnRenamed("batch_id", "file_id")
     delivery = deliveries.write_batches(rows, scratch_folder(spark, "landing"), ["seq"])
-    return deliveries.read_batches(spark, delivery).withColumnRenamed("file_id", "batch_id")
+    records = deliveries.read_batches(spark, delivery, deliveries.has_line_breaks(rows))
+    return records.withColumnRenamed("file_id", "batch_id")
 
 
 def table_scan(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -29,7 +30,7 @@ def table_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bronze_overwrite(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw table after it was overwritten with its own rows, which leaves each of them once."""
-    raw = Table(spark, location(data_dir, "bronze_transactions"))
-    table = Table(spark, scratch_folder(spark, "bronze")).create(raw.read().schema, raw.location)
+    table = Table(spark, scratch_folder(spark, "bronze"))
+    table.clone_from(location(data_dir, "bronze_transactions"))
     table.replace(table.read())
     return table.read()

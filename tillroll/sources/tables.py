@@ -15,7 +15,6 @@ import math
 import uuid
 from collections.abc import Callable, Collection, Iterator, Sequence
 from dataclasses import asdict, dataclass, field, replace
-from functools import cached_property
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -112,6 +111,11 @@ def check_columns(given: StructType, expected: StructType, location: str) -> Non
         )
 
 
+def is_versioned(spark: SparkSession, location: str) -> bool:
+    """Whether a :class:`Table` has written at the location, which plain readers cannot see."""
+    return files.exists(spark, f"{location}/_versions")
+
+
 class Table:
     """The table at a location. Plain Parquet files found there are its first contents.
 
@@ -122,6 +126,7 @@ class Table:
         self.spark = spark
         self.location = location.rstrip("/")
         self._initial_layout = layout
+        self._known: _Version | None = None
 
     @property
     def layout(self) -> Layout:
@@ -133,24 +138,23 @@ class Table:
         """Whether the table can be read."""
         return self._current() is not None
 
-    def create(self, schema: StructType, starting_from: str | None = None) -> Table:
-        """Create the table unless it exists, in which case only its columns are checked.
-
-        ``starting_from`` names a table or Parquet files whose rows the new table starts with.
-        They are shared, not copied, and are never changed.
-        """
+    def create(self, schema: StructType) -> Table:
+        """Create the table unless it exists, in which case only its columns are checked."""
         current = self._current()
         if current:
             check_columns(schema, current.schema, self.location)
-            return self
-        first = _Version(1, schema, self._initial_layout, rows=0)
-        if starting_from:
-            source = Table(self.spark, files.absolute(self.spark, starting_from))
-            shared = source._existing()
-            check_columns(shared.schema, schema, self.location)
-            folders = dict.fromkeys(map(source._resolve, shared.folders))
-            first = replace(first, folders=folders, rows=shared.rows)
-        self._publish(first)
+        else:
+            self._publish(_Version(1, schema, self._initial_layout, rows=0))
+        return self
+
+    def clone_from(self, source: str) -> Table:
+        """Create the table with another's rows. Their files are shared, and are never changed."""
+        if self.exists():
+            raise FileExistsError(f"there is a table at {self.location} already")
+        original = Table(self.spark, files.absolute(self.spark, source))
+        shared = original._existing()
+        folders = dict.fromkeys(map(original._resolve, shared.folders))
+        self._publish(_Version(1, shared.schema, self._initial_layout, folders, rows=shared.rows))
         return self
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
@@ -272,18 +276,29 @@ class Table:
         is_own = not path or path.startswith("_data/")
         return f"{self.location}/{path}".rstrip("/") if is_own else path
 
-    @cached_property
-    def _plain_files(self) -> _Version:
-        schema = self.spark.read.parquet(self.location).schema
-        return _Version(0, schema, self._initial_layout, {"": None})
+    def _version_file(self, number: int) -> str:
+        return f"{self.location}/_versions/{number:010d}.json"
 
-    def _current(self) -> _Version | None:
+    def _load(self, number: int) -> _Version:
+        saved = files.read_json(self.spark, self._version_file(number))
+        schema, layout = StructType.fromJson(saved["schema"]), Layout(**saved["layout"])
+        return _Version(**saved | {"schema": schema, "layout": layout})
+
+    def _discover(self) -> _Version | None:
         versions = files.names_in(self.spark, f"{self.location}/_versions")
         if versions:
-            saved = files.read_json(self.spark, f"{self.location}/_versions/{versions[-1]}")
-            schema, layout = StructType.fromJson(saved["schema"]), Layout(**saved["layout"])
-            return _Version(**saved | {"schema": schema, "layout": layout})
-        return self._plain_files if files.names_in(self.spark, self.location) else None
+            return self._load(int(versions[-1].removesuffix(".json")))
+        if files.names_in(self.spark, self.location):
+            schema = self.spark.read.parquet(self.location).schema
+            return _Version(0, schema, self._initial_layout, {"": None})
+        return None
+
+    def _current(self) -> _Version | None:
+        """The latest version. Its folder is listed again only if someone else has written."""
+        known = self._known
+        if known is None or files.exists(self.spark, self._version_file(known.number + 1)):
+            self._known = self._discover()
+        return self._known
 
     def _existing(self) -> _Version:
         current = self._current()
@@ -296,5 +311,5 @@ class Table:
 
     def _publish(self, version: _Version) -> None:
         document = asdict(version) | {"schema": version.schema.jsonValue()}
-        path = f"{self.location}/_versions/{version.number:010d}.json"
-        files.publish_json(self.spark, path, document)
+        files.publish_json(self.spark, self._version_file(version.number), document)
+        self._known = version

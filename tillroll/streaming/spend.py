@@ -91,12 +91,13 @@ def limit_crossings(purchases: DataFrame, limit: float) -> DataFrame:
 
     Every purchase carries the ``earlier_count`` and ``earlier_spend`` that its day starts from.
     """
+    amount = money.exact("amount")
     running = with_preceding(
-        purchases, TOTALS_KEY, ["seq"], seq_block(), ahead=row_count(), since=spend_of("amount")
+        purchases, TOTALS_KEY, ["seq"], seq_block(), ahead=row_count(), since=spend_of(amount)
     )
     return (
         running.withColumn("before", money.plus("earlier_spend", "since"))
-        .withColumn("after", money.plus("before", money.exact("amount")))
+        .withColumn("after", money.plus("before", amount))
         .where(money.exceeds("after", limit) & ~money.exceeds("before", limit))
         .select(
             *TOTALS_KEY,
