@@ -64,6 +64,13 @@ def test_empty_fields_count_and_quoted_commas_do_not(frame):
     assert evaluate(frame, csv_text.field_count, expected) == expected
 
 
+def test_any_number_of_extra_fields_is_dropped_and_long_fields_stay_whole(frame):
+    commas = "," * 30_000
+    expected = {f'a,"b,",c,d,e{commas}': "e", f'a,b,c,d,"{commas}"': commas}
+    merchants = evaluate(frame, lambda line: csv_text.split_fields(line)["merchant"], expected)
+    assert merchants == expected
+
+
 def test_floor_div_is_exact_on_both_sides_of_zero(frame):
     numbers = [-(2**63), -8, -7, -1, 0, 6, 7, 2**63 - 1]
     quotients = evaluate(frame, lambda number: floor_div(number, 7), numbers, "bigint")

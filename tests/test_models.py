@@ -15,7 +15,7 @@ from tillroll.functions.duckdb_sql import CLEAN
 from tillroll.models import customers, imputation, merchants, purchases, queries
 from tillroll.models.queries import FORECAST_FROM, HELD_OUT_FROM
 from tillroll.schemas import CORRUPT_MERCHANT
-from tillroll.sources.datasets import load
+from tillroll.sources.datasets import SCHEMAS, load
 
 
 @pytest.fixture
@@ -49,6 +49,13 @@ def test_segments_are_tight_and_repeatable(totals):
     assert_same_rows(*(result.select("customer_id", "segment") for result in (segmented, again)))
 
 
+@pytest.mark.parametrize("amounts", [[5.0], [5.0, 5.0], [5.0, 5.0, 90.0]])
+def test_too_few_kinds_of_customer_get_a_segment_each(frame, amounts):
+    rows = [(f"C{number}", FORECAST_FROM, amount) for number, amount in enumerate(amounts)]
+    segmented = records(customers.segments(frame(SCHEMAS["served_totals"], rows), seed=1))
+    assert len({row["segment"] for row in segmented}) == len(set(amounts))
+
+
 def test_the_forecast_beats_last_week_without_seeing_this_one(totals):
     forecasts, metrics = customers.forecast_week(totals, FORECAST_FROM)
     logs = np.log1p(forecasts.select("forecast_total", "baseline_total", "actual_total").toPandas())

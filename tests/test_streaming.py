@@ -95,9 +95,12 @@ def test_window_state_catches_up_with_its_table_after_a_crash(awkward_dir, raw,
     assert_same_rows(result.read(), run_sql(awkward_dir, duckdb_sql.DEFECT_WINDOWS))
 
 
-def test_a_small_increment_is_checked_against_a_long_history(awkward_dir, raw, progress, result):
+def test_large_and_small_increments_are_checked_against_a_long_history(
+    awkward_dir, raw, progress, result, monkeypatch
+):
+    monkeypatch.setattr("tillroll.streaming.increments.SHORT_HISTORY_IDS", 0)
     inbox = Inbox(raw, "seq", count=40)
-    for numbers in (range(39), [39]):
+    for numbers in (range(20), range(20, 39), [39]):
         for number in numbers:
             inbox.deliver(number)
         loading.load_clean_rows(inbox.stream, result.location, progress).awaitTermination()

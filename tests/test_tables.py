@@ -89,10 +89,10 @@ def test_a_missing_table_is_an_error(spark, tmp_path):
 
 
 def test_staged_rows_lie_in_the_shared_folder_for_the_length_of_a_block(spark, frame):
-    with scratch.staged(spark, frame(PAIRS, [("a", 1)])) as (rows, count):
+    with scratch.staged(spark, frame(PAIRS, [("a", 1)])) as rows:
         file = Path(rows.inputFiles()[0].removeprefix("file://"))
         assert file.is_relative_to(spark.conf.get(scratch.CHECKPOINT_SETTING))
-        assert (count, file.exists()) == (1, True)
+        assert tuples(rows) == [("a", 1)]
     assert not file.exists()
 
 

@@ -17,6 +17,9 @@ CSV_DIALECT = {
 _TEXT_FIELDS = ", ".join(f"{name} string" for name in TRANSACTION_COLUMNS)
 _NUMBER = r"^ *(?:[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?|NaN|-?Infinity) *\z"
 _QUOTED_FIELD = r'(?<![^,])(?:"[^"]*+")++(?![^,])'
+_WITH_EXTRA_FIELDS = rf'(?s)^((?:(?:"[^"]*+")*+[^,]*+,){{{len(TRANSACTION_COLUMNS)}}}).*'
+# Spark's CSV parser fails the job on a line with more fields than this.
+_MOST_FIELDS = 20_000
 
 
 def is_blank(line: ColumnLike) -> Column:
@@ -34,7 +37,10 @@ def split_fields(line: ColumnLike) -> Column:
 
     Empty and missing fields are null, and extra fields are dropped.
     """
-    return F.from_csv(line, _TEXT_FIELDS, CSV_DIALECT)
+    line = as_column(line)
+    without_extras = F.regexp_replace(line, _WITH_EXTRA_FIELDS, "$1")
+    parsable = F.when(F.octet_length(line) >= _MOST_FIELDS, without_extras).otherwise(line)
+    return F.from_csv(parsable, _TEXT_FIELDS, CSV_DIALECT)
 
 
 def field_count(line: ColumnLike) -> Column:

@@ -22,6 +22,7 @@ _HALF_LIFE_DAYS = {"lately": 5, "usually": 28}
 # A weekday's own buying rate counts as much as the overall one after this many such weekdays.
 _WEEKDAY_PRIOR = 2
 _LARGEST_LOG = 700.0
+_ROUNDING_NOISE = 1e-12
 
 
 def segments(totals: DataFrame, seed: int, count: int = 5) -> DataFrame:
@@ -35,14 +36,15 @@ def segments(totals: DataFrame, seed: int, count: int = 5) -> DataFrame:
             F.avg((F.weekday("transaction_date") >= 5).cast("int")).alias("weekend_share"),
         )
     )
-    if customer_count < 2:
-        return customers.withColumn("segment", F.lit(0))
-
     moments = [F.struct(F.avg(name), F.stddev_pop(name)) for name in SEGMENT_FEATURES]
     scaled = [
-        stable((F.col(name) - mean) / spread) if spread > 1e-12 else F.lit(0.0)
+        stable((F.col(name) - mean) / spread)
         for name, (mean, spread) in zip(SEGMENT_FEATURES, customers.agg(*moments).first())
+        if spread and spread > _ROUNDING_NOISE
     ]
+    if not scaled:
+        return customers.withColumn("segment", F.lit(0))
+
     points = customers.withColumn("features", array_to_vector(F.array(*scaled)))
     # MLlib draws its first centres per partition, so the layout is fixed by the data alone.
     partitions = _FEWEST_TASKS + customer_count // _CUSTOMERS_PER_TASK

@@ -55,8 +55,8 @@ def fit_probability(rows: DataFrame, label: Column, features: Mapping[str, Colum
 
     Unless both outcomes occur there is nothing to tell apart, and their smoothed share is given.
     """
-    with staged(rows.sparkSession, _examples(rows, label, features)) as (examples, count):
-        positives = examples.where(F.col("label") > 0).count()
+    with staged(rows.sparkSession, _examples(rows, label, features)) as examples:
+        count, positives = examples.agg(F.count("*"), F.count_if(F.col("label") > 0)).first()
         if positives in (0, count):
             return F.lit((positives + 1) / (count + 2))
         model = LogisticRegression(regParam=_RIDGE, tol=1e-4).fit(examples)
@@ -67,7 +67,7 @@ def fit_value(
     rows: DataFrame, label: Column, features: Mapping[str, Column], fallback: Column
 ) -> Column:
     """Ridge regression; returns the prediction, or ``fallback`` if the label never varies."""
-    with staged(rows.sparkSession, _examples(rows, label, features)) as (examples, _):
+    with staged(rows.sparkSession, _examples(rows, label, features)) as examples:
         if not examples.agg(F.max("label") > F.min("label")).first()[0]:
             return fallback
         model = LinearRegression(regParam=_RIDGE, solver="normal").fit(examples)

@@ -59,12 +59,13 @@ def append_new_transactions(
     has_id = F.col("transaction_id").isNotNull()
     with (
         small_files(spark),
-        staged(spark, landing.read_records(spark, landing_folder, load)) as (records, read),
+        staged(spark, landing.read_records(spark, landing_folder, load)) as records,
     ):
         set_aside = open_lake(spark, quarantine).replace(records.where(~has_id))
         stored = table.read() if table.exists() else records.limit(0)
         unseen = keep_unseen(records.where(has_id), stored, TRANSACTION_KEY, "seq")
         appended = append_records(unseen, bronze)
-    report = AppendReport(load.run_id, appended, read - appended - set_aside, set_aside)
+        skipped = records.count() - appended - set_aside
+    report = AppendReport(load.run_id, appended, skipped, set_aside)
     logger.info("bronze run %d: %d rows appended, %d skipped, %d set aside", *report)
     return report

@@ -50,13 +50,14 @@ def append_daily_totals(
 
 
 def _summed(tallies: DataFrame) -> DataFrame:
-    spend = money.add_up("spend")
+    spend, added_rows = money.add_up("spend"), F.count_if("is_added")
+    earlier_spend = money.add_up(F.when(~F.col("is_added"), F.col("spend")))
     return tallies.groupBy(*TOTALS_KEY).agg(
         money.to_cents(spend).alias("daily_total"),
         F.sum("transactions").alias("transactions"),
         spend.alias("spend"),
-        F.count_if("is_added").alias("added_rows"),
-        money.add_up(F.when(~F.col("is_added"), F.col("spend"))).alias("earlier_spend"),
+        added_rows.alias("added_rows"),
+        F.when(added_rows > 0, earlier_spend).alias("earlier_spend"),
     )
 
 

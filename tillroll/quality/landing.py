@@ -57,7 +57,7 @@ def load_strictly(lines: DataFrame, loaded: str, quarantine: str) -> tuple[int,
     """
     spark, is_bad = lines.sparkSession, F.col("reason").isNotNull()
     judged = judge_records(lines).withColumn("line", F.when(is_bad, F.col("line")))
-    with staged(spark, judged) as (records, _):
+    with staged(spark, judged) as records:
         sound = records.where(~is_bad).select("file_id", "line_no", *TRANSACTION_COLUMNS)
         bad = records.where(is_bad).drop(*TRANSACTION_COLUMNS)
         counts = Table(spark, loaded).replace(sound), Table(spark, quarantine).replace(bad)

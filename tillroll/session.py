@@ -53,12 +53,6 @@ def small_files(spark: SparkSession) -> AbstractContextManager[None]:
     return settings(spark, unset)
 
 
-def task_count(spark: SparkSession) -> int:
-    """Tasks for a stage whose cost is not told by its input size, such as writing many files."""
-    shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return max(shuffle_partitions, spark.sparkContext.defaultParallelism)
-
-
 def literal_rows(spark: SparkSession, rows: Sequence[Sequence], schema: str) -> DataFrame:
     """A few rows as a DataFrame. Unlike ``createDataFrame`` it starts no Python workers."""
     structs = [F.struct(*map(F.lit, row)).cast(f"struct<{schema}>") for row in rows]

@@ -20,12 +20,10 @@ from pyspark.sql.types import StructType
 from tillroll.functions.columns import any_of
 from tillroll.functions.csv_text import CSV_DIALECT
 from tillroll.schemas import LANDING_HEADER, TRANSACTION_COLUMNS, TRANSACTION_SCHEMA
-from tillroll.session import task_count
+from tillroll.session import small_files
 from tillroll.sources import files, landing
 
 _MOUNTED = "file:"
-# Left to itself, Spark would start a task for every few dozen small files.
-_READERS_PER_WRITER = 4
 
 
 def _write_to_mount(texts: DataFrame, folder: str) -> None:
@@ -70,10 +68,6 @@ def _deliver(texts: DataFrame, folder: str) -> str:
     return delivery
 
 
-def _by_file(rows: DataFrame) -> DataFrame:
-    return rows.repartition(task_count(rows.sparkSession), "file_id")
-
-
 def write_batches(transactions: DataFrame, folder: str, order: Sequence[str]) -> str:
     """Deliver one CSV file per ``file_id``, and return the delivery's folder.
 
@@ -83,7 +77,8 @@ def write_batches(transactions: DataFrame, folder: str, order: Sequence[str]) ->
     is_first = F.row_number().over(Window.partitionBy("file_id").orderBy(*order)) == 1
     header = F.when(is_first, ",".join(LANDING_HEADER))
     texts = (
-        _by_file(transactions.select("file_id", *order, record))
+        transactions.select("file_id", *order, record)
+        .repartition("file_id")
         .withColumn("text", F.concat_ws("\n", header, "text"))
         .sortWithinPartitions("file_id", *order)
     )
@@ -103,8 +98,8 @@ def read_batches(spark: SparkSession, delivery: str, line_breaks: bool = False)
     Files whose fields hold ``line_breaks`` cannot be split, so each is then read by one task.
     """
     if not line_breaks:
-        records = landing.by_file_and_record(landing.read_records(spark, delivery))
-        return records.coalesce(task_count(spark) * _READERS_PER_WRITER)
+        with small_files(spark):
+            return landing.by_file_and_record(landing.read_records(spark, delivery))
     schema = StructType()
     for head, column in zip(LANDING_HEADER, TRANSACTION_SCHEMA):
         schema.add(head, column.dataType)
@@ -125,7 +120,8 @@ def restore_files(lines: DataFrame, folder: str) -> str:
     previous = F.lag("line_no", default=0).over(Window.partitionBy("file_id").orderBy("line_no"))
     padded = F.concat(F.repeat(F.lit("\n"), F.col("line_no") - previous - 1), "line")
     texts = (
-        _by_file(lines.where(F.col("line_no") > 0))
+        lines.where(F.col("line_no") > 0)
+        .repartition("file_id")
         .withColumn("text", padded)
         .sortWithinPartitions("file_id", "line_no")
     )

@@ -38,27 +38,26 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return folder.path
 
 
-def _write_and_reopen(spark: SparkSession, rows: DataFrame, folder: str) -> tuple[DataFrame, int]:
-    written = Observation()
-    counted = rows.observe(written, F.count("*").alias("rows"))
-    counted.write.options(**SHORT_LIVED).parquet(f"{folder}/rows")
-    return spark.read.schema(rows.schema).parquet(f"{folder}/rows"), written.get["rows"]
+def _write_and_reopen(spark: SparkSession, rows: DataFrame, folder: str) -> DataFrame:
+    rows.write.options(**SHORT_LIVED).parquet(f"{folder}/rows")
+    return spark.read.schema(rows.schema).parquet(f"{folder}/rows")
 
 
-def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
-    """:func:`materialize`, with the number of rows written."""
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute rows once and return them as a table on shared storage, without their lineage."""
     spark = rows.sparkSession
     return _write_and_reopen(spark, rows, scratch_folder(spark, "step"))
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute rows once and return them as a table on shared storage, without their lineage."""
-    return materialize_counted(rows)[0]
+def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
+    """:func:`materialize`, with the number of rows written."""
+    written = Observation()
+    return materialize(rows.observe(written, F.count("*").alias("rows"))), written.get["rows"]
 
 
 @contextmanager
-def staged(spark: SparkSession, rows: DataFrame) -> Iterator[tuple[DataFrame, int]]:
-    """Materialize and count rows for the length of a block, and read them through ``spark``."""
+def staged(spark: SparkSession, rows: DataFrame) -> Iterator[DataFrame]:
+    """Materialize rows for the length of a block, and read them through ``spark``."""
     folder = OwnFolder(spark, shared_folder(spark), "tillroll-staged")
     try:
         yield _write_and_reopen(spark, rows, folder.path)

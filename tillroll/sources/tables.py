@@ -14,7 +14,7 @@ from __future__ import annotations
 import math
 import uuid
 from collections.abc import Callable, Collection, Iterator, Sequence
-from dataclasses import asdict, dataclass, field, replace
+from dataclasses import asdict, dataclass, field
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -80,7 +80,13 @@ class Layout:
 
 @dataclass(frozen=True)
 class _Version:
-    """A table at one moment. ``folders`` maps a path to its partition, or None if it is mixed."""
+    """A table at one moment.
+
+    Attributes:
+        folders: Each folder's partition, or None if it may hold rows of any.
+        stamps: Each writer's latest number.
+        rows: The number of rows, if the writes tell it.
+    """
 
     number: int
     schema: StructType
@@ -240,16 +246,15 @@ class Table:
             rows = rows.repartition(*current.layout.partition_key)
         added, written = self._write_folder(rows.select(*current.schema.names), current.layout)
         kept = {path: name for path, name in current.folders.items() if path not in superseded}
-        rows_kept = None if superseded else current.rows
-        self._publish(
-            replace(
-                current,
-                number=current.number + 1,
-                folders=kept | added,
-                stamps=current.stamps | dict([stamp] if stamp else []),
-                rows=None if kept and rows_kept is None else (rows_kept or 0) + written,
-            )
-        )
+        if not kept:
+            row_count = written
+        elif superseded or current.rows is None:
+            row_count = None
+        else:
+            row_count = current.rows + written
+        stamps = current.stamps | ({stamp.writer: stamp.number} if stamp else {})
+        number, folders = current.number + 1, kept | added
+        self._publish(_Version(number, current.schema, current.layout, folders, stamps, row_count))
         return written
 
     def _write_folder(self, rows: DataFrame, layout: Layout) -> tuple[dict[str, str | None], int]:

@@ -14,6 +14,7 @@ from tillroll.operators.dedup import keep_unseen
 from tillroll.operators.joins import join_lookup
 from tillroll.plans.serving import TRANSACTIONS_LAYOUT
 from tillroll.schemas import TRANSACTION_KEY
+from tillroll.sources import files
 from tillroll.sources.scratch import staged
 from tillroll.sources.tables import Layout, Stamp, Table
 
@@ -21,6 +22,8 @@ Handler = Callable[[DataFrame, Stamp], object]
 
 SEEN_IDS_LAYOUT = Layout(split_by=TRANSACTIONS_LAYOUT.split_by)
 
+# Up to this many seen ids are cheaper to shuffle than to narrow down.
+SHORT_HISTORY_IDS = 5_000_000
 # An increment's ids are broadcast if there are at most this many, and this share of those seen.
 _BROADCAST_IDS = 1_000_000
 _BROADCAST_SHARE = 0.1
@@ -31,7 +34,8 @@ class Progress:
     """Where a stream saves how far it has got, and how often it looks for more.
 
     With ``every`` (such as ``"5 minutes"``) it runs until stopped. Without, it handles what has
-    arrived and stops; starting it again resumes from the checkpoint.
+    arrived and stops; starting it again resumes from the checkpoint. A new checkpoint reads the
+    source from its start, so it needs new tables too.
     """
 
     checkpoint: str
@@ -44,12 +48,18 @@ def for_each_increment(stream: DataFrame, progress: Progress, handle: Handler) -
     After a crash Spark repeats the last increment with the same stamp. A handler that passes the
     stamp to all its writes therefore takes effect exactly once.
     """
+
+    def handle_stamped(rows: DataFrame, number: int) -> None:
+        # The id that Spark keeps in a checkpoint stays the same wherever that is moved.
+        saved = files.read_json(stream.sparkSession, f"{progress.checkpoint}/metadata")
+        handle(rows, Stamp(saved["id"], number))
+
     trigger = {"processingTime": progress.every} if progress.every else {"availableNow": True}
     return (
         stream.writeStream.outputMode("update")
         .option("checkpointLocation", progress.checkpoint)
         .trigger(**trigger)
-        .foreachBatch(lambda rows, number: handle(rows, Stamp(progress.checkpoint, number)))
+        .foreachBatch(handle_stamped)
         .start()
     )
 
@@ -59,9 +69,11 @@ def _earlier_ids(seen: Table, ids: DataFrame) -> DataFrame:
 
     For a small increment they are narrowed down as they are read, and so are never shuffled.
     """
+    if seen.count() <= SHORT_HISTORY_IDS:
+        return seen.read()
     months = seen.partitions_of(ids)
     earlier = seen.read(months)
-    if months and sum(months.values()) <= min(_BROADCAST_IDS, seen.count() * _BROADCAST_SHARE):
+    if sum(months.values()) <= min(_BROADCAST_IDS, seen.count() * _BROADCAST_SHARE):
         return join_lookup(earlier, F.broadcast(ids), TRANSACTION_KEY, "left_semi")
     return earlier
 
@@ -84,7 +96,7 @@ def for_each_clean_increment(
     def handle_clean(increment: DataFrame, stamp: Stamp) -> None:
         earlier = _earlier_ids(seen, increment.select(*TRANSACTION_KEY))
         rows = increment.select(*CLEANING_COLUMNS, *carried)
-        with staged(spark, keep_unseen(rows, earlier, TRANSACTION_KEY, "seq")) as (firsts, _):
+        with staged(spark, keep_unseen(rows, earlier, TRANSACTION_KEY, "seq")) as firsts:
             handle(firsts.where(is_purchase()), stamp)
             # The ids go last, so an increment that is repeated after a crash finds them unseen.
             seen.append(firsts.select(*TRANSACTION_KEY), stamp)

@@ -32,10 +32,13 @@ def _store_increment(lines: DataFrame, bronze: str, number: int) -> None:
     latest = read_bronze(spark, f"{bronze}/{stored[-1]}") if stored else None
     load = landing.Load() if latest is None else landing.Load.after(latest)
     draft = files.OwnFolder(spark, bronze, "_draft")
-    landing.records_of_increment(lines, load).write.parquet(f"{draft.path}/{name}")
-    if not read_bronze(spark, f"{draft.path}/{name}").isEmpty():
-        files.move(spark, f"{draft.path}/{name}", f"{bronze}/{name}")
-    draft.remove()
+    try:
+        landing.records_of_increment(lines, load).write.parquet(f"{draft.path}/{name}")
+        # The next load continues from the latest folder, which therefore must not be empty.
+        if not read_bronze(spark, f"{draft.path}/{name}").isEmpty():
+            files.move(spark, f"{draft.path}/{name}", f"{bronze}/{name}")
+    finally:
+        draft.remove()
 
 
 def load_landing_files(
@@ -49,7 +52,7 @@ def load_landing_files(
     """
 
     def append(lines: DataFrame, stamp: Stamp) -> None:
-        with staged(spark, landing.in_read_order(lines)) as (ordered_lines, _):
+        with staged(spark, landing.in_read_order(lines)) as ordered_lines:
             _store_increment(ordered_lines, bronze, stamp.number)
 
     if files.names_in(spark, bronze) and not files.names_in(spark, progress.checkpoint):

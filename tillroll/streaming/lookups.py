@@ -102,8 +102,8 @@ def answer_lookups(
         stored = table.create(_outcomes(asked).schema).read(weeks).select(*asked.columns)
         in_play = stored.union(asked).groupBy(*_REQUEST).agg(F.min("answer").alias("answer"))
         with (
-            staged(spark, _opening(in_play, reach)) as (opened, _),
-            staged(spark, _time_lines(opened, seen.read(weeks))) as (time_lines, _),
+            staged(spark, _opening(in_play, reach)) as opened,
+            staged(spark, _time_lines(opened, seen.read(weeks))) as time_lines,
         ):
             table.rewrite(weeks, lambda _: _outcomes(_answered(opened, time_lines, reach)), stamp)
 

@@ -46,7 +46,7 @@ def monitor_defects(raw: DataFrame, windows: str, progress: Progress) -> Streami
 
     def update(rows: DataFrame, stamp: Stamp) -> None:
         # Staging advances the stream's state even if the table already has this increment.
-        with staged(spark, rows) as (changed, _):
+        with staged(spark, rows) as changed:
             table.create(changed.schema).rewrite(
                 None, lambda stored: replace_rows(stored, changed, ["window_start"], []), stamp
             )

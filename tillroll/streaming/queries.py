@@ -4,14 +4,15 @@ Each job is stopped after every increment and resumed from its checkpoint. Its t
 scratch space, and the result is read back from them.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tillroll.functions import money
-from tillroll.schemas import TOTALS_COLUMNS, TRANSACTION_COLUMNS, TRANSACTION_KEY
+from tillroll.operators.cleaning import CLEANING_COLUMNS
+from tillroll.schemas import PURCHASE_COLUMNS, TOTALS_COLUMNS, TRANSACTION_COLUMNS, TRANSACTION_KEY
 from tillroll.session import small_files
 from tillroll.sources.datasets import load
 from tillroll.sources.deliveries import restore_files
@@ -20,7 +21,10 @@ from tillroll.sources.scratch import scratch_folder
 from tillroll.sources.tables import Table
 from tillroll.streaming import loading, lookups, monitor, spend
 from tillroll.streaming.increments import Progress
-from tillroll.streaming.replay import Inbox, increment_number, replay
+from tillroll.streaming.replay import INCREMENTS, Inbox, increment_number, replay
+
+_WHOLE_ROW = ["seq", *TRANSACTION_COLUMNS]
+_TIMED_ROW = [*CLEANING_COLUMNS, "transaction_date"]
 
 
 class _Workspace:
@@ -36,16 +40,15 @@ class _Workspace:
         return Table(self._spark, self.result).read()
 
 
-def _bronze_inbox(spark: SparkSession, data_dir: str) -> Inbox:
-    raw = load(spark, data_dir, "bronze_transactions")
-    return Inbox(raw.select("seq", "landed_at", *TRANSACTION_COLUMNS), "seq")
-
-
 def _replay_bronze(
-    spark: SparkSession, data_dir: str, job: Callable[..., StreamingQuery], *arguments: object
+    spark: SparkSession,
+    data_dir: str,
+    columns: Sequence[str],
+    start: Callable[[DataFrame], StreamingQuery],
+    numbers: Sequence[int] = range(INCREMENTS),
 ) -> None:
-    inbox = _bronze_inbox(spark, data_dir)
-    replay(inbox.deliver, partial(job, inbox.stream, *arguments))
+    inbox = Inbox(load(spark, data_dir, "bronze_transactions").select(*columns), "seq")
+    replay(inbox.deliver, partial(start, inbox.stream), numbers)
 
 
 def _in_cents(tallies: DataFrame) -> DataFrame:
@@ -68,54 +71,71 @@ def stream_landing_to_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_dedup_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clean rows of the raw stream, each id passed on at most once."""
     work = _Workspace(spark)
-    _replay_bronze(spark, data_dir, loading.load_clean_rows, work.result, work.progress)
+    start = partial(loading.load_clean_rows, cleaned=work.result, progress=work.progress)
+    _replay_bronze(spark, data_dir, _WHOLE_ROW, start)
     return work.read()
 
 
 def stream_serve_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The served raw rows after the raw table has arrived with its newest increment first."""
-    work, inbox = _Workspace(spark), _bronze_inbox(spark, data_dir)
-    initial_rows = load(spark, data_dir, "served_transactions")
-    arguments = (inbox.stream, work.result, work.side_table, work.progress, initial_rows)
-    replay(inbox.deliver, partial(loading.serve_rows, *arguments), numbers=[2, 0, 1])
+    work = _Workspace(spark)
+    start = partial(
+        loading.serve_rows,
+        served=work.result,
+        quarantine=work.side_table,
+        progress=work.progress,
+        initial_rows=load(spark, data_dir, "served_transactions"),
+    )
+    *older, newest = range(INCREMENTS)
+    _replay_bronze(spark, data_dir, _WHOLE_ROW, start, numbers=[newest, *older])
     return work.read()
 
 
 def stream_daily_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The served daily totals at the end of the raw stream."""
     work = _Workspace(spark)
-    arguments = (work.result, work.side_table, work.progress)
-    _replay_bronze(spark, data_dir, spend.keep_daily_totals, *arguments)
+    tables = {"served": work.result, "quarantine": work.side_table}
+    start = partial(spend.keep_daily_totals, **tables, progress=work.progress)
+    _replay_bronze(spark, data_dir, _WHOLE_ROW, start)
     return work.read().select(*TOTALS_COLUMNS)
 
 
 def stream_hourly_merchant_spend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Spend per merchant and hour, from the rows of the raw stream that came in time."""
     work = _Workspace(spark)
-    arguments = (load(spark, data_dir, "known_merchants"), work.result, work.side_table)
-    _replay_bronze(spark, data_dir, spend.keep_hourly_spend, *arguments, work.progress)
+    start = partial(
+        spend.keep_hourly_spend,
+        known_merchants=load(spark, data_dir, "known_merchants"),
+        hourly=work.result,
+        untimely=work.side_table,
+        progress=work.progress,
+    )
+    _replay_bronze(spark, data_dir, [*_WHOLE_ROW, "landed_at"], start)
     return _in_cents(work.read())
 
 
 def stream_quality_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Defect rates of the raw stream over sliding three-day windows."""
     work = _Workspace(spark)
-    _replay_bronze(spark, data_dir, monitor.monitor_defects, work.result, work.progress)
+    start = partial(monitor.monitor_defects, windows=work.result, progress=work.progress)
+    _replay_bronze(spark, data_dir, ["seq", "landed_at", *PURCHASE_COLUMNS], start)
     return work.read()
 
 
 def stream_daily_limit_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The alerts raised when a customer's running total for a day passed 1,000."""
     work = _Workspace(spark)
-    arguments = (work.result, work.side_table, work.progress)
-    _replay_bronze(spark, data_dir, spend.raise_limit_alerts, *arguments)
+    tables = {"alerts": work.result, "running_totals": work.side_table}
+    start = partial(spend.raise_limit_alerts, **tables, progress=work.progress)
+    _replay_bronze(spark, data_dir, _TIMED_ROW, start)
     return work.read()
 
 
 def stream_customer_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer's shopping sessions at the end of the raw stream."""
     work = _Workspace(spark)
-    _replay_bronze(spark, data_dir, spend.keep_sessions, work.result, work.progress)
+    start = partial(spend.keep_sessions, sessions=work.result, progress=work.progress)
+    _replay_bronze(spark, data_dir, _TIMED_ROW, start)
     return _in_cents(work.read())
 
 

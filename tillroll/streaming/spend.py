@@ -125,7 +125,7 @@ def raise_limit_alerts(
         dated = purchases.dropna(subset="transaction_date")
         changed = add_to_totals(totals, dated, totals.partitions_of(dated), stamp)
         passed = changed.where(has_passed).select(*TOTALS_KEY, earlier_count, "earlier_spend")
-        with staged(spark, passed) as (days, _):
+        with staged(spark, passed) as days:
             table.append(limit_crossings(join_lookup(dated, days, TOTALS_KEY), limit), stamp)
 
     carried = [purchase_day().alias("transaction_date")]

@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from tillroll.functions.dates import DAY_MICROS, SECOND_MICROS, clock_digits, standard_text
 from tillroll.functions.draws import random_below
 from tillroll.operators.ordered import with_rank
-from tillroll.session import task_count
 from tillroll.sources import deliveries
 from tillroll.sources.tables import Table
 from tillroll.synthetic.defects import ROW_IDENTITY, inject_all
@@ -28,6 +27,8 @@ AMOUNT_CENTS = (500, 50_000)
 ID_SUFFIXES = (100, 999)
 MERCHANTS = ("STORE_23", "ONLINE_SHOP", "GAS_STATION", "TECH_MART", "COFFEE_HOUSE")
 
+_ROWS_PER_TASK = 2_000_000
+
 
 def _between(bounds: tuple[int, int], seed: int, purpose: str, *identity: Column | str) -> Column:
     low, high = bounds
@@ -75,11 +76,14 @@ def sound_transactions(batches: DataFrame, seed: int, batch_size: int = BATCH_SI
     listed = batches.select(F.col("file_id").alias("batch_id"), "landed_at")
     latest_first = [F.desc("landed_at"), F.desc("batch_id")]
     first_issue = F.unix_micros("landed_at") - F.col("place_from_end") * batch_size
+    # Spark would size the tasks by the short list, not by the rows that it grows into.
+    cores = batches.sparkSession.sparkContext.defaultParallelism
+    tasks = max(cores, batches.count() * batch_size // _ROWS_PER_TASK)
     row_index = F.col("row_index")
     return (
         with_rank(listed, latest_first, "place_from_end")
         .withColumn("first_issue_micros", first_issue)
-        .repartition(task_count(batches.sparkSession), "batch_id")
+        .repartition(tasks, "batch_id")
         .withColumn("row_index", F.explode(F.sequence(F.lit(0), F.lit(batch_size - 1))))
         .select(
             *ROW_IDENTITY,
