@@ -1,5 +1,9 @@
 """The ready-made queries against the plain SQL that states their results."""
 
+from collections.abc import Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
+
+import pyarrow as pa
 import pytest
 
 from tests.compare import assert_same_rows, run_sql
@@ -101,14 +105,30 @@ SQL = {
 }
 
 
+@pytest.fixture(scope="module")
+def results(spark, request) -> Iterator[dict[tuple[str, str], Future]]:
+    """The rows of each selected query and folder. Their jobs are small, so several run at once."""
+
+    def run(name: str, data_dir: str) -> pa.Table:
+        return QUERIES[name](spark.newSession(), data_dir).toArrow()
+
+    selected = [item.callspec.params for item in request.session.items if item.path == request.path]
+    cases = [(case["name"], request.getfixturevalue(case["folder"])) for case in selected]
+    pool = ThreadPoolExecutor(max_workers=4)
+    yield {case: pool.submit(run, *case) for case in cases}
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("folder", ["awkward_dir", "small_dir"])
 @pytest.mark.parametrize("name", SQL)
-def test_query_matches_its_sql(spark, request, name, folder):
+def test_query_matches_its_sql(results, request, name, folder):
     data_dir = request.getfixturevalue(folder)
-    assert_same_rows(QUERIES[name](spark, data_dir), run_sql(data_dir, SQL[name]))
+    assert_same_rows(results[name, data_dir].result(), run_sql(data_dir, SQL[name]))
 
 
+@pytest.mark.parametrize("folder", ["empty_dir"])
 @pytest.mark.parametrize("name", QUERIES)
-def test_query_copes_with_empty_tables(spark, empty_dir, name):
+def test_query_copes_with_empty_tables(results, request, name, folder):
     rows_about_nothing = {"create_serving_tables": 8, "stage_row_counts": 4, "column_profile": 5}
-    assert len(QUERIES[name](spark, empty_dir).collect()) == rows_about_nothing.get(name, 0)
+    rows = results[name, request.getfixturevalue(folder)].result()
+    assert rows.num_rows == rows_about_nothing.get(name, 0)
