@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.draws import random_bits
-from tillroll.operators.joins import join_lookup
-from tillroll.sources.scratch import materialize, materialize_counted
+from tillroll.operators.joins import broadcast_if_few, join_lookup
+from tillroll.sources.scratch import materialize, materialize_counted, release
 
 # A hub takes its lowest neighbour's name in one step; under the same draw, its other neighbours
 # all follow in the next.
@@ -42,18 +42,25 @@ def _simplified(edges: DataFrame) -> DataFrame:
 def connected_components(edges: DataFrame) -> DataFrame:
     """Each ``node`` that the edges ``(a, b)`` link to another, with a name for its ``component``.
 
-    A component is named after an arbitrary one of its nodes.
+    A component is named after an arbitrary one of its nodes. The result is materialized, and is
+    all that stays on shared storage.
     """
     edges, remaining = materialize_counted(_simplified(edges))
-    steps = []
-    while remaining or not steps:
-        names = materialize(_new_names(edges, draw=len(steps) // _STEPS_PER_DRAW))
-        steps.append(names)
-        contracted = _renamed(_renamed(edges, "a", names), "b", names)
-        edges, remaining = materialize_counted(_simplified(contracted))
+    steps = {}
+    while remaining:
+        names, nodes = materialize_counted(_new_names(edges, draw=len(steps) // _STEPS_PER_DRAW))
+        steps[names] = nodes
+        lookup = broadcast_if_few(names, nodes)
+        renamed = _renamed(_renamed(edges, "a", lookup), "b", lookup)
+        contracted, remaining = materialize_counted(_simplified(renamed))
+        release(edges)
+        edges = contracted
 
     # Resolving from the last step backwards joins each step's table only once.
-    components = steps.pop()
-    for names in reversed(steps):
-        components = _renamed(names, "component", components)
+    components, resolved = edges.toDF("node", "component"), 0
+    for names, nodes in reversed(steps.items()):
+        components = _renamed(names, "component", broadcast_if_few(components, resolved))
+        resolved = nodes
+    components = materialize(components)
+    release(edges, *steps)
     return components

@@ -7,6 +7,13 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.columns import all_of
 
+MAX_BROADCAST_ROWS = 500_000
+
+
+def broadcast_if_few(lookup: DataFrame, rows: int) -> DataFrame:
+    """Mark a lookup of short rows for broadcast if their counted number allows it."""
+    return F.broadcast(lookup) if rows <= MAX_BROADCAST_ROWS else lookup
+
 
 def join_lookup(
     rows: DataFrame,

@@ -7,6 +7,7 @@ costs a re-read and never the job.
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -18,6 +19,8 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 # Files that are read once or twice do not repay the time that dictionary encoding takes.
 SHORT_LIVED = {"parquet.enable.dictionary": "false"}
 
+_FOLDER_OF_STEP: WeakKeyDictionary[DataFrame, OwnFolder] = WeakKeyDictionary()
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The session's checkpoint folder. Only a local session without one gets a temporary one."""
@@ -44,9 +47,22 @@ def _write_and_reopen(spark: SparkSession, rows: DataFrame, folder: str) -> Data
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute rows once and return them as a table on shared storage, without their lineage."""
+    """Compute rows once and return them as a table on shared storage, without their lineage.
+
+    The table lasts until it is given to :func:`release` or the application ends.
+    """
     spark = rows.sparkSession
-    return _write_and_reopen(spark, rows, scratch_folder(spark, "step"))
+    folder = OwnFolder(spark, shared_folder(spark), "tillroll-step")
+    folder.remove_at_exit()
+    step = _write_and_reopen(spark, rows, folder.path)
+    _FOLDER_OF_STEP[step] = folder
+    return step
+
+
+def release(*steps: DataFrame) -> None:
+    """Free the storage of tables that :func:`materialize` returned and nothing will read again."""
+    for step in steps:
+        _FOLDER_OF_STEP.pop(step).remove()
 
 
 def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
