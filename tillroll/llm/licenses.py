@@ -7,7 +7,6 @@ neighbouring one. Neighbouring diagonals are therefore merged into a candidate s
 verified by how many of its words agree with the template, in order.
 """
 
-import re
 import string
 from collections.abc import Sequence
 
@@ -21,7 +20,7 @@ from tillroll.operators.joins import join_lookup
 from tillroll.session import literal_rows
 
 # A word is a run of ASCII letters, digits and any characters beyond ASCII.
-_WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+_WORD = r"[\p{Alnum}\P{ASCII}]+"
 _DOCUMENT = ["id", "text_hash"]
 _TEMPLATE = ["template", "label", "exact", "length"]
 
@@ -47,19 +46,21 @@ def _template_grams(spark: SparkSession, templates: Sequence[Template], k: int)
 
 def _hits(docs: DataFrame, templates: Sequence[Template], k: int) -> DataFrame:
     """Every ``place`` in a document at which the words of a template's gram stand."""
-    widths = {min(k, len(re.findall(_WORD, template.text))) for template in templates}
-    if min(widths, default=0) < 1:
-        raise ValueError("a scan needs templates, each with at least one word")
-    shifted = [F.slice("words", step + 1, F.size("words")).alias(f"w{step}") for step in range(k)]
-    run = [F.col("run")[f"w{step}"] for step in range(k)]
-    hashes = F.array(*[F.xxhash64(*run[:width]) for width in sorted(widths)])
+    grams = _template_grams(docs.sparkSession, templates, k)
+    widths = sorted(grams.agg(F.collect_set(F.size("gram"))).first()[0])
+    if 0 in widths:
+        raise ValueError("every template needs at least one word")
+    run = [F.get("words", F.col("place") + step) for step in range(k)]
+    # The outer forms spare a test for emptiness that would compute each array twice.
     rolling = (
         docs.select(*_DOCUMENT, _words(F.col("text")).alias("words"))
-        .select(*_DOCUMENT, F.posexplode(F.arrays_zip(*shifted)).alias("place", "run"))
-        .withColumn("hash", F.explode(hashes))
+        .withColumn("place", F.explode_outer(F.sequence(F.lit(0), F.size("words"))))
+        .select(*_DOCUMENT, "place", *[word.alias(f"w{step}") for step, word in enumerate(run)])
     )
+    run = [F.col(f"w{step}") for step in range(k)]
+    hashes = F.array(*[F.xxhash64(*run[:width]) for width in widths])
     # The grams are as many as the words of the templates, whatever the size of the corpus.
-    joined = rolling.join(F.broadcast(_template_grams(docs.sparkSession, templates, k)), "hash")
+    joined = rolling.withColumn("hash", F.explode_outer(hashes)).join(F.broadcast(grams), "hash")
     return joined.where(F.slice(F.array(*run), 1, F.size("gram")) == F.col("gram"))
 
 
@@ -128,8 +129,8 @@ def scan_licenses(
     A null or empty text has no words and no spans. Ids only spread the work: rows with null or
     repeated ids, and repeated rows, each get the spans of their own text. No rows give no rows.
     """
-    if not 0.5 < min_score <= 1:
-        raise ValueError("min_score must be above 0.5 and at most 1")
+    if not templates or not 0.5 < min_score <= 1:
+        raise ValueError("a scan needs templates, and a min_score above 0.5 and at most 1")
     keyed = packed(
         docs,
         id=F.col(doc_id),

@@ -42,6 +42,9 @@ _REPEAT_WINDOW = 3
 _LONG_WORD = 20
 _SCORE_STEPS = 1000
 
+# Repetition is judged as if a text had this much more plain prose: one repeat is no pattern.
+_PRIOR_WORDS, _PRIOR_LINES = 100, 20
+
 
 def _repeated_words(words: Words) -> np.ndarray:
     """For each word, whether it is in a window that its text has more than once."""
@@ -124,9 +127,9 @@ def _features() -> Column:
         share("n_letters", characters),
         share("n_capitals", F.col("n_letters")),
         share("n_letterless_words", words),
-        share("n_top_word", words),
-        share("n_repeat_words", words),
-        share("n_dup_lines", F.col("n_lines")),
+        share("n_top_word", words + _PRIOR_WORDS),
+        share("n_repeat_words", words + _PRIOR_WORDS),
+        share("n_dup_lines", F.col("n_lines") + _PRIOR_LINES),
     )
 
 
@@ -166,13 +169,14 @@ def _calibrate(measured: DataFrame, labels: DataFrame, forest: IsolationForest)
 
 
 def fit_quality_model(
-    measured: DataFrame, labels: DataFrame, trees: int = 100, tree_rows: int = 256, seed: int = 0
+    measured: DataFrame, labels: DataFrame, trees: int = 200, tree_rows: int = 64, seed: int = 0
 ) -> QualityModel:
     """Fit a model to rows with a ``doc_id`` and :func:`rule_statistics`.
 
     The forest grows on a sample of at most ``trees * tree_rows`` documents that pass the rules.
-    Equal statistics count once, so a flood of copies cannot make itself normal. The threshold is
-    calibrated on every such document that has a ``quality`` of 1 or 0 in ``labels``.
+    Small trees keep a common kind of junk from hiding among its like, and equal statistics count
+    once, so a flood of copies cannot make itself normal. The threshold is calibrated on every such
+    document that has a ``quality`` of 1 or 0 in ``labels``.
 
     Labels with a null id or quality are ignored, and repeated ones vote, a tie being good. Unless
     both good and bad ones remain, the threshold is :data:`UNCALIBRATED_THRESHOLD`.

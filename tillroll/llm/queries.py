@@ -5,11 +5,16 @@ from pyspark.sql import functions as F
 
 from tillroll.llm.bpe import encode_texts, load_vocabulary
 from tillroll.llm.chat import rotate_perspectives
+from tillroll.llm.embeddings import near_duplicate_vectors
 from tillroll.llm.language import fit_language_model, identify_language
 from tillroll.llm.licenses import scan_licenses
+from tillroll.llm.minhash import near_duplicate_groups
 from tillroll.llm.mixing import cycled_weights, mix_sources, prose_share
+from tillroll.llm.pii import find_personal_data
+from tillroll.llm.pii_patterns import BASE_KINDS
 from tillroll.llm.quality import fit_quality_model, judge_quality, rule_statistics
 from tillroll.llm.sharding import assign_shards, text_size
+from tillroll.llm.shingles import Similarity
 from tillroll.llm.tables import load
 from tillroll.llm.words import word_count
 from tillroll.sources.scratch import materialize
@@ -24,6 +29,13 @@ def _label_list(spans: Column) -> Column:
     return F.array_join(F.array_sort(F.array_distinct(spans["label"])), ",")
 
 
+def _span_list(spans: Column) -> Column:
+    def written(span: Column) -> Column:
+        return F.concat_ws(":", span["kind"], span["start"], span["end"])
+
+    return F.array_join(F.transform(spans, written), ",")
+
+
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's place in eight shards of equal bytes, with a checksum of its text."""
     measured = load(spark, data_dir, "documents").select(
@@ -52,6 +64,22 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     return identified.select("doc_id", "held_out", "lang_pred", "score", "rejected")
 
 
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's personal data: counts and a digest of the patterns' spans, and all spans."""
+    found = find_personal_data(load(spark, data_dir, "documents"))
+    base = F.filter("personal_data", lambda span: span["base"])
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter(base, lambda span: span["kind"] == kind)).cast("long")
+
+    return found.select(
+        "doc_id",
+        *[count(kind).alias(f"n_{kind}") for kind in BASE_KINDS],
+        F.sha2(_span_list(base), 256).alias("base_sha256"),
+        _span_list(F.col("personal_data")).alias("spans"),
+    )
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words taken from each document when sources that weigh 3, 1, 2 share 150% of all."""
     measured = materialize(
@@ -99,6 +127,11 @@ def chat_perspectives(spark: SparkSession, data_dir: str) -> DataFrame:
     return rotate_perspectives(load(spark, data_dir, "conversations"))
 
 
+def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group, linking those that share 80% of their four-word shingles."""
+    return near_duplicate_groups(load(spark, data_dir, "documents"), Similarity(words=4))
+
+
 def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
     """The licenses that each document names word for word, and all that it shows."""
     spans = F.col("licenses")
@@ -125,3 +158,8 @@ def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(listed, 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
+
+
+def near_duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each embedding's number of links and its group, linking those with a cosine from 0.9."""
+    return near_duplicate_vectors(load(spark, data_dir, "embeddings"))

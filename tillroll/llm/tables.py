@@ -1,17 +1,17 @@
 """The corpus tables of a data folder, each at ``<name>.parquet``."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
 
-SCHEMAS = {
-    "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
+COLUMNS = {
+    "documents": ("doc_id", "text", "lang", "source", "n_chars"),
     # Verdicts on some of the documents, as 1 or 0.
-    "labels": "doc_id bigint, quality int, toxic int",
-    "conversations": "conv_id bigint, turn bigint, role string, text string",
-    "embeddings": "vec_id bigint, embedding array<double>, label int",
+    "labels": ("doc_id", "quality", "toxic"),
+    "conversations": ("conv_id", "turn", "role", "text"),
+    # Vectors are arrays of floats or doubles.
+    "embeddings": ("vec_id", "embedding", "label"),
 }
 
 
 def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read a corpus table with its declared columns and types."""
-    return spark.read.parquet(f"{data_dir}/{name}.parquet").to(StructType.fromDDL(SCHEMAS[name]))
+    """Read a corpus table with its declared columns."""
+    return spark.read.parquet(f"{data_dir}/{name}.parquet").select(*COLUMNS[name])
