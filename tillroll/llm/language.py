@@ -90,7 +90,7 @@ class _Predictor:
         if known.any():
             starts, lengths = (np.cumsum(lengths) - lengths)[known], lengths[known]
             sums = [
-                np.add.reduceat(column.take(buckets).sum(axis=0), starts, dtype=np.float64)
+                np.add.reduceat(column.take(buckets).mean(axis=0), starts, dtype=np.float64)
                 for column in self._table
             ]
             logits = (np.stack(sums, axis=1) / lengths[:, None]) @ self._weights
