@@ -24,6 +24,9 @@ _WORD = r"[\p{Alnum}\P{ASCII}]+"
 _DOCUMENT = ["id", "text_hash"]
 _TEMPLATE = ["template", "label", "exact", "length"]
 
+# A shorter template is a name, in which one other word makes another license.
+_SHORTEST_NOTICE = 10
+
 
 def _words(text: Column) -> Column:
     lowered = F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
@@ -64,6 +67,10 @@ def _hits(docs: DataFrame, templates: Sequence[Template], k: int) -> DataFrame:
     return joined.where(F.slice(F.array(*run), 1, F.size("gram")) == F.col("gram"))
 
 
+def _needed_score(min_score: float) -> Column:
+    return F.when(F.col("exact") | (F.col("length") < _SHORTEST_NOTICE), 1.0).otherwise(min_score)
+
+
 def _candidates(hits: DataFrame, min_score: float) -> DataFrame:
     """The ``votes`` of each stretch of neighbouring diagonals, in the order of the document."""
     diagonal = (F.col("place") - F.col("offset")).alias("diagonal")
@@ -71,7 +78,7 @@ def _candidates(hits: DataFrame, min_score: float) -> DataFrame:
     votes = hits.groupBy(*_DOCUMENT, *_TEMPLATE, diagonal).agg(F.collect_set(vote).alias("votes"))
 
     # A wider gap would by itself push the score below the least that counts.
-    reach = F.when(F.col("exact"), 0).otherwise(F.col("length") * (1 / min_score - 1))
+    reach = F.col("length") * (1 / _needed_score(min_score) - 1)
     in_order = Window.partitionBy(*_DOCUMENT, "template").orderBy("diagonal")
     opens = F.col("diagonal") - F.lag("diagonal").over(in_order) > reach
     stretches = votes.withColumn("opens", opens).withColumn(
@@ -107,8 +114,8 @@ def _verified_spans(candidates: DataFrame, min_score: float) -> DataFrame:
         (F.col("aligned.agreed") / F.greatest("length", end - start)).alias("score"),
     )
     aligned = candidates.withColumn("aligned", _alignment(F.col("votes")))
-    needed = F.when(F.col("span.exact"), 1.0).otherwise(min_score)
-    return aligned.select(*_DOCUMENT, span.alias("span")).where(F.col("span.score") >= needed)
+    spans = aligned.withColumn("span", span).where(F.col("span.score") >= _needed_score(min_score))
+    return spans.select(*_DOCUMENT, "span")
 
 
 def scan_licenses(
@@ -123,8 +130,9 @@ def scan_licenses(
 
     A span has its ``start`` and exclusive ``end`` in words from 0, the template's ``label`` and
     ``exact`` flag, and a ``score``: the agreeing words over the length of the template or, if that
-    is longer, of the span. It counts from ``min_score``, or at 1 for an exact template. Spans are
-    sorted by start and may overlap. ASCII case and punctuation make no difference.
+    is longer, of the span. It counts from ``min_score``, or at 1 if the template is exact or has
+    under ten words. Spans are sorted by start and may overlap. ASCII case and punctuation make no
+    difference.
 
     A null or empty text has no words and no spans. Ids only spread the work: rows with null or
     repeated ids, and repeated rows, each get the spans of their own text. No rows give no rows.
