@@ -1,5 +1,6 @@
 """Perspective rotation against plain string building. The chat turns are made up for the tests."""
 
+import zlib
 from collections import defaultdict
 
 from tests.llm.corpus import runs_python, with_clashing_columns
@@ -13,7 +14,9 @@ TURNS = "conv_id long, turn long, role string, text string"
 def rendered_by_hand(rows: list) -> dict:
     dialogues = defaultdict(set)
     for conv_id, turn, role, text in rows:
-        dialogues[conv_id].add((turn is not None, turn or 0, role or "unknown", text or ""))
+        said = role or "unknown", text or ""
+        tie = zlib.crc32("".join(said).encode())
+        dialogues[conv_id].add((turn is not None, turn or 0, tie, *said))
     views = {}
     for conv_id, turns in dialogues.items():
         for assistant in {role for *_, role, _ in turns} - {"system"} or [None]:

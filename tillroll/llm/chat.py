@@ -37,13 +37,14 @@ def _parts(turns: DataFrame, census: DataFrame, turns_per_part: int) -> DataFram
         "conv_id", "block", F.ceil(F.col("rows") / turns_per_part).alias("pieces")
     )
     lookup = broadcast_if_few(*materialize_counted(crowded))
+    tie = F.crc32(F.concat("speaker", "content"))
     spread = join_lookup(turns, lookup, ["conv_id", "block"], "left").withColumns(
         {
             "lone_turn": F.when(F.col("pieces").isNotNull(), F.col("turn")),
-            "piece": F.coalesce(F.pmod(F.xxhash64("speaker", "content"), "pieces"), F.lit(0)),
+            "piece": F.zeroifnull(F.shiftright(tie * F.col("pieces"), 32)),
         }
     )
-    gathered = F.sort_array(F.collect_set(F.struct("turn", "speaker", "content")))
+    gathered = F.sort_array(F.collect_set(F.struct("turn", tie, "speaker", "content")))
     return spread.groupBy("conv_id", "block", "lone_turn", "piece").agg(gathered.alias("turns"))
 
 
@@ -111,10 +112,10 @@ def rotate_perspectives(
     rows add up to the whole dialogue; nothing is cut off.
 
     A null ``conv_id`` is one dialogue, null turns come first, a null speaker is
-    :data:`UNKNOWN_SPEAKER` and a null text is empty. Equal turn numbers are ordered by speaker and
-    text. A row that is repeated whole is one turn delivered twice and is rendered once. A dialogue
-    of system turns alone has a null assistant and an empty mask. Other columns are ignored, and no
-    rows give no rows.
+    :data:`UNKNOWN_SPEAKER` and a null text is empty. Equal turn numbers are ordered by the CRC-32
+    of speaker and text. A row that is repeated whole is one turn delivered twice and is rendered
+    once. A dialogue of system turns alone has a null assistant and an empty mask. Other columns
+    are ignored, and no rows give no rows.
     """
     tidy = turns.select(
         "conv_id",
