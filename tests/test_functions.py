@@ -84,6 +84,10 @@ def test_floor_div_is_exact_on_both_sides_of_zero(frame):
         ([1.005], 1.01),
         ([0.004] * 3, 0.01),
         ([1e15, 0.01, -1e15], 0.01),
+        ([1e22, 0.25, -1e22], 0.25),
+        ([9e37, 1.5e22, -9e37], 1.5e22),
+        ([1.23456789012345e22, -1.2345678901e22], 234500000000.0),
+        ([9e37, 9e37], 1.8e38),
         ([1e300, 1.0], 1e300),
         ([None], None),
     ],

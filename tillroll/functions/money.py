@@ -3,9 +3,10 @@
 A sum of doubles depends on the order of its terms, and so on how Spark split the work. Amounts
 are therefore rounded to six decimals, added as decimals and rounded to cents once, at the end.
 
-An *exact amount* is a struct of ``units`` (the decimal) and ``excess``. Cleaning sets no upper
-bound, so an amount may be too large for any decimal. It is then carried in ``excess`` as a
-double, which has no fraction at that size, instead of failing the job or dropping out of the sum.
+Cleaning sets no upper bound, so an *exact amount* is a struct of three parts that are added
+separately. ``units`` is a decimal with six places. An amount too large for it leaves its whole
+``trillions`` in a second decimal. Only from 1e38 on, where Spark has no decimal, is an amount
+carried as a double, ``excess``, instead of failing the job or dropping out of the sum.
 """
 
 from pyspark.sql import Column, WindowSpec
@@ -13,59 +14,70 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.columns import ColumnLike, add_present, as_column
 
+_PARTS = ("units", "trillions", "excess")
 _DECIMAL = "decimal(28,6)"
-_DECIMAL_LIMIT = 1e22
+_DECIMAL_LIMIT, _WHOLE_LIMIT = 1e22, 1e38
+_TRILLION = 10**12
 
 
-def _pair(units: Column, excess: Column) -> Column:
-    return F.struct(units.alias("units"), excess.alias("excess"))
+def _joined(*parts: Column) -> Column:
+    return F.struct(*[part.alias(name) for part, name in zip(parts, _PARTS)])
 
 
-def _halves(value: ColumnLike) -> tuple[Column, Column]:
-    value = as_column(value)
-    return value["units"], value["excess"]
+def _parts(value: ColumnLike) -> list[Column]:
+    return [as_column(value)[name] for name in _PARTS]
 
 
 def exact(amount: ColumnLike) -> Column:
     """A double as an exact amount."""
     amount = as_column(amount)
-    return _pair(amount.try_cast(_DECIMAL), F.when(F.abs(amount) >= _DECIMAL_LIMIT, amount))
+    whole = F.when(F.abs(amount) >= _DECIMAL_LIMIT, amount.try_cast("decimal(38,0)"))
+    rest = whole % _TRILLION
+    return _joined(
+        F.coalesce(amount.try_cast(_DECIMAL), rest.cast(_DECIMAL)),
+        ((whole - rest) / _TRILLION).cast("decimal(28,0)"),
+        F.when(F.abs(amount) >= _WHOLE_LIMIT, amount),
+    )
 
 
 def add_up(value: ColumnLike, over: WindowSpec | None = None) -> Column:
     """Aggregate: the unrounded sum of exact amounts, per group or over a window."""
-    sums = [F.sum(half) for half in _halves(value)]
-    return _pair(*(sums if over is None else [half.over(over) for half in sums]))
+    sums = [F.sum(part) for part in _parts(value)]
+    return _joined(*(sums if over is None else [part.over(over) for part in sums]))
 
 
 def plus(left: ColumnLike, right: ColumnLike) -> Column:
     """The sum of two exact amounts; a missing one counts as nothing."""
-    return _pair(*map(add_present, _halves(left), _halves(right)))
+    return _joined(*map(add_present, _parts(left), _parts(right)))
 
 
 def minus(left: ColumnLike, right: ColumnLike) -> Column:
     """The difference of two exact amounts; a missing one counts as nothing."""
-    units, excess = _halves(right)
-    return plus(left, _pair(-units, -excess))
+    return plus(left, _joined(*[-part for part in _parts(right)]))
 
 
 def exceeds(value: ColumnLike, limit: float) -> Column:
-    """Whether an exact amount is above a limit; false for a missing amount."""
-    units, excess = _halves(value)
-    return F.coalesce(excess > 0, units > F.lit(limit).cast(_DECIMAL), F.lit(False))
+    """Whether a sum of positive amounts is above a limit; false for a missing sum."""
+    units, trillions, excess = _parts(value)
+    return F.coalesce(excess > 0, trillions > 0, units > F.lit(limit).cast(_DECIMAL), F.lit(False))
 
 
 def rounded(value: ColumnLike) -> Column:
     """An exact amount rounded half up to cents, still exact."""
-    units, excess = _halves(value)
-    return _pair(F.round(units, 2), excess)
+    units, *whole = _parts(value)
+    return _joined(F.round(units, 2), *whole)
 
 
 def to_cents(value: ColumnLike) -> Column:
     """An exact amount rounded half up to cents, as a double."""
-    units, excess = _halves(value)
-    cents = F.round(units, 2).cast("double")
-    return F.when(excess.isNull(), cents).otherwise(excess + F.coalesce(cents, F.lit(0.0)))
+    units, trillions, excess = _parts(value)
+    cents, large = F.round(units, 2), F.concat(trillions.cast("string"), F.lit("e12"))
+    below_excess = F.coalesce(
+        F.try_add(large.try_cast("decimal(38,2)"), cents).cast("double"),
+        large.cast("double"),
+        cents.cast("double"),
+    )
+    return add_present(excess, below_excess)
 
 
 def change_in_cents(earlier: ColumnLike, later: ColumnLike) -> Column:

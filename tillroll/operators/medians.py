@@ -9,6 +9,7 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tillroll.functions.columns import floor_div
 from tillroll.operators.joins import join_lookup
@@ -34,8 +35,10 @@ def middle_bins(rows: DataFrame, keys: Sequence[str], bin_of_value: Column) -> D
 
 def _by_histogram(rows: DataFrame, keys: Sequence[str], name: str, value: Column) -> DataFrame:
     """One row per key, with its median."""
-    middles = materialize(middle_bins(rows, keys, magnitude_block(value)))
-    binned = rows.select(*keys, value.alias(name), magnitude_block(value).alias("bin"))
+    kind = rows.select(value).schema[0].dataType
+    bin_of_value = magnitude_block(value[kind.names[0]] if isinstance(kind, StructType) else value)
+    middles = materialize(middle_bins(rows, keys, bin_of_value))
+    binned = rows.select(*keys, value.alias(name), bin_of_value.alias("bin"))
     below = F.sum("copies").over(Window.partitionBy(*keys).orderBy(name)) - F.col("copies")
     return (
         join_lookup(binned, middles, [*keys, "bin"])
@@ -69,7 +72,8 @@ def with_medians(
 ) -> DataFrame:
     """Add the group's ``row_count`` and its median of each finite, non-null value.
 
-    A value may use the medians named before it. ``rows`` is evaluated several times.
+    A value is a number, or a struct that starts with one, and may use the medians named before it.
+    ``rows`` is evaluated several times.
     """
     sizes = rows.groupBy(*keys).agg(F.count("*").alias("row_count"))
     groups, any_large = materialize_counted(sizes.where(F.col("row_count") > small_group_rows))

@@ -16,10 +16,8 @@ from tillroll.operators.ordered import (
     sum_of,
     with_preceding,
 )
-from tillroll.sources.scratch import materialize
+from tillroll.sources.scratch import materialize, release
 
-# Larger amounts are judged as if they were this, which leaves a decimal room for the arithmetic.
-_LARGEST_JUDGED = 1e28
 _JUDGED_DECIMAL = "decimal(35,6)"
 # Keeps a value that lies exactly on a limit from being trimmed through rounding error.
 _LIMIT_SLACK = 1 + 1e-12
@@ -84,28 +82,34 @@ def drift_by_run(raw: DataFrame) -> DataFrame:
 def customer_outliers(raw: DataFrame, deviations: int = 20, min_rows: int = 5) -> DataFrame:
     """Clean rows more than ``deviations`` median absolute deviations above the customer's median.
 
-    Both medians are exact. Customers with fewer than ``min_rows`` rows, or whose deviation is
-    zero, have no outliers.
+    Both medians are exact. Amounts are compared as decimals, or as doubles where they are too large
+    for one. Customers with fewer than ``min_rows`` rows, or with no deviation, have no outliers.
     """
     purchases = materialize(clean(raw).select("seq", "customer_id", "amount"))
     # Rounding keeps amounts in order, so the middle one is found before it is made a decimal.
-    value, centre = (
-        F.least(name, F.lit(_LARGEST_JUDGED)).cast(_JUDGED_DECIMAL)
-        for name in ("amount", "middle_amount")
+    amount, middle = F.col("amount"), F.col("middle_amount")
+    value, centre = amount.try_cast(_JUDGED_DECIMAL), middle.try_cast(_JUDGED_DECIMAL)
+    exact = F.abs(value - centre)
+    rough = F.coalesce(exact.cast("double"), F.abs(amount - middle))
+    distance = F.struct(rough.alias("rough"), exact.alias("exact"))
+    is_far = F.coalesce(
+        exact > F.try_multiply("spread.exact", F.lit(deviations)),
+        rough > F.col("spread.rough") * deviations,
     )
-    medians = {"middle_amount": F.col("amount"), "spread": F.abs(value - centre)}
-    return (
-        with_medians(purchases, ["customer_id"], medians)
-        .where((F.col("row_count") >= min_rows) & (F.col("amount") > F.col("middle_amount")))
-        .where((F.col("spread") > 0) & (value - centre > F.col("spread") * deviations))
+    outliers = materialize(
+        with_medians(purchases, ["customer_id"], {"middle_amount": amount, "spread": distance})
+        .where((F.col("row_count") >= min_rows) & (amount > middle))
+        .where((F.col("spread.rough") > 0) & is_far)
         .select(
             "seq",
             "customer_id",
             "amount",
-            centre.cast("double").alias("median_amount"),
-            F.col("spread").cast("double").alias("median_deviation"),
+            F.coalesce(centre.cast("double"), middle).alias("median_amount"),
+            F.col("spread.rough").alias("median_deviation"),
         )
     )
+    release(purchases)
+    return outliers
 
 
 def _measure_kept(values: DataFrame, limits: DataFrame, deviations: float) -> DataFrame:
@@ -170,6 +174,7 @@ def merchant_limits(
         measured = materialize(_measure_kept(values, unsettled, deviations))
         settled.append(measured.where("is_settled").withColumn("rounds", F.lit(len(settled))))
         unsettled = measured.where(~F.col("is_settled"))
+    release(values)
     return reduce(DataFrame.unionByName, settled).select(
         "merchant",
         "transactions",
