@@ -3,9 +3,11 @@
 import contextlib
 import io
 import math
+from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 
 from tillroll.sources.datasets import SCHEMAS, location
@@ -42,6 +44,11 @@ def tuples(rows: DataFrame) -> list[tuple]:
     return sorted(values, key=lambda row: list(map(_sortable, row)))
 
 
+def rows_on_disk(folder: str | Path) -> int:
+    """The rows in all Parquet files below a folder, whether or not they are still current."""
+    return sum(pq.read_metadata(file).num_rows for file in Path(folder).rglob("*.parquet"))
+
+
 def final_plan(rows: DataFrame) -> str:
     """The physical plan with which Spark has really computed the rows."""
     rows.toArrow()

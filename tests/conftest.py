@@ -23,6 +23,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "America/Los_Angeles",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
+            "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
         }
     )
     yield session
@@ -35,16 +36,22 @@ def frame(spark: SparkSession) -> Callable[[str, list[tuple]], DataFrame]:
     return lambda schema, rows: spark.createDataFrame(arrow_rows(schema, rows))
 
 
+def _data_folder(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail(f"set TEST_DATA_DIR to the folder that holds {name}", pytrace=False)
+    return f"{os.environ['TEST_DATA_DIR']}/{name}"
+
+
 @pytest.fixture(scope="session")
 def small_dir() -> str:
     """The smallest folder of ordinary data."""
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.001"
+    return _data_folder("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def medium_dir() -> str:
     """A folder with enough ordinary data to measure estimates and models."""
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
+    return _data_folder("sf0.01")
 
 
 @pytest.fixture(scope="session")

@@ -3,14 +3,16 @@
 import math
 import statistics
 from collections import Counter
+from datetime import timedelta
 from operator import itemgetter
+from unittest import mock
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from tests.brute_force import grouped
-from tests.compare import assert_same_rows, records, run_sql, tuples
+from tests.compare import assert_same_rows, records, rows_on_disk, run_sql, tuples
 from tillroll.functions.duckdb_sql import CLEAN
 from tillroll.models import customers, imputation, merchants, purchases, queries
 from tillroll.models.queries import FORECAST_FROM, HELD_OUT_FROM
@@ -33,9 +35,23 @@ def totals(spark, medium_dir):
     return load(spark, medium_dir, "served_totals")
 
 
-def test_segments_are_tight_and_repeatable(totals):
+@pytest.fixture
+def spent(totals) -> dict[str, dict]:
+    """Each customer's finite, positive totals by day."""
+    counted = [row for row in tuples(totals) if row[2] and 0 < row[2] < math.inf]
+    by_customer = grouped(counted, itemgetter(0))
+    return {name: {day: total for _, day, total in rows} for name, rows in by_customer.items()}
+
+
+def test_segments_are_tight_and_repeatable(totals, spent):
     segmented = customers.segments(totals, seed=1)
     rows = records(segmented)
+    assert sorted(row["customer_id"] for row in rows) == sorted(spent)
+    for row in rows:
+        days = spent[row["customer_id"]]
+        weekend_share = statistics.mean(day.weekday() >= 5 for day in days)
+        features = [math.log(len(days)), np.log([*days.values()]).mean(), weekend_share]
+        assert [row[name] for name in customers.SEGMENT_FEATURES] == pytest.approx(features)
     points = np.array([[row[name] for name in customers.SEGMENT_FEATURES] for row in rows])
     points = (points - points.mean(axis=0)) / points.std(axis=0)
     labels = np.array([row["segment"] for row in rows])
@@ -56,8 +72,14 @@ def test_too_few_kinds_of_customer_get_a_segment_each(frame, amounts):
     assert len({row["segment"] for row in segmented}) == len(set(amounts))
 
 
-def test_the_forecast_beats_last_week_without_seeing_this_one(totals):
+def test_the_forecast_beats_last_week_without_seeing_this_one(totals, spent):
     forecasts, metrics = customers.forecast_week(totals, FORECAST_FROM)
+    assert tuples(forecasts.drop("forecast_total")) == [
+        (name, day, days.get(day, 0), days.get(day - timedelta(7), 0))
+        for name, days in spent.items()
+        if min(days) < FORECAST_FROM
+        for day in (FORECAST_FROM + timedelta(ahead) for ahead in range(7))
+    ]
     logs = np.log1p(forecasts.select("forecast_total", "baseline_total", "actual_total").toPandas())
     error, baseline_error, _ = np.sqrt((logs.sub(logs["actual_total"], axis=0) ** 2).mean())
     assert metrics == pytest.approx({"error": error, "baseline_error": baseline_error})
@@ -68,9 +90,14 @@ def test_the_forecast_beats_last_week_without_seeing_this_one(totals):
     assert_same_rows(blind.drop("actual_total"), forecasts.drop("actual_total"))
 
 
-def test_lapsed_customers_rank_high_without_seeing_the_future(totals):
+def test_lapsed_customers_rank_high_without_seeing_the_future(totals, spent):
     start = HELD_OUT_FROM.date()
     scored, metrics = customers.predict_lapse(totals, start)
+    assert tuples(scored.drop("probability")) == [
+        (name, not any(0 <= (day - start).days < 14 for day in days))
+        for name, days in spent.items()
+        if any(-28 <= (day - start).days < 0 for day in days)
+    ]
     lapsed, loyal = (
         np.array([row["probability"] for row in records(scored.where(kind))])
         for kind in ("lapsed", "NOT lapsed")
@@ -193,3 +220,9 @@ def test_customers_get_what_remains_if_few_merchants_are_unused(spark, awkward_d
     expected = Counter({row["customer_id"]: min(3, listed - row["used"]) for row in rows})
     suggestions = records(queries.recommend_merchants(spark, awkward_dir))
     assert Counter(row["customer_id"] for row in suggestions) == expected
+
+
+def test_anomaly_scores_leave_one_copy_of_the_rows_in_scratch_space(spark, raw, known, tmp_path):
+    with mock.patch("tillroll.sources.scratch.shared_folder", return_value=str(tmp_path)):
+        scored = purchases.anomaly_scores(raw, known).count()
+    assert scored <= rows_on_disk(tmp_path) < 1.01 * scored

@@ -132,7 +132,7 @@ def linked_customers(raw: DataFrame) -> DataFrame:
         .where(F.col("least") != F.col("greatest"))
     )
     links = join_lookup(identified, shared_ids, TRANSACTION_KEY).select("customer_id", "least")
-    members = materialize(connected_components(links.toDF("a", "b")))
+    members = connected_components(links.toDF("a", "b"))
     groups = members.groupBy("component").agg(
         F.min("node").alias("group_id"), F.count("*").alias("group_size")
     )

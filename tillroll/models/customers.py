@@ -1,6 +1,7 @@
 """Models of customers, from their keyed daily totals: segments, next week's spend and lapsing."""
 
 import datetime
+import logging
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
@@ -13,10 +14,13 @@ from tillroll.operators.ordered import sum_of, with_preceding
 from tillroll.schemas import TOTALS_KEY
 from tillroll.sources.scratch import materialize, materialize_counted
 
+logger = logging.getLogger(__name__)
+
 SEGMENT_FEATURES = ["log_active_days", "mean_log_total", "weekend_share"]
 
 _WEEK_DAYS = 7
 _FEWEST_TASKS = 4
+_MOST_PASSES = 100
 _CUSTOMERS_PER_TASK = 200_000
 _HALF_LIFE_DAYS = {"lately": 5, "usually": 28}
 # A weekday's own buying rate counts as much as the overall one after this many such weekdays.
@@ -49,7 +53,10 @@ def segments(totals: DataFrame, seed: int, count: int = 5) -> DataFrame:
     # MLlib draws its first centres per partition, so the layout is fixed by the data alone.
     partitions = _FEWEST_TASKS + customer_count // _CUSTOMERS_PER_TASK
     laid_out = points.repartition(partitions, "customer_id").sortWithinPartitions("customer_id")
-    model = KMeans(k=count, seed=seed, maxIter=100, tol=2e-3, predictionCol="segment").fit(laid_out)
+    search = KMeans(k=count, seed=seed, maxIter=_MOST_PASSES, tol=2e-3, predictionCol="segment")
+    model = search.fit(laid_out)
+    if model.summary.numIter >= _MOST_PASSES:
+        logger.warning("segments: the centres had not settled after %d passes", _MOST_PASSES)
     return model.transform(points).drop("features")
 
 

@@ -13,7 +13,7 @@ from tillroll.operators.cleaning import CLEANING_COLUMNS, clean
 from tillroll.operators.joins import join_lookup, with_listed_merchant
 from tillroll.operators.medians import middle_bins
 from tillroll.operators.ordered import with_rank
-from tillroll.sources.scratch import materialize
+from tillroll.sources.scratch import materialize, release
 
 _BINS_PER_E_FOLD = 10
 # Purchases after which a customer's own level, or own habits, count as much as everyone's.
@@ -86,44 +86,53 @@ def score_inflation(raw: DataFrame, reviews: DataFrame, cutoff: datetime.datetim
     return Evaluated(predictions, metrics.first().asDict()).logged("inflated amounts")
 
 
-def _habit_surprises(purchases: DataFrame, trait: str) -> DataFrame:
-    """Per customer, a map from each value of a trait to how much rarer it is than their average.
+def _habit(trait: str) -> Column:
+    return F.struct(F.lit(trait).alias("trait"), F.col(trait).cast("string").alias("value"))
+
+
+def _habit_surprises(purchases: DataFrame) -> DataFrame:
+    """Per customer, a map from each value of each trait to how much rarer it is than their average.
 
     A purchase is left out of its own count, and a customer with few is judged mostly by everyone.
-    A map has at most one entry per band of hours or per listed merchant.
+    A map has at most one entry per band of hours and per listed merchant.
     """
-    known = purchases.dropna(subset=trait)
-    everyone = materialize(known.groupBy(trait).agg(F.count("*").alias("overall")))
-    share = F.col("overall") / everyone.agg(F.sum("overall")).scalar()
-    customer = Window.partitionBy("customer_id")
-    usual = F.sum(F.col("rarity") * F.col("count")).over(customer) / F.sum("count").over(customer)
-    surprises = F.map_from_entries(F.collect_list(F.struct(trait, "surprise")))
+    habit = ["trait", "value"]
+    known = purchases.select("customer_id", F.inline(F.array(*map(_habit, _HABITS)))).dropna()
+    share = F.count("*") / F.sum(F.count("*")).over(Window.partitionBy("trait"))
+    everyone = materialize(known.groupBy(*habit).agg(share.alias("share")))
+    own = Window.partitionBy("customer_id", "trait")
+    usual = F.sum(F.col("rarity") * F.col("count")).over(own) / F.sum("count").over(own)
+    surprises = F.map_from_entries(F.collect_list(F.struct(F.struct(*habit), "surprise")))
     return (
-        join_lookup(known.groupBy("customer_id", trait).count(), everyone, [trait])
-        .withColumn("rarity", -F.log(F.col("count") - 1 + _HABIT_PRIOR * share))
+        join_lookup(known.groupBy("customer_id", *habit).count(), everyone, habit)
+        .withColumn("rarity", -F.log(F.col("count") - 1 + _HABIT_PRIOR * F.col("share")))
+        .repartition("customer_id")
         .withColumn("surprise", stable(F.col("rarity") - usual))
         .where(F.col("surprise") > 0)
         .groupBy("customer_id")
-        .agg(surprises.alias(f"{trait}_surprises"))
+        .agg(surprises.alias("surprises"))
     )
 
 
-def _against_profiles(purchases: DataFrame) -> DataFrame:
+def _markup() -> Column:
+    return F.log("amount") - F.col("price")
+
+
+def _profiles(priced: DataFrame) -> DataFrame:
+    """All that is known of each customer in one row, so that purchases are joined only once."""
+    levels = _typical(priced, ["customer_id"], _markup(), "level")
+    return levels.join(_habit_surprises(priced), "customer_id", "left")
+
+
+def _against_profiles(priced: DataFrame, profiles: DataFrame) -> DataFrame:
     """Add the surprise of each habit, and the ``residual`` of the log amount.
 
-    That is what its category's prices and the customer's level leave unexplained. All that is
-    known of a customer is gathered in one row first, so the purchases are joined only once.
+    That is what its category's prices and the customer's level leave unexplained.
     """
-    prices = _typical(purchases, ["category"], F.log("amount"), "price").drop("row_count")
-    priced = join_lookup(purchases, materialize(prices), ["category"])
-    markup = F.log("amount") - F.col("price")
-    profiles = _typical(priced, ["customer_id"], markup, "level")
-    judgements = {"residual": markup - _own_level("level", F.lit(0.0))}
+    judgements = {"residual": _markup() - _own_level("level", F.lit(0.0))}
     for trait in _HABITS:
-        profiles = profiles.join(_habit_surprises(purchases, trait), "customer_id", "left")
-        surprise = F.try_element_at(f"{trait}_surprises", F.col(trait))
-        judgements[f"{trait}_surprise"] = F.zeroifnull(surprise)
-    judged = join_lookup(priced, materialize(profiles), ["customer_id"]).withColumns(judgements)
+        judgements[f"{trait}_surprise"] = F.zeroifnull(F.try_element_at("surprises", _habit(trait)))
+    judged = join_lookup(priced, profiles, ["customer_id"]).withColumns(judgements)
     return judged.select(*CLEANING_COLUMNS, "merchant", *judgements)
 
 
@@ -136,7 +145,10 @@ def anomaly_scores(raw: DataFrame, known_merchants: DataFrame) -> DataFrame:
     """
     hour = F.floor(utc_hour(purchase_instant()) / 3).alias("hour")
     purchases = materialize(with_listed_merchant(clean(raw, "merchant", hour), known_merchants))
-    judged = materialize(_against_profiles(purchases))
+    prices = materialize(_typical(purchases, ["category"], F.log("amount"), "price"))
+    priced = join_lookup(purchases, prices.drop("row_count"), ["category"])
+    profiles = materialize(_profiles(priced))
+    judged = _against_profiles(priced, profiles)
 
     spread = _typical_overall(judged, F.abs("residual")) * _NORMAL_SPREAD_PER_MAD
     squared = (F.col("residual") / spread) ** 2
@@ -150,4 +162,5 @@ def anomaly_scores(raw: DataFrame, known_merchants: DataFrame) -> DataFrame:
     greatest = F.greatest(*surprises.values())
     main_reason = first_label({reason: value == greatest for reason, value in surprises.items()})
     ranked = with_rank(scored, [F.desc("anomaly_score"), "seq"], "anomaly_rank")
+    release(purchases, prices, profiles)
     return ranked.withColumn("main_reason", main_reason)
