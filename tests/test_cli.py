@@ -1,5 +1,7 @@
 """The command line, run inside the tests' session."""
 
+from unittest import mock
+
 import pytest
 
 from tests.compare import records
@@ -9,8 +11,7 @@ from tillroll.cli import COMMANDS, main
 
 def test_generated_files_can_be_run_looked_up_and_checked(spark, tmp_path, capsys):
     landing, root, exported = (f"{tmp_path}/{name}" for name in ("landing", "root", "exported"))
-    main(["generate", landing, "--batches", "2", "--batch-size", "100"])
-    main(["run", landing, root, "--namespace", "shop"])
+    main(["run", landing, root, "--namespace", "shop", "--generate", "2", "--batch-size", "100"])
     assert "rows_sent=200, rows_set_aside=0, rows_stored=198" in capsys.readouterr().out
 
     main(["read", f"{root}/shop/daily_customer_totals", "--output", exported])
@@ -22,12 +23,27 @@ def test_generated_files_can_be_run_looked_up_and_checked(spark, tmp_path, capsy
     main(["setup", root, "--namespace", "shop"])
     assert "|198 " in capsys.readouterr().out
 
-    main(["snapshot", root, f"{tmp_path}/data", "--namespace", "shop"])
+    main(["export", root, f"{tmp_path}/data", "--namespace", "shop"])
     for check in ("reconcile_served_transactions", "reconcile_served_totals"):
         assert QUERIES[check](spark, f"{tmp_path}/data").isEmpty()
     assert QUERIES["duplicate_id_conflicts"](spark, f"{tmp_path}/data").count() == 2
 
 
+def test_one_seed_and_time_generate_the_same_files(spark, tmp_path):
+    for name in ("first", "second"):
+        main(["generate", f"{tmp_path}/{name}", "--seed", "7", "--landed-at", "2024-03-05T12:00"])
+    first, second = (sorted(f.read_text() for f in d.rglob("*.csv")) for d in tmp_path.iterdir())
+    assert first == second and len(first) == 5
+
+
+@pytest.mark.parametrize("argv", [["run", "landing", "root", "--delta"], ["read", "delta:table"]])
+def test_choosing_delta_starts_the_session_with_its_settings(argv):
+    with mock.patch("tillroll.cli.start_session", side_effect=OSError) as start:
+        with pytest.raises(OSError):
+            main(argv)
+    assert "DeltaSparkSessionExtension" in start.call_args.args[0]["spark.sql.extensions"]
+
+
 def test_a_query_runs_by_name(spark, small_dir, capsys):
     main(["query", "landing_file_audit", small_dir, "--show", "1"])
     assert "declared_rows" in capsys.readouterr().out

@@ -9,11 +9,13 @@ from pathlib import Path
 import pytest
 from pyspark.sql import DataFrameReader, DataFrameWriter
 
-from tests.compare import assert_same_rows, run_sql
+from tests.compare import assert_same_rows, records, run_sql
 from tillroll.functions.duckdb_sql import FIELDS, RECORDS, daily_totals, one_per_id
-from tillroll.plans import etl, serving
+from tillroll.plans import etl, lookups, serving
 from tillroll.plans.warehouse import SERVED_TOTALS, SERVED_TRANSACTIONS, Warehouse
-from tillroll.sources.connectors import CASSANDRA_FORMAT
+from tillroll.session import settings
+from tillroll.sources import connectors
+from tillroll.sources.connectors import CASSANDRA_FORMAT, CASSANDRA_HOST, ConnectorError
 from tillroll.sources.datasets import SCHEMAS, restored_landing_folder
 
 
@@ -37,6 +39,8 @@ def writes(monkeypatch, frame, tmp_path) -> list[tuple]:
         Path(place(path, options), "_delta_log").mkdir(exist_ok=True)
         return noted.append((format, mode))
 
+    monkeypatch.setattr(connectors, "has_class", lambda spark, name: True)
+    monkeypatch.setattr(connectors, "DELTA_SETTINGS", {})
     monkeypatch.setattr(DataFrameReader, "load", load)
     monkeypatch.setattr(DataFrameWriter, "save", save)
     frame(SCHEMAS["served_transactions"], []).write.parquet(f"{tmp_path}/dev/{SERVED_TRANSACTIONS}")
@@ -46,7 +50,13 @@ def writes(monkeypatch, frame, tmp_path) -> list[tuple]:
 
 def test_a_run_sends_the_store_one_row_per_key(spark, awkward_dir, tmp_path, writes):
     warehouse = Warehouse(f"{tmp_path}/lake", uses_delta=True, uses_cassandra=True)
-    etl.run_etl(spark, restored_landing_folder(spark, awkward_dir), warehouse)
+    with settings(spark, {CASSANDRA_HOST: "store.invalid"}):
+        etl.run_etl(spark, restored_landing_folder(spark, awkward_dir), warehouse)
+        row = records(serving.read_served(spark, warehouse, SERVED_TRANSACTIONS).dropna())[0]
+        found = lookups.find_transaction(spark, warehouse.served_transactions, row["transaction_id"])
+        total = records(serving.read_served(spark, warehouse, SERVED_TOTALS))[0]
+        history = lookups.find_totals(spark, warehouse.served_totals, total["customer_id"])
+    assert records(found) == [row] and total in records(history)
     upsert = (CASSANDRA_FORMAT, "append")
     assert writes == [("delta", "overwrite"), upsert, ("delta", "append"), upsert]
 
@@ -59,6 +69,26 @@ def test_a_run_sends_the_store_one_row_per_key(spark, awkward_dir, tmp_path, wri
         assert_same_rows(spark.read.parquet(f"{tmp_path}/dev/{name}"), run_sql(awkward_dir, sql))
 
 
+@pytest.mark.parametrize(
+    ("store", "is_installed", "complaint"),
+    [
+        ("uses_delta", False, "delta-spark"),
+        ("uses_delta", True, "spark.sql.extensions"),
+        ("uses_cassandra", False, "spark-cassandra-connector"),
+        ("uses_cassandra", True, CASSANDRA_HOST),
+    ],
+)
+def test_a_missing_package_or_setting_stops_a_run_before_it_writes(
+    spark, tmp_path, monkeypatch, store, is_installed, complaint
+):
+    assert connectors.has_class(spark, "org.apache.spark.sql.SparkSession")
+    if is_installed:
+        monkeypatch.setattr(connectors, "has_class", lambda spark, name: True)
+    with pytest.raises(ConnectorError, match=complaint):
+        etl.run_etl(spark, str(tmp_path), Warehouse(f"{tmp_path}/lake", **{store: True}))
+    assert not any(tmp_path.iterdir())
+
+
 def test_the_stores_tables_have_the_same_keys_and_order():
     keyspace, transactions, totals = serving.serving_cql("shop", replicas=2)
     assert all("IF NOT EXISTS shop" in statement for statement in (keyspace, transactions, totals))

@@ -1,13 +1,15 @@
 """Whole runs over a hand-written landing file, whose records are made up for the tests."""
 
 import datetime
+import os
+from collections import Counter
 from unittest import mock
 
 import pytest
 from pyspark.errors import AnalysisException
 
-from tests.compare import tuples
-from tillroll.plans import bronze, etl, serving, silver
+from tests.compare import records, rows_on_disk, tuples
+from tillroll.plans import bronze, etl, maintenance, queries, retraction, serving, silver
 from tillroll.plans.warehouse import SERVED_TOTALS, SERVED_TRANSACTIONS, Warehouse
 from tillroll.sources.tables import SchemaMismatchError, Table
 
@@ -74,6 +76,7 @@ def stored(spark, location: str, *columns: str) -> list[tuple]:
 def test_a_run_totals_first_rows_and_serves_last_rows(spark, folder, warehouse):
     assert etl.run_etl(spark, str(folder), warehouse) == REPORTS
     assert stored(spark, warehouse.served_totals) == SERVED
+    assert tuples(spark.table("dev.daily_customer_totals")) == SERVED
     owners = dict(stored(spark, warehouse.served_transactions, "transaction_id", "customer_id"))
     assert [owners[name] for name in ("T03", "T04", "T11")] == ["C2", "C2", None]
     assert stored(spark, warehouse.quarantine(SERVED_TRANSACTIONS), "amount") == [(2.0,), (3.0,)]
@@ -93,6 +96,72 @@ def test_a_rerun_changes_nothing_served_until_a_late_file_lands(spark, folder, w
     assert stored(spark, warehouse.silver, "run_id") == [(1,)] * 7 + [(2,)] * 7 + [(3,)] * 7
 
 
+def test_a_run_does_not_take_another_jobs_totals_for_its_own(spark, folder, raw, warehouse):
+    silver.append_daily_totals(spark, raw, warehouse.silver)
+    assert etl.Journal.current(spark, warehouse).run_id == 2
+    # The run has its number, but has not appended yet when another job takes that number too.
+    silver.append_daily_totals(spark, raw, warehouse.silver)
+    (folder / "batch_2.csv").write_text(LATE_FILE)
+    etl.run_etl(spark, str(folder), warehouse)
+    assert stored(spark, warehouse.served_totals) == [("C1", MARCH_5, 31.0), *SERVED[1:]]
+    assert stored(spark, warehouse.silver, "run_id") == [(1,)] * 7 + [(2,)] * 7 + [(3,)] * 7
+
+
+def test_runs_go_on_after_silver_is_compacted_in_place(spark, folder, raw, warehouse):
+    for _ in range(2):
+        silver.append_daily_totals(spark, raw, warehouse.silver)
+    assert maintenance.compact_totals(spark, warehouse.silver).count() == 7
+    (folder / "batch_2.csv").write_text(LATE_FILE)
+    assert etl.run_etl(spark, str(folder), warehouse)[2] == ("silver", 18, 7, 0, 14)
+    assert stored(spark, warehouse.served_totals) == [("C1", MARCH_5, 31.0), *SERVED[1:]]
+    again = maintenance.compact_totals(spark, warehouse.silver)
+    assert tuples(again.select("run_id", "merged_rows")) == [(3, 3)] * 7
+
+
+def test_a_refresh_notices_that_bronze_was_rebuilt_with_a_late_file(spark, warehouse, tmp_path):
+    folder, totals = tmp_path / "late", warehouse.derived("totals")
+    folder.mkdir()
+    for name, record in (("batch_2", "T2,C1,10"), ("batch_1", "T1,C2,7")):
+        (folder / f"{name}.csv").write_text(f"header\n{record},2024-03-05\n")
+        bronze.rebuild_bronze(spark, str(folder), warehouse.bronze)
+        silver.refresh_totals(spark, warehouse.bronze, totals)
+    assert stored(spark, totals, "customer_id", "daily_total") == [("C1", 10.0), ("C2", 7.0)]
+
+
+def test_a_retracted_day_leaves_no_trace_in_any_table(spark, folder, warehouse):
+    bad = folder / "batch_0.csv"
+    bad.write_text("header\nT01,C9,1,2024-03-05\nT99,C1,2,2024-03-05\nT98,C3,3,junk\n")
+    landed = datetime.datetime.fromisoformat("2024-03-06T00:00:00+00:00").timestamp()
+    os.utime(bad, (landed, landed))
+    etl.run_etl(spark, str(folder), warehouse)
+    changes = retraction.retract_landing_day(spark, warehouse, MARCH_6)
+    assert tuples(changes) == [("C1", MARCH_5, 1, 1, 22.2, 30.3), ("C9", MARCH_5, 1, 0, 1.0, None)]
+    written = rows_on_disk(warehouse.root)
+    assert retraction.retract_landing_day(spark, warehouse, MARCH_6).isEmpty()
+    assert rows_on_disk(warehouse.root) == written
+
+    keyless = warehouse.quarantine(SERVED_TOTALS)
+    serving.serve_totals(spark, warehouse.silver, warehouse.served_totals, keyless)
+    assert stored(spark, warehouse.served_totals) == SERVED
+    assert stored(spark, keyless, "daily_total") == [(4.5,)]
+    tables = (warehouse.bronze, warehouse.served_transactions, warehouse.quarantine("retracted"))
+    assert [Table(spark, location).count() for location in tables] == [16, 11, 3]
+
+
+def test_a_restarted_run_generates_each_batch_once(spark, small_dir):
+    rows = records(queries.etl_generate_to_serving(spark, small_dir))
+    assert set(Counter(row["file_id"] for row in rows).values()) == {400}
+    cents, last_amount = Counter(), {}
+    for row in sorted(rows, key=lambda row: (row["file_id"], row["row_index"])):
+        assert row["counted"] == all(row["row_index"] % every for every in (30, 50, 75))
+        row["key"] = row["customer_id"], row["transaction_date"][:10]
+        cents[row["key"]] += round(100 * row["amount"]) * row["counted"]
+        last_amount[row["transaction_id"]] = row["amount"]
+    for row in rows:
+        assert row["served_amount"] == last_amount[row["transaction_id"]]
+        assert row["served_total"] == (cents[row["key"]] / 100 if row["counted"] else None)
+
+
 def test_a_run_may_stop_after_the_writes_of_any_stage(spark, folder, warehouse):
     journal = etl.Journal.current(spark, warehouse)
     jobs = etl.etl_stages(spark, str(folder), warehouse, journal.run_id)

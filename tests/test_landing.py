@@ -4,6 +4,7 @@ import gzip
 import itertools
 import math
 import os
+from unittest import mock
 
 import pytest
 
@@ -83,16 +84,31 @@ def test_batches_survive_a_file_system_that_is_not_mounted(spark, awkward_dir, t
     spark._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.far.link./data", tmp_path.as_uri())
     rows = load(spark, awkward_dir, "bronze_transactions").withColumnRenamed("batch_id", "file_id")
     delivery = deliveries.write_batches(rows, "viewfs://far/data/landing", ["seq"])
-    read_back = deliveries.read_batches(spark, delivery, line_breaks=True)
+    read_back = deliveries.read_batches(spark, delivery)
     expected = run_sql(awkward_dir, EXPORTED_RECORDS)
     assert_same_rows(read_back.withColumnRenamed("file_id", "batch_id"), expected)
 
 
-def test_the_loader_reads_exported_quotes_commas_and_spaces_back(spark, frame, tmp_path):
+def test_the_loader_reads_exported_quotes_commas_and_breaks_back(spark, frame, tmp_path, caplog):
     texts = ['say "hi"', '"', '""', '",', 'a\\"', "back\\", " ", " a ", "#", "a,b", "\t", "\0", "É"]
+    texts += ['A\nB"', "\r\n", "\x10n", "\x10\n\x10e"]
     amounts = itertools.cycle([1e-9, 1e300, -math.inf, 0.1 + 0.2, None])
     rows = [(1, n, text, text, next(amounts), None, text) for n, text in enumerate(texts, start=1)]
     exported = frame(f"file_id bigint, record_no bigint, {SCHEMAS['served_transactions']}", rows)
-    assert not deliveries.has_line_breaks(exported)
     delivery = deliveries.write_batches(exported, str(tmp_path), ["record_no"])
     assert tuples(deliveries.read_batches(spark, delivery)) == rows
+    assert "4 records" in caplog.text
+
+
+def test_a_failed_delivery_leaves_nothing_to_load(spark, small_dir, tmp_path):
+    rows = load(spark, small_dir, "bronze_transactions").withColumnRenamed("batch_id", "file_id")
+    with mock.patch("tillroll.sources.files.move", side_effect=OSError), pytest.raises(OSError):
+        deliveries.write_batches(rows, str(tmp_path), ["seq"])
+    assert not any(tmp_path.iterdir())
+
+
+@WHOLE_AND_IN_PIECES
+def test_a_lone_carriage_return_ends_a_line(spark, tmp_path, whole_bytes):
+    (tmp_path / "batch_1.csv").write_bytes(b"header\rT1,C1\r\rT2,C2\r")
+    raw = landing.read_records(spark, str(tmp_path), whole_bytes=whole_bytes)
+    assert tuples(raw.select("record_no", "customer_id")) == [(1, "C1"), (2, "C2")]

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.brute_force import grouped
-from tests.compare import assert_same_rows, records, run_sql, tuples
+from tests.compare import assert_same_rows, records, rows_on_disk, run_sql, tuples
 from tillroll.plans import duckdb_sql, lookups, maintenance, serving, silver
 from tillroll.plans.queries import ARCHIVE_CUTOFF, BACKFILL_DAYS
 from tillroll.schemas import TOTALS_COLUMNS
@@ -36,6 +36,25 @@ def test_refreshed_totals_equal_a_full_recompute(spark, awkward_dir, tmp_path):
     assert_same_rows(totals.read().select(*TOTALS_COLUMNS), expected)
 
 
+def test_a_refresh_writes_only_the_keys_that_change(spark, small_dir, tmp_path):
+    raw, bronze = load(spark, small_dir, "bronze_transactions"), Table(spark, f"{tmp_path}/bronze")
+    is_last = F.col("run_id") == raw.agg(F.max("run_id")).first()[0]
+    changed = []
+    for rows in (raw.where(~is_last), raw.where(is_last)):
+        bronze.append(rows)
+        changed.append(silver.refresh_totals(spark, bronze.location, f"{tmp_path}/totals").count())
+    assert 0 < changed[1] < changed[0]
+    assert rows_on_disk(tmp_path / "totals") == sum(changed)
+
+
+def test_a_backfill_writes_only_its_days(spark, awkward_dir, served):
+    raw = location(awkward_dir, "bronze_transactions")
+    maintenance.backfill_totals(spark, raw, served.location, *BACKFILL_DAYS)
+    written = spark.read.parquet(served.location).where("increment > 1")
+    first, last = written.agg(F.min("transaction_date"), F.max("transaction_date")).first()
+    assert BACKFILL_DAYS[0] <= first <= last <= BACKFILL_DAYS[1]
+
+
 def test_a_backfill_may_be_repeated_and_leaves_other_months_unwritten(spark, awkward_dir, served):
     february, raw = served.read(["2024-02-01"]), location(awkward_dir, "bronze_transactions")
     for _ in range(2):

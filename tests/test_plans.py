@@ -3,12 +3,13 @@
 import pytest
 from pyspark.sql import functions as F
 
-from tests.compare import final_plan
+from tests.compare import final_plan, tuples
 from tillroll.catalog import QUERIES
 from tillroll.operators.cleaning import daily_totals
 from tillroll.operators.joins import join_lookup
 from tillroll.session import settings
 from tillroll.sources.datasets import load
+from tillroll.streaming.seen import SeenIds
 
 # Under these a few megabytes are handled the way terabytes are under the defaults.
 AS_IF_LARGE = {
@@ -38,6 +39,29 @@ def test_a_lookup_spreads_a_hot_key_even_between_aggregates_on_that_key(spark, h
         assert "skew=true" in final_plan(joined.groupBy("key").max())
 
 
+def test_an_anti_join_spreads_a_hot_key(spark):
+    key = F.when(F.col("id") % 3 > 0, F.col("id")).alias("key")
+    rows = spark.range(300_000, numPartitions=8).select(key, F.xxhash64("id").alias("value"))
+    with settings(spark, AS_IF_LARGE):
+        rare = rows.groupBy("key").count().where("count = 1")
+        joined = join_lookup(rows, rare, ["key"], "left_anti")
+        assert "skew=true" in final_plan(joined.groupBy("key").max())
+
+
+def test_only_the_increment_is_shuffled_to_meet_the_seen_ids(spark, frame, tmp_path):
+    def rows(*ids: str | None):
+        return frame("seq bigint, transaction_id string", list(enumerate(ids)))
+
+    SeenIds(spark, str(tmp_path)).add(rows("20240105", "20240205", "x", None), increment=0)
+    increment = rows("20240105", "20240106", "20240106", None, "", "x.")
+    unseen = SeenIds(spark, str(tmp_path)).first_unseen(increment, increment=1)
+    assert tuples(unseen) == [(1, "20240106"), (4, ""), (5, "x.")]
+    plan = final_plan(unseen)
+    increment_side, _, history_side = plan.partition("row_number(), 1, Partial")
+    assert increment_side.count("Exchange") == 1
+    assert "Bucketed: true" in history_side and "Exchange" not in history_side
+
+
 def test_a_filter_on_the_amount_reaches_the_scan(spark, small_dir):
     plan = final_plan(QUERIES["filter_positive_amount"](spark, small_dir))
     assert "GreaterThan(amount,0.0)" in plan

@@ -38,10 +38,12 @@ SQL = {
     "totals_version_history": plans_sql.TOTAL_VERSIONS,
     "backfill_totals_range": plans_sql.BACKFILLED_TOTALS,
     "archive_old_totals": plans_sql.SERVED_AND_ARCHIVED_TOTALS,
+    "trace_purchase_to_totals": plans_sql.TRACED_PURCHASES,
+    "retract_delivery": plans_sql.TOTALS_CHANGED_BY_RETRACTION,
     "csv_landing_scan": sources_sql.LANDING_RECORDS,
     "export_csv_batches": sources_sql.EXPORTED_RECORDS,
     "table_scan": sources_sql.ALL_RAW_ROWS,
-    "bronze_overwrite": sources_sql.ALL_RAW_ROWS,
+    "bronze_overwrite": sources_sql.WHOLE_FIRST_ROWS,
     "silver_append": plans_sql.SILVER_WITH_NEXT_RUN,
     "dedup_transactions": operators_sql.FIRST_ROW_PER_ID,
     "clean_transactions": operators_sql.CLEAN_ROWS,

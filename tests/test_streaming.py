@@ -1,23 +1,47 @@
 """Streams that crash midway, are cut differently, or feed each other."""
 
 import contextlib
+import datetime
 from unittest import mock
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.compare import assert_same_rows, run_sql, tuples
-from tillroll.functions.duckdb_sql import CLEAN, RECORDS, daily_totals
+from tests.compare import assert_same_rows, rows_on_disk, run_sql, tuples
+from tillroll.functions import money
+from tillroll.functions.duckdb_sql import CLEAN, FIELDS, RECORDS, daily_totals, one_per_id
 from tillroll.operators.duckdb_sql import CLEAN_ROWS
+from tillroll.plans.serving import set_up_serving
 from tillroll.plans.warehouse import Warehouse
 from tillroll.schemas import TOTALS_COLUMNS
-from tillroll.sources.datasets import load
+from tillroll.sources.datasets import SCHEMAS, load
 from tillroll.sources.deliveries import restore_files
 from tillroll.sources.tables import Table
 from tillroll.streaming import duckdb_sql, loading, lookups, monitor, spend
 from tillroll.streaming.increments import Progress
-from tillroll.streaming.jobs import start_stream
+from tillroll.streaming.jobs import merge_increments, start_stream
 from tillroll.streaming.replay import Inbox, replay
+from tillroll.streaming.seen import SeenIds
+
+NOON = datetime.datetime(2024, 3, 5, 12, tzinfo=datetime.timezone.utc)
+
+
+def purchase(seq: int, customer: str, time: str | None, amount: float = 600.0) -> tuple:
+    """A raw row that landed at :data:`NOON`."""
+    return seq, 1, 1, NOON, f"T{seq}", customer, amount, time, "SHOP"
+
+
+class Feed:
+    """A folder that is watched as a ``stream``, and to which tests ``send`` rows."""
+
+    def __init__(self, frame, folder, table: str = "bronze_transactions"):
+        self._make, self._folder = lambda rows: frame(SCHEMAS[table], rows), str(folder)
+        folder.mkdir(parents=True)
+        empty = self._make([])
+        self.stream = empty.sparkSession.readStream.schema(empty.schema).parquet(self._folder)
+
+    def send(self, *rows: tuple) -> None:
+        self._make(list(rows)).coalesce(1).write.parquet(self._folder, mode="append")
 
 
 @pytest.fixture
@@ -43,16 +67,17 @@ def side(spark, tmp_path) -> Table:
 @contextlib.contextmanager
 def crash_after_writing(table_name: str):
     """Expect a stream to die right after its next write to the named table."""
-    write = Table._write
+    owner, method = (SeenIds, "add") if table_name == "seen_ids" else (Table, "append")
+    write = getattr(owner, method)
 
-    def write_then_crash(table, *arguments):
-        written = write(table, *arguments)
-        if table.location.endswith(table_name):
+    def write_then_crash(table, rows, *token, **options):
+        written = write(table, rows, *token, **options)
+        if token and (owner is SeenIds or table.location.endswith(table_name)):
             raise OSError("power cut")
         return written
 
     with (
-        mock.patch.object(Table, "_write", write_then_crash),
+        mock.patch.object(owner, method, write_then_crash),
         pytest.raises(StreamingQueryException, match="power cut"),
     ):
         yield
@@ -72,9 +97,9 @@ def test_a_crash_after_any_write_repeats_and_loses_no_alert(
 
 
 def test_a_crash_counts_no_purchase_twice(awkward_dir, raw, progress, result, side):
-    inbox = Inbox(raw, "seq", count=2)
+    inbox = Inbox(raw, "seq")
     arguments = (inbox.stream, result.location, side.location, progress)
-    for number, table_name in enumerate(["side", "result"]):
+    for number, table_name in enumerate(["side", "running_totals", "result"]):
         inbox.deliver(number)
         with crash_after_writing(table_name):
             spend.keep_daily_totals(*arguments).awaitTermination()
@@ -85,6 +110,62 @@ def test_a_crash_counts_no_purchase_twice(awkward_dir, raw, progress, result, si
     assert_same_rows(side.read().select("seq"), undated)
 
 
+def test_untimely_rows_are_set_aside_once_across_crashes(frame, progress, result, side, tmp_path):
+    feed, known = Feed(frame, tmp_path / "feed"), frame(SCHEMAS["known_merchants"], [("SHOP", None)])
+    arguments = (feed.stream, known, result.location, side.location, progress)
+    on_the_limits = ["2024-03-03T12:00:00Z", "2024-03-05T13:00:00Z"]
+    untimely = ["2024-03-03T11:59:59Z", "2024-03-05T13:00:01Z", "2024-03-05", None]
+    for first_seq, table_name in ((0, "side"), (10, "result")):
+        times = enumerate([*on_the_limits, *untimely], first_seq)
+        feed.send(*[purchase(seq, "C1", time, 0.004) for seq, time in times])
+        with crash_after_writing(table_name):
+            spend.keep_hourly_spend(*arguments).awaitTermination()
+    spend.keep_hourly_spend(*arguments).awaitTermination()
+    hours = [NOON + datetime.timedelta(hours=shift) for shift in (-48, 1)]
+    hourly = result.read().withColumn("spend", money.to_cents("spend"))
+    assert tuples(hourly) == [(hour, "SHOP", 2, 0.01) for hour in hours]
+    assert tuples(side.read().select("seq")) == [(seq,) for seq in (2, 3, 4, 5, 12, 13, 14, 15)]
+
+
+def test_a_late_row_merges_two_sessions_across_a_crash(frame, progress, result, tmp_path):
+    feed = Feed(frame, tmp_path / "feed")
+    for first_seq, times in ((0, ["08:00", "09:00", "11:00"]), (10, ["08:30", "11:00"])):
+        feed.send(*[purchase(n, "C1", f"05/03/2024 {t}") for n, t in enumerate(times, first_seq)])
+        with crash_after_writing("result"):
+            spend.keep_sessions(feed.stream, result.location, progress).awaitTermination()
+    result.compact()
+    spend.keep_sessions(feed.stream, result.location, progress).awaitTermination()
+    sessions = [(start.hour, end.hour, count) for _, start, end, count, _ in tuples(result.read())]
+    assert sessions == [(8, 9, 3), (11, 11, 2)]
+
+
+@pytest.mark.parametrize(
+    ("job", "rows_written"),
+    # Beside results, the counts hold the seen id, the running total or the session's old span.
+    [("served", 1), ("totals", 3), ("alerts", 3), ("sessions", 3), ("lookups", 2)],
+)
+def test_an_increment_writes_what_it_changes_and_none_of_its_history(
+    frame, tmp_path, job, rows_written
+):
+    feed, asking = Feed(frame, tmp_path / "raw"), Feed(frame, tmp_path / "asked", "lookup_requests")
+    work = tmp_path / "work"
+    tables, progress = (f"{work}/result", f"{work}/side"), Progress(f"{work}/checkpoint")
+    start = {
+        "served": lambda: loading.serve_rows(feed.stream, *tables, progress),
+        "totals": lambda: spend.keep_daily_totals(feed.stream, *tables, progress),
+        "alerts": lambda: spend.raise_limit_alerts(feed.stream, *tables, progress),
+        "sessions": lambda: spend.keep_sessions(feed.stream, tables[0], progress),
+        "lookups": lambda: lookups.answer_lookups(asking.stream, feed.stream, *tables, progress),
+    }[job]
+    feed.send(*[purchase(seq, f"C{seq}", "2024-03-05T08:00:00Z") for seq in range(500)])
+    asking.send(*[(seq, NOON, f"T{seq}") for seq in range(501)])
+    start().awaitTermination()
+    before = rows_on_disk(work)
+    feed.send(purchase(500, "C7", "2024-03-05T08:10:00Z"))
+    start().awaitTermination()
+    assert rows_on_disk(work) - before == rows_written
+
+
 def test_window_state_catches_up_with_its_table_after_a_crash(awkward_dir, raw, progress, result):
     inbox = Inbox(raw, "seq", count=2)
     inbox.deliver(1)
@@ -96,9 +177,8 @@ def test_window_state_catches_up_with_its_table_after_a_crash(awkward_dir, raw,
 
 
 def test_large_and_small_increments_are_checked_against_a_long_history(
-    awkward_dir, raw, progress, result, monkeypatch
+    awkward_dir, raw, progress, result
 ):
-    monkeypatch.setattr("tillroll.streaming.increments.SHORT_HISTORY_IDS", 0)
     inbox = Inbox(raw, "seq", count=40)
     for numbers in (range(20), range(20, 39), [39]):
         for number in numbers:
@@ -116,7 +196,8 @@ def test_rows_sent_twice_are_served_and_quarantined_once(
         stream = spark.readStream.schema(raw.schema).parquet(watched)
         job = loading.serve_rows(stream, result.location, side.location, progress, initial_rows)
         job.awaitTermination()
-    assert_same_rows(result.read(), run_sql(awkward_dir, duckdb_sql.TRANSACTIONS_WITH_SOURCE_SEQ))
+    expected = run_sql(awkward_dir, duckdb_sql.TRANSACTIONS_WITH_SOURCE_SEQ)
+    assert_same_rows(result.read(with_notes=True), expected)
     keyless = raw.where("transaction_id IS NULL")
     assert tuples(side.read().select("source_seq")) == tuples(keyless.select("seq"))
 
@@ -137,17 +218,21 @@ def test_either_stream_may_run_ahead_of_the_other(
     assert_same_rows(result.read().select(*expected.column_names), expected)
 
 
-def test_streamed_files_feed_streamed_totals(spark, awkward_dir, tmp_path):
-    warehouse, folder = Warehouse(str(tmp_path)), f"{tmp_path}/landing"
+def test_streamed_files_keep_the_serving_tables_current(spark, awkward_dir, tmp_path):
+    warehouse, folder = Warehouse(str(tmp_path), "streamed"), f"{tmp_path}/landing"
+    set_up_serving(spark, warehouse)
     lines = load(spark, awkward_dir, "landing_lines")
     # The second delivery holds only a header.
     for files in ("file_id < 0", "file_id = 0", "file_id > 0"):
+        assert warehouse.served_totals in merge_increments(spark, warehouse)
         restore_files(lines.where(files), folder)
         start_stream(spark, "bronze", folder, warehouse).awaitTermination()
         start_stream(spark, "totals", warehouse.derived("bronze"), warehouse).awaitTermination()
-    expected = f"FROM {daily_totals(RECORDS)} WHERE transaction_date IS NOT NULL"
-    totals = Table(spark, warehouse.derived("totals")).read()
-    assert_same_rows(totals.select(*TOTALS_COLUMNS), run_sql(awkward_dir, expected))
+    start_stream(spark, "transactions", warehouse.derived("bronze"), warehouse).awaitTermination()
+    totals = f"FROM {daily_totals(RECORDS)} WHERE transaction_date IS NOT NULL"
+    assert_same_rows(spark.table("streamed.daily_customer_totals"), run_sql(awkward_dir, totals))
+    rows = f"SELECT {FIELDS} FROM {one_per_id(RECORDS, 'seq DESC')} WHERE transaction_id NOTNULL"
+    assert_same_rows(spark.table("streamed.customer_transactions"), run_sql(awkward_dir, rows))
 
 
 def test_a_file_is_loaded_once_even_if_its_increment_is_repeated(spark, progress, tmp_path):

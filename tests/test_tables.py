@@ -7,9 +7,10 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from tests.compare import tuples
-from tillroll.sources import scratch
-from tillroll.sources.tables import Layout, SchemaMismatchError, Stamp, Table
+from tests.compare import final_plan, rows_on_disk, tuples
+from tillroll.operators.components import connected_components
+from tillroll.sources import catalog, files, scratch
+from tillroll.sources.tables import Layout, SchemaMismatchError, Table
 
 PAIRS = "key string, value bigint"
 
@@ -21,6 +22,14 @@ def table(spark, frame, tmp_path) -> Table:
     return stored
 
 
+@pytest.fixture
+def keyed(spark, frame, tmp_path) -> Table:
+    layout = Layout(["key"], split_by="left(key, 1)", notes={"origin": "string"})
+    stored = Table(spark, f"{tmp_path}/keyed table", layout)
+    stored.append(frame(PAIRS, [("a1", 1), ("a2", 2), ("b1", 3), (None, 4)]))
+    return stored
+
+
 def test_append_adds_and_replace_replaces(table, frame):
     more = frame(PAIRS, [("a", 1)])
     assert (table.append(more), table.count()) == (1, 4)
@@ -42,40 +51,55 @@ def test_a_failed_write_leaves_the_earlier_rows(table):
     assert tuples(table.read()) == before
 
 
-def test_a_stamped_write_takes_effect_once(table, frame):
-    stamps = [Stamp("feed", 0), Stamp("feed", 0), Stamp("other feed", 0), Stamp("feed", 1)]
-    assert [table.append(frame(PAIRS, [("c", 4)]), stamp) for stamp in stamps] == [1, 0, 1, 1]
+def test_a_write_with_a_token_takes_effect_once_even_after_compaction(table, frame):
+    row, tokens = frame(PAIRS, [("c", 4)]), ["feed.0", "feed.0", "other.0", "feed.0", "feed.1"]
+    assert [table.append(row, token) for token in tokens] == [1, 0, 1, 0, 1]
+    assert (table.compact(), table.append(row, "feed.1")) == (6, 0)
 
 
-def test_a_rewrite_touches_only_its_partitions(table, frame):
-    earlier, files_of_b = table.read(), table.read(["b"]).inputFiles()
-    touched = table.partitions_of(frame(PAIRS, [("a", 0), (None, 0)]))
-    table.rewrite(touched, lambda rows: rows.withColumn("value", F.col("value") * 10))
-    assert tuples(table.read()) == [(None, 30), ("a", 10), ("b", 2)]
-    assert table.count() == 3
-    assert table.read(["b"]).inputFiles() == files_of_b
-    assert tuples(earlier) == [(None, 3), ("a", 1), ("b", 2)]
+@pytest.mark.parametrize("moves", [0, 1, 2, 3])
+def test_a_replacement_that_stops_between_its_moves_is_whole_or_absent(spark, table, frame, moves):
+    table.append(frame(PAIRS, [("c", 4)]))
+    expected = [("z", 9)] if moves else tuples(table.read())
+    stopping = mock.Mock(wraps=files.move, side_effect=[*[mock.DEFAULT] * moves, OSError()])
+    with mock.patch.object(files, "move", stopping), pytest.raises(OSError):
+        table.replace(frame(PAIRS, [("z", 9)]))
+    reopened = Table(spark, table.location)
+    assert tuples(reopened.read()) == expected
+    reopened.append(frame(PAIRS, [("zz", 0)]))
+    assert tuples(spark.read.parquet(table.location).select("key", "value")) == [*expected, ("zz", 0)]
 
-    unused = table.unused_folders()
-    assert len(unused) == 2
-    assert not any(folder in file for folder in unused for file in table.read().inputFiles())
 
+def test_an_append_to_a_keyed_table_upserts_and_deletes(spark, keyed, frame):
+    catalog.register(keyed, "keyed_pairs")
+    assert spark.table("keyed_pairs").count() == 4
+    changes = frame(f"{PAIRS}, origin string", [("a1", None, "feed"), ("c1", 5, "feed")])
+    keyed.append(changes, removed=frame("key string", [("b1",)]))
+    assert rows_on_disk(keyed.location) == 4 + 3
 
-def test_plain_parquet_files_are_adopted_and_left_as_they_are(spark, frame, tmp_path):
-    location = f"{tmp_path}/plain"
-    frame(PAIRS, [("a", 1)]).write.parquet(location)
-    Table(spark, location).append(frame(PAIRS, [("b", 2)]))
-    assert tuples(Table(spark, location).read()) == [("a", 1), ("b", 2)]
-    assert tuples(spark.read.parquet(location)) == [("a", 1)]
+    reopened, current = Table(spark, keyed.location), [(None, 4), ("a1", None), ("a2", 2), ("c1", 5)]
+    assert tuples(reopened.read()) == tuples(spark.table("keyed_pairs")) == current
+    assert tuples(reopened.look_up(frame("key string", [("a1",), ("b1",)]))) == [("a1", None, "feed")]
+    assert reopened.compact() == 4
+    assert tuples(spark.read.parquet(keyed.location).select("key", "value")) == current
+    assert "Exchange" not in final_plan(reopened.read())
+    assert catalog.properties(spark, "keyed_pairs")["partition_key"] == "key"
 
 
-def test_a_clone_shares_files_but_not_later_changes(spark, table, frame, tmp_path):
-    clone = Table(spark, f"{tmp_path}/clone").clone_from(table.location)
-    assert set(clone.read().inputFiles()) == set(table.read().inputFiles())
-    table.replace(frame(PAIRS, []))
-    assert len(tuples(clone.read())) == 3
-    with pytest.raises(FileExistsError):
-        clone.clone_from(table.location)
+def test_a_rewrite_touches_only_its_partitions(keyed, frame):
+    files_of_b = keyed.read(["b"]).inputFiles()
+    touched = keyed.partitions_of(frame(PAIRS, [("a", 0), (None, 0)]))
+    keyed.rewrite(touched, lambda rows: rows.where("value > 1").withColumn("value", -F.col("value")))
+    assert tuples(keyed.read()) == [(None, -4), ("a2", -2), ("b1", 3)]
+    assert keyed.read(["b"]).inputFiles() == files_of_b
+    assert rows_on_disk(f"{keyed.location}/_replaced") == 3
+
+
+def test_plain_parquet_files_are_adopted(spark, frame, tmp_path):
+    location = f"{tmp_path}/plain"
+    frame(PAIRS, [("a", 1)]).write.parquet(location, partitionBy="key")
+    Table(spark, location).append(frame(PAIRS, [("b", 2)]))
+    assert tuples(spark.read.parquet(location).select("key", "value")) == [("a", 1), ("b", 2)]
 
 
 def test_a_table_sees_what_another_handle_has_written(spark, table, frame):
@@ -96,6 +120,15 @@ def test_staged_rows_lie_in_the_shared_folder_for_the_length_of_a_block(spark, f
     assert not file.exists()
 
 
+def test_a_loop_leaves_only_its_result_until_that_is_released(spark, frame):
+    shared = Path(spark.conf.get(scratch.CHECKPOINT_SETTING))
+    before = set(shared.iterdir())
+    components = connected_components(frame("a int, b int", [(n, n + 1) for n in range(12)]))
+    assert len(set(shared.iterdir()) - before) == 1
+    scratch.release(components)
+    assert set(shared.iterdir()) == before
+
+
 def test_a_cluster_must_name_its_shared_folder():
     session = mock.Mock()
     session.conf.get.return_value = session.sparkContext.getCheckpointDir.return_value = None

@@ -12,14 +12,29 @@ from pyspark.sql import DataFrame, SparkSession
 from tillroll.catalog import QUERIES
 from tillroll.plans import bronze, etl, lookups, maintenance, serving, silver
 from tillroll.plans.reports import StageReport
-from tillroll.plans.warehouse import Warehouse, snapshot
+from tillroll.plans.warehouse import Warehouse, export
 from tillroll.session import small_files, start_session
-from tillroll.sources.connectors import open_lake
-from tillroll.streaming.jobs import STREAMS, start_stream
+from tillroll.sources.connectors import DELTA, DELTA_SETTINGS, read_table
+from tillroll.streaming.jobs import STREAMS, merge_increments, start_stream
 from tillroll.synthetic import generator
 
+
+def _instant(text: str) -> datetime.datetime:
+    moment = datetime.datetime.fromisoformat(text)
+    return moment.replace(tzinfo=moment.tzinfo or datetime.timezone.utc)
+
+
+def _now() -> datetime.datetime:
+    return datetime.datetime.now(datetime.timezone.utc)
+
+
 _LOG_FORMAT = "%(asctime)s %(levelname)s %(name)s: %(message)s"
-_PARSERS = {str: str, int: int, datetime.date: datetime.date.fromisoformat}
+_PARSERS = {
+    str: str,
+    int: int,
+    datetime.date: datetime.date.fromisoformat,
+    datetime.datetime: _instant,
+}
 _CHOICES = {"query": QUERIES, "stream": STREAMS}
 
 
@@ -36,10 +51,15 @@ def _generate(
     batches: int = 5,
     batch_size: int = generator.BATCH_SIZE,
     seed: int = 0,
+    landed_at: datetime.datetime | None = None,
+    merchants: str = ",".join(generator.MERCHANTS),
 ) -> DataFrame:
-    """Add CSV files of deliberately dirty transactions of the last day to a landing folder."""
-    listed = generator.new_batches(spark, batches, datetime.datetime.now(datetime.timezone.utc))
-    delivery = generator.land_batches(listed, landing_folder, seed, batch_size)
+    """Add CSV files of a day's deliberately dirty transactions to a landing folder.
+
+    The day ends at --landed-at, by default now. The same seed and time give the same rows.
+    """
+    listed, names = generator.new_batches(spark, batches, landed_at or _now()), merchants.split(",")
+    delivery = generator.land_batches(listed, landing_folder, seed, batch_size, names)
     return generator.records_per_file(spark, delivery)
 
 
@@ -51,30 +71,54 @@ def _run(
     delta: bool = False,
     cassandra: bool = False,
     retry_seconds: int = 0,
+    generate: int = 0,
+    batch_size: int = generator.BATCH_SIZE,
+    seed: int = 0,
+    landed_at: datetime.datetime | None = None,
 ) -> list[StageReport]:
-    """Run the four batch jobs from a landing folder into a warehouse, or resume a stopped run."""
+    """Run the four batch jobs from a landing folder into a warehouse, or resume a stopped run.
+
+    With --generate N the run first adds so many batches of dirty transactions to the folder.
+    """
     warehouse = Warehouse(root, namespace, delta, cassandra)
-    return etl.run_etl(spark, landing_folder, warehouse, retry_seconds)
+    batches = generator.new_batches(spark, generate, landed_at or _now())
+    generation = etl.Generation(batches, seed, batch_size) if generate else None
+    return etl.run_etl(spark, landing_folder, warehouse, retry_seconds, generation)
 
 
 def _stream(
-    spark: SparkSession, stream: str, source: str, root: str, every: str | None = None
+    spark: SparkSession,
+    stream: str,
+    source: str,
+    root: str,
+    namespace: str = Warehouse.namespace,
+    every: str | None = None,
 ) -> None:
     """Run a stream until it has caught up, or for good with --every '5 minutes'."""
     with small_files(spark):
-        start_stream(spark, stream, source, Warehouse(root), every).awaitTermination()
+        start_stream(spark, stream, source, Warehouse(root, namespace), every).awaitTermination()
 
 
 def _read(spark: SparkSession, table: str) -> DataFrame:
     """Read a stored table; with --output this exports it as plain Parquet files."""
-    return open_lake(spark, table).read()
+    return read_table(spark, table)
+
 
+def _merge_increments(spark: SparkSession, root: str, namespace: str = Warehouse.namespace) -> dict:
+    """Fold the increments of a warehouse's keyed tables together, while its streams are stopped."""
+    return merge_increments(spark, Warehouse(root, namespace))
 
-def _snapshot(
-    spark: SparkSession, root: str, data_dir: str, namespace: str = Warehouse.namespace
+
+def _export(
+    spark: SparkSession,
+    root: str,
+    data_dir: str,
+    namespace: str = Warehouse.namespace,
+    delta: bool = False,
+    cassandra: bool = False,
 ) -> None:
-    """Make a warehouse's tables as they stand available in a data folder, without copying them."""
-    snapshot(spark, Warehouse(root, namespace), data_dir)
+    """Copy a warehouse's four tables to a new data folder, for the ready-made queries."""
+    export(spark, Warehouse(root, namespace, delta, cassandra), data_dir)
 
 
 def _query(spark: SparkSession, query: str, data_dir: str) -> DataFrame:
@@ -102,10 +146,11 @@ COMMANDS: dict[str, Callable] = {
     "compact": maintenance.compact_totals,
     "archive": maintenance.archive_totals,
     "stream": _stream,
+    "merge-increments": _merge_increments,
     "lookup": lookups.find_transaction,
     "history": lookups.find_totals,
     "read": _read,
-    "snapshot": _snapshot,
+    "export": _export,
     "query": _query,
     "queries": _list_queries,
 }
@@ -158,6 +203,12 @@ def _report(result: object, output: str | None, shown_rows: int) -> None:
         print(result)
 
 
+def _session_settings(arguments: dict, given: Sequence[str]) -> dict[str, str]:
+    names_delta = any(str(value).startswith(DELTA) for value in arguments.values())
+    needed = DELTA_SETTINGS if names_delta or arguments.get("delta") else {}
+    return needed | dict(item.split("=", 1) for item in given)
+
+
 def main(argv: Sequence[str] | None = None) -> None:
     """Run one command. Any failure propagates, so that the process ends with an error."""
     arguments = vars(_parser().parse_args(argv))
@@ -166,5 +217,5 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.getLogger("tillroll").setLevel(logging.INFO)
     function = COMMANDS[command]
     if "spark" in inspect.signature(function).parameters:
-        arguments["spark"] = start_session(dict(item.split("=", 1) for item in conf or []))
+        arguments["spark"] = start_session(_session_settings(arguments, conf or []))
     _report(function(**arguments), output, show)

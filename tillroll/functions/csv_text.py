@@ -1,9 +1,9 @@
-"""Reading one line of a landing file."""
+"""Reading and writing one line of a landing file."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tillroll.functions.columns import ColumnLike, as_column
+from tillroll.functions.columns import ColumnLike, any_of, as_column
 from tillroll.schemas import TRANSACTION_COLUMNS
 
 # RFC 4180 quoting, with white space kept on both sides of a field.
@@ -21,6 +21,30 @@ _WITH_EXTRA_FIELDS = rf'(?s)^((?:(?:"[^"]*+")*+[^,]*+,){{{len(TRANSACTION_COLUMN
 # Spark's CSV parser fails the job on a line with more fields than this.
 _MOST_FIELDS = 20_000
 
+# How a field holds a line break without ending its line: behind the data link escape character.
+_ESCAPE = "\x10"
+_ESCAPED = {_ESCAPE: f"{_ESCAPE}e", "\n": f"{_ESCAPE}n", "\r": f"{_ESCAPE}r"}
+
+
+def needs_escaping(text: ColumnLike) -> Column:
+    """Whether :func:`on_one_line` changes a text."""
+    return any_of(as_column(text).contains(character) for character in _ESCAPED)
+
+
+def on_one_line(text: ColumnLike) -> Column:
+    """A text with its line breaks escaped, as :func:`typed_fields` reads them back."""
+    text = as_column(text)
+    for character, escaped in _ESCAPED.items():
+        text = F.replace(text, F.lit(character), F.lit(escaped))
+    return text
+
+
+def _unescaped(text: Column) -> Column:
+    restored = text
+    for character, escaped in reversed(_ESCAPED.items()):
+        restored = F.replace(restored, F.lit(escaped), F.lit(character))
+    return F.when(text.contains(_ESCAPE), restored).otherwise(text)
+
 
 def is_blank(line: ColumnLike) -> Column:
     """The line is empty or only ASCII white space."""
@@ -60,6 +84,7 @@ def parse_amount(text: Column) -> Column:
 
 def typed_fields(fields: ColumnLike) -> list[Column]:
     """The five transaction columns from the result of :func:`split_fields`."""
-    values = {name: as_column(fields)[name] for name in TRANSACTION_COLUMNS}
-    values["amount"] = parse_amount(values["amount"])
-    return [value.alias(name) for name, value in values.items()]
+    return [
+        (parse_amount if name == "amount" else _unescaped)(as_column(fields)[name]).alias(name)
+        for name in TRANSACTION_COLUMNS
+    ]

@@ -1,6 +1,7 @@
 """What the batch jobs leave in their tables, as DuckDB SQL."""
 
 from tillroll.functions.duckdb_sql import (
+    DAY,
     FIELDS,
     NEWEST_FIRST,
     NEWEST_SILVER,
@@ -171,3 +172,29 @@ UNION ALL
 SELECT 'archive', customer_id, date_trunc('month', transaction_date)::DATE, count(*),
     {total("CASE WHEN isfinite(daily_total) THEN daily_total END")}
 FROM served_totals WHERE transaction_date < '2024-02-01' GROUP BY ALL"""
+
+TRACED_PURCHASES = f"""
+WITH totals AS (FROM {daily_totals("bronze_transactions")} WHERE transaction_date IS NOT NULL),
+answers AS (
+    SELECT DISTINCT request_id, seq IS NOT NULL AS found, customer_id, amount, {DAY} AS purchase_day
+    FROM lookup_requests
+    LEFT JOIN {one_per_id("bronze_transactions", "seq DESC")} AS served USING (transaction_id))
+SELECT answers.*,
+    max(daily_total) FILTER (transaction_date = purchase_day) AS daily_total,
+    max(transaction_date) FILTER (transaction_date < purchase_day) AS previous_day,
+    max_by(daily_total, transaction_date) FILTER (transaction_date < purchase_day) AS previous_total
+FROM answers LEFT JOIN totals ON answers.customer_id = totals.customer_id
+GROUP BY 1, 2, 3, 4, 5"""
+
+_NOT_RETRACTED = """(FROM bronze_transactions
+    WHERE make_timestamp(epoch_us(landed_at))::DATE <> DATE '2024-03-01')"""
+TOTALS_CHANGED_BY_RETRACTION = f"""
+WITH counting AS (
+    SELECT seq, customer_id, day, amount, bool_or(is_old) AS was, bool_or(NOT is_old) AS stays
+    FROM (SELECT *, true AS is_old FROM {clean("bronze_transactions")}
+        UNION ALL SELECT *, false FROM {clean(_NOT_RETRACTED)})
+    WHERE day IS NOT NULL GROUP BY 1, 2, 3, 4)
+SELECT customer_id, day AS transaction_date,
+    count(*) FILTER (NOT stays) AS removed_rows, count(*) FILTER (NOT was) AS promoted_rows,
+    {total("amount", "FILTER (was)")} AS old_total, {total("amount", "FILTER (stays)")} AS new_total
+FROM counting GROUP BY 1, 2 HAVING removed_rows + promoted_rows > 0"""

@@ -1,18 +1,22 @@
 """One whole run: landing files to bronze, to the served raw rows, to silver, to served totals."""
 
+import datetime
 import logging
 import time
 from collections.abc import Callable, Mapping
 from functools import partial
+from typing import NamedTuple
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.plans.bronze import rebuild_bronze
 from tillroll.plans.reports import StageReport
 from tillroll.plans.serving import serve_totals, serve_transactions, set_up_serving
-from tillroll.plans.silver import append_daily_totals
+from tillroll.plans.silver import SILVER_LAYOUT, append_daily_totals, latest_run
 from tillroll.plans.warehouse import SERVED_TOTALS, SERVED_TRANSACTIONS, Warehouse
-from tillroll.sources import files
+from tillroll.sources import deliveries, files
+from tillroll.sources.connectors import open_lake
+from tillroll.synthetic.generator import BATCH_SIZE, land_batches
 
 logger = logging.getLogger(__name__)
 
@@ -21,20 +25,37 @@ Stage = Callable[[], StageReport]
 _LAST_STAGE = "serve_totals"
 
 
+class Generation(NamedTuple):
+    """Batches, each a ``file_id`` and its ``landed_at``, that a run generates before it loads."""
+
+    batches: DataFrame
+    seed: int
+    batch_size: int = BATCH_SIZE
+
+
 class Journal:
-    """The finished stages of one run, each recorded as a file that holds its report."""
+    """When one run started, and its finished stages, each as a file that holds its report."""
 
     def __init__(self, spark: SparkSession, warehouse: Warehouse, run_id: int):
         self.run_id = run_id
         self._spark = spark
         self._folder = f"{warehouse.journals}/{run_id}"
+        start = f"{self._folder}/start.json"
+        if not files.exists(spark, start):
+            now = datetime.datetime.now(datetime.timezone.utc)
+            files.publish_json(spark, start, {"at": now.isoformat()})
+        self.started_at = datetime.datetime.fromisoformat(files.read_json(spark, start)["at"])
 
     @classmethod
     def current(cls, spark: SparkSession, warehouse: Warehouse) -> "Journal":
-        """The journal of the latest run if that is unfinished, else of a new run."""
-        latest = max(map(int, files.names_in(spark, warehouse.journals)), default=1)
-        journal = cls(spark, warehouse, latest)
-        return cls(spark, warehouse, latest + 1) if journal.report(_LAST_STAGE) else journal
+        """The journal of the latest run if that is unfinished, else of a new run.
+
+        Other jobs append to silver too, so a new run's number follows theirs as well.
+        """
+        latest = max(map(int, files.names_in(spark, warehouse.journals)), default=0)
+        if not latest or cls(spark, warehouse, latest).report(_LAST_STAGE):
+            latest = max(latest, latest_run(open_lake(spark, warehouse.silver, SILVER_LAYOUT))) + 1
+        return cls(spark, warehouse, latest)
 
     def report(self, stage: str) -> StageReport | None:
         """The stage's report, if it has finished."""
@@ -48,12 +69,29 @@ class Journal:
         files.publish_json(self._spark, f"{self._folder}/{stage}.json", report._asdict())
 
 
+def _generate(generation: Generation, landing_folder: str, name: str) -> StageReport:
+    batches, seed, batch_size = generation
+    delivery = deliveries.delivery_folder(landing_folder, name)
+    if not files.exists(batches.sparkSession, delivery):
+        land_batches(batches, landing_folder, seed, batch_size, name=name)
+    records = deliveries.read_batches(batches.sparkSession, delivery).count()
+    return StageReport("generate", 0, records, 0, records).logged()
+
+
 def etl_stages(
-    spark: SparkSession, landing_folder: str, warehouse: Warehouse, run_id: int
+    spark: SparkSession,
+    landing_folder: str,
+    warehouse: Warehouse,
+    run_id: int,
+    generation: Generation | None = None,
 ) -> dict[str, Stage]:
-    """The four jobs of a run, in order. Each may be repeated without harm."""
+    """The jobs of a run, in order. Each may be repeated without harm."""
     bronze, silver, quarantine = warehouse.bronze, warehouse.silver, warehouse.quarantine
-    return {
+    started_at, stages = Journal(spark, warehouse, run_id).started_at, {}
+    if generation:
+        name = f"{started_at:%Y%m%d%H%M%S%f}"
+        stages["generate"] = partial(_generate, generation, landing_folder, name)
+    return stages | {
         "bronze": partial(rebuild_bronze, spark, landing_folder, bronze, run_id),
         "serve_transactions": partial(
             serve_transactions,
@@ -62,7 +100,7 @@ def etl_stages(
             warehouse.served_transactions,
             quarantine(SERVED_TRANSACTIONS),
         ),
-        "silver": partial(append_daily_totals, spark, bronze, silver, run_id),
+        "silver": partial(append_daily_totals, spark, bronze, silver, run_id, started_at),
         _LAST_STAGE: partial(
             serve_totals, spark, silver, warehouse.served_totals, quarantine(SERVED_TOTALS), run_id
         ),
@@ -95,14 +133,19 @@ def run_stages(
 
 
 def run_etl(
-    spark: SparkSession, landing_folder: str, warehouse: Warehouse, retry_seconds: int = 0
+    spark: SparkSession,
+    landing_folder: str,
+    warehouse: Warehouse,
+    retry_seconds: int = 0,
+    generation: Generation | None = None,
 ) -> list[StageReport]:
     """Start a new run, or resume the latest one if it stopped midway.
 
-    Returns the row counts of all four stages.
+    The stores' connectors are checked before anything is written. Returns every stage's row counts.
     """
+    warehouse.check_connectors(spark)
     if not warehouse.uses_cassandra:
         set_up_serving(spark, warehouse)
     journal = Journal.current(spark, warehouse)
-    stages = etl_stages(spark, landing_folder, warehouse, journal.run_id)
+    stages = etl_stages(spark, landing_folder, warehouse, journal.run_id, generation)
     return run_stages(stages, journal, retry_seconds)

@@ -6,11 +6,13 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions import money
+from tillroll.functions.dates import purchase_day
 from tillroll.functions.rules import has_customer, is_finite
 from tillroll.operators.joins import join_lookup
 from tillroll.plans.serving import NEWEST_TOTAL
 from tillroll.schemas import PURCHASE_COLUMNS, TOTALS_KEY, TRANSACTION_KEY
 from tillroll.session import literal_rows
+from tillroll.sources.connectors import CASSANDRA, read_table
 from tillroll.sources.tables import Table
 
 
@@ -19,9 +21,12 @@ def find_transaction(spark: SparkSession, served: str, transaction_id: str) -> D
 
     Only the month of its issue is opened. Files are sorted by id, so most pages are skipped.
     """
+    is_wanted = F.col("transaction_id") == transaction_id
+    if served.startswith(CASSANDRA):
+        return read_table(spark, served).where(is_wanted)
     table = Table(spark, served)
     month = table.partitions_of(literal_rows(spark, [[transaction_id]], "transaction_id string"))
-    return table.read(month).where(F.col("transaction_id") == transaction_id)
+    return table.read(month).where(is_wanted)
 
 
 def find_totals(
@@ -34,8 +39,7 @@ def find_totals(
     """Fetch one customer's served totals, newest first, within an inclusive range of days."""
     day = F.col("transaction_date")
     return (
-        Table(spark, served)
-        .read()
+        read_table(spark, served)
         .where(F.col("customer_id") == customer_id)
         .where(day.between(first_day or day, last_day or day))
         .orderBy(day.desc())
@@ -54,21 +58,40 @@ def _is_requested(day: Column) -> Column:
     return day.between(F.coalesce("from_date", day), F.coalesce("until_date", day))
 
 
-def look_up_history(requests: DataFrame, totals: DataFrame) -> DataFrame:
-    """Each request's totals, newest first, within its dates and cut to its ``max_rows``.
+def _series(totals: DataFrame) -> DataFrame:
+    """Each customer's ``days`` in one row, newest first. The calendar bounds their number.
 
-    A customer has at most one total per calendar day, so their series is packed into one row.
-    Every request then meets one row, and nothing is sorted or shuffled after the join.
+    A request then meets one row, and nothing is sorted or shuffled after the join.
     """
     days = F.collect_list(F.struct("transaction_date", "daily_total"))
-    series = totals.groupBy("customer_id").agg(F.sort_array(days, asc=False).alias("days"))
+    return totals.groupBy("customer_id").agg(F.sort_array(days, asc=False).alias("days"))
+
+
+def trace_purchases(requests: DataFrame, served: DataFrame, totals: DataFrame) -> DataFrame:
+    """Each request's served row, with its customer's total that day and their last one before."""
+    day = F.col("purchase_day")
+    same = F.get(F.filter("days", lambda total: total["transaction_date"] == day), 0)
+    previous = F.get(F.filter("days", lambda total: total["transaction_date"] < day), 0)
+    columns = ["request_id", "found", "customer_id", "amount"]
+    found = look_up_transactions(requests, served)
+    dated = found.select(*columns, purchase_day().alias("purchase_day"))
+    return join_lookup(dated, _series(totals), ["customer_id"], "left").select(
+        *dated.columns,
+        same["daily_total"].alias("daily_total"),
+        previous["transaction_date"].alias("previous_day"),
+        previous["daily_total"].alias("previous_total"),
+    )
+
+
+def look_up_history(requests: DataFrame, totals: DataFrame) -> DataFrame:
+    """Each request's totals, newest first, within its dates and cut to its ``max_rows``."""
     asked = requests.drop("requested_at").distinct()
 
     in_range = F.filter("days", lambda day: _is_requested(day["transaction_date"]))
     wanted = F.greatest(F.coalesce("max_rows", F.size("days")), F.lit(0))
     kept = F.slice(in_range, 1, F.least(wanted, F.size("days")))
     return (
-        join_lookup(asked, series, ["customer_id"])
+        join_lookup(asked, _series(totals), ["customer_id"])
         .select("request_id", "customer_id", F.posexplode(kept).alias("index", "day"))
         .select("request_id", (F.col("index") + 1).alias("row_no"), "customer_id", "day.*")
     )

@@ -9,14 +9,15 @@ from tillroll.functions import money
 from tillroll.functions.rules import is_finite
 from tillroll.operators.cleaning import clean_with_day, sum_by_customer_day
 from tillroll.operators.upsert import replace_rows
-from tillroll.plans.serving import TOTALS_LAYOUT, totals_table
+from tillroll.plans.serving import NEWEST_TOTAL, TOTALS_LAYOUT, totals_table
+from tillroll.plans.silver import SILVER_LAYOUT
 from tillroll.schemas import TOTALS_COLUMNS, TOTALS_KEY
 from tillroll.sources.connectors import open_lake
+from tillroll.sources.scratch import staged
 from tillroll.sources.tables import Layout, Table
 
 CLUSTERED_LAYOUT = Layout(TOTALS_LAYOUT.partition_key, TOTALS_LAYOUT.newest_first)
-COMPACTED_LAYOUT = Layout(split_by="transaction_date")
-ARCHIVE_LAYOUT = Layout(split_by="month_start")
+ARCHIVE_LAYOUT = Layout(["customer_id", "month_start"], split_by="month_start")
 
 
 def cluster_totals(spark: SparkSession, totals: str, clustered: str) -> DataFrame:
@@ -34,28 +35,27 @@ def cluster_totals(spark: SparkSession, totals: str, clustered: str) -> DataFram
     return stored.select(*TOTALS_COLUMNS, row_no.alias("row_no"), "file_name", "file_position")
 
 
-def _one_per_run(silver: DataFrame) -> DataFrame:
-    """Each key's total in each run. Of a retried run's several ``copies`` the greatest counts."""
-    return silver.groupBy(*TOTALS_KEY, "run_id").agg(
-        F.max("daily_total").alias("daily_total"), F.count("*").alias("copies")
-    )
-
-
-def compact_totals(spark: SparkSession, silver: str, compacted: str) -> DataFrame:
+def compact_totals(spark: SparkSession, silver: str, compacted: str | None = None) -> DataFrame:
     """Shrink silver to its newest row per customer and day, stored with one partition per day.
 
-    ``merged_rows`` counts the rows that a key had. Serving the result equals serving silver.
+    It is done in place unless ``compacted`` names another table, and runs may append afterwards.
+    ``merged_rows`` counts all the rows that a key has had. Serving the result equals serving silver.
     """
-    per_key = _one_per_run(open_lake(spark, silver).read()).groupBy(*TOTALS_KEY)
-    newest = per_key.agg(
-        F.max_by("daily_total", "run_id").alias("daily_total"),
-        F.max("run_id").alias("run_id"),
-        F.sum("copies").alias("merged_rows"),
+    rows = open_lake(spark, silver, SILVER_LAYOUT).read(with_notes=True)
+    newest = rows.groupBy(*TOTALS_KEY).agg(
+        F.max(F.struct(*NEWEST_TOTAL, "run_at")).alias("newest"),
+        F.sum(F.coalesce("merged_rows", F.lit(1))).alias("merged_rows"),
     )
-    target = Table(spark, compacted, COMPACTED_LAYOUT)
+    merged = newest.select(*TOTALS_KEY, "newest.*", "merged_rows").select(*rows.columns)
+    target = open_lake(spark, compacted or silver, SILVER_LAYOUT)
     # Rebalancing gives few, large files per day and still spreads a heavy day over many tasks.
-    target.replace(newest.hint("rebalance", "transaction_date"))
-    return target.read()
+    target.replace(merged.hint("rebalance", "transaction_date"))
+    return target.read(with_notes=True)
+
+
+def _one_per_run(silver: DataFrame) -> DataFrame:
+    """Each key's total in each run. Of a retried run's several, the greatest counts."""
+    return silver.groupBy(*TOTALS_KEY, "run_id").agg(F.max("daily_total").alias("daily_total"))
 
 
 def total_versions(silver: DataFrame) -> DataFrame:
@@ -96,10 +96,10 @@ def backfill_totals(
         raise ValueError(f"the range {first_day} to {last_day} is reversed")
     in_range = F.col("transaction_date").between(first_day, last_day)
     purchases = clean_with_day(open_lake(spark, bronze).read())
-    recomputed = sum_by_customer_day(purchases.where(in_range))
     target = totals_table(spark, served)
-    touched = target.partitions_of(target.read().where(in_range))
-    target.rewrite(touched, lambda stored: stored.where(~in_range).unionByName(recomputed))
+    with staged(spark, sum_by_customer_day(purchases.where(in_range))) as recomputed:
+        stale = target.read().where(in_range).join(recomputed, TOTALS_KEY, "left_anti")
+        target.append(recomputed, removed=stale)
     return target.read()
 
 

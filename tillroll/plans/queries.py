@@ -5,25 +5,32 @@ warehouse in the session's scratch space, and the result is read back from there
 """
 
 import datetime
+import uuid
+from collections.abc import Mapping
 from contextlib import suppress
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillroll.operators.cleaning import clean_with_day
 from tillroll.operators.joins import join_lookup
 from tillroll.operators.upsert import replace_rows
-from tillroll.plans import bronze, etl, lookups, maintenance, serving, silver
+from tillroll.plans import bronze, etl, lookups, maintenance, retraction, serving, silver
 from tillroll.plans.reports import StageReport, reports_as_rows
 from tillroll.plans.warehouse import SERVED_TOTALS, SERVED_TRANSACTIONS, Warehouse
 from tillroll.schemas import TOTALS_COLUMNS, TOTALS_KEY, TRANSACTION_COLUMNS, TRANSACTION_KEY
 from tillroll.sources import deliveries, landing
+from tillroll.sources.catalog import sql_text
 from tillroll.sources.datasets import load, location, restored_landing_folder
-from tillroll.sources.files import OwnFolder
+from tillroll.sources.files import OwnFolder, absolute
 from tillroll.sources.scratch import materialize, scratch_folder
 from tillroll.sources.tables import Table
 
 BACKFILL_DAYS = (datetime.date(2024, 3, 1), datetime.date(2024, 3, 7))
 ARCHIVE_CUTOFF = datetime.date(2024, 2, 1)
+RETRACTED_DAY = datetime.date(2024, 3, 1)
+GENERATION_SEED = 42
 
 
 class DrillStop(RuntimeError):
@@ -31,7 +38,20 @@ class DrillStop(RuntimeError):
 
 
 def _empty_warehouse(spark: SparkSession) -> Warehouse:
-    return Warehouse(scratch_folder(spark, "warehouse"))
+    return Warehouse(scratch_folder(spark, "warehouse"), in_catalog=False)
+
+
+def _catalogued_warehouse(spark: SparkSession) -> Warehouse:
+    """An empty warehouse with the usual namespace, or with one of its own if that is in use."""
+    warehouse = Warehouse(scratch_folder(spark, "warehouse"))
+    folder = sql_text(absolute(spark, warehouse.serving))
+    try:
+        spark.sql(f"CREATE DATABASE {warehouse.namespace} LOCATION {folder}")
+    except AnalysisException as error:
+        if error.getCondition() != "SCHEMA_ALREADY_EXISTS":
+            raise
+        return Warehouse(warehouse.root, f"{warehouse.namespace}_{uuid.uuid4().hex[:12]}")
+    return warehouse
 
 
 def _serving_warehouse(spark: SparkSession, data_dir: str, *names: str) -> Warehouse:
@@ -39,13 +59,24 @@ def _serving_warehouse(spark: SparkSession, data_dir: str, *names: str) -> Wareh
     warehouse = _empty_warehouse(spark)
     if SERVED_TRANSACTIONS in names:
         table = Table(spark, warehouse.served_transactions, serving.TRANSACTIONS_LAYOUT)
-        table.clone_from(location(data_dir, "served_transactions"))
+        table.append(load(spark, data_dir, "served_transactions"))
     if SERVED_TOTALS in names:
         table = Table(spark, warehouse.served_totals, serving.TOTALS_LAYOUT)
-        table.clone_from(location(data_dir, "served_totals"))
+        table.append(load(spark, data_dir, "served_totals"))
     return warehouse
 
 
+def _stop_after(name: str, stages: Mapping[str, etl.Stage], journal: etl.Journal) -> None:
+    """Run until the worst moment: a stage has done its work, but the journal does not say so."""
+
+    def work_then_stop() -> StageReport:
+        stages[name]()
+        raise DrillStop(f"stopped after {name}")
+
+    with suppress(DrillStop):
+        etl.run_stages({**stages, name: work_then_stop}, journal)
+
+
 def _beside_served_totals(totals: DataFrame, warehouse: Warehouse) -> DataFrame:
     served = Table(totals.sparkSession, warehouse.served_totals).read()
     served = served.withColumnRenamed("daily_total", "served_total")
@@ -54,7 +85,7 @@ def _beside_served_totals(totals: DataFrame, warehouse: Warehouse) -> DataFrame:
 
 def create_serving_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Set up and load both serving tables, repeat the setup, and describe them as stored."""
-    warehouse = _empty_warehouse(spark)
+    warehouse = _catalogued_warehouse(spark)
     tables = serving.set_up_serving(spark, warehouse)
     tables[SERVED_TRANSACTIONS].append(load(spark, data_dir, "served_transactions"))
     tables[SERVED_TOTALS].append(load(spark, data_dir, "served_totals"))
@@ -93,16 +124,15 @@ def upsert_keep_known_fields(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_customer_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer's spend per day, as appended to silver."""
-    warehouse, run_id = _empty_warehouse(spark), 1
-    raw = location(data_dir, "bronze_transactions")
-    silver.append_daily_totals(spark, raw, warehouse.silver, run_id)
-    return serving.read_run(spark, warehouse.silver, run_id).select(*TOTALS_COLUMNS)
+    table = Table(spark, _empty_warehouse(spark).silver)
+    silver.append_daily_totals(spark, location(data_dir, "bronze_transactions"), table.location)
+    return table.read().select(*TOTALS_COLUMNS)
 
 
 def silver_append(spark: SparkSession, data_dir: str) -> DataFrame:
     """Silver with all its earlier rows, after the raw table's totals were added as the next run."""
     table = Table(spark, _empty_warehouse(spark).silver, silver.SILVER_LAYOUT)
-    table.clone_from(location(data_dir, "silver_totals"))
+    table.append(load(spark, data_dir, "silver_totals"))
     silver.append_daily_totals(spark, location(data_dir, "bronze_transactions"), table.location)
     return table.read().drop("run_at")
 
@@ -173,20 +203,10 @@ def etl_rerun_with_new_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def etl_restart_after_failure(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Silver beside the served totals after a restart drill.
-
-    The run stops at the worst moment: silver has its new totals, but the journal does not say so.
-    """
+    """Silver beside the served totals after a run that stopped once it had appended to silver."""
     warehouse, folder = _empty_warehouse(spark), restored_landing_folder(spark, data_dir)
     journal = etl.Journal.current(spark, warehouse)
-    stages = etl.etl_stages(spark, folder, warehouse, journal.run_id)
-
-    def append_then_stop() -> StageReport:
-        stages["silver"]()
-        raise DrillStop("stopped after the append to silver")
-
-    with suppress(DrillStop):
-        etl.run_stages(stages | {"silver": append_then_stop}, journal)
+    _stop_after("silver", etl.etl_stages(spark, folder, warehouse, journal.run_id), journal)
     etl.run_etl(spark, folder, warehouse)
 
     per_key = Table(spark, warehouse.silver).read().groupBy(*TOTALS_KEY)
@@ -196,10 +216,62 @@ def etl_restart_after_failure(spark: SparkSession, data_dir: str) -> DataFrame:
     return _beside_served_totals(totals, warehouse)
 
 
+def etl_generate_to_serving(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each generated row beside what is served for it, after a run that stopped once midway."""
+    warehouse, folder = _empty_warehouse(spark), scratch_folder(spark, "landing")
+    generation = etl.Generation(load(spark, data_dir, "landing_files"), GENERATION_SEED)
+    journal = etl.Journal.current(spark, warehouse)
+    stages = etl.etl_stages(spark, folder, warehouse, journal.run_id, generation)
+    _stop_after("generate", stages, journal)
+    etl.run_etl(spark, folder, warehouse, generation=generation)
+
+    raw = Table(spark, warehouse.bronze).read()
+    totals = _beside_served_totals(clean_with_day(raw), warehouse)
+    counted = totals.select("seq", F.lit(True).alias("counted"), "served_total")
+    served = Table(spark, warehouse.served_transactions).read()
+    amounts = served.select(*TRANSACTION_KEY, F.col("amount").alias("served_amount"))
+    return join_lookup(raw.join(counted, "seq", "left"), amounts, TRANSACTION_KEY, "left").select(
+        F.col("batch_id").alias("file_id"),
+        (F.col("record_no") - 1).cast("int").alias("row_index"),
+        *TRANSACTION_COLUMNS,
+        F.col("counted").isNotNull().alias("counted"),
+        "served_amount",
+        "served_total",
+    )
+
+
+def _serve_all(spark: SparkSession, raw: str, warehouse: Warehouse) -> None:
+    """Fill silver and both serving tables from a raw table."""
+    warehouse.check_connectors(spark)
+    serving.set_up_serving(spark, warehouse)
+    keyless_rows, keyless_totals = map(warehouse.quarantine, (SERVED_TRANSACTIONS, SERVED_TOTALS))
+    serving.serve_transactions(spark, raw, warehouse.served_transactions, keyless_rows)
+    silver.append_daily_totals(spark, raw, warehouse.silver)
+    serving.serve_totals(spark, warehouse.silver, warehouse.served_totals, keyless_totals)
+
+
+def trace_purchase_to_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each requested transaction with its customer's totals, from freshly loaded serving tables."""
+    warehouse = _catalogued_warehouse(spark)
+    _serve_all(spark, location(data_dir, "bronze_transactions"), warehouse)
+    return lookups.trace_purchases(
+        load(spark, data_dir, "lookup_requests"),
+        serving.read_served(spark, warehouse, SERVED_TRANSACTIONS),
+        serving.read_served(spark, warehouse, SERVED_TOTALS),
+    )
+
+
+def retract_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The served totals that change when the rows landed on :data:`RETRACTED_DAY` are withdrawn."""
+    warehouse = _loaded_warehouse(spark, data_dir)
+    _serve_all(spark, warehouse.bronze, warehouse)
+    return retraction.retract_landing_day(spark, warehouse, RETRACTED_DAY)
+
+
 def _loaded_warehouse(spark: SparkSession, data_dir: str) -> Warehouse:
     """A new warehouse whose raw table starts as the data folder's."""
     warehouse = _empty_warehouse(spark)
-    Table(spark, warehouse.bronze).clone_from(location(data_dir, "bronze_transactions"))
+    Table(spark, warehouse.bronze).append(load(spark, data_dir, "bronze_transactions"))
     return warehouse
 
 
@@ -249,9 +321,10 @@ def cluster_totals_by_customer(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def compact_silver(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Silver shrunk to one current row per customer and day."""
-    target = scratch_folder(spark, "compacted")
-    return maintenance.compact_totals(spark, location(data_dir, "silver_totals"), target)
+    """Silver shrunk in place to one current row per customer and day."""
+    table = Table(spark, _empty_warehouse(spark).silver, silver.SILVER_LAYOUT)
+    table.append(load(spark, data_dir, "silver_totals"))
+    return maintenance.compact_totals(spark, table.location).drop("run_at")
 
 
 def totals_version_history(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,7 +1,7 @@
 """Setting up the two keyed serving tables and upserting into them.
 
-Both are split by month. An upsert reads and rewrites only the months that it changes, so its
-cost follows the span of the changes and not the age of the table.
+Both are split by month. The jobs here send whole tables, so they rewrite the months that they
+touch and leave one row per key in them. Streams and backfills append only the keys that change.
 """
 
 from typing import NamedTuple
@@ -15,9 +15,9 @@ from tillroll.plans.reports import StageReport
 from tillroll.plans.warehouse import SERVED_TOTALS, SERVED_TRANSACTIONS, Warehouse
 from tillroll.schemas import TOTALS_KEY, TOTALS_SCHEMA, TRANSACTION_KEY, TRANSACTION_SCHEMA
 from tillroll.session import literal_rows
-from tillroll.sources import files
-from tillroll.sources.connectors import CASSANDRA, CassandraTable, cql_table, open_lake
-from tillroll.sources.tables import Layout, Stamp, Table
+from tillroll.sources import catalog, files
+from tillroll.sources.connectors import CASSANDRA, CassandraTable, cql_table, read_table
+from tillroll.sources.tables import Layout, Table
 
 # An id starts with the year and month of its issue. All other ids share one partition.
 TRANSACTIONS_LAYOUT = Layout(
@@ -26,6 +26,7 @@ TRANSACTIONS_LAYOUT = Layout(
         "CASE WHEN transaction_id RLIKE '^20[0-9][0-9](0[1-9]|1[0-2])'"
         " THEN int(left(transaction_id, 6)) END"
     ),
+    notes={"source_seq": "long"},
 )
 TOTALS_LAYOUT = Layout(
     partition_key=["customer_id"],
@@ -52,14 +53,30 @@ def totals_table(spark: SparkSession, location: str) -> Table:
 
 
 def set_up_serving(spark: SparkSession, warehouse: Warehouse) -> dict[str, Table]:
-    """Create whatever is absent of the namespace and its two tables. Safe to repeat."""
+    """Create whatever is absent of the namespace and its two tables. Safe to repeat.
+
+    Afterwards SQL finds them by name, such as ``dev.daily_customer_totals``.
+    """
     if warehouse.uses_cassandra:
         raise ValueError("a CQL store is set up by running the statements of serving_cql in it")
-    files.make_folder(spark, warehouse.serving)
-    return {
+    tables = {
         SERVED_TRANSACTIONS: transactions_table(spark, warehouse.served_transactions),
         SERVED_TOTALS: totals_table(spark, warehouse.served_totals),
     }
+    if warehouse.in_catalog:
+        database = catalog.sql_name(warehouse.namespace)
+        folder = catalog.sql_text(files.absolute(spark, warehouse.serving))
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION {folder}")
+        for name, table in tables.items():
+            catalog.register(table, catalog.sql_name(warehouse.namespace, name))
+    return tables
+
+
+def read_served(spark: SparkSession, warehouse: Warehouse, name: str) -> DataFrame:
+    """A serving table by its namespace and name, from the CQL store or from Spark's catalog."""
+    if warehouse.uses_cassandra:
+        return read_table(spark, f"{CASSANDRA}{warehouse.namespace}.{name}")
+    return spark.table(catalog.sql_name(warehouse.namespace, name))
 
 
 def serving_cql(keyspace: str, replicas: int = 3) -> list[str]:
@@ -73,14 +90,15 @@ def serving_cql(keyspace: str, replicas: int = 3) -> list[str]:
 
 
 def describe_serving(spark: SparkSession, warehouse: Warehouse) -> DataFrame:
-    """One row per column of each table in the serving namespace, as it is stored."""
+    """One row per column of each serving table, as Spark's catalog has it."""
     described = []
-    for name in files.names_in(spark, warehouse.serving):
-        table = Table(spark, f"{warehouse.serving}/{name}")
-        layout, row_count = table.layout, table.count()
-        roles = dict.fromkeys(layout.partition_key, "partition")
-        roles |= dict.fromkeys(layout.newest_first, "clustering_desc")
-        for position, (column, data_type) in enumerate(table.read().dtypes, start=1):
+    for name in (SERVED_TRANSACTIONS, SERVED_TOTALS):
+        rows = read_served(spark, warehouse, name)
+        recorded = catalog.properties(spark, catalog.sql_name(warehouse.namespace, name))
+        roles = dict.fromkeys(recorded["partition_key"].split(","), "partition")
+        roles |= dict.fromkeys(recorded["newest_first"].split(","), "clustering_desc")
+        row_count = rows.count()
+        for position, (column, data_type) in enumerate(rows.dtypes, start=1):
             role = roles.get(column, "none")
             described.append((name, column, position, data_type, role, row_count))
     return literal_rows(
@@ -106,12 +124,12 @@ class Changes(NamedTuple):
 
 
 def check_keys(
-    rows: DataFrame, layout: Layout, quarantine: str | None, stamp: Stamp | None = None
+    rows: DataFrame, layout: Layout, quarantine: str | None, token: str | None = None
 ) -> Changes:
     """Set aside the rows that have a null key, before anything is written to a keyed table.
 
     They go to the ``quarantine`` table, or raise :class:`NullKeyError` if there is none. Without
-    a ``stamp`` the rows are a whole source, whose keyless rows replace the quarantine's. With one
+    a ``token`` the rows are a whole source, whose keyless rows replace the quarantine's. With one
     they are an increment, and only those that the quarantine lacks are added.
     """
     has_key = all_of(F.col(name).isNotNull() for name in layout.key)
@@ -122,8 +140,8 @@ def check_keys(
     if quarantine:
         table = Table(rows.sparkSession, quarantine)
         keyless = rows.where(~has_key) if set_aside else rows.limit(0)
-        if stamp:
-            table.append(keyless.subtract(table.create(rows.schema).read()), stamp)
+        if token:
+            table.append(keyless.subtract(table.create(rows.schema).read()), token)
         else:
             table.replace(keyless)
     elif set_aside:
@@ -147,39 +165,33 @@ def serve_transactions(
         target = CassandraTable(spark, served, TRANSACTIONS_LAYOUT, keep_known_fields)
     else:
         target = transactions_table(spark, served)
-    changes = check_keys(open_lake(spark, bronze).read(), target.layout, quarantine)
+    changes = check_keys(read_table(spark, bronze), target.layout, quarantine)
     merge = replace_known_fields if keep_known_fields else replace_rows
-    target.rewrite(
-        changes.partitions, lambda stored: merge(stored, changes.rows, TRANSACTION_KEY, ["seq"])
-    )
+    # A rebuilt raw table numbers its rows anew, so a stream could not compare with their seq.
+    sent = target.layout.with_notes(changes.rows)
+    target.rewrite(changes.partitions, lambda stored: merge(stored, sent, TRANSACTION_KEY, ["seq"]))
     return changes.report("serve_transactions", target.count())
 
 
-def read_run(spark: SparkSession, silver: str, run_id: int) -> DataFrame:
-    """The rows that one run appended to silver."""
-    return open_lake(spark, silver).read([str(run_id)]).where(F.col("run_id") == run_id)
-
-
 def serve_totals(
     spark: SparkSession,
     silver: str,
     served: str,
     quarantine: str | None = None,
-    only_run: int | None = None,
+    from_run: int | None = None,
 ) -> StageReport:
     """Upsert silver into the table keyed by customer and day.
 
     The newest total replaces the stored one; it is never added to it. If all earlier runs have
-    been served, ``only_run`` gives the same table without reading them again.
+    been served, ``from_run`` gives the same table without reading them again.
     """
     if served.startswith(CASSANDRA):
         target = CassandraTable(spark, served, TOTALS_LAYOUT)
     else:
         target = totals_table(spark, served)
-    if only_run is None:
-        rows = open_lake(spark, silver).read()
-    else:
-        rows = read_run(spark, silver, only_run)
+    rows = read_table(spark, silver)
+    if from_run is not None:
+        rows = rows.where(F.col("run_id") >= from_run)
     changes = check_keys(rows, target.layout, quarantine)
     target.rewrite(
         changes.partitions,

@@ -1,52 +1,79 @@
 """Computing daily totals from the raw table: whole for each run, or only what has changed."""
 
+import datetime
 import logging
-from collections.abc import Collection
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.functions import money
 from tillroll.functions.dates import purchase_day
 from tillroll.functions.rules import is_purchase
-from tillroll.operators.cleaning import CLEANING_COLUMNS, daily_totals, single_tallies
+from tillroll.operators.cleaning import (
+    CLEANING_COLUMNS,
+    clean_with_day,
+    daily_totals,
+    single_tallies,
+)
 from tillroll.operators.dedup import keep_unseen
+from tillroll.operators.joins import MAX_BROADCAST_ROWS, join_lookup
 from tillroll.plans.reports import StageReport
-from tillroll.plans.serving import TOTALS_LAYOUT, read_run
+from tillroll.plans.serving import TOTALS_LAYOUT
 from tillroll.schemas import SILVER_SCHEMA, TOTALS_KEY, TRANSACTION_KEY
-from tillroll.sources.connectors import open_lake
-from tillroll.sources.tables import Layout, Stamp, Table, check_columns
+from tillroll.sources.connectors import DeltaTable, open_lake
+from tillroll.sources.scratch import staged
+from tillroll.sources.tables import Layout, Table, check_columns
 
 logger = logging.getLogger(__name__)
 
-SILVER_LAYOUT = Layout(split_by="run_id")
-RUNNING_TOTALS_LAYOUT = Layout(split_by=TOTALS_LAYOUT.split_by)
+# A run's rows lie together until compaction merges them and sorts them into days.
+SILVER_LAYOUT = Layout(
+    split_by="if(merged_rows IS NULL, concat('run_', run_id), string(transaction_date))",
+    notes={"merged_rows": "long"},
+)
+RUNNING_TOTALS_LAYOUT = Layout(TOTALS_KEY, split_by=TOTALS_LAYOUT.split_by)
 
-_REFRESHED_THROUGH = "refreshed through seq"
+
+def latest_run(silver: Table | DeltaTable) -> int:
+    """The highest run number in silver; 0 if there is none."""
+    return silver.read().agg(F.zeroifnull(F.max("run_id"))).first()[0] if silver.exists() else 0
+
+
+def as_run(totals: DataFrame, run_id: int, run_at: datetime.datetime | None = None) -> DataFrame:
+    """Totals as silver's rows of a run that started at the given time, or else now."""
+    started = F.lit(run_at) if run_at else F.current_timestamp()
+    return totals.withColumns({"run_id": F.lit(run_id).cast("bigint"), "run_at": started})
 
 
 def append_daily_totals(
-    spark: SparkSession, bronze: str, silver: str, run_id: int | None = None
+    spark: SparkSession,
+    bronze: str,
+    silver: str,
+    run_id: int = 1,
+    run_at: datetime.datetime | None = None,
 ) -> StageReport:
     """Clean the raw table, total it per customer and day, and append the totals to silver.
 
     Silver is created if absent and keeps its earlier rows; one with other columns or types is
-    refused. The totals become the run after silver's latest, unless ``run_id`` names one. A run
-    that silver already holds is not appended again, so a retry with its number doubles nothing.
+    refused. The totals become the run after silver's latest, or ``run_id`` if that is higher. The
+    moment ``run_at`` at which a run started identifies it, so a retry with it doubles nothing.
     """
     source, target = open_lake(spark, bronze), open_lake(spark, silver, SILVER_LAYOUT)
-    written = 0
+    stored = written = 0
     if target.exists():
         check_columns(SILVER_SCHEMA, target.read().schema, silver)
-        if run_id is None:
-            run_id = target.read().agg(F.zeroifnull(F.max("run_id"))).first()[0] + 1
-        else:
-            written = read_run(spark, silver, run_id).count()
+        is_own = (F.col("run_id") >= run_id) & (F.col("run_at") == run_at)
+        measures = (F.count("*"), F.count_if(is_own), F.zeroifnull(F.max("run_id")))
+        stored, written, latest = target.read().agg(*measures).first()
+        run_id = max(run_id, latest + 1)
     if not written:
-        number = F.lit(1 if run_id is None else run_id).cast("bigint")
-        run = {"run_id": number, "run_at": F.current_timestamp()}
-        written = target.append(daily_totals(source.read()).withColumns(run))
-    return StageReport("silver", source.count(), written, 0, target.count()).logged()
+        written = target.append(as_run(daily_totals(source.read()), run_id, run_at))
+        stored += written
+    return StageReport("silver", source.count(), written, 0, stored).logged()
+
+
+def _additions(purchases: DataFrame) -> DataFrame:
+    return single_tallies(purchases, *TOTALS_KEY).withColumn("is_added", F.lit(True))
 
 
 def _summed(tallies: DataFrame) -> DataFrame:
@@ -61,43 +88,59 @@ def _summed(tallies: DataFrame) -> DataFrame:
     )
 
 
-def add_to_totals(
-    totals: Table, purchases: DataFrame, months: Collection[str] | None, stamp: Stamp | None
-) -> DataFrame:
-    """Add purchases to running totals, rewriting only the ``months`` that they may fall in.
+def add_to_totals(totals: Table, purchases: DataFrame, token: str) -> DataFrame:
+    """Add purchases to running totals, writing only the keys that they have.
 
     The table keeps each unrounded ``spend``, so rounding errors never accumulate. Returns the
     stored rows that changed, with their ``added_rows`` and ``earlier_spend``. Those are stored
-    too, so a call that is repeated with the same stamp returns the same rows.
+    too, so a call that is repeated with the same token returns the same rows.
     """
-    additions = single_tallies(purchases, *TOTALS_KEY).withColumn("is_added", F.lit(True))
+    tallies = _additions(purchases)
+    if totals.exists():
+        earlier = totals.look_up(purchases).withColumn("is_added", F.lit(False))
+        tallies = tallies.union(earlier.select(*tallies.columns))
+    totals.append(_summed(tallies), token)
+    return totals.written_with(token)
 
-    def added(stored: DataFrame) -> DataFrame:
-        earlier = stored.withColumn("is_added", F.lit(False)).select(*additions.columns)
-        return _summed(earlier.union(additions))
 
-    totals.create(_summed(additions).schema).rewrite(months, added, stamp)
-    return totals.read(months).where(F.col("added_rows") > 0)
+def _coverage(is_covered: Column) -> Column:
+    """Aggregate: a token for some raw rows, made of their last ``seq``, count and checksum."""
+    content = F.xxhash64(*CLEANING_COLUMNS, "transaction_date")
+    measures = [F.max(F.when(is_covered, F.col("seq"))), F.count_if(is_covered)]
+    measures.append(F.bit_xor(F.when(is_covered, content)))
+    return F.concat_ws("_", *map(F.zeroifnull, measures))
 
 
 def refresh_totals(spark: SparkSession, bronze: str, totals: str) -> DataFrame:
     """Bring stored totals up to date with the rows appended to the raw table since the last call.
 
-    The outcome equals a full recompute, yet of the earlier rows only the ids are read. The totals
-    table records the highest ``seq`` that it covers, so repeating the call changes nothing.
-    Returns ``added_rows``, ``old_total`` and ``new_total`` for each key that changed.
+    The outcome equals a full recompute, yet only changed keys are written, and repeating the call
+    changes nothing. The totals record a checksum of the rows that they cover. If those are no
+    longer the same, as after a rebuild with a late file, all totals are computed anew. Returns
+    ``added_rows``, ``old_total`` and ``new_total`` for each key that was written.
     """
     raw, target = open_lake(spark, bronze).read(), Table(spark, totals, RUNNING_TOTALS_LAYOUT)
-    covered_seq = target.last_number(_REFRESHED_THROUGH)
-    last_seq = raw.agg(F.max("seq")).first()[0]
-    stamp = None if last_seq is None else Stamp(_REFRESHED_THROUGH, last_seq)
-
-    is_new = F.lit(True) if covered_seq is None else F.col("seq") > covered_seq
-    new_rows = raw.where(is_new).select(*CLEANING_COLUMNS, purchase_day().alias("transaction_date"))
-    firsts = keep_unseen(new_rows, raw.where(~is_new), TRANSACTION_KEY, "seq")
-    months = target.partitions_of(new_rows)
-    changed = add_to_totals(target, firsts.where(is_purchase()), months, stamp)
-    logger.info("totals: refreshed from seq %s through seq %s", covered_seq, last_seq)
+    covered = next(reversed(target.tokens()), None)
+    is_old = F.col("seq") <= int(covered.partition("_")[0]) if covered else F.lit(False)
+    measures = (_coverage(is_old), _coverage(F.lit(True)), F.count_if(~is_old))
+    still_covered, token, new_count = raw.agg(*measures).first()
+
+    if covered != still_covered:
+        logger.info("totals: computed from the whole raw table")
+        target.replace(_summed(_additions(clean_with_day(raw))), token)
+        changed = target.read()
+    elif new_count:
+        logger.info("totals: refreshed with %d raw rows", new_count)
+        day = purchase_day().alias("transaction_date")
+        new, old = raw.where(~is_old).select(*CLEANING_COLUMNS, day), raw.where(is_old)
+        if new_count <= MAX_BROADCAST_ROWS:
+            new_ids = F.broadcast(new.select(*TRANSACTION_KEY))
+            old = join_lookup(old, new_ids, TRANSACTION_KEY, "left_semi")
+        firsts = keep_unseen(new, old, TRANSACTION_KEY, "seq")
+        with staged(spark, firsts.where(is_purchase())) as purchases:
+            changed = add_to_totals(target, purchases, token)
+    else:
+        changed = target.read(partitions=[])
     return changed.select(
         *TOTALS_KEY,
         "added_rows",

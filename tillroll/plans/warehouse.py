@@ -4,9 +4,14 @@ from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
 
-from tillroll.sources.connectors import CASSANDRA, DELTA
+from tillroll.sources.connectors import (
+    CASSANDRA,
+    DELTA,
+    read_table,
+    require_cassandra,
+    require_delta,
+)
 from tillroll.sources.datasets import location
-from tillroll.sources.tables import Table
 
 SERVED_TRANSACTIONS = "customer_transactions"
 SERVED_TOTALS = "daily_customer_totals"
@@ -18,15 +23,24 @@ class Warehouse:
 
     Attributes:
         root: A folder that all executors reach.
-        namespace: What the two serving tables share: a folder, or a keyspace.
+        namespace: What the two serving tables share: a database and its folder, or a keyspace.
         uses_delta: The raw and silver tables are Delta Lake tables, not Parquet ones.
         uses_cassandra: The serving tables are kept by a store that speaks CQL.
+        in_catalog: Parquet serving tables are entered in Spark's catalog.
     """
 
     root: str
     namespace: str = "dev"
     uses_delta: bool = False
     uses_cassandra: bool = False
+    in_catalog: bool = True
+
+    def check_connectors(self, spark: SparkSession) -> None:
+        """Fail unless the session has the packages and settings of the chosen stores."""
+        if self.uses_delta:
+            require_delta(spark)
+        if self.uses_cassandra:
+            require_cassandra(spark)
 
     @property
     def bronze(self) -> str:
@@ -83,8 +97,8 @@ class Warehouse:
         return f"{self.serving}/{name}"
 
 
-def snapshot(spark: SparkSession, warehouse: Warehouse, data_dir: str) -> None:
-    """Clone a Parquet warehouse's four tables into a data folder, for the ready-made queries."""
+def export(spark: SparkSession, warehouse: Warehouse, data_dir: str) -> None:
+    """Copy a warehouse's four tables to a new data folder, for the ready-made queries."""
     sources = {
         "bronze_transactions": warehouse.bronze,
         "silver_totals": warehouse.silver,
@@ -92,4 +106,4 @@ def snapshot(spark: SparkSession, warehouse: Warehouse, data_dir: str) -> None:
         "served_totals": warehouse.served_totals,
     }
     for name, source in sources.items():
-        Table(spark, location(data_dir, name)).clone_from(source)
+        read_table(spark, source).write.parquet(location(data_dir, name))

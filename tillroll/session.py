@@ -39,6 +39,14 @@ def settings(spark: SparkSession, values: Mapping[str, object]) -> Iterator[None
                 spark.conf.set(name, value)
 
 
+def shuffle_tasks(spark: SparkSession) -> int:
+    """The session's number of shuffle partitions.
+
+    Naming it in a repartition keeps Spark from merging tasks whose cost is not in their bytes.
+    """
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def small_files(spark: SparkSession) -> AbstractContextManager[None]:
     """A block in which thousands of small files do not become thousands of tiny tasks.
 

@@ -2,7 +2,7 @@
 
 The batch jobs take ``delta:<path>`` for the raw and silver tables, and
 ``cassandra:<keyspace>.<table>`` for a serving table in any store that speaks CQL. Hosts and
-credentials are the connectors' own session settings.
+credentials are the connectors' own session settings, which are checked when a table is opened.
 """
 
 from collections.abc import Callable, Collection
@@ -16,23 +16,61 @@ from tillroll.sources.tables import Layout, Table, check_columns
 DELTA = "delta:"
 CASSANDRA = "cassandra:"
 CASSANDRA_FORMAT = "org.apache.spark.sql.cassandra"
+CASSANDRA_HOST = "spark.cassandra.connection.host"
+
+# What a session needs from its start in order to use Delta Lake.
+DELTA_SETTINGS = {
+    "spark.sql.extensions": "io.delta.sql.DeltaSparkSessionExtension",
+    "spark.sql.catalog.spark_catalog": "org.apache.spark.sql.delta.catalog.DeltaCatalog",
+}
+_DELTA_CLASS = DELTA_SETTINGS["spark.sql.extensions"]
+_CASSANDRA_CLASS = f"{CASSANDRA_FORMAT}.DefaultSource"
+
+
+class ConnectorError(RuntimeError):
+    """The session lacks a connector's package or one of its settings."""
+
+
+def has_class(spark: SparkSession, name: str) -> bool:
+    """Whether the session's packages hold a JVM class."""
+    return getattr(spark._jvm, "org.apache.spark.util.Utils").classIsLoadable(name)
+
+
+def require_delta(spark: SparkSession) -> None:
+    """Raise :class:`ConnectorError` unless the session can use Delta Lake."""
+    if not has_class(spark, _DELTA_CLASS):
+        raise ConnectorError("add the delta-spark package to the session")
+    for name, value in DELTA_SETTINGS.items():
+        if value not in (spark.conf.get(name, None) or ""):
+            raise ConnectorError(f"start the session with {name}={value}")
+
+
+def require_cassandra(spark: SparkSession) -> None:
+    """Raise :class:`ConnectorError` unless the session can reach a store that speaks CQL."""
+    if not has_class(spark, _CASSANDRA_CLASS):
+        raise ConnectorError("add the spark-cassandra-connector package to the session")
+    if not spark.conf.get(CASSANDRA_HOST, None):
+        raise ConnectorError(f"set {CASSANDRA_HOST} to the store's hosts")
 
 
 class DeltaTable:
     """A Delta Lake table, with those methods of :class:`Table` that the batch jobs use."""
 
-    def __init__(self, spark: SparkSession, location: str):
+    def __init__(self, spark: SparkSession, location: str, layout: Layout = Layout()):
+        require_delta(spark)
         self.spark = spark
         self.location = location
+        self.layout = layout
         self._path = location.removeprefix(DELTA)
 
     def exists(self) -> bool:
         """Whether the table can be read."""
         return files.exists(self.spark, f"{self._path}/_delta_log")
 
-    def read(self, partitions: Collection[str] | None = None) -> DataFrame:
-        """The current rows. Delta skips files by the filters that follow, not by ``partitions``."""
-        return self.spark.read.load(self._path, format="delta")
+    def read(self, with_notes: bool = False) -> DataFrame:
+        """The current rows."""
+        rows = self.spark.read.load(self._path, format="delta")
+        return self.layout.with_notes(rows) if with_notes else rows.drop(*self.layout.notes)
 
     def count(self) -> int:
         """The number of rows, which Delta takes from its log."""
@@ -49,8 +87,9 @@ class DeltaTable:
 
     def _write(self, rows: DataFrame, mode: str) -> int:
         if self.exists():
-            check_columns(rows.schema, self.read().schema, self.location)
-        rows.write.save(self._path, format="delta", mode=mode)
+            check_columns(self.layout.own_columns(rows.schema), self.read().schema, self.location)
+        # After that check, notes are all that merging can add.
+        rows.write.save(self._path, format="delta", mode=mode, mergeSchema=True)
         return self.count()
 
 
@@ -66,6 +105,7 @@ class CassandraTable:
         keyspace, _, table = location.removeprefix(CASSANDRA).partition(".")
         if not (keyspace and table):
             raise ValueError(f"expected {CASSANDRA}<keyspace>.<table>, not {location}")
+        require_cassandra(spark)
         self.spark = spark
         self.location = location
         self.layout = layout
@@ -91,13 +131,22 @@ class CassandraTable:
         rows.write.save(format=CASSANDRA_FORMAT, mode="append", **self._names, **self._on_write)
 
 
-def open_lake(spark: SparkSession, location: str, layout: Layout = Layout()) -> Table | DeltaTable:
+def open_lake(
+    spark: SparkSession, location: str, layout: Layout | None = None
+) -> Table | DeltaTable:
     """The Delta table at a ``delta:`` location, else the Parquet table there."""
     if location.startswith(DELTA):
-        return DeltaTable(spark, location)
+        return DeltaTable(spark, location, layout or Layout())
     return Table(spark, location, layout)
 
 
+def read_table(spark: SparkSession, location: str) -> DataFrame:
+    """The current rows at a location of any kind."""
+    if location.startswith(CASSANDRA):
+        return CassandraTable(spark, location, Layout()).read()
+    return open_lake(spark, location).read()
+
+
 def cql_table(name: str, schema: StructType, layout: Layout) -> str:
     """The CQL statement that creates a keyed table unless it exists."""
     columns = [

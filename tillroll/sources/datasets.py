@@ -1,12 +1,10 @@
-"""The input tables of a data folder, each at ``<name>.parquet`` as plain files or a table."""
+"""The input tables of a data folder, each at ``<name>.parquet``."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
 
 from tillroll.schemas import TOTALS_SCHEMA, TRANSACTION_SCHEMA
 from tillroll.sources.deliveries import restore_files
 from tillroll.sources.scratch import scratch_folder
-from tillroll.sources.tables import Table, is_versioned
 
 _TRANSACTION, _TOTAL = (
     ", ".join(f"{column.name} {column.dataType.simpleString()}" for column in schema)
@@ -47,10 +45,7 @@ def location(data_dir: str, name: str) -> str:
 
 def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read an input table with its declared columns."""
-    path = location(data_dir, name)
-    if is_versioned(spark, path):
-        return Table(spark, path).read().to(StructType.fromDDL(SCHEMAS[name]))
-    return spark.read.schema(SCHEMAS[name]).parquet(path)
+    return spark.read.schema(SCHEMAS[name]).parquet(location(data_dir, name))
 
 
 def restored_landing_folder(spark: SparkSession, data_dir: str) -> str:

@@ -1,115 +1,81 @@
 """Adding CSV files to a landing folder.
 
-Each call makes one *delivery*: a new subfolder that appears when all its files are complete.
-Earlier files are never touched. Lines are formatted by many tasks and then streamed through the
-one task that writes their file, which holds only a batch of them at a time.
+Each call makes one *delivery*: a new subfolder that Spark writes under a hidden name, and that is
+renamed when all its files are complete. Each file lies in a folder ``file_id=<number>``. Earlier
+files are never touched.
 """
 
-import itertools
-import operator
-import os
+import logging
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
-import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from tillroll.functions.columns import any_of
-from tillroll.functions.csv_text import CSV_DIALECT
-from tillroll.schemas import LANDING_HEADER, TRANSACTION_COLUMNS, TRANSACTION_SCHEMA
-from tillroll.session import small_files
+from tillroll.functions.csv_text import CSV_DIALECT, needs_escaping, on_one_line
+from tillroll.schemas import LANDING_HEADER, TRANSACTION_COLUMNS
+from tillroll.session import shuffle_tasks, small_files
 from tillroll.sources import files, landing
 
-_MOUNTED = "file:"
+logger = logging.getLogger(__name__)
 
 
-def _write_to_mount(texts: DataFrame, folder: str) -> None:
-    """Have each task write its files, ``batch_<file_id>.csv``, to a folder that all mount.
+def delivery_folder(folder: str, name: str | None = None) -> str:
+    """Where the delivery of a given name lies, or a new one will."""
+    return f"{folder.rstrip('/')}/delivery-{name or uuid.uuid4().hex[:12]}"
 
-    Spark's own writer would make a folder for every file and move them all one by one when it
-    commits. A file gets its name only once it is whole, so a task may be repeated.
-    """
 
-    def stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, pa.StringScalar]]:
-        for batch in batches:
-            runs = pc.run_end_encode(batch["file_id"])
-            per_file = pa.ListArray.from_arrays([0, *runs.run_ends.to_pylist()], batch["text"])
-            joined = pc.binary_join(per_file, pa.scalar("", batch["text"].type))
-            yield from zip(runs.values.to_pylist(), joined)
-
-    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        written = []
-        for file_id, parts in itertools.groupby(stretches(batches), operator.itemgetter(0)):
-            draft = f"{folder}/.draft-{uuid.uuid4().hex}"
-            with open(draft, "xb") as file:
-                file.writelines(text.as_buffer() for _, text in parts)
-            os.replace(draft, f"{folder}/batch_{file_id}.csv")
-            written.append(file_id)
-        yield pa.record_batch({"file_id": pa.array(written, pa.int64())})
-
-    terminated = texts.withColumn("text", F.concat("text", F.lit("\n")))
-    terminated.mapInArrow(write, "file_id bigint").write.save(format="noop", mode="append")
-
-
-def _deliver(texts: DataFrame, folder: str) -> str:
-    """Write ``text`` rows that are partitioned and sorted by ``file_id``, then in file order."""
-    spark, name = texts.sparkSession, f"delivery-{uuid.uuid4().hex[:12]}"
-    delivery, hidden = (f"{folder.rstrip('/')}/{prefix}{name}" for prefix in ("", "_"))
-    location = files.absolute(spark, hidden)
-    if location.startswith(_MOUNTED):
-        files.make_folder(spark, hidden)
-        _write_to_mount(texts, location.removeprefix(_MOUNTED))
-        files.move(spark, hidden, delivery)
-    else:
-        texts.write.partitionBy("file_id").option("maxRecordsPerFile", 0).text(delivery)
+def _deliver(rows: DataFrame, delivery: str, **options: object) -> str:
+    """Write rows that are partitioned and sorted by ``file_id``, then in file order."""
+    draft = files.OwnFolder(rows.sparkSession, delivery.rpartition("/")[0], "_draft")
+    try:
+        rows.write.save(f"{draft.path}/files", partitionBy="file_id", maxRecordsPerFile=0, **options)
+        files.move(rows.sparkSession, f"{draft.path}/files", delivery)
+    finally:
+        draft.remove()
     return delivery
 
 
-def write_batches(transactions: DataFrame, folder: str, order: Sequence[str]) -> str:
+def write_batches(
+    transactions: DataFrame,
+    folder: str,
+    order: Sequence[str],
+    name: str | None = None,
+    is_gathered: bool = False,
+) -> str:
     """Deliver one CSV file per ``file_id``, and return the delivery's folder.
 
-    Files have the landing header and write null as an empty field.
+    Files have the landing header and write null as an empty field. A record always takes one line:
+    line breaks in a field are escaped, which the loader undoes, and such records are reported.
+    ``is_gathered`` says that each file's rows are in one partition already.
     """
-    record = F.to_csv(F.struct(*TRANSACTION_COLUMNS), CSV_DIALECT).alias("text")
-    is_first = F.row_number().over(Window.partitionBy("file_id").orderBy(*order)) == 1
-    header = F.when(is_first, ",".join(LANDING_HEADER))
-    texts = (
-        transactions.select("file_id", *order, record)
-        .repartition("file_id")
-        .withColumn("text", F.concat_ws("\n", header, "text"))
+    if not is_gathered:
+        transactions = transactions.repartition(shuffle_tasks(transactions.sparkSession), "file_id")
+    texts = [column for column in TRANSACTION_COLUMNS if column != "amount"]
+    fields = [
+        (on_one_line(column) if column in texts else F.col(column)).alias(head)
+        for column, head in zip(TRANSACTION_COLUMNS, LANDING_HEADER)
+    ]
+    counts = Observation()
+    escaped = F.count_if(any_of(map(needs_escaping, texts))).alias("escaped")
+    records = (
+        transactions.observe(counts, F.count("*").alias("records"), escaped)
         .sortWithinPartitions("file_id", *order)
+        .select("file_id", *fields)
     )
-    return _deliver(texts.select("file_id", "text"), folder)
-
-
-def has_line_breaks(transactions: DataFrame) -> bool:
-    """Whether a field holds a line break, so that its record would take more than one line."""
-    texts = [name for name, kind in transactions.dtypes if kind == "string"]
-    breaks = (F.col(name).contains(mark) for name in texts for mark in "\r\n")
-    return transactions.where(any_of(breaks)).count() > 0
-
+    delivery = delivery_folder(folder, name)
+    _deliver(records, delivery, format="csv", header=True, **CSV_DIALECT)
+    logger.info("delivered %d records in %s", counts.get["records"], delivery)
+    if counts.get["escaped"]:
+        logger.warning("%d records of %s have escaped line breaks", counts.get["escaped"], delivery)
+    return delivery
 
-def read_batches(spark: SparkSession, delivery: str, line_breaks: bool = False) -> DataFrame:
-    """Read back what :func:`write_batches` wrote, by ``file_id`` and ``record_no``.
 
-    Files whose fields hold ``line_breaks`` cannot be split, so each is then read by one task.
-    """
-    if not line_breaks:
-        with small_files(spark):
-            return landing.by_file_and_record(landing.read_records(spark, delivery))
-    schema = StructType()
-    for head, column in zip(LANDING_HEADER, TRANSACTION_SCHEMA):
-        schema.add(head, column.dataType)
-    reader = spark.read.schema(schema).options(recursiveFileLookup=True, **CSV_DIALECT)
-    rows = reader.csv(delivery, header=True, multiLine=True, lineSep="\n")
-    rows = rows.select(landing.file_number("_metadata.file_path"), "*")
-    position = F.row_number().over(Window.partitionBy("file_id").orderBy("read_order"))
-    return landing.in_read_order(rows.toDF("file_id", *TRANSACTION_COLUMNS)).select(
-        "file_id", position.cast("bigint").alias("record_no"), *TRANSACTION_COLUMNS
-    )
+def read_batches(spark: SparkSession, delivery: str) -> DataFrame:
+    """Load back what :func:`write_batches` wrote, by ``file_id`` and ``record_no``."""
+    with small_files(spark):
+        return landing.by_file_and_record(landing.read_records(spark, delivery))
 
 
 def restore_files(lines: DataFrame, folder: str) -> str:
@@ -121,8 +87,8 @@ def restore_files(lines: DataFrame, folder: str) -> str:
     padded = F.concat(F.repeat(F.lit("\n"), F.col("line_no") - previous - 1), "line")
     texts = (
         lines.where(F.col("line_no") > 0)
-        .repartition("file_id")
+        .repartition(shuffle_tasks(lines.sparkSession), "file_id")
         .withColumn("text", padded)
         .sortWithinPartitions("file_id", "line_no")
     )
-    return _deliver(texts.select("file_id", "text"), folder)
+    return _deliver(texts.select("file_id", "text"), delivery_folder(folder), format="text")

@@ -1,6 +1,6 @@
 """What the round trips through sources and sinks return, as DuckDB SQL."""
 
-from tillroll.functions.duckdb_sql import FIELDS, RECORDS
+from tillroll.functions.duckdb_sql import FIELDS, RECORDS, one_per_id
 
 LANDING_RECORDS = f"SELECT file_id, record_no, {FIELDS} FROM {RECORDS}"
 
@@ -11,3 +11,5 @@ SELECT batch_id, row_number() OVER (PARTITION BY batch_id ORDER BY seq) AS recor
 FROM bronze_transactions"""
 
 ALL_RAW_ROWS = "SELECT * FROM bronze_transactions"
+
+WHOLE_FIRST_ROWS = f"SELECT * FROM {one_per_id('bronze_transactions')}"

@@ -23,13 +23,33 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(located)
 
 
+def _paths(spark: SparkSession, statuses) -> list[str]:
+    # Joined in the JVM, because each call to it is a round trip.
+    paths = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(statuses)
+    joined = getattr(spark._jvm, "scala.Predef").genericWrapArray(paths).mkString("\0")
+    return sorted(filter(None, joined.split("\0")))
+
+
 def names_in(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a folder, without hidden ones; none if the folder is absent."""
     file_system, located = _locate(spark, folder)
     if not file_system.exists(located):
         return []
-    names = (status.getPath().getName() for status in file_system.listStatus(located))
-    return sorted(name for name in names if not name.startswith(("_", ".")))
+    names = (path.rpartition("/")[2] for path in _paths(spark, file_system.listStatus(located)))
+    return [name for name in names if not name.startswith(("_", "."))]
+
+
+def matching(spark: SparkSession, pattern: str) -> list[str]:
+    """The sorted paths that match a pattern with wildcards."""
+    file_system, located = _locate(spark, pattern)
+    statuses = file_system.globStatus(located)
+    return _paths(spark, statuses) if statuses else []
+
+
+def touch(spark: SparkSession, path: str) -> None:
+    """Create a new, empty file."""
+    file_system, located = _locate(spark, path)
+    file_system.create(located, False).close()
 
 
 def make_folder(spark: SparkSession, folder: str) -> None:
@@ -45,6 +65,7 @@ def move(spark: SparkSession, source: str, target: str) -> None:
     _, located_target = _locate(spark, target)
     if file_system.exists(located_target):
         raise FileExistsError(target)
+    file_system.mkdirs(located_target.getParent())
     if not file_system.rename(located_source, located_target):
         raise OSError(f"cannot move {source} to {target}")
 

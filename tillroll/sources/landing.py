@@ -7,7 +7,7 @@ id from their path.
 Files are read as lines, which are then parsed with the fixed five-field schema. Spark's CSV
 source cannot tell a line's position, and the position decides which copy of a transaction counts.
 A small file is read in one go, so numbering its lines needs no shuffle. A large one is split over
-many tasks.
+many tasks. LF, CR LF and a lone CR all end a line.
 """
 
 from typing import NamedTuple
@@ -28,13 +28,12 @@ WHOLE_FILE_BYTES = 8 * 2**20
 # A list of up to this many files is sorted by one task and broadcast. A longer one is shuffled.
 SHORT_LIST_FILES = 500_000
 
-_BY_LINE = {"recursiveFileLookup": True, "lineSep": "\n"}
 # By default a stream ignores files that were last changed a week before its newest one.
 _ANY_AGE = {"maxFileAge": "36500d"}
 _FILE_NUMBER = r"(?:/batch_|^file_id=)(-?\d+)(?:\.csv[.\w]*|/part-[^/]+)$"
 _COMPRESSED = r"\.(bz2|deflate|gz|lz4|snappy|zst)$"
-_LINE_END = r"\r?\n"
-_LINE_END_AND_BLANK_LINES = r"\r?\n(?:\s*\n)?"
+_LINE_END = r"\r\n?|\n"
+_LINE_END_AND_BLANK_LINES = r"[\r\n](?:\s*[\r\n])?"
 
 
 class Load(NamedTuple):
@@ -69,7 +68,6 @@ def _file_columns() -> list[Column]:
 def _pieces(text: DataFrame) -> DataFrame:
     """Lines with the piece of their file that they were read from."""
     line = F.make_valid_utf8("value")
-    line = F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
     piece = F.col("_metadata.file_block_start")
     return text.select(*_file_columns(), piece.alias("piece"), line.alias("line"))
 
@@ -116,7 +114,7 @@ def _open(
     small = files.where(is_small).select(*_file_columns(), "length", "content")
     if not large_count:
         return small, None, file_count
-    large = spark.read.text(folder, **_BY_LINE).where(~is_small)
+    large = spark.read.text(folder, recursiveFileLookup=True).where(~is_small)
     # Numbering reads its input twice, and a second scan might cut the files elsewhere.
     return small, materialize(in_read_order(_pieces(large))), file_count
 
@@ -200,7 +198,7 @@ def records_of_archive(lines: DataFrame, load: Load) -> DataFrame:
 
 def stream_lines(spark: SparkSession, folder: str) -> DataFrame:
     """The lines of landing files as they appear; see :func:`records_of_increment`."""
-    return _pieces(spark.readStream.options(**_ANY_AGE).text(folder, **_BY_LINE))
+    return _pieces(spark.readStream.options(**_ANY_AGE).text(folder, recursiveFileLookup=True))
 
 
 def records_of_increment(lines: DataFrame, load: Load) -> DataFrame:

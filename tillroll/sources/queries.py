@@ -2,6 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillroll.operators.dedup import keep_first
+from tillroll.schemas import TRANSACTION_KEY
 from tillroll.sources import deliveries, landing
 from tillroll.sources.connectors import open_lake
 from tillroll.sources.datasets import load, location, restored_landing_folder
@@ -19,8 +21,7 @@ def export_csv_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw table written as one CSV file per batch, in load order, and read back."""
     rows = load(spark, data_dir, "bronze_transactions").withColumnRenamed("batch_id", "file_id")
     delivery = deliveries.write_batches(rows, scratch_folder(spark, "landing"), ["seq"])
-    records = deliveries.read_batches(spark, delivery, deliveries.has_line_breaks(rows))
-    return records.withColumnRenamed("file_id", "batch_id")
+    return deliveries.read_batches(spark, delivery).withColumnRenamed("file_id", "batch_id")
 
 
 def table_scan(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -29,8 +30,8 @@ def table_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def bronze_overwrite(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The raw table after it was overwritten with its own rows, which leaves each of them once."""
+    """The raw table after it was overwritten with each id's first row, read from itself."""
     table = Table(spark, scratch_folder(spark, "bronze"))
-    table.clone_from(location(data_dir, "bronze_transactions"))
-    table.replace(table.read())
-    return table.read()
+    table.replace(load(spark, data_dir, "bronze_transactions"))
+    table.replace(keep_first(table.read(), TRANSACTION_KEY, ["seq"]))
+    return spark.read.parquet(table.location).select(*table.schema.names)

@@ -1,30 +1,35 @@
-"""Parquet tables that are changed by adding folders, never by overwriting them.
+"""Tables as plain partitioned Parquet folders, written aside and then moved into place.
 
-Overwriting a Parquet folder destroys it before the new rows exist, which rules out an upsert
-that reads its own target and loses the table when a job fails. Here Spark writes every change to
-a new folder under ``_data``. A small file under ``_versions`` then lists the folders that make up
-the table. Until that file appears, readers see the earlier version.
+Every write becomes one folder, ``increment=N``, that appears whole. A job that fails therefore
+leaves the earlier rows readable, and a job may read the table that it replaces. What a write
+supersedes is moved to ``_replaced``, which readers ignore and a retention policy may empty.
 
-A table takes one writer at a time. Nothing is ever deleted; :meth:`Table.unused_folders` tells
-what a retention policy may remove.
+In a table with a key, an append is an upsert: a key's row in the highest increment counts. Writes
+so cost what they change, and :meth:`Table.compact` folds the increments together when reads have
+grown slow. A table takes one writer at a time.
 """
 
 from __future__ import annotations
 
-import math
+import json
 import uuid
-from collections.abc import Callable, Collection, Iterator, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
-from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
+from tillroll.operators.dedup import keep_last
+from tillroll.operators.joins import broadcast_if_few, join_lookup
 from tillroll.sources import files
 
-# What Spark calls the folder of a null partition value.
-_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+# The columns that order a key's rows and mark the key as deleted.
+INCREMENT, REMOVED = "increment", "is_removed"
+
+# What Spark calls the folder of a null partition value, and where a write of no rows goes.
+_NULL_PARTITION, _NO_ROWS = "__HIVE_DEFAULT_PARTITION__", "__NO_ROWS__"
+_LAYOUT_PROPERTY = "tillroll.layout"
 
 # Columns whose values hardly repeat. Trying a dictionary on them only slows a write down.
 _VARIED_COLUMNS = {
@@ -41,36 +46,42 @@ class SchemaMismatchError(ValueError):
     """The rows to be written do not have the table's columns and types."""
 
 
-class Stamp(NamedTuple):
-    """Identifies a write that must take effect once, however often it is tried.
-
-    Each writer's numbers must rise, as those of a stream's increments do.
-    """
-
-    writer: str
-    number: int
-
-
 @dataclass(frozen=True)
 class Layout:
-    """How a table is keyed and arranged. It is recorded with the table.
+    """How a table is keyed and arranged. It is recorded in the schema of the table's files.
 
     Attributes:
         partition_key: Columns whose equal values are stored next to each other.
         newest_first: The rest of the key, stored in descending order within a partition key.
         split_by: SQL expression with few values, such as a month. Each value's rows are a
-            *partition* that can be read and replaced without touching the others.
+            *partition* that can be read alone. In a keyed table it may use only the key.
+        notes: The types of further columns that only some writers fill and readers want.
     """
 
     partition_key: Sequence[str] = ()
     newest_first: Sequence[str] = ()
     split_by: str | None = None
+    notes: Mapping[str, str] = field(default_factory=dict)
 
     @property
     def key(self) -> list[str]:
         """The columns that identify a row."""
         return [*self.partition_key, *self.newest_first]
 
+    def as_json(self) -> str:
+        """The layout as it is recorded."""
+        return json.dumps(asdict(self))
+
+    def own_columns(self, schema: StructType) -> StructType:
+        """A schema without notes and other bookkeeping."""
+        own = [item for item in schema if item.name not in (*self.notes, REMOVED)]
+        return StructType([StructField(item.name, item.dataType) for item in own])
+
+    def with_notes(self, rows: DataFrame) -> DataFrame:
+        """The rows with a null for each note that they lack."""
+        absent = [name for name in self.notes if name not in rows.columns]
+        return rows.withColumns({name: F.lit(None).cast(self.notes[name]) for name in absent})
+
     def count_by_partition(self, rows: DataFrame, *also_by: Column) -> DataFrame:
         """The ``count`` of rows that belong to each partition, which is named in ``part``."""
         counts = rows.groupBy(F.expr(self.split_by or "null").alias("part"), *also_by).count()
@@ -78,34 +89,6 @@ class Layout:
         return counts.withColumn("part", name)
 
 
-@dataclass(frozen=True)
-class _Version:
-    """A table at one moment.
-
-    Attributes:
-        folders: Each folder's partition, or None if it may hold rows of any.
-        stamps: Each writer's latest number.
-        rows: The number of rows, if the writes tell it.
-    """
-
-    number: int
-    schema: StructType
-    layout: Layout
-    folders: dict[str, str | None] = field(default_factory=dict)
-    stamps: dict[str, int] = field(default_factory=dict)
-    rows: int | None = None
-
-    def folders_of(self, partitions: Collection[str] | None) -> list[str]:
-        return [
-            path
-            for path, partition in self.folders.items()
-            if partitions is None or partition is None or partition in partitions
-        ]
-
-    def has(self, stamp: Stamp | None) -> bool:
-        return stamp is not None and self.stamps.get(stamp.writer, -math.inf) >= stamp.number
-
-
 def check_columns(given: StructType, expected: StructType, location: str) -> None:
     """Raise :class:`SchemaMismatchError` unless both have the same names and types."""
     given_types, expected_types = (
@@ -117,204 +100,250 @@ def check_columns(given: StructType, expected: StructType, location: str) -> Non
         )
 
 
-def is_versioned(spark: SparkSession, location: str) -> bool:
-    """Whether a :class:`Table` has written at the location, which plain readers cannot see."""
-    return files.exists(spark, f"{location}/_versions")
-
-
 class Table:
-    """The table at a location. Plain Parquet files found there are its first contents.
+    """The table at a location, with the given layout or else the one that it was written with.
 
-    ``layout`` applies only until one has been recorded with the table.
+    Any Parquet files can be read as a table. The first write brings them into the layout.
     """
 
-    def __init__(self, spark: SparkSession, location: str, layout: Layout = Layout()):
+    def __init__(self, spark: SparkSession, location: str, layout: Layout | None = None):
         self.spark = spark
         self.location = location.rstrip("/")
-        self._initial_layout = layout
-        self._known: _Version | None = None
+        self._layout = layout
+        self._stored: tuple[StructType, Layout | None] | None = None
+        self._replacement = f"{self.location}/_replacement"
 
     @property
     def layout(self) -> Layout:
         """The table's key and arrangement."""
-        current = self._current()
-        return current.layout if current else self._initial_layout
+        return self._layout or (self.exists() and self._as_stored()[1]) or Layout()
+
+    @property
+    def schema(self) -> StructType:
+        """The table's own columns."""
+        return self.layout.own_columns(self._as_stored()[0])
 
     def exists(self) -> bool:
         """Whether the table can be read."""
-        return self._current() is not None
+        return bool(self._stored or files.names_in(self.spark, self._root()))
 
     def create(self, schema: StructType) -> Table:
         """Create the table unless it exists, in which case only its columns are checked."""
-        current = self._current()
-        if current:
-            check_columns(schema, current.schema, self.location)
-        else:
-            self._publish(_Version(1, schema, self._initial_layout, rows=0))
-        return self
-
-    def clone_from(self, source: str) -> Table:
-        """Create the table with another's rows. Their files are shared, and are never changed."""
         if self.exists():
-            raise FileExistsError(f"there is a table at {self.location} already")
-        original = Table(self.spark, files.absolute(self.spark, source))
-        shared = original._existing()
-        folders = dict.fromkeys(map(original._resolve, shared.folders))
-        self._publish(_Version(1, shared.schema, self._initial_layout, folders, rows=shared.rows))
+            check_columns(self.layout.own_columns(schema), self.schema, self.location)
+        else:
+            self.append(_no_rows(self.spark, schema))
         return self
 
-    def read(self, partitions: Collection[str] | None = None) -> DataFrame:
-        """The current rows, or only the folders that may hold rows of some partitions.
-
-        The result stays the same when the table changes afterwards.
+    def read(
+        self,
+        partitions: Collection[str] | None = None,
+        keys: DataFrame | None = None,
+        with_notes: bool = False,
+    ) -> DataFrame:
+        """The current rows, or at least those of some ``partitions``.
+
+        ``keys`` has some of the key's columns. Only rows that match it are returned, and no other
+        row is sorted to find the newest. The result can be used until rows are replaced.
         """
-        current = self._existing()
-        paths = [self._resolve(path) for path in current.folders_of(partitions)]
-        if not paths:
-            nulls = [F.lit(None).cast(item.dataType).alias(item.name) for item in current.schema]
-            return self.spark.range(0).select(*nulls).limit(0)
-        return self.spark.read.schema(current.schema).parquet(*paths)
+        is_keyed = bool((self._as_stored()[1] or Layout()).key)
+        folders = self._folders(partitions)
+        repeats_keys = is_keyed and len(folders) > len(set(folders.values()))
+        rows = self._scan(list(folders), repeats_keys)
+        if keys is not None:
+            rows = join_lookup(rows, keys, keys.columns, "left_semi")
+        if repeats_keys:
+            rows = keep_last(rows, self._as_stored()[1].key, [INCREMENT])
+        if is_keyed:
+            rows = rows.where(F.col(REMOVED).isNull())
+        return rows.select(*self.schema.names, *(self.layout.notes if with_notes else ()))
+
+    def look_up(self, rows: DataFrame) -> DataFrame:
+        """The stored rows, with their notes, that have the key of one of the given rows."""
+        counts = self.partitions_of(rows)
+        keys = broadcast_if_few(rows.select(*self.layout.key).distinct(), sum(counts.values()))
+        return self.read(counts, keys, with_notes=True)
 
     def count(self) -> int:
-        """The number of rows, as recorded by the writes if possible."""
-        recorded = self._existing().rows
-        return self.read().count() if recorded is None else recorded
+        """The number of rows."""
+        return self.read().count()
 
     def partitions(self) -> set[str]:
         """The names of the stored partitions."""
-        return set(self._existing().folders.values()) - {None}
+        return set(self._folders().values()) - {None}
 
-    def partitions_of(self, rows: DataFrame) -> dict[str, int] | None:
-        """How many of ``rows`` belong to each partition; None, for all, if none is stored yet."""
-        if not self.exists() or not self.partitions():
-            return None
+    def partitions_of(self, rows: DataFrame) -> dict[str, int]:
+        """How many of ``rows`` belong to each partition."""
         return dict(self.layout.count_by_partition(rows).collect())
 
-    def unused_folders(self) -> list[str]:
-        """The folders that only earlier versions or failed writes have used."""
-        used = self._existing().folders
-        partly_used = {path.rpartition("/")[0] for path in used}
-
-        def below(folder: str) -> Iterator[str]:
-            for name in files.names_in(self.spark, f"{self.location}/{folder}"):
-                path = f"{folder}/{name}"
-                yield from below(path) if path in partly_used else [path]
+    def tokens(self) -> dict[str, str]:
+        """The tokens that writes were given, oldest first, each with the folder written."""
+        marks = files.matching(self.spark, f"{self._root()}/{INCREMENT}=*/_token-*")
+        return {token: folder for folder, token in (mark.rsplit("/_token-", 1) for mark in marks)}
 
-        return [self._resolve(path) for path in below("_data") if path not in used]
+    def written_with(self, token: str) -> DataFrame:
+        """The rows of the write that was given a token."""
+        return self._scan([self.tokens()[token]]).select(*self.schema.names)
 
-    def last_number(self, writer: str) -> int | None:
-        """The number of a writer's latest stamp, if it has written."""
-        current = self._current()
-        return current.stamps.get(writer) if current else None
+    def append(
+        self, rows: DataFrame, token: str | None = None, removed: DataFrame | None = None
+    ) -> int:
+        """Add rows, creating the table if it is absent. Returns the number written.
 
-    def append(self, rows: DataFrame, stamp: Stamp | None = None) -> int:
-        """Add rows, creating the table if it is absent. Returns the number written."""
-        return self._write(self._current_or_new(rows), rows, [], stamp)
+        A keyed table takes one row per key, and deletes the other keys that are in ``removed``.
+        Nothing happens if a write with the same ``token`` has succeeded, so it may be retried.
+        """
+        if token and token in self.tokens():
+            return 0
+        if removed is not None:
+            marks = removed.select(*self.layout.key, F.lit(True).alias(REMOVED))
+            rows = rows.unionByName(marks, allowMissingColumns=True)
+        self._adopt_layout()
+        return self._write(rows, token)
 
-    def replace(self, rows: DataFrame, stamp: Stamp | None = None) -> int:
+    def replace(self, rows: DataFrame, token: str | None = None) -> int:
         """Replace all rows, creating the table if it is absent. Returns the number written."""
-        current = self._current_or_new(rows)
-        return self._write(current, rows, current.folders, stamp)
+        return self._write(rows, token, replaces=self.exists())
 
     def rewrite(
         self,
-        partitions: Collection[str] | None,
+        partitions: Collection[str],
         change: Callable[[DataFrame], DataFrame],
-        stamp: Stamp | None = None,
         is_gathered: bool = False,
     ) -> None:
-        """Put ``change(stored)`` in place of the stored rows that ``read(partitions)`` gives.
+        """Put ``change(stored)`` in place of some partitions of a keyed table, notes included.
 
         ``is_gathered`` says that the result is already shuffled by the layout's partition key.
         """
-        current = self._existing()
-        rows = change(self.read(partitions))
-        self._write(current, rows, current.folders_of(partitions), stamp, is_gathered)
+        self._adopt_layout()
+        superseded = self._folders(partitions)
+        self._write(change(self.read(partitions, with_notes=True)), is_gathered=is_gathered)
+        # Oldest first, so that a stop midway brings no deleted key back.
+        self._set_aside(superseded)
+
+    def compact(self) -> int:
+        """Store the current rows as one increment. Returns their number."""
+        return self.replace(self.read(with_notes=True), next(reversed(self.tokens()), None))
+
+    def _root(self) -> str:
+        """Where the rows are: still aside, if a job stopped while it moved them into place."""
+        return self._replacement if files.names_in(self.spark, self._replacement) else self.location
+
+    def _all_folders(self) -> dict[str, str | None]:
+        """Each folder of files, oldest first, with its partition or None if it may hold any."""
+        root = self._root()
+        split = files.matching(self.spark, f"{root}/{INCREMENT}=*/part=*")
+        if split:
+            return {folder: folder.rpartition("/part=")[2] for folder in split}
+        return dict.fromkeys(files.matching(self.spark, f"{root}/{INCREMENT}=*") or [root])
+
+    def _folders(self, partitions: Collection[str] | None = None) -> dict[str, str | None]:
+        return {
+            folder: name
+            for folder, name in self._all_folders().items()
+            if name != _NO_ROWS and (partitions is None or name is None or name in partitions)
+        }
+
+    def _as_stored(self) -> tuple[StructType, Layout | None]:
+        if not self.exists():
+            raise FileNotFoundError(f"there is no table at {self.location}")
+        if not self._stored:
+            schema = self.spark.read.parquet(next(reversed(self._all_folders()))).schema
+            recorded = schema[0].metadata.get(_LAYOUT_PROPERTY)
+            self._stored = schema, recorded and Layout(**json.loads(recorded))
+        return self._stored
+
+    def _scan(self, folders: list[str], with_increment: bool = False) -> DataFrame:
+        schema = self.schema.add(REMOVED, "boolean")
+        for name, kind in self.layout.notes.items():
+            schema.add(name, kind)
+        if not folders:
+            return _no_rows(self.spark, schema)
+        if with_increment:
+            reader = self.spark.read.schema(schema.add(INCREMENT, "long"))
+            return reader.option("basePath", self._root()).parquet(*folders)
+        if folders == [self.location]:
+            return self.spark.read.schema(schema).parquet(self.location)
+        return self.spark.read.schema(schema).parquet(*folders, recursiveFileLookup=True)
+
+    def _adopt_layout(self) -> None:
+        self._finish_replacing()
+        if self.exists():
+            recorded = self._as_stored()[1]
+            if not recorded or recorded.as_json() != self.layout.as_json():
+                self.compact()
 
     def _write(
         self,
-        current: _Version,
         rows: DataFrame,
-        superseded: Collection[str],
-        stamp: Stamp | None,
+        token: str | None = None,
+        replaces: bool = False,
         is_gathered: bool = False,
     ) -> int:
-        check_columns(rows.schema, current.schema, self.location)
-        if current.has(stamp):
-            return 0
-        if current.layout.newest_first and not is_gathered:
-            rows = rows.repartition(*current.layout.partition_key)
-        added, written = self._write_folder(rows.select(*current.schema.names), current.layout)
-        kept = {path: name for path, name in current.folders.items() if path not in superseded}
-        if not kept:
-            row_count = written
-        elif superseded or current.rows is None:
-            row_count = None
-        else:
-            row_count = current.rows + written
-        stamps = current.stamps | ({stamp.writer: stamp.number} if stamp else {})
-        number, folders = current.number + 1, kept | added
-        self._publish(_Version(number, current.schema, current.layout, folders, stamps, row_count))
+        layout = self.layout
+        schema = layout.own_columns(rows.schema)
+        if self.exists():
+            check_columns(schema, self.schema, self.location)
+            schema = self.schema
+        earlier = files.matching(self.spark, f"{self._root()}/{INCREMENT}=*")
+        name = f"{INCREMENT}={int(earlier[-1].rpartition('=')[2]) + 1 if earlier else 0:010d}"
+        draft = files.OwnFolder(self.spark, self.location, "_draft")
+        try:
+            written = _write_files(rows, schema, layout, f"{draft.path}/{name}", is_gathered)
+            if token:
+                files.touch(self.spark, f"{draft.path}/{name}/_token-{token}")
+            self._finish_replacing()
+            target = self._replacement if replaces else self.location
+            files.move(self.spark, f"{draft.path}/{name}", f"{target}/{name}")
+        finally:
+            draft.remove()
+        self._stored = schema, layout
+        if replaces:
+            self._finish_replacing()
         return written
 
-    def _write_folder(self, rows: DataFrame, layout: Layout) -> tuple[dict[str, str | None], int]:
-        folder = f"_data/{uuid.uuid4().hex}"
-        split = ["part"] if layout.split_by else []
-        if split:
-            rows = rows.select("*", F.expr(layout.split_by).alias("part"))
-        written = Observation()
-        rows = rows.observe(written, F.count("*").alias("rows"))
-        if layout.key:
-            descending = map(F.desc, layout.newest_first)
-            rows = rows.sortWithinPartitions(*split, *layout.partition_key, *descending)
-        writer = rows.write.partitionBy(*split).option("maxRecordsPerFile", 0)
-        for name, _ in _VARIED_COLUMNS.intersection(rows.dtypes):
-            writer = writer.option(f"parquet.enable.dictionary#{name}", False)
-        writer.parquet(self._resolve(folder))
-        if not split:
-            return {folder: None}, written.get["rows"]
-        names = files.names_in(self.spark, self._resolve(folder))
-        added = {f"{folder}/{name}": name.removeprefix("part=") for name in names}
-        return added, written.get["rows"]
-
-    def _resolve(self, path: str) -> str:
-        is_own = not path or path.startswith("_data/")
-        return f"{self.location}/{path}".rstrip("/") if is_own else path
-
-    def _version_file(self, number: int) -> str:
-        return f"{self.location}/_versions/{number:010d}.json"
-
-    def _load(self, number: int) -> _Version:
-        saved = files.read_json(self.spark, self._version_file(number))
-        schema, layout = StructType.fromJson(saved["schema"]), Layout(**saved["layout"])
-        return _Version(**saved | {"schema": schema, "layout": layout})
-
-    def _discover(self) -> _Version | None:
-        versions = files.names_in(self.spark, f"{self.location}/_versions")
-        if versions:
-            return self._load(int(versions[-1].removesuffix(".json")))
-        if files.names_in(self.spark, self.location):
-            schema = self.spark.read.parquet(self.location).schema
-            return _Version(0, schema, self._initial_layout, {"": None})
-        return None
-
-    def _current(self) -> _Version | None:
-        """The latest version. Its folder is listed again only if someone else has written."""
-        known = self._known
-        if known is None or files.exists(self.spark, self._version_file(known.number + 1)):
-            self._known = self._discover()
-        return self._known
-
-    def _existing(self) -> _Version:
-        current = self._current()
-        if current is None:
-            raise FileNotFoundError(f"there is no table at {self.location}")
-        return current
-
-    def _current_or_new(self, rows: DataFrame) -> _Version:
-        return self._current() or _Version(0, rows.schema, self._initial_layout)
-
-    def _publish(self, version: _Version) -> None:
-        document = asdict(version) | {"schema": version.schema.jsonValue()}
-        files.publish_json(self.spark, self._version_file(version.number), document)
-        self._known = version
+    def _finish_replacing(self) -> None:
+        for name in files.names_in(self.spark, self._replacement):
+            old = files.names_in(self.spark, self.location)
+            self._set_aside([f"{self.location}/{name}" for name in old])
+            files.move(self.spark, f"{self._replacement}/{name}", f"{self.location}/{name}")
+
+    def _set_aside(self, paths: Collection[str]) -> None:
+        aside = f"{self.location}/_replaced/{uuid.uuid4().hex}"
+        for number, path in enumerate(paths):
+            files.move(self.spark, path, f"{aside}/{number}-{path.rpartition('/')[2]}")
+
+
+def _no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
+    nulls = [F.lit(None).cast(item.dataType).alias(item.name) for item in schema]
+    return spark.range(0).select(*nulls).limit(0)
+
+
+def _write_files(
+    rows: DataFrame, schema: StructType, layout: Layout, folder: str, is_gathered: bool
+) -> int:
+    if layout.newest_first and not is_gathered:
+        rows = rows.repartition(*layout.partition_key)
+    first, *others = schema.names
+    columns = [F.col(first).alias(first, metadata={_LAYOUT_PROPERTY: layout.as_json()})]
+    columns += [*others, *layout.notes]
+    if layout.key:
+        columns += [REMOVED if REMOVED in rows.columns else F.expr(f"boolean(NULL) AS {REMOVED}")]
+    stored = rows = layout.with_notes(rows).select(*columns)
+
+    split = ["part"] if layout.split_by else []
+    if split:
+        rows = rows.select("*", F.expr(layout.split_by).alias("part"))
+    written = Observation()
+    rows = rows.observe(written, F.count("*").alias("rows"))
+    if layout.key:
+        descending = map(F.desc, layout.newest_first)
+        rows = rows.sortWithinPartitions(*split, *layout.partition_key, *descending)
+    writer = rows.write.partitionBy(*split).option("maxRecordsPerFile", 0)
+    for name, _ in _VARIED_COLUMNS.intersection(rows.dtypes):
+        writer = writer.option(f"parquet.enable.dictionary#{name}", False)
+    writer.parquet(folder)
+    if split and not written.get["rows"]:
+        # Spark makes no partition for no rows, and so would not record the columns.
+        stored.limit(0).write.parquet(f"{folder}/part={_NO_ROWS}")
+    return written.get["rows"]

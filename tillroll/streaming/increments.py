@@ -2,31 +2,32 @@
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillroll.functions.columns import ColumnLike
 from tillroll.functions.rules import is_purchase
 from tillroll.operators.cleaning import CLEANING_COLUMNS
-from tillroll.operators.dedup import keep_unseen
-from tillroll.operators.joins import join_lookup
-from tillroll.plans.serving import TRANSACTIONS_LAYOUT
-from tillroll.schemas import TRANSACTION_KEY
 from tillroll.sources import files
 from tillroll.sources.scratch import staged
-from tillroll.sources.tables import Layout, Stamp, Table
+from tillroll.streaming.seen import SeenIds
 
-Handler = Callable[[DataFrame, Stamp], object]
 
-SEEN_IDS_LAYOUT = Layout(split_by=TRANSACTIONS_LAYOUT.split_by)
+class Stamp(NamedTuple):
+    """Identifies an increment, however often it is tried: its stream and its number there."""
+
+    stream: str
+    number: int
+
+    @property
+    def token(self) -> str:
+        """What makes a table take this increment's write only once."""
+        return f"{self.stream}.{self.number}"
 
-# Up to this many seen ids are cheaper to shuffle than to narrow down.
-SHORT_HISTORY_IDS = 5_000_000
-# An increment's ids are broadcast if there are at most this many, and this share of those seen.
-_BROADCAST_IDS = 1_000_000
-_BROADCAST_SHARE = 0.1
+
+Handler = Callable[[DataFrame, Stamp], object]
 
 
 @dataclass(frozen=True)
@@ -45,8 +46,8 @@ class Progress:
 def for_each_increment(stream: DataFrame, progress: Progress, handle: Handler) -> StreamingQuery:
     """Start a stream that hands each increment's new or updated rows to ``handle``.
 
-    After a crash Spark repeats the last increment with the same stamp. A handler that passes the
-    stamp to all its writes therefore takes effect exactly once.
+    After a crash Spark repeats the last increment with the same stamp. A handler that passes its
+    token to all its writes therefore takes effect exactly once.
     """
 
     def handle_stamped(rows: DataFrame, number: int) -> None:
@@ -64,20 +65,6 @@ def for_each_increment(stream: DataFrame, progress: Progress, handle: Handler) -
     )
 
 
-def _earlier_ids(seen: Table, ids: DataFrame) -> DataFrame:
-    """The seen ids that ``ids`` may repeat: those issued in the same months.
-
-    For a small increment they are narrowed down as they are read, and so are never shuffled.
-    """
-    if seen.count() <= SHORT_HISTORY_IDS:
-        return seen.read()
-    months = seen.partitions_of(ids)
-    earlier = seen.read(months)
-    if sum(months.values()) <= min(_BROADCAST_IDS, seen.count() * _BROADCAST_SHARE):
-        return join_lookup(earlier, F.broadcast(ids), TRANSACTION_KEY, "left_semi")
-    return earlier
-
-
 def for_each_clean_increment(
     raw: DataFrame, carried: Sequence[ColumnLike], progress: Progress, handle: Handler
 ) -> StreamingQuery:
@@ -90,15 +77,12 @@ def for_each_clean_increment(
     arbitrary row of an increment, and send all copies of a hot id to one task.
     """
     spark = raw.sparkSession
-    seen = Table(spark, f"{progress.checkpoint}/seen_ids", SEEN_IDS_LAYOUT)
-    seen.create(raw.select(*TRANSACTION_KEY).schema)
+    seen = SeenIds(spark, f"{progress.checkpoint}/seen_ids")
 
     def handle_clean(increment: DataFrame, stamp: Stamp) -> None:
-        earlier = _earlier_ids(seen, increment.select(*TRANSACTION_KEY))
         rows = increment.select(*CLEANING_COLUMNS, *carried)
-        with staged(spark, keep_unseen(rows, earlier, TRANSACTION_KEY, "seq")) as firsts:
+        with staged(spark, seen.first_unseen(rows, stamp.number)) as firsts:
             handle(firsts.where(is_purchase()), stamp)
-            # The ids go last, so an increment that is repeated after a crash finds them unseen.
-            seen.append(firsts.select(*TRANSACTION_KEY), stamp)
+            seen.add(firsts, stamp.number)
 
     return for_each_increment(raw, progress, handle_clean)

@@ -7,6 +7,7 @@ from pyspark.sql import SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tillroll.plans.warehouse import Warehouse
+from tillroll.sources.tables import Table
 from tillroll.streaming import loading, monitor, spend
 from tillroll.streaming.increments import Progress
 
@@ -23,13 +24,32 @@ _OVER_RAW_ROWS = {
 STREAMS = ("bronze", *_OVER_RAW_ROWS)
 
 
+def result_of(name: str, warehouse: Warehouse) -> str:
+    """The table that a stream keeps current: a serving table, or one of its own."""
+    served = {"transactions": warehouse.served_transactions, "totals": warehouse.served_totals}
+    return served.get(name, warehouse.derived(name))
+
+
 def start_stream(
     spark: SparkSession, name: str, source: str, warehouse: Warehouse, every: str | None = None
 ) -> StreamingQuery:
-    """Start or resume one of :data:`STREAMS`. Its result is ``warehouse.derived(name)``."""
-    result, progress = warehouse.derived(name), Progress(warehouse.checkpoint(name), every)
+    """Start or resume one of :data:`STREAMS`."""
+    if warehouse.uses_cassandra:
+        raise ValueError("streams keep Parquet serving tables only")
+    result, progress = result_of(name, warehouse), Progress(warehouse.checkpoint(name), every)
     if name == "bronze":
         return loading.load_landing_files(spark, source, result, progress)
     job, second_table = _OVER_RAW_ROWS[name]
     tables = [result, second_table(warehouse, name)] if second_table else [result]
     return job(loading.stream_bronze(spark, source), *tables, progress)
+
+
+def merge_increments(spark: SparkSession, warehouse: Warehouse) -> dict[str, int]:
+    """Compact each keyed table that streams append to, and give its number of rows.
+
+    Run it while those streams are stopped; they resume from their checkpoints afterwards.
+    """
+    running_totals = spend.running_totals_of(Progress(warehouse.checkpoint("totals")))
+    results = [result_of(name, warehouse) for name in _OVER_RAW_ROWS]
+    tables = [Table(spark, place) for place in (*results, running_totals, warehouse.state("alerts"))]
+    return {table.location: table.compact() for table in tables if table.layout.key}

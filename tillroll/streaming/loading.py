@@ -4,13 +4,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tillroll.operators.joins import broadcast_if_few
 from tillroll.operators.upsert import replace_older_rows
 from tillroll.plans.serving import TRANSACTIONS_LAYOUT, check_keys
 from tillroll.schemas import BRONZE_SCHEMA, TRANSACTION_COLUMNS, TRANSACTION_KEY
 from tillroll.sources import files, landing
 from tillroll.sources.scratch import staged
-from tillroll.sources.tables import Stamp, Table
-from tillroll.streaming.increments import Progress, for_each_clean_increment, for_each_increment
+from tillroll.sources.tables import Table
+from tillroll.streaming.increments import (
+    Progress,
+    Stamp,
+    for_each_clean_increment,
+    for_each_increment,
+)
 
 
 def read_bronze(spark: SparkSession, bronze: str) -> DataFrame:
@@ -64,7 +70,11 @@ def load_landing_files(
 def load_clean_rows(raw: DataFrame, cleaned: str, progress: Progress) -> StreamingQuery:
     """Append each id's first row if it is a valid purchase. A repeat is dropped however late."""
     table = Table(raw.sparkSession, cleaned)
-    return for_each_clean_increment(raw, ["transaction_date", "merchant"], progress, table.append)
+
+    def append(purchases: DataFrame, stamp: Stamp) -> None:
+        table.append(purchases, stamp.token)
+
+    return for_each_clean_increment(raw, ["transaction_date", "merchant"], progress, append)
 
 
 def serve_rows(
@@ -76,21 +86,21 @@ def serve_rows(
 ) -> StreamingQuery:
     """Upsert raw rows whose increments may come out of order or twice.
 
-    Each served row keeps the ``source_seq`` it came from, and only a higher one replaces it.
-    A table that is absent starts as ``initial_rows``, which any streamed row replaces.
+    Each served row keeps the ``source_seq`` it came from, and only a higher one replaces it. Any
+    streamed row replaces one that a batch job served, or one of the ``initial_rows`` that an
+    absent table starts as.
     """
     table = Table(raw.sparkSession, served, TRANSACTIONS_LAYOUT)
     rows = raw.select(*TRANSACTION_COLUMNS, F.col("seq").alias("source_seq"))
     if initial_rows is not None and not table.exists():
-        table.append(initial_rows.withColumn("source_seq", F.lit(None).cast("bigint")))
+        table.append(initial_rows)
     table.create(rows.schema)
 
     def upsert(increment: DataFrame, stamp: Stamp) -> None:
-        changes = check_keys(increment, table.layout, quarantine, stamp)
-
-        def newest(stored: DataFrame) -> DataFrame:
-            return replace_older_rows(stored, changes.rows, TRANSACTION_KEY, ["source_seq"])
-
-        table.rewrite(changes.partitions, newest, stamp)
+        changes = check_keys(increment, table.layout, quarantine, stamp.token)
+        ids = broadcast_if_few(changes.rows.select(*TRANSACTION_KEY).distinct(), changes.sent)
+        stored = table.read(changes.partitions, ids, with_notes=True)
+        newest = replace_older_rows(stored, changes.rows, TRANSACTION_KEY, ["source_seq"])
+        table.append(newest, stamp.token)
 
     return for_each_increment(rows, progress, upsert)

@@ -12,23 +12,23 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillroll.functions.columns import first_label, floor_div
 from tillroll.functions.dates import MINUTE_MICROS, SECOND_MICROS
-from tillroll.operators.joins import join_lookup
+from tillroll.operators.joins import broadcast_if_few, join_lookup
 from tillroll.operators.ordered import least_of, with_preceding
 from tillroll.schemas import TRANSACTION_KEY
 from tillroll.sources.scratch import staged
-from tillroll.sources.tables import Layout, Stamp, Table
-from tillroll.streaming.increments import Progress, for_each_increment
+from tillroll.sources.tables import Layout, Table
+from tillroll.streaming.increments import Progress, Stamp, for_each_increment
 from tillroll.streaming.periods import WEEK, micros, period_sql, periods_near
 
 LOOKUP_REACH = datetime.timedelta(hours=24)
 
-OUTCOMES_LAYOUT = Layout(split_by=period_sql("requested_at", WEEK))
-ARRIVALS_LAYOUT = Layout(split_by=period_sql("landed_at", WEEK))
-
 _REQUEST = ["request_id", "requested_at", "transaction_id"]
 _ARRIVAL = ["seq", "landed_at", "transaction_id"]
 _MOMENT = ["transaction_id", "micros"]
 
+OUTCOMES_LAYOUT = Layout(_REQUEST, split_by=period_sql("requested_at", WEEK))
+ARRIVALS_LAYOUT = Layout(split_by=period_sql("landed_at", WEEK))
+
 
 def _opening(requests: DataFrame, reach: datetime.timedelta) -> DataFrame:
     """Add ``micros``, the earliest moment at which an answer to the request may have landed."""
@@ -49,8 +49,8 @@ def _time_lines(requests: DataFrame, arrivals: DataFrame) -> DataFrame:
     )
 
 
-def _answered(requests: DataFrame, time_lines: DataFrame, reach: datetime.timedelta) -> DataFrame:
-    """Let the id's first landing within ``reach`` replace the ``answer`` if it is earlier."""
+def _improved(requests: DataFrame, time_lines: DataFrame, reach: datetime.timedelta) -> DataFrame:
+    """The requests that are new, or whose id landed within ``reach`` before their ``answer``."""
     landing = F.when(F.col("seq").isNotNull(), F.struct("micros", "seq"))
     next_landings = with_preceding(
         time_lines,
@@ -61,7 +61,9 @@ def _answered(requests: DataFrame, time_lines: DataFrame, reach: datetime.timede
     ).select(*_MOMENT, F.coalesce(landing, "later").alias("found"))
     in_reach = next_landings.where(F.col("found.micros") - F.col("micros") <= 2 * micros(reach))
     matched = join_lookup(requests, in_reach, _MOMENT, "left")
-    return matched.withColumn("answer", F.least("answer", "found"))
+    best = F.least("answer", "found")
+    is_changed = F.col("is_new") | ~best.eqNullSafe(F.col("answer"))
+    return matched.where(is_changed).withColumn("answer", best)
 
 
 def _outcomes(requests: DataFrame) -> DataFrame:
@@ -88,24 +90,31 @@ def answer_lookups(
 
     The answer is the id's earliest row that landed within ``reach`` of the request. An outcome
     improves when a better row turns up, so either stream may run ahead of the other. ``arrivals``
-    is a table of the ids seen; an increment reads only the weeks within its reach.
+    is a table of the ids seen. An increment reads only its own ids in the weeks within its reach,
+    and writes only the outcomes that change.
     """
     spark = raw.sparkSession
     table, seen = Table(spark, outcomes, OUTCOMES_LAYOUT), Table(spark, arrivals, ARRIVALS_LAYOUT)
     no_answer = F.lit(None).cast("struct<micros bigint, seq bigint>").alias("answer")
 
     def answer(events: DataFrame, stamp: Stamp) -> None:
-        seen.append(events.select(*_ARRIVAL).dropna(), stamp)
+        seen.append(events.select(*_ARRIVAL).dropna(), stamp.token)
         timed = events.select(F.coalesce("requested_at", "landed_at").alias("instant"))
-        weeks = [str(week) for week in periods_near(timed, "instant", reach, WEEK)]
+        periods, count = periods_near(timed, "instant", reach, WEEK)
+        weeks = [str(week) for week in periods]
+        ids = broadcast_if_few(events.select(*TRANSACTION_KEY).distinct(), count)
         asked = events.dropna(subset="request_id").select(*_REQUEST, no_answer)
-        stored = table.create(_outcomes(asked).schema).read(weeks).select(*asked.columns)
-        in_play = stored.union(asked).groupBy(*_REQUEST).agg(F.min("answer").alias("answer"))
+        stored = table.create(_outcomes(asked).schema).read(weeks, ids)
+        in_play = (
+            stored.unionByName(asked, allowMissingColumns=True)
+            .groupBy(*_REQUEST)
+            .agg(F.min("answer").alias("answer"), (F.count("status") == 0).alias("is_new"))
+        )
         with (
             staged(spark, _opening(in_play, reach)) as opened,
-            staged(spark, _time_lines(opened, seen.read(weeks))) as time_lines,
+            staged(spark, _time_lines(opened, seen.read(weeks, ids))) as time_lines,
         ):
-            table.rewrite(weeks, lambda _: _outcomes(_answered(opened, time_lines, reach)), stamp)
+            table.append(_outcomes(_improved(opened, time_lines, reach)), stamp.token)
 
     events = requests.select(*_REQUEST).unionByName(raw.select(*_ARRIVAL), allowMissingColumns=True)
     return for_each_increment(events, progress, answer)

@@ -7,11 +7,10 @@ from pyspark.sql.streaming import StreamingQuery
 from tillroll.functions.columns import any_of
 from tillroll.functions.dates import purchase_day
 from tillroll.functions.rules import has_corrupt_merchant, has_customer, is_positive
-from tillroll.operators.upsert import replace_rows
 from tillroll.session import settings
 from tillroll.sources.scratch import staged
-from tillroll.sources.tables import Stamp, Table
-from tillroll.streaming.increments import Progress, for_each_increment
+from tillroll.sources.tables import Layout, Table
+from tillroll.streaming.increments import Progress, Stamp, for_each_increment
 
 # The state is a row per window however many rows arrive, so a few tasks can hold it.
 _SMALL_STATE = {"spark.sql.shuffle.partitions": 4}
@@ -42,14 +41,12 @@ def monitor_defects(raw: DataFrame, windows: str, progress: Progress) -> Streami
     There is no watermark, so no row is dropped as late. The state grows by one row a day.
     """
     spark = raw.sparkSession
-    table = Table(spark, windows)
+    table = Table(spark, windows, Layout(["window_start"]))
 
     def update(rows: DataFrame, stamp: Stamp) -> None:
         # Staging advances the stream's state even if the table already has this increment.
         with staged(spark, rows) as changed:
-            table.create(changed.schema).rewrite(
-                None, lambda stored: replace_rows(stored, changed, ["window_start"], []), stamp
-            )
+            table.append(changed, stamp.token)
 
     with settings(spark, _SMALL_STATE):
         return for_each_increment(defect_windows(raw), progress, update)

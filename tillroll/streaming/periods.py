@@ -21,8 +21,9 @@ def period_sql(instant: str, length: datetime.timedelta, shift_micros: int = 0)
 
 def periods_near(
     rows: DataFrame, instant: str, reach: datetime.timedelta, length: datetime.timedelta
-) -> list[int]:
-    """The numbers of all periods that lie within ``reach`` of some row's instant."""
+) -> tuple[list[int], int]:
+    """The numbers of all periods within ``reach`` of some row's instant, and the count of rows."""
     first, last = (F.expr(period_sql(instant, length, side * micros(reach))) for side in (-1, 1))
-    spans = rows.select(first, last).distinct().collect()
-    return sorted({period for start, end in spans for period in range(start, end + 1)})
+    spans = rows.groupBy(first, last).count().collect()
+    periods = {period for start, end, _ in spans for period in range(start, end + 1)}
+    return sorted(periods), sum(count for *_, count in spans)

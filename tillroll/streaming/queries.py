@@ -37,7 +37,7 @@ class _Workspace:
         self.progress = Progress(f"{root}/checkpoint")
 
     def read(self) -> DataFrame:
-        return Table(self._spark, self.result).read()
+        return Table(self._spark, self.result).read(with_notes=True)
 
 
 def _replay_bronze(

@@ -1,26 +1,26 @@
 """Streams that total clean purchases: per customer and day, per merchant and hour, per session.
 
 No purchase is too late to count, so results can never be closed by a watermark. They live in
-stored tables instead of stream state, and an increment rewrites only the partitions it touches.
+stored tables instead of stream state, and an increment writes only the keys that it changes.
 """
 
 import datetime
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillroll.functions import money
 from tillroll.functions.dates import purchase_day, purchase_instant, time_slot, utc_hour_start
 from tillroll.operators.cleaning import combine_tallies, single_tallies
-from tillroll.operators.joins import join_lookup, with_listed_merchant
+from tillroll.operators.joins import broadcast_if_few, join_lookup, with_listed_merchant
 from tillroll.operators.ordered import row_count, seq_block, spend_of, with_preceding
 from tillroll.plans.serving import TOTALS_LAYOUT
 from tillroll.plans.silver import RUNNING_TOTALS_LAYOUT, add_to_totals
-from tillroll.schemas import TOTALS_KEY
+from tillroll.schemas import TOTALS_COLUMNS, TOTALS_KEY
 from tillroll.sources.scratch import staged
-from tillroll.sources.tables import Layout, Stamp, Table
-from tillroll.streaming.increments import Progress, for_each_clean_increment
+from tillroll.sources.tables import Layout, Table
+from tillroll.streaming.increments import Progress, Stamp, for_each_clean_increment
 from tillroll.streaming.periods import FOUR_WEEKS, micros, period_sql, periods_near
 
 DAILY_LIMIT = 1000
@@ -31,27 +31,38 @@ EARLIEST_ARRIVAL = datetime.timedelta(hours=1)
 # What a row that is set aside needs, besides the columns that cleaning keeps, to be whole.
 _OTHER_FIELDS = ["transaction_date", "merchant"]
 
-HOURLY_LAYOUT = Layout(split_by=period_sql("hour_start", FOUR_WEEKS))
+HOURLY_LAYOUT = Layout(["hour_start", "merchant"], split_by=period_sql("hour_start", FOUR_WEEKS))
 # A session may span periods, so its partition is named after both its first and its last.
 SESSIONS_LAYOUT = Layout(
+    ["customer_id", "session_start", "session_end"],
     split_by=(
         f"concat({period_sql('session_start', FOUR_WEEKS)}, '_',"
         f" {period_sql('session_end', FOUR_WEEKS)})"
-    )
+    ),
 )
 
 
+def running_totals_of(progress: Progress) -> str:
+    """Where :func:`keep_daily_totals` keeps the unrounded sums of what it has read."""
+    return f"{progress.checkpoint}/running_totals"
+
+
 def keep_daily_totals(
     raw: DataFrame, served: str, quarantine: str, progress: Progress
 ) -> StreamingQuery:
-    """Keep served daily totals current. Late rows correct their day; undated ones are set aside."""
+    """Keep served daily totals current. Late rows correct their day; undated ones are set aside.
+
+    As in a batch run, a key's total over the whole stream replaces the served one.
+    """
     spark = raw.sparkSession
     totals, undated = Table(spark, served, TOTALS_LAYOUT), Table(spark, quarantine)
+    running = Table(spark, running_totals_of(progress), RUNNING_TOTALS_LAYOUT)
 
     def add(purchases: DataFrame, stamp: Stamp) -> None:
-        undated.append(purchases.where(F.col("day").isNull()).drop("day"), stamp)
+        undated.append(purchases.where(F.col("day").isNull()).drop("day"), stamp.token)
         dated = purchases.dropna(subset="day").withColumn("transaction_date", F.col("day"))
-        add_to_totals(totals, dated, totals.partitions_of(dated), stamp)
+        changed = add_to_totals(running, dated, stamp.token)
+        totals.append(changed.select(*TOTALS_COLUMNS), stamp.token)
 
     carried = [*_OTHER_FIELDS, purchase_day().alias("day")]
     return for_each_clean_increment(raw, carried, progress, add)
@@ -65,7 +76,7 @@ def keep_hourly_spend(
     A row is judged against its own ``landed_at`` rather than a watermark, so the outcome does not
     depend on how the stream was cut. Late, early and untimed rows go to the ``untimely`` table.
     """
-    spark, key = raw.sparkSession, ["hour_start", "merchant"]
+    spark, key = raw.sparkSession, HOURLY_LAYOUT.key
     table, side_table = Table(spark, hourly, HOURLY_LAYOUT), Table(spark, untimely)
     delay = F.unix_micros("landed_at") - F.unix_micros("instant")
     is_timely = F.col("instant").isNotNull() & delay.between(
@@ -73,14 +84,12 @@ def keep_hourly_spend(
     )
 
     def add(purchases: DataFrame, stamp: Stamp) -> None:
-        side_table.append(purchases.where(~is_timely), stamp)
+        side_table.append(purchases.where(~is_timely), stamp.token)
         timely = purchases.where(is_timely).withColumn("hour_start", utc_hour_start("instant"))
-        additions = single_tallies(with_listed_merchant(timely, known_merchants), *key)
-
-        def added(stored: DataFrame) -> DataFrame:
-            return combine_tallies(stored.unionByName(additions), *key)
-
-        table.rewrite(table.create(added(additions).schema).partitions_of(timely), added, stamp)
+        tallies = single_tallies(with_listed_merchant(timely, known_merchants), *key)
+        if table.exists():
+            tallies = tallies.unionByName(table.look_up(tallies))
+        table.append(combine_tallies(tallies, *key), stamp.token)
 
     carried = [*_OTHER_FIELDS, "landed_at", purchase_instant().alias("instant")]
     return for_each_clean_increment(raw, carried, progress, add)
@@ -123,21 +132,22 @@ def raise_limit_alerts(
 
     def alert(purchases: DataFrame, stamp: Stamp) -> None:
         dated = purchases.dropna(subset="transaction_date")
-        changed = add_to_totals(totals, dated, totals.partitions_of(dated), stamp)
+        changed = add_to_totals(totals, dated, stamp.token)
         passed = changed.where(has_passed).select(*TOTALS_KEY, earlier_count, "earlier_spend")
         with staged(spark, passed) as days:
-            table.append(limit_crossings(join_lookup(dated, days, TOTALS_KEY), limit), stamp)
+            table.append(limit_crossings(join_lookup(dated, days, TOTALS_KEY), limit), stamp.token)
 
     carried = [purchase_day().alias("transaction_date")]
     return for_each_clean_increment(raw, carried, progress, alert)
 
 
-def _spanning(sessions: DataFrame, key: str) -> DataFrame:
+def _spanning(sessions: DataFrame, key: str, *measures: Column) -> DataFrame:
     spans = sessions.groupBy("customer_id", key).agg(
         F.min("session_start").alias("session_start"),
         F.max("session_end").alias("session_end"),
         F.sum("transactions").alias("transactions"),
         money.add_up("spend").alias("spend"),
+        *measures,
     )
     return spans.drop(key)
 
@@ -157,13 +167,28 @@ def session_fragments(purchases: DataFrame, gap: datetime.timedelta) -> DataFram
     return _spanning(singles, "slot")
 
 
-def merge_sessions(fragments: DataFrame, gap: datetime.timedelta) -> DataFrame:
-    """Join each customer's sessions and fragments that are at most ``gap`` apart."""
+def merge_sessions(stored: DataFrame, fragments: DataFrame, gap: datetime.timedelta) -> DataFrame:
+    """Join each customer's stored sessions and new fragments that are at most ``gap`` apart.
+
+    Returns the sessions with a fragment, each with the spans of the stored ones that it ``absorbs``.
+    """
     in_order = Window.partitionBy("customer_id").orderBy("session_start", "session_end")
     reached = F.max("session_end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     opens = F.unix_micros("session_start") - F.unix_micros(reached) > micros(gap)
-    marked = fragments.withColumn("opens", opens)
-    return _spanning(marked.withColumn("session", F.count_if("opens").over(in_order)), "session")
+    numbered = (
+        stored.withColumn("span", F.struct("session_start", "session_end"))
+        .unionByName(fragments, allowMissingColumns=True)
+        .withColumn("opens", opens)
+        .withColumn("session", F.count_if("opens").over(in_order))
+    )
+    absorbs, is_changed = F.collect_list("span"), F.count("span") < F.count("*")
+    merged = _spanning(numbered, "session", absorbs.alias("absorbs"), is_changed.alias("changed"))
+    return merged.where("changed").drop("changed")
+
+
+def _merged_away(sessions: DataFrame) -> DataFrame:
+    others = F.array_remove("absorbs", F.struct("session_start", "session_end"))
+    return sessions.select("customer_id", F.inline(others))
 
 
 def _reaches_any(partition: str, periods: list[int]) -> bool:
@@ -180,9 +205,12 @@ def keep_sessions(
     def merge(purchases: DataFrame, stamp: Stamp) -> None:
         timed = purchases.dropna(subset="instant")
         fragments = session_fragments(timed, gap)
-        periods = periods_near(timed, "instant", gap, FOUR_WEEKS)
-        stored = table.create(fragments.schema).partitions()
-        touched = [partition for partition in stored if _reaches_any(partition, periods)]
-        table.rewrite(touched, lambda rows: merge_sessions(rows.unionByName(fragments), gap), stamp)
+        periods, count = periods_near(timed, "instant", gap, FOUR_WEEKS)
+        partitions = table.create(fragments.schema).partitions()
+        touched = [partition for partition in partitions if _reaches_any(partition, periods)]
+        customers = broadcast_if_few(timed.select("customer_id").distinct(), count)
+        merged = merge_sessions(table.read(touched, customers), fragments, gap)
+        with staged(raw.sparkSession, merged) as changed:
+            table.append(changed.drop("absorbs"), stamp.token, removed=_merged_away(changed))
 
     return for_each_clean_increment(raw, [purchase_instant().alias("instant")], progress, merge)

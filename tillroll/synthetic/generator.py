@@ -5,20 +5,24 @@ so the job scales with the executors and one seed always gives the same rows.
 """
 
 import datetime
-import logging
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.functions.dates import DAY_MICROS, SECOND_MICROS, clock_digits, standard_text
+from tillroll.functions.dates import (
+    DAY_MICROS,
+    SECOND_MICROS,
+    clock_digits,
+    standard_text,
+    time_slot,
+)
 from tillroll.functions.draws import random_below
-from tillroll.operators.ordered import with_rank
+from tillroll.operators.ordered import row_count, seq_block, with_preceding
+from tillroll.session import shuffle_tasks
 from tillroll.sources import deliveries
-from tillroll.sources.tables import Table
 from tillroll.synthetic.defects import ROW_IDENTITY, inject_all
 
-logger = logging.getLogger(__name__)
-
 # What a standard batch looks like. Ranges are inclusive.
 BATCH_SIZE = 400
 CUSTOMERS_PER_BATCH = 50
@@ -27,8 +31,6 @@ AMOUNT_CENTS = (500, 50_000)
 ID_SUFFIXES = (100, 999)
 MERCHANTS = ("STORE_23", "ONLINE_SHOP", "GAS_STATION", "TECH_MART", "COFFEE_HOUSE")
 
-_ROWS_PER_TASK = 2_000_000
-
 
 def _between(bounds: tuple[int, int], seed: int, purpose: str, *identity: Column | str) -> Column:
     low, high = bounds
@@ -53,9 +55,9 @@ def _purchase_time(seed: int) -> Column:
     return standard_text(F.timestamp_micros(just_before_landing - seconds_ago * SECOND_MICROS))
 
 
-def _merchant(seed: int) -> Column:
-    place = random_below(len(MERCHANTS), seed, "merchant", *ROW_IDENTITY)
-    return F.lit(list(MERCHANTS))[place]
+def _merchant(seed: int, merchants: Sequence[str]) -> Column:
+    place = random_below(len(merchants), seed, "merchant", *ROW_IDENTITY)
+    return F.lit(list(merchants))[place]
 
 
 def new_batches(spark: SparkSession, count: int, landed_at: datetime.datetime) -> DataFrame:
@@ -65,25 +67,28 @@ def new_batches(spark: SparkSession, count: int, landed_at: datetime.datetime) -
     return spark.range(count).select(file_id.alias("file_id"), moment.alias("landed_at"))
 
 
-def sound_transactions(batches: DataFrame, seed: int, batch_size: int = BATCH_SIZE) -> DataFrame:
+def sound_transactions(
+    batches: DataFrame,
+    seed: int,
+    batch_size: int = BATCH_SIZE,
+    merchants: Sequence[str] = MERCHANTS,
+) -> DataFrame:
     """``batch_size`` numbered rows without defects for each ``file_id`` and its ``landed_at``.
 
     Every batch issues its ids in a span of microseconds of its own before it lands, so ids are
     distinct even when batches land at the same moment.
     """
-    if batch_size < 1:
-        raise ValueError("a batch needs at least one row")
-    listed = batches.select(F.col("file_id").alias("batch_id"), "landed_at")
-    latest_first = [F.desc("landed_at"), F.desc("batch_id")]
-    first_issue = F.unix_micros("landed_at") - F.col("place_from_end") * batch_size
-    # Spark would size the tasks by the short list, not by the rows that it grows into.
-    cores = batches.sparkSession.sparkContext.defaultParallelism
-    tasks = max(cores, batches.count() * batch_size // _ROWS_PER_TASK)
+    if batch_size < 1 or not merchants:
+        raise ValueError("a batch needs at least one row and one merchant")
+    second = time_slot("landed_at", SECOND_MICROS).alias("second")
+    listed = batches.select(F.col("file_id").alias("batch_id"), "landed_at", second)
+    latest_first = F.struct(-F.col("second"), -seq_block("batch_id"))
+    first_issue = F.col("second") * SECOND_MICROS - (F.col("later_batches") + 1) * batch_size
     row_index = F.col("row_index")
     return (
-        with_rank(listed, latest_first, "place_from_end")
+        with_preceding(listed, [], [F.desc("batch_id")], latest_first, later_batches=row_count())
         .withColumn("first_issue_micros", first_issue)
-        .repartition(tasks, "batch_id")
+        .repartition(shuffle_tasks(batches.sparkSession), "batch_id")
         .withColumn("row_index", F.explode(F.sequence(F.lit(0), F.lit(batch_size - 1))))
         .select(
             *ROW_IDENTITY,
@@ -92,32 +97,29 @@ def sound_transactions(batches: DataFrame, seed: int, batch_size: int = BATCH_SI
             _customer_id(seed).alias("customer_id"),
             (_between(AMOUNT_CENTS, seed, "amount", *ROW_IDENTITY) / 100).alias("amount"),
             _purchase_time(seed).alias("transaction_date"),
-            _merchant(seed).alias("merchant"),
+            _merchant(seed, merchants).alias("merchant"),
         )
     )
 
 
 def land_batches(
-    batches: DataFrame, landing_folder: str, seed: int, batch_size: int = BATCH_SIZE
+    batches: DataFrame,
+    landing_folder: str,
+    seed: int,
+    batch_size: int = BATCH_SIZE,
+    merchants: Sequence[str] = MERCHANTS,
+    name: str | None = None,
 ) -> str:
-    """Add one CSV file of dirty transactions per batch to a landing folder.
+    """Add one CSV file of dirty transactions per batch to a landing folder, in a single pass.
 
     Returns the new subfolder that holds them; :func:`records_per_file` gives its report.
     """
-    rows = inject_all(sound_transactions(batches, seed, batch_size), seed)
+    rows = inject_all(sound_transactions(batches, seed, batch_size, merchants), seed)
     rows = rows.withColumnRenamed("batch_id", "file_id")
-    delivery = deliveries.write_batches(rows, landing_folder, ["row_index"])
-    report = rows.groupBy("file_id").agg(F.count("*").alias("declared_rows"))
-    written = _report_table(batches.sparkSession, delivery).replace(report)
-    logger.info("generated %d files of %d records each in %s", written, batch_size, delivery)
-    return delivery
-
-
-def _report_table(spark: SparkSession, delivery: str) -> Table:
-    # The leading underscore hides the report from readers of the landing folder.
-    return Table(spark, f"{delivery}/_report")
+    return deliveries.write_batches(rows, landing_folder, ["row_index"], name, is_gathered=True)
 
 
 def records_per_file(spark: SparkSession, delivery: str) -> DataFrame:
-    """The ``declared_rows`` of each file that :func:`land_batches` wrote."""
-    return _report_table(spark, delivery).read()
+    """The number of ``records`` that each file of a delivery really holds."""
+    files = deliveries.read_batches(spark, delivery).groupBy("file_id")
+    return files.agg(F.count("*").alias("records"))
