@@ -16,26 +16,34 @@ def _bin_of(hashes: np.ndarray, bins: int) -> np.ndarray:
     return ((hashes >> _HALF) * np.uint64(bins) >> _HALF).astype(np.intp)
 
 
+def _probe_table(bins: int) -> np.ndarray:
+    """At ``[donor, bin]``: the donor's turn in the bin's random sequence of probes, and its number.
+
+    Each bin probes itself first, so the least entry among filled donors names the one to use.
+    """
+    draws = scrambled(np.arange(bins * bins, dtype=np.uint64)).reshape(bins, bins)
+    np.fill_diagonal(draws, 0)
+    turns = draws.argsort(axis=0).argsort(axis=0)
+    return (turns * bins + np.arange(bins)[:, None]).astype(np.min_scalar_type(bins * bins))
+
+
 def signatures(sets: list[np.ndarray], bins: int) -> np.ndarray:
-    """The least hash of each sorted set in each of ``bins`` equal ranges; zeros for an empty set.
+    """The least hash of each set in each of ``bins`` equal ranges; zeros for an empty set.
 
     An empty bin borrows from the first filled one in a random sequence that depends on that bin
     alone: optimal densification (Shrivastava, 2017).
     """
     hashes, sizes = np.concatenate(sets), np.array([len(found) for found in sets])
     cells = np.repeat(np.arange(len(sets)) * bins, sizes) + _bin_of(hashes, bins)
-    least = np.flatnonzero(np.diff(cells, prepend=-1))
-    values, filled = np.zeros(len(sets) * bins, np.uint64), np.zeros(len(sets) * bins, bool)
-    values[cells[least]], filled[cells[least]] = hashes[least], True
-
-    empty, attempts = np.flatnonzero(~filled & np.repeat(sizes > 0, bins)), range(1, 2)
-    while len(empty):
-        draws = np.arange(bins, dtype=np.uint64)[:, None] << _HALF | np.array(attempts, np.uint64)
-        donors = _bin_of(scrambled(draws), bins)[empty % bins] + (empty - empty % bins)[:, None]
-        donor = donors[np.arange(len(empty)), filled[donors].argmax(axis=1)]
-        values[empty] = values[donor]
-        empty, attempts = empty[~filled[donor]], range(attempts.stop, 2 * attempts.stop)
-    return values.reshape(len(sets), bins)
+    least = np.full((len(sets), bins), np.iinfo(np.uint64).max)
+    filled = np.zeros((len(sets), bins), bool)
+    np.minimum.at(least.ravel(), cells, hashes)
+    filled.ravel()[cells] = True
+
+    probes, densified = _probe_table(bins), np.zeros_like(least)
+    for row in np.flatnonzero(sizes):
+        densified[row] = least[row, probes[filled[row]].min(axis=0) % bins]
+    return densified
 
 
 @dataclass(frozen=True)
