@@ -1,9 +1,9 @@
 """Tiles: pieces of a group of any size that one task can hold and compare.
 
 Members that are already known to be linked form a *family* and need no comparing with each other.
-A large group is cut into blocks, those of its largest family apart from the others, and a tile is
-a pair of blocks. Pairs within that family are left out, so a flood of copies costs work in
-proportion to its size and not to its square.
+A large group is cut into blocks, and a tile is a pair of blocks. A family that leads the group and
+is large itself gets blocks of its own. These are not paired with each other, so a flood of copies
+costs work in proportion to its size and not to its square.
 """
 
 from collections.abc import Sequence
@@ -28,7 +28,7 @@ def deal_into_tiles(members: DataFrame, group: Sequence[str], block_load: int) -
     groups = families.groupBy(*group).agg(
         F.sum("load").alias("total"), F.max(F.struct("load", "family")).alias("lead")
     )
-    large = F.col("total") > block_load
+    large = (F.col("total") > block_load) & (F.col("lead.load") > block_load / 2)
     set_apart = F.when(large, F.col("lead.load")).otherwise(0)
     plans = groups.where(F.col("total") > F.col("lead.load")).select(
         *group,
