@@ -43,7 +43,7 @@ ODD_DOCUMENTS = [
     document(9003, " \t\r\n\x0b\x0c "),
     document(9004, "one", lang=None),
     document(9005, "ONE", source=None),
-    document(9006, "no break \x1c \x85   \x00 ÉCOLE école \U0001f600 K İ 你好"),
+    document(9006, "no\xa0break \x1c \x85 \u2003 \x00 ÉCOLE école \U0001f600 \u212a İ 你好"),
     document(9007, "12 34 ### $$$ <b> | 56"),
     document(9008, prose(9008, 30_000)),
     document(9009, "x" * 20_000),

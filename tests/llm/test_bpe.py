@@ -15,7 +15,7 @@ from tillroll.llm.queries import token_round_trip
 from tillroll.llm.tables import load
 
 PIECES = [
-    *"'''   \n\n\t\r\x0b\x1c\x85  　\x00stmdlrveS.,!-07²٣éßЖ你́\U0001f600",
+    *"'''   \n\n\t\r\x0b\x1c\x85\xa0\u2028\u3000\x00stmdlrveS.,!-07²٣éßЖ你\u0301\U0001f600",
     *["'ll", "'re", "the", " of", "ing", "<|endoftext|>", "<|endof", "text|>", "aaa", "===="],
 ]
 
@@ -74,7 +74,7 @@ def test_odd_rows_make_the_round_trip(frame, vocabulary, library_ids):
 def test_broken_ids_decode_to_something(frame, vocabulary, library_ids):
     lists = [None, [None, -1, 10**6, *library_ids("ok")], library_ids("\U0001f600")[:1]]
     rows = decode_tokens(frame("token_ids array<int>", [(ids,) for ids in lists]), vocabulary)
-    assert [row.decoded for row in rows.collect()] == ["", "ok", "�"]
+    assert [row.decoded for row in rows.collect()] == ["", "ok", "\ufffd"]
 
 
 def test_other_kinds_of_tokenizer_are_refused():

@@ -48,7 +48,7 @@ def test_three_speakers_each_become_the_assistant(frame):
         "bo b": ("S:Hi; ann:é\U0001f600; A:No; cy:; ann:Ok; ", [(16, 19)]),
         "cy": ("S:Hi; ann:é\U0001f600; bo_b:No; A:; ann:Ok; ", [(25, 26)]),
     }
-    assert views["bo b"].messages[1:3] == [("user", "ann", "é\U0001f600"), ("assistant", None, "No")]
+    assert views["bo b"].messages[2:4] == [("assistant", None, "No"), ("user", "cy", "")]
 
 
 def test_query_renders_every_conversation_without_python(spark, small_dir):

@@ -99,7 +99,7 @@ def test_redaction_replaces_what_patterns_miss_and_leaves_the_rest(frame):
         f"{prose(1, 30_000)} 078-05-1120": f"{prose(1, 30_000)} [SSN]",
         "page 7, " * 2000 + "078-05-1120": "page 7, " * 2000 + "[SSN]",
     }
-    plain = ["Version 2.0 cost $1,250.00 on 2024-03-05 at 08:15:00.", "A token of thanks, 9.9.999.9"]
+    plain = ["Version 2.0 cost $1,250.00 on 2024-03-05 at 08:15:00.", "A token of love, 9.9.999.9"]
     rows = [*ODD_DOCUMENTS, *[document(1, text) for text in [*changed, *plain]]]
     docs = with_clashing_columns(frame(DOCUMENTS, rows))
     redacted = [row.text for row in pii.redact_personal_data(docs).collect()]

@@ -5,7 +5,14 @@ from collections import Counter
 import pyarrow as pa
 
 import corpus_pipeline
-from tests.llm.corpus import DOCUMENTS, ODD_DOCUMENTS, document, edited, prose, with_clashing_columns
+from tests.llm.corpus import (
+    DOCUMENTS,
+    ODD_DOCUMENTS,
+    document,
+    edited,
+    prose,
+    with_clashing_columns,
+)
 from tillroll.llm.bpe import load_vocabulary
 from tillroll.sources.scratch import materialize
 

@@ -35,7 +35,7 @@ def counted(text: str | None) -> tuple:
 
 
 def test_statistics_and_rules_on_odd_rows(frame):
-    random, pieces = Random(0), ["a", "b", "é#", " ", " ", "\n", "\r\n", "\t", " "]
+    random, pieces = Random(0), ["a", "b", "é#", " ", " ", "\n", "\r\n", "\t", "\xa0"]
     texts = ["".join(random.choices(pieces, k=random.randint(0, 200))) for _ in range(300)]
     unique = [f"w{number}" for number in range(100)]
     texts += [" ".join(unique[:count] + unique[:25]) for count in (74, 75)]
@@ -57,7 +57,8 @@ def test_verdicts_agree_with_held_out_labels(spark, medium_dir):
     measured = rule_statistics(load(spark, medium_dir, "documents"))
     judged = judge_quality(measured, fit_quality_model(measured, labels.where("doc_id % 2 = 0")))
     held_out = judged.join(labels.where("doc_id % 2 = 1"), "doc_id").where("n_words >= 50")
-    kept = dict(held_out.selectExpr("quality", "int(kept)").groupBy("quality").avg("kept").collect())
+    verdicts = held_out.selectExpr("quality", "int(kept)")
+    kept = dict(verdicts.groupBy("quality").avg("kept").collect())
     assert kept[1] > 0.98 and kept[0] < 0.1
 
 

@@ -62,6 +62,7 @@ def test_files_hold_each_shard_in_slot_order(frame, tmp_path):
     sharding.write_shards(sharding.assign_shards(docs, 3), str(tmp_path / "shards"))
     for shard in range(3):
         files = sorted((tmp_path / "shards" / f"shard={shard}").glob("*.parquet"))
-        assert [s for file in files for s in pq.read_table(file)["slot"].to_pylist()] == [*range(30)]
+        slots = [slot for file in files for slot in pq.read_table(file)["slot"].to_pylist()]
+        assert slots == list(range(30))
     with pytest.raises(ValueError):
         sharding.assign_shards(docs, 0)

@@ -1,4 +1,4 @@
-"""An isolation forest (Liu, Ting and Zhou, 2008): unusual rows take few random splits to isolate."""
+"""An isolation forest (Liu, Ting and Zhou, 2008): few random splits isolate an unusual row."""
 
 from dataclasses import dataclass
 

@@ -48,7 +48,7 @@ def _lessons(text: str, spans: Sequence[Span]) -> Iterator[tuple[Candidates, lis
 def fit_span_model(
     examples: Iterable[tuple[str, Sequence[Span]]], epochs: int = 3, seed: int = 0
 ) -> SegmentModel:
-    """Fit a model to sentences and their disjoint spans. Spans that are no candidates are ignored."""
+    """Fit a model to sentences and their disjoint spans, as far as those are candidates."""
     lessons = [lesson for text, spans in examples for lesson in _lessons(text, spans)]
     return fit_segment_model(lessons, len(KINDS), epochs, seed)
 

@@ -92,7 +92,8 @@ class Passage:
 
     def _features(self, first: np.ndarray, last: np.ndarray, layout: np.ndarray) -> np.ndarray:
         word, shape, spaced = self._word, self._shape, self._spaced
-        _, digits, words, over_255, signs, gaps = self._running[:, last] - self._running[:, first - 1]
+        counts = self._running[:, last] - self._running[:, first - 1]
+        _, digits, words, over_255, signs, gaps = counts
         gaps, length = gaps - spaced[first], (last - first).astype(np.uint64)
         luhn = np.zeros(len(first), np.uint64)
         for at in np.flatnonzero((words == 0) & (digits >= 13) & (digits <= 19)):

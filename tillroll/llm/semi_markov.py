@@ -79,7 +79,7 @@ class SegmentModel:
 
 
 def expected_counts(scores: np.ndarray, transitions: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """For short sequences of one length, each segment's probability and all expected transitions."""
+    """For short sequences of one length, each segment's chance and the expected transitions."""
     potentials, steps = np.exp(scores), np.exp(transitions)
     sequences, tokens, _, labels = scores.shape
     forward, backward = np.zeros((2, sequences, tokens + MAX_SEGMENT, labels))
@@ -128,7 +128,8 @@ def fit_segment_model(
     examples: Sequence[tuple[Candidates, Sequence[Segment]]], labels: int, epochs: int, seed: int
 ) -> SegmentModel:
     """Maximize the conditional likelihood of the examples' entities, labelled 1 to ``labels``."""
-    model = SegmentModel(np.zeros((2**FEATURE_BITS, labels), np.float32), np.zeros([labels + 1] * 2))
+    weights = np.zeros((2**FEATURE_BITS, labels), np.float32)
+    model = SegmentModel(weights, np.zeros((labels + 1, labels + 1)))
     # AdaGrad divides each step by the root of the squared gradients so far.
     weight_squares, step_squares = np.full_like(model.weights, 0.1), model.transitions + 10
     random = np.random.default_rng(seed)
