@@ -53,7 +53,8 @@ def test_a_run_sends_the_store_one_row_per_key(spark, awkward_dir, tmp_path, wri
     with settings(spark, {CASSANDRA_HOST: "store.invalid"}):
         etl.run_etl(spark, restored_landing_folder(spark, awkward_dir), warehouse)
         row = records(serving.read_served(spark, warehouse, SERVED_TRANSACTIONS).dropna())[0]
-        found = lookups.find_transaction(spark, warehouse.served_transactions, row["transaction_id"])
+        wanted_id = row["transaction_id"]
+        found = lookups.find_transaction(spark, warehouse.served_transactions, wanted_id)
         total = records(serving.read_served(spark, warehouse, SERVED_TOTALS))[0]
         history = lookups.find_totals(spark, warehouse.served_totals, total["customer_id"])
     assert records(found) == [row] and total in records(history)

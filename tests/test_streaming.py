@@ -111,7 +111,8 @@ def test_a_crash_counts_no_purchase_twice(awkward_dir, raw, progress, result, si
 
 
 def test_untimely_rows_are_set_aside_once_across_crashes(frame, progress, result, side, tmp_path):
-    feed, known = Feed(frame, tmp_path / "feed"), frame(SCHEMAS["known_merchants"], [("SHOP", None)])
+    feed = Feed(frame, tmp_path / "feed")
+    known = frame(SCHEMAS["known_merchants"], [("SHOP", None)])
     arguments = (feed.stream, known, result.location, side.location, progress)
     on_the_limits = ["2024-03-03T12:00:00Z", "2024-03-05T13:00:00Z"]
     untimely = ["2024-03-03T11:59:59Z", "2024-03-05T13:00:01Z", "2024-03-05", None]

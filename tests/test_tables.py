@@ -67,7 +67,8 @@ def test_a_replacement_that_stops_between_its_moves_is_whole_or_absent(spark, ta
     reopened = Table(spark, table.location)
     assert tuples(reopened.read()) == expected
     reopened.append(frame(PAIRS, [("zz", 0)]))
-    assert tuples(spark.read.parquet(table.location).select("key", "value")) == [*expected, ("zz", 0)]
+    plain = spark.read.parquet(table.location).select("key", "value")
+    assert tuples(plain) == [*expected, ("zz", 0)]
 
 
 def test_an_append_to_a_keyed_table_upserts_and_deletes(spark, keyed, frame):
@@ -77,9 +78,11 @@ def test_an_append_to_a_keyed_table_upserts_and_deletes(spark, keyed, frame):
     keyed.append(changes, removed=frame("key string", [("b1",)]))
     assert rows_on_disk(keyed.location) == 4 + 3
 
-    reopened, current = Table(spark, keyed.location), [(None, 4), ("a1", None), ("a2", 2), ("c1", 5)]
+    reopened = Table(spark, keyed.location)
+    current = [(None, 4), ("a1", None), ("a2", 2), ("c1", 5)]
     assert tuples(reopened.read()) == tuples(spark.table("keyed_pairs")) == current
-    assert tuples(reopened.look_up(frame("key string", [("a1",), ("b1",)]))) == [("a1", None, "feed")]
+    asked = frame("key string", [("a1",), ("b1",)])
+    assert tuples(reopened.look_up(asked)) == [("a1", None, "feed")]
     assert reopened.compact() == 4
     assert tuples(spark.read.parquet(keyed.location).select("key", "value")) == current
     assert "Exchange" not in final_plan(reopened.read())
@@ -89,7 +92,7 @@ def test_an_append_to_a_keyed_table_upserts_and_deletes(spark, keyed, frame):
 def test_a_rewrite_touches_only_its_partitions(keyed, frame):
     files_of_b = keyed.read(["b"]).inputFiles()
     touched = keyed.partitions_of(frame(PAIRS, [("a", 0), (None, 0)]))
-    keyed.rewrite(touched, lambda rows: rows.where("value > 1").withColumn("value", -F.col("value")))
+    keyed.rewrite(touched, lambda rows: rows.where("value > 1").selectExpr("key", "-value value"))
     assert tuples(keyed.read()) == [(None, -4), ("a2", -2), ("b1", 3)]
     assert keyed.read(["b"]).inputFiles() == files_of_b
     assert rows_on_disk(f"{keyed.location}/_replaced") == 3

@@ -10,7 +10,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.catalog import QUERIES
-from tillroll.plans import bronze, etl, lookups, maintenance, serving, silver
+from tillroll.plans import bronze, etl, lookups, maintenance, retraction, serving, silver
 from tillroll.plans.reports import StageReport
 from tillroll.plans.warehouse import Warehouse, export
 from tillroll.session import small_files, start_session
@@ -109,6 +109,17 @@ def _merge_increments(spark: SparkSession, root: str, namespace: str = Warehouse
     return merge_increments(spark, Warehouse(root, namespace))
 
 
+def _retract(
+    spark: SparkSession,
+    root: str,
+    day: datetime.date,
+    namespace: str = Warehouse.namespace,
+    delta: bool = False,
+) -> DataFrame:
+    """Take the rows that landed on a UTC day back out of a warehouse's four tables."""
+    return retraction.retract_landing_day(spark, Warehouse(root, namespace, delta), day)
+
+
 def _export(
     spark: SparkSession,
     root: str,
@@ -147,6 +158,7 @@ COMMANDS: dict[str, Callable] = {
     "archive": maintenance.archive_totals,
     "stream": _stream,
     "merge-increments": _merge_increments,
+    "retract": _retract,
     "lookup": lookups.find_transaction,
     "history": lookups.find_totals,
     "read": _read,

@@ -39,7 +39,7 @@ def compact_totals(spark: SparkSession, silver: str, compacted: str | None = Non
     """Shrink silver to its newest row per customer and day, stored with one partition per day.
 
     It is done in place unless ``compacted`` names another table, and runs may append afterwards.
-    ``merged_rows`` counts all the rows that a key has had. Serving the result equals serving silver.
+    ``merged_rows`` counts the rows that a key has had. Serving the result equals serving silver.
     """
     rows = open_lake(spark, silver, SILVER_LAYOUT).read(with_notes=True)
     newest = rows.groupBy(*TOTALS_KEY).agg(

@@ -30,7 +30,8 @@ def _deliver(rows: DataFrame, delivery: str, **options: object) -> str:
     """Write rows that are partitioned and sorted by ``file_id``, then in file order."""
     draft = files.OwnFolder(rows.sparkSession, delivery.rpartition("/")[0], "_draft")
     try:
-        rows.write.save(f"{draft.path}/files", partitionBy="file_id", maxRecordsPerFile=0, **options)
+        writer = rows.write.partitionBy("file_id").option("maxRecordsPerFile", 0)
+        writer.save(f"{draft.path}/files", **options)
         files.move(rows.sparkSession, f"{draft.path}/files", delivery)
     finally:
         draft.remove()

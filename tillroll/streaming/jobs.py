@@ -50,6 +50,7 @@ def merge_increments(spark: SparkSession, warehouse: Warehouse) -> dict[str, int
     Run it while those streams are stopped; they resume from their checkpoints afterwards.
     """
     running_totals = spend.running_totals_of(Progress(warehouse.checkpoint("totals")))
-    results = [result_of(name, warehouse) for name in _OVER_RAW_ROWS]
-    tables = [Table(spark, place) for place in (*results, running_totals, warehouse.state("alerts"))]
+    places = [running_totals, warehouse.state("alerts")]
+    places += [result_of(name, warehouse) for name in _OVER_RAW_ROWS]
+    tables = [Table(spark, place) for place in places]
     return {table.location: table.compact() for table in tables if table.layout.key}

@@ -170,7 +170,7 @@ def session_fragments(purchases: DataFrame, gap: datetime.timedelta) -> DataFram
 def merge_sessions(stored: DataFrame, fragments: DataFrame, gap: datetime.timedelta) -> DataFrame:
     """Join each customer's stored sessions and new fragments that are at most ``gap`` apart.
 
-    Returns the sessions with a fragment, each with the spans of the stored ones that it ``absorbs``.
+    Returns the sessions with a fragment, each with the stored spans that it ``absorbs``.
     """
     in_order = Window.partitionBy("customer_id").orderBy("session_start", "session_end")
     reached = F.max("session_end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
