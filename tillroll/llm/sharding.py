@@ -37,12 +37,13 @@ def _range_number(splitters: Sequence[tuple]) -> Column:
     """How many of the sorted splitters are at or before a row, by binary search."""
     if not splitters:
         return F.lit(0)
-    parts = [_numbers(values).alias(name) for name, values in zip(_ORDER, zip(*splitters))]
-    limits, place = F.arrays_zip(*parts), F.struct(*_ORDER)
+    parts, place = [_numbers(values) for values in zip(*splitters)], F.struct(*_ORDER)
     steps = F.lit([2**bit for bit in reversed(range(len(splitters).bit_length()))])
 
     def advance(found: Column, step: Column) -> Column:
-        return F.when(F.get(limits, found + step - 1) <= place, found + step).otherwise(found)
+        splitter = [F.get(part, found + step - 1).alias(name) for part, name in zip(parts, _ORDER)]
+        is_passed = (found + step <= len(splitters)) & (F.struct(*splitter) <= place)
+        return F.when(is_passed, found + step).otherwise(found)
 
     return F.aggregate(steps, F.lit(0), advance)
 
