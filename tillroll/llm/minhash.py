@@ -33,6 +33,7 @@ BLOCK_SHINGLES = 400_000
 _LOAD_PER_TEXT = 1000
 _ROW = ["doc_id", "text_hash"]
 _STRIPES, _COUNTERS_PER_STRIPE = 16, 2**14
+_ROUNDING_SLACK = 1e-9
 
 
 def _sketches(rows: DataFrame, similarity: Similarity) -> DataFrame:
@@ -58,9 +59,13 @@ def _nodes(sketches: DataFrame) -> DataFrame:
     )
 
 
-def _stars(nodes: DataFrame) -> DataFrame:
+def _placed(nodes: DataFrame) -> DataFrame:
+    """Each node once for each ``bucket``, with that bucket's ``place`` in its list."""
+    return nodes.select("node", "family", "load", F.posexplode("buckets").alias("place", "bucket"))
+
+
+def _stars(placed: DataFrame) -> DataFrame:
     """An edge to its ``centre`` from each ``node`` of every bucket that holds several families."""
-    placed = nodes.select("node", "family", F.explode("buckets").alias("bucket"))
     buckets = placed.groupBy("bucket").agg(
         F.min("node").alias("centre"), (F.min("family") < F.max("family")).alias("mixed")
     )
@@ -124,6 +129,17 @@ def _shingle_counts(texts: DataFrame, similarity: Similarity) -> np.ndarray:
     return totals["counts"].combine_chunks().flatten().to_numpy()
 
 
+def _within_reach(placed: DataFrame, threshold: float) -> DataFrame:
+    """Leave a node out of a bucket if its shingles from there on are too few to link any member.
+
+    A linked pair stays together in the bucket of the first shingle that it shares.
+    """
+    size = F.col("load") - _LOAD_PER_TEXT
+    smallest = placed.groupBy("bucket").agg(F.min(size).alias("smallest"))
+    needed = (size + F.col("smallest")) * (threshold / (1 + threshold) - _ROUNDING_SLACK)
+    return join_lookup(placed, smallest, ["bucket"]).where(size - F.col("place") >= needed)
+
+
 def _exact_links(members: DataFrame, similarity: Similarity, block_shingles: int) -> DataFrame:
     """Links between the members' families, by prefix filtering (Chaudhuri et al., 2006).
 
@@ -140,11 +156,12 @@ def _exact_links(members: DataFrame, similarity: Similarity, block_shingles: int
         return list_array(np.concatenate(chosen).view(np.int64), list(map(len, chosen)))
 
     buckets = map_texts("text", rarest, "array<long>").alias("buckets")
-    indexed = materialize(members.select("node", "family", buckets))
-    stars = materialize(_stars(indexed))
+    indexed = materialize(members.select("node", "family", "load", buckets))
+    placed = materialize(_within_reach(_placed(indexed), similarity.threshold))
+    stars = materialize(_stars(placed))
     tiles = deal_into_tiles(join_lookup(stars, members, ["node"]), ["centre"], block_shingles)
     links = materialize(_verified(tiles, ["centre", *TILE], similarity))
-    release(indexed, stars)
+    release(indexed, placed, stars)
     return links
 
 
@@ -159,7 +176,7 @@ def _families(
 ) -> DataFrame:
     """The ``family`` of each ``digest``: one name for all that links connect."""
     alone = {"family": F.col("node")}
-    stars = materialize(_stars(nodes.withColumns(alone)))
+    stars = materialize(_stars(_placed(nodes.withColumns(alone))))
     texts = _texts_of(stars, nodes, rows)
     blocks = materialize(_star_blocks(stars, texts, block_shingles))
     tiles = join_lookup(blocks.withColumns(alone), texts, ["node"])
