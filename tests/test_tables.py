@@ -52,9 +52,9 @@ def test_a_failed_write_leaves_the_earlier_rows(table):
 
 
 def test_a_write_with_a_token_takes_effect_once_even_after_compaction(table, frame):
-    row, tokens = frame(PAIRS, [("c", 4)]), ["feed.0", "feed.0", "other.0", "feed.0", "feed.1"]
-    assert [table.append(row, token) for token in tokens] == [1, 0, 1, 0, 1]
-    assert (table.compact(), table.append(row, "feed.1")) == (6, 0)
+    row, tokens = frame(PAIRS, [("c", 4)]), ["other.0", "feed.0", None, "feed.0", "feed.1"]
+    assert [table.append(row, token) for token in tokens] == [1, 1, 1, 0, 1]
+    assert (table.compact(), table.append(row, "feed.1")) == (7, 0)
 
 
 @pytest.mark.parametrize("moves", [0, 1, 2, 3])

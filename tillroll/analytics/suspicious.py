@@ -12,7 +12,7 @@ from tillroll.operators.components import connected_components
 from tillroll.operators.joins import join_lookup
 from tillroll.operators.ordered import seq_block, spend_of, sum_of, with_preceding
 from tillroll.schemas import TRANSACTION_KEY
-from tillroll.sources.scratch import materialize
+from tillroll.sources.scratch import materialize, release
 
 _SPANS_PER_SLOT = 6
 _CROWDED_ROWS = 1000
@@ -103,7 +103,8 @@ def bursts(raw: DataFrame, seconds: int = 600, min_purchases: int = 5) -> DataFr
     Most slots of time hold too few of a customer's purchases for that, and are ruled out first.
     """
     span = seconds * SECOND_MICROS
-    slotted = _in_overlapping_slots(materialize(_timed_purchases(raw)), span)
+    purchases = materialize(_timed_purchases(raw))
+    slotted = _in_overlapping_slots(purchases, span)
     busy_slots = materialize(
         slotted.groupBy(*_CUSTOMER_SLOT)
         .count()
@@ -111,6 +112,7 @@ def bursts(raw: DataFrame, seconds: int = 600, min_purchases: int = 5) -> DataFr
         .select(*_CUSTOMER_SLOT, (F.col("count") > _CROWDED_ROWS).alias("is_crowded"))
     )
     busy = materialize(join_lookup(slotted, busy_slots, _CUSTOMER_SLOT))
+    release(purchases, busy_slots)
     dense = _trailing_tallies(busy, span).where(F.col("window_count") >= min_purchases)
     event_time = F.timestamp_micros("micros").alias("event_time")
     return join_lookup(busy.where("at_home"), dense, [*_CUSTOMER_SLOT, "micros"]).select(
@@ -133,6 +135,7 @@ def linked_customers(raw: DataFrame) -> DataFrame:
     )
     links = join_lookup(identified, shared_ids, TRANSACTION_KEY).select("customer_id", "least")
     members = connected_components(links.toDF("a", "b"))
+    release(shared_ids)
     groups = members.groupBy("component").agg(
         F.min("node").alias("group_id"), F.count("*").alias("group_size")
     )

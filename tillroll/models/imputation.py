@@ -15,7 +15,7 @@ from tillroll.functions.dates import purchase_instant, utc_hour
 from tillroll.functions.rules import has_corrupt_merchant, has_customer, is_finite
 from tillroll.models.fitting import Evaluated, stable
 from tillroll.operators.joins import join_lookup
-from tillroll.sources.scratch import materialize
+from tillroll.sources.scratch import materialize, release
 
 # Imagined purchases, spread like everyone's, that are added to a customer's and a setting's own.
 _CUSTOMER_PRIOR = 2.0
@@ -111,6 +111,7 @@ def impute_merchants(
     asked = rows.where(F.col("row_role") != "train").drop("category")
     reported = ["seq", "row_role", "predicted_merchant", "confidence"]
     predicted = materialize(_predict(training, catalog, asked).select(*reported, "merchant"))
+    release(rows)
 
     commonest = catalog.agg(F.max_by("merchant", F.struct("share", "merchant"))).scalar()
     tested = predicted.where(F.col("row_role") == "test").withColumn("commonest", commonest)

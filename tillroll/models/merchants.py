@@ -9,7 +9,7 @@ from tillroll.functions.rules import has_customer
 from tillroll.models.fitting import Evaluated
 from tillroll.operators.cooccurrence import TILE_WIDTH, Tiling, shared_customers, vector_sum
 from tillroll.operators.joins import at_listed_merchants, join_lookup
-from tillroll.sources.scratch import materialize
+from tillroll.sources.scratch import materialize, release
 
 # Similarities are whole numbers up to this, so their rounded sums do not depend on the order.
 _FULL_SIMILARITY = 1e9
@@ -104,6 +104,7 @@ def recommend(
         .join(visits.where(~F.col("early")), pair, "left")
         .select(*pair, "suggestion_no", "baseline_no", F.col("early").isNotNull().alias("hit"))
     )
+    release(visits)
     metrics = ranked.where("hit").agg(
         F.count_if(is_suggested).alias("hits"), F.count_if(is_baseline).alias("baseline_hits")
     )

@@ -66,6 +66,7 @@ def score_inflation(raw: DataFrame, reviews: DataFrame, cutoff: datetime.datetim
         .join(reviews, "seq", "left")
         .select("seq", "amount", excess.alias("excess"), "inflated", role.alias("row_role"))
     )
+    release(levels)
     # Rises from 0 at 20 times the usual amount to 1 at 400 times.
     leap = F.least(F.greatest((F.col("excess") - 3) / 3, F.lit(0.0)), F.lit(1.0))
     features = {

@@ -100,7 +100,7 @@ def add_to_totals(totals: Table, purchases: DataFrame, token: str) -> DataFrame:
         earlier = totals.look_up(purchases).withColumn("is_added", F.lit(False))
         tallies = tallies.union(earlier.select(*tallies.columns))
     totals.append(_summed(tallies), token)
-    return totals.written_with(token)
+    return totals.written_with_last_token()
 
 
 def _coverage(is_covered: Column) -> Column:
@@ -120,7 +120,7 @@ def refresh_totals(spark: SparkSession, bronze: str, totals: str) -> DataFrame:
     ``added_rows``, ``old_total`` and ``new_total`` for each key that was written.
     """
     raw, target = open_lake(spark, bronze).read(), Table(spark, totals, RUNNING_TOTALS_LAYOUT)
-    covered = next(reversed(target.tokens()), None)
+    covered = target.last_token()
     is_old = F.col("seq") <= int(covered.partition("_")[0]) if covered else F.lit(False)
     measures = (_coverage(is_old), _coverage(F.lit(True)), F.count_if(~is_old))
     still_covered, token, new_count = raw.agg(*measures).first()

@@ -21,7 +21,7 @@ from tillroll.functions.dates import purchase_day
 from tillroll.functions.rules import is_finite
 from tillroll.operators.joins import join_lookup
 from tillroll.schemas import LANDING_HEADER, TRANSACTION_COLUMNS
-from tillroll.sources.scratch import materialize, staged
+from tillroll.sources.scratch import materialize, release, staged
 from tillroll.sources.tables import Table
 
 logger = logging.getLogger(__name__)
@@ -118,6 +118,7 @@ def find_resent_files(lines: DataFrame) -> DataFrame:
             _contents_digest().alias("digest"),
         )
     )
+    release(shared_lines)
     originals = files.groupBy("digest").agg(F.min("file_id").alias("original"))
     copy_of = F.nullif("original", "file_id").alias("copy_of")
     return join_lookup(files, originals, ["digest"]).select(

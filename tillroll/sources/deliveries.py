@@ -20,6 +20,13 @@ from tillroll.sources import files, landing
 
 logger = logging.getLogger(__name__)
 
+# On a mounted disk Hadoop would put a checksum file beside every file, and would then refuse to
+# load one that somebody has corrected by hand.
+_NO_CHECKSUM_FILES = {
+    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "fs.file.impl.disable.cache": "true",
+}
+
 
 def delivery_folder(folder: str, name: str | None = None) -> str:
     """Where the delivery of a given name lies, or a new one will."""
@@ -31,7 +38,7 @@ def _deliver(rows: DataFrame, delivery: str, **options: object) -> str:
     draft = files.OwnFolder(rows.sparkSession, delivery.rpartition("/")[0], "_draft")
     try:
         writer = rows.write.partitionBy("file_id").option("maxRecordsPerFile", 0)
-        writer.save(f"{draft.path}/files", **options)
+        writer.save(f"{draft.path}/files", **_NO_CHECKSUM_FILES, **options)
         files.move(rows.sparkSession, f"{draft.path}/files", delivery)
     finally:
         draft.remove()

@@ -176,14 +176,13 @@ class Table:
         """How many of ``rows`` belong to each partition."""
         return dict(self.layout.count_by_partition(rows).collect())
 
-    def tokens(self) -> dict[str, str]:
-        """The tokens that writes were given, oldest first, each with the folder written."""
-        marks = files.matching(self.spark, f"{self._root()}/{INCREMENT}=*/_token-*")
-        return {token: folder for folder, token in (mark.rsplit("/_token-", 1) for mark in marks)}
+    def last_token(self) -> str | None:
+        """The token of the latest write that was given one."""
+        return self._last_marked()[1]
 
-    def written_with(self, token: str) -> DataFrame:
-        """The rows of the write that was given a token."""
-        return self._scan([self.tokens()[token]]).select(*self.schema.names)
+    def written_with_last_token(self) -> DataFrame:
+        """The rows of that write."""
+        return self._scan([self._last_marked()[0]]).select(*self.schema.names)
 
     def append(
         self, rows: DataFrame, token: str | None = None, removed: DataFrame | None = None
@@ -191,9 +190,9 @@ class Table:
         """Add rows, creating the table if it is absent. Returns the number written.
 
         A keyed table takes one row per key, and deletes the other keys that are in ``removed``.
-        Nothing happens if a write with the same ``token`` has succeeded, so it may be retried.
+        Nothing happens if ``token`` is the :meth:`last_token`, so such a write may be retried.
         """
-        if token and token in self.tokens():
+        if token and token == self.last_token():
             return 0
         if removed is not None:
             marks = removed.select(*self.layout.key, F.lit(True).alias(REMOVED))
@@ -223,19 +222,29 @@ class Table:
 
     def compact(self) -> int:
         """Store the current rows as one increment. Returns their number."""
-        return self.replace(self.read(with_notes=True), next(reversed(self.tokens()), None))
+        return self.replace(self.read(with_notes=True), self.last_token())
 
     def _root(self) -> str:
         """Where the rows are: still aside, if a job stopped while it moved them into place."""
         return self._replacement if files.names_in(self.spark, self._replacement) else self.location
 
+    def _increments(self) -> list[str]:
+        return files.matching(self.spark, f"{self._root()}/{INCREMENT}=*")
+
+    def _last_marked(self) -> Sequence[str | None]:
+        """The folder and the token of the latest write with a token."""
+        for folder in reversed(self._increments()):
+            for mark in files.matching(self.spark, f"{folder}/_token-*"):
+                return mark.rsplit("/_token-", 1)
+        return None, None
+
     def _all_folders(self) -> dict[str, str | None]:
         """Each folder of files, oldest first, with its partition or None if it may hold any."""
         root = self._root()
         split = files.matching(self.spark, f"{root}/{INCREMENT}=*/part=*")
         if split:
             return {folder: folder.rpartition("/part=")[2] for folder in split}
-        return dict.fromkeys(files.matching(self.spark, f"{root}/{INCREMENT}=*") or [root])
+        return dict.fromkeys(self._increments() or [root])
 
     def _folders(self, partitions: Collection[str] | None = None) -> dict[str, str | None]:
         return {
@@ -285,7 +294,7 @@ class Table:
         if self.exists():
             check_columns(schema, self.schema, self.location)
             schema = self.schema
-        earlier = files.matching(self.spark, f"{self._root()}/{INCREMENT}=*")
+        earlier = self._increments()
         name = f"{INCREMENT}={int(earlier[-1].rpartition('=')[2]) + 1 if earlier else 0:010d}"
         draft = files.OwnFolder(self.spark, self.location, "_draft")
         try:
