@@ -10,7 +10,7 @@ from tillroll.llm.bpe import encode_texts, load_vocabulary
 from tillroll.llm.minhash import drop_near_duplicates
 from tillroll.llm.mixing import cycled_weights, mix_sources, repeat_copies
 from tillroll.llm.pii import redact_personal_data
-from tillroll.llm.quality import fit_quality_model, judge_quality, rule_statistics
+from tillroll.llm.quality import drop_rejected, fit_quality_model, rule_statistics
 from tillroll.llm.queries import MAX_EPOCHS, MIX_BUDGET, SOURCE_WEIGHTS
 from tillroll.llm.tables import COLUMNS, load
 from tillroll.sources.scratch import materialize, release
@@ -20,9 +20,8 @@ DOCUMENT_COLUMNS = COLUMNS["documents"]
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what the quality rules reject, calibrated on the data folder's labels."""
-    measured = rule_statistics(docs)
-    model = fit_quality_model(measured, load(spark, sf_dir, "labels"))
-    return judge_quality(measured, model).where("kept").select(*DOCUMENT_COLUMNS)
+    model = fit_quality_model(rule_statistics(docs), load(spark, sf_dir, "labels"))
+    return drop_rejected(docs.select(*DOCUMENT_COLUMNS), model)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

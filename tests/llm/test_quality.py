@@ -9,6 +9,7 @@ from tests.llm.corpus import DOCUMENTS, ODD_DOCUMENTS, document, prose, with_cla
 from tillroll.llm.forest import grow_forest
 from tillroll.llm.quality import (
     UNCALIBRATED_THRESHOLD,
+    drop_rejected,
     fit_quality_model,
     judge_quality,
     rule_statistics,
@@ -50,6 +51,8 @@ def test_statistics_and_rules_on_odd_rows(frame):
     for row in found:
         assert tuple(row[name] for name in names) == counted(row.text)
         assert not (row.kept and row.base_failed)
+    staying = drop_rejected(frame(DOCUMENTS, rows), model).collect()
+    assert staying == [row[:5] for row in found if row.kept]
 
 
 def test_verdicts_agree_with_held_out_labels(spark, medium_dir):

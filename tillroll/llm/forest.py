@@ -4,6 +4,8 @@ from dataclasses import dataclass
 
 import numpy as np
 
+_ROWS_AT_ONCE = 256
+
 
 def _average_depth(rows: int) -> float:
     """The mean number of random splits that isolate one of so many rows."""
@@ -21,13 +23,13 @@ class IsolationForest:
 
     def score(self, points: np.ndarray) -> np.ndarray:
         """Anomaly scores: about 0.5 or less for ordinary rows, and up to 1 for unusual ones."""
-        rows, total = np.arange(len(points)), np.zeros(len(points))
-        for feature, split, path in zip(self.feature, self.split, self.path):
-            node = np.ones(len(points), np.intp)
-            for _ in range(len(split).bit_length() - 1):
-                node = 2 * node + (points[rows, feature[node]] > split[node])
-            total += path[node]
-        return 2 ** (-total / len(self.path))
+        trees, means = np.arange(len(self.path)), []
+        for block in np.split(points, range(_ROWS_AT_ONCE, len(points), _ROWS_AT_ONCE)):
+            rows, node = np.arange(len(block))[:, None], np.ones((len(block), len(trees)), np.intp)
+            for _ in range(self.split.shape[1].bit_length() - 1):
+                node = 2 * node + (block[rows, self.feature[trees, node]] > self.split[trees, node])
+            means.append(self.path[trees, node].mean(axis=1))
+        return 2 ** -np.concatenate(means)
 
 
 def grow_forest(points: np.ndarray, trees: int, tree_rows: int, seed: int) -> IsolationForest:

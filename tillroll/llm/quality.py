@@ -4,6 +4,7 @@ The rules reject what is too short or mostly repetition. The forest finds docume
 statistics are unlike those of the rest, and labelled documents decide how unlike is too unlike.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
@@ -108,40 +109,39 @@ def rule_statistics(docs: DataFrame, text: str = "text") -> DataFrame:
     return docs.withColumns({name: measured[name] for name in STATISTICS})
 
 
-def _fails_rules() -> Column:
-    words = F.col("n_words")
-    return (words < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * words)
+def _fails_rules(statistic: Callable) -> Column | np.ndarray:
+    """The base rules, on the columns or arrays that ``statistic`` gives by name."""
+    words, repeated = statistic("n_words"), statistic("n_repeat_words")
+    return (words < MIN_WORDS) | (100 * repeated > MAX_REPEATED_PERCENT * words)
 
 
-def _features() -> Column:
-    """The statistics as shares from 0 to 1, so that a text's length alone is no anomaly."""
-
-    def share(part: str, whole: Column) -> Column:
-        return F.least(F.col(part) / F.greatest(whole, F.lit(1)), F.lit(1.0))
-
-    words, characters = F.col("n_words"), F.col("word_chars")
-    return F.array(
-        share("word_chars", words * _LONG_WORD),
-        share("n_symbols", words),
-        share("n_symbols", characters),
-        share("n_letters", characters),
-        share("n_capitals", F.col("n_letters")),
-        share("n_letterless_words", words),
-        share("n_top_word", words + _PRIOR_WORDS),
-        share("n_repeat_words", words + _PRIOR_WORDS),
-        share("n_dup_lines", F.col("n_lines") + _PRIOR_LINES),
-    )
+def _by_name(statistics: pa.StructArray) -> dict[str, np.ndarray]:
+    return {name: statistics.field(name).to_numpy() for name in STATISTICS}
 
 
-def _as_points(features: pa.Array) -> np.ndarray:
-    return features.flatten().to_numpy().reshape(len(features), -1 if len(features) else 0)
+def _features(statistics: pa.StructArray) -> np.ndarray:
+    """The statistics as shares from 0 to 1, so that a text's length alone is no anomaly."""
+    counts = _by_name(statistics)
+    words, characters = counts["n_words"], counts["word_chars"]
+    shares = [
+        ("word_chars", words * _LONG_WORD),
+        ("n_symbols", words),
+        ("n_symbols", characters),
+        ("n_letters", characters),
+        ("n_capitals", counts["n_letters"]),
+        ("n_letterless_words", words),
+        ("n_top_word", words + _PRIOR_WORDS),
+        ("n_repeat_words", words + _PRIOR_WORDS),
+        ("n_dup_lines", counts["n_lines"] + _PRIOR_LINES),
+    ]
+    return np.stack([counts[part] / np.maximum(whole, 1) for part, whole in shares], 1).clip(max=1)
 
 
 def _anomaly_score(forest: IsolationForest) -> Column:
-    def score(features: pa.Array) -> pa.Array:
-        return pa.array(forest.score(_as_points(features)))
+    def score(statistics: pa.Array) -> pa.Array:
+        return pa.array(forest.score(_features(statistics)))
 
-    return F.arrow_udf(score, "double")(_features())
+    return F.arrow_udf(score, "double")(F.struct(*STATISTICS))
 
 
 @dataclass(frozen=True)
@@ -182,11 +182,11 @@ def fit_quality_model(
     both good and bad ones remain, the threshold is :data:`UNCALIBRATED_THRESHOLD`.
     """
     with staged(measured.sparkSession, measured.select("doc_id", *STATISTICS)) as stored:
-        passing = stored.where(~_fails_rules())
+        passing = stored.where(~_fails_rules(F.col))
         distinct = passing.select(*STATISTICS).distinct()
         drawn = distinct.orderBy(random_bits(seed, "forest", *STATISTICS)).limit(trees * tree_rows)
-        sample = drawn.select(_features()).toArrow().column(0).combine_chunks()
-        forest = grow_forest(_as_points(sample), trees, tree_rows, seed)
+        sample = drawn.select(F.struct(*STATISTICS)).toArrow().column(0).combine_chunks()
+        forest = grow_forest(_features(sample), trees, tree_rows, seed)
         return QualityModel(forest, _calibrate(passing, labels, forest))
 
 
@@ -199,7 +199,21 @@ def judge_quality(measured: DataFrame, model: QualityModel) -> DataFrame:
     and no rows give no rows.
     """
     scored = measured.withColumns(
-        {"base_failed": _fails_rules(), "anomaly_score": _anomaly_score(model.forest)}
+        {"base_failed": _fails_rules(F.col), "anomaly_score": _anomaly_score(model.forest)}
     )
     ordinary = F.col("anomaly_score") < model.threshold
     return scored.withColumn("kept", ~F.col("base_failed") & ordinary)
+
+
+def drop_rejected(docs: DataFrame, model: QualityModel, text: str = "text") -> DataFrame:
+    """The whole rows that :func:`judge_quality` would keep, straight from their texts.
+
+    Measuring and judging in one step takes one Python process per task instead of several.
+    """
+
+    def is_kept(texts: pa.Array) -> pa.Array:
+        statistics = _measure(texts)
+        ordinary = model.forest.score(_features(statistics)) < model.threshold
+        return pa.array(ordinary & ~_fails_rules(_by_name(statistics).get))
+
+    return docs.where(map_texts(text, is_kept, "boolean"))
