@@ -3,6 +3,8 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillroll.operators.joins import join_lookup
+
 
 def packed(rows: DataFrame, **columns: Column) -> DataFrame:
     """Working columns beside the whole input in one struct, ``row``, where no name can clash."""
@@ -17,15 +19,24 @@ def unpacked(rows: DataFrame, **columns: Column) -> DataFrame:
     return rows.select(*[F.col("row")[name].alias(name) for name in names], *results)
 
 
+def with_lots(rows: DataFrame) -> DataFrame:
+    """``(label, value)`` rows with a random ``lot`` that equal rows share."""
+    return rows.select("label", "value", F.xxhash64("label", "value").alias("lot"))
+
+
 def distinct_sample(rows: DataFrame, per_label: int, max_rows: int) -> DataFrame:
     """A repeatable sample of distinct ``(label, value)`` rows, each with its random ``lot``.
 
     Labels take turns until each has ``per_label`` rows or ``max_rows`` are drawn. Lots are drawn
     on hashes, so only the values that win are shuffled.
     """
-    drawn = rows.select("label", "value", F.xxhash64("label", "value").alias("lot"))
+    drawn = with_lots(rows)
+    lots = drawn.select("label", "lot").distinct()
+    counted = join_lookup(lots, lots.groupBy("label").count(), ["label"])
+    # Lots are uniform, so only a label's lowest few can win and need to be put in order.
+    expected_turn = (F.col("lot") / 2.0**64 + 0.5) * F.col("count")
     turn = F.row_number().over(Window.partitionBy("label").orderBy("lot"))
-    lots = drawn.select("label", "lot").distinct().withColumn("turn", turn)
-    winners = lots.where(F.col("turn") <= per_label).orderBy("turn", "lot").limit(max_rows)
+    hopeful = counted.where(expected_turn <= 2 * per_label + 50).withColumn("turn", turn)
+    winners = hopeful.where(F.col("turn") <= per_label).orderBy("turn", "lot").limit(max_rows)
     won = drawn.join(F.broadcast(winners.select("lot")), "lot", "left_semi")
     return won.dropDuplicates(["lot"])
