@@ -2,7 +2,8 @@
 
 Every run of one to four characters of a word, with the word's edges, is hashed to an embedding. A
 linear softmax reads the average over the text. Stochastic gradient descent fits both on a bounded
-sample, and a held-back part of it calibrates the scores and the score below which to reject.
+sample, of which a part is held back to calibrate the scores. All labelled texts that were not
+learned from then decide the score below which a prediction is rejected.
 """
 
 from dataclasses import dataclass, replace
@@ -13,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.llm.frames import distinct_sample
+from tillroll.llm.frames import distinct_sample, with_lots
 from tillroll.llm.words import list_array, map_texts, struct_array
 
 UNDETERMINED = "und"
@@ -24,6 +25,7 @@ _DIMENSIONS = 16
 _BATCH = 64
 _LEARNING_RATE = 1.0
 _CALIBRATION_SHARE = 5
+_SCORE_STEPS = 1000
 
 # A training text is shown as runs of characters from all over it, so its length does not matter.
 _RUNS, _RUN_LENGTH = 8, 32
@@ -138,10 +140,8 @@ def _descend(
     return embeddings, weights
 
 
-def _calibrated(
-    model: LanguageModel, runs: np.ndarray, labels: np.ndarray, precision: float
-) -> LanguageModel:
-    """Fit the temperature by likelihood, then accept as many texts as ``precision`` allows."""
+def _calibrated(model: LanguageModel, runs: np.ndarray, labels: np.ndarray) -> LanguageModel:
+    """The model with the temperatures under which excerpts of any length are likeliest."""
     shown = (*_EXCERPT_LENGTHS, runs.shape[1])
     hidden = [model.embeddings[run[:length]].mean(axis=(0, 1)) for length in shown for run in runs]
     logits = (np.array(hidden) @ model.weights).astype(np.float64)
@@ -152,12 +152,23 @@ def _calibrated(
         return -np.log(chances + 1e-9).mean()
 
     grid = product(np.geomspace(0.1, 10, 21), (0, 2, 4, 8, 16, 32, 64))
-    model = min((replace(model, temperature=t, short_length=n) for t, n in grid), key=loss)
-    scores = model.probabilities(logits, lengths).max(axis=1)
-    surest_first = np.argsort(-scores, kind="stable")
-    right = np.cumsum((logits.argmax(axis=1) == labels)[surest_first])
-    precise = surest_first[right >= precision * np.arange(1, len(labels) + 1)]
-    return replace(model, threshold=float(scores[precise].min(initial=1.0)))
+    return min((replace(model, temperature=t, short_length=n) for t, n in grid), key=loss)
+
+
+def _threshold(model: LanguageModel, unseen: DataFrame, precision: float) -> float:
+    """The least score from which a share ``precision`` of the labelled texts is named right.
+
+    Scores are calibrated, so one that reaches ``precision`` itself is always accepted.
+    """
+    step = F.floor(F.col("score") * _SCORE_STEPS)
+    judged = identify_language(unseen, model, "value").groupBy(step)
+    counts = judged.agg(F.count_if(F.col("lang_pred") == F.col("label")), F.count("*")).collect()
+    threshold, surplus = precision, 0.0
+    for at, right, texts in sorted(counts, reverse=True):
+        surplus += right - precision * texts
+        if at and surplus >= 0:
+            threshold = min(threshold, at / _SCORE_STEPS)
+    return threshold
 
 
 def fit_language_model(
@@ -172,13 +183,13 @@ def fit_language_model(
 ) -> LanguageModel:
     """Fit a model on at most ``rows_per_language`` distinct texts each, and ``max_rows`` in all.
 
-    Each sampled text takes 4 KB while fitting. A fifth of them are held back to find the score
-    from which a share ``precision`` of the predictions is right. Only ``text`` and ``lang`` are
-    read. Rows without a language or without letters teach nothing and repeated ones count once;
-    if none is left, the model knows no language.
+    Each sampled text takes 4 KB while fitting, and a fifth of them only calibrate. The threshold is
+    set so that, of all the labelled texts that it accepts, a share ``precision`` is right. Only
+    ``text`` and ``lang`` are read. Rows without a language or without letters teach nothing and
+    repeated ones are learned once; if none is left, the model knows no language.
     """
-    pairs = labelled.select(F.col(lang).cast("string").alias("label"), F.col(text).alias("value"))
-    drawn = distinct_sample(pairs.dropna(), rows_per_language, max_rows)
+    pairs = labelled.select(F.col(lang).cast("string"), text).toDF("label", "value").dropna()
+    drawn = distinct_sample(pairs, rows_per_language, max_rows)
     shown = map_texts("value", _training_runs, "array<int>").alias("runs")
     sample = drawn.select("label", "lot", shown).toArrow()
     sample = sample.sort_by([("label", "ascending"), ("lot", "ascending")])
@@ -187,12 +198,17 @@ def fit_language_model(
     if not len(runs):
         return LanguageModel((), np.zeros((0, _DIMENSIONS)), np.zeros((_DIMENSIONS, 0)))
 
-    names = sample["label"].to_numpy()[lists.value_lengths().to_numpy() > 0]
+    sample = sample.filter(lists.value_lengths().to_numpy() > 0)
+    names = sample["label"].to_numpy()
     languages, first, labels = np.unique(names, return_index=True, return_inverse=True)
     held = (np.arange(len(labels)) - first[labels] + 1) % _CALIBRATION_SHARE == 0
     fitted = _descend(runs[~held], labels[~held], len(languages), steps, seed)
     model = LanguageModel(tuple(languages), *fitted)
-    return _calibrated(model, runs[held], labels[held], precision) if held.any() else model
+    if held.any():
+        model = _calibrated(model, runs[held], labels[held])
+    learned = labelled.sparkSession.createDataFrame(sample.select(["lot"]).filter(~held))
+    unseen = with_lots(pairs).join(F.broadcast(learned), "lot", "left_anti")
+    return replace(model, threshold=_threshold(model, unseen, precision))
 
 
 def identify_language(docs: DataFrame, model: LanguageModel, text: str = "text") -> DataFrame:
