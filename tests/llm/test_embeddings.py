@@ -70,6 +70,27 @@ def test_a_flood_of_copies_in_small_tiles_and_odd_rows(frame):
     assert Counter(map(tuple, found)) == Counter(expected)
 
 
+def test_codes_lose_no_link_in_a_long_list_of_lopsided_vectors(frame):
+    random = np.random.default_rng(2)
+    points = unit(random.normal(size=(900, 48)) ** 3)
+    twins = [turned(points, 0.9 + margin, random) for margin in (1e-9, -1e-9)]
+    points = np.vstack([points, *twins])
+    one_list = PivotIndex(max_pivots=1)
+    assert one_list.block_rows_for(*points.shape) > len(points)
+    result = near_duplicate_vectors(frame(EMBEDDINGS, as_rows(points)), index=one_list)
+    linked = true_links(points)
+    least = least_reachable(list(range(len(points))), np.argwhere(linked).tolist())
+    found = [(row.n_links, row.component_id) for row in sorted(result.collect())]
+    assert found == list(zip(linked.sum(axis=1), least))
+
+
+def test_blocks_grow_with_the_usual_list_until_they_fill_a_task():
+    index = PivotIndex()
+    assert index.block_rows_for(10**4, 64) == index.block_rows
+    assert index.block_rows_for(10**7, 64) > 10**7 * index.posted / index.max_pivots
+    assert index.block_rows_for(10**12, 1024) * 1024 <= index.block_components
+
+
 def test_tiles_pair_different_families_once_and_spare_the_largest(frame):
     rows = [("a", node, 0 if node < 180 else node, 1) for node in range(200)]
     members = frame("list string, node long, family long, load int", [*rows, ("b", 0, 0, 1)])

@@ -4,6 +4,9 @@ A vector is described by its nearest *pivots*, reference points drawn from the d
 is entered in the inverted lists of the first few. Two vectors of a list are candidates if their
 descriptions share enough pivots, and candidates are verified by their exact cosine.
 
+The lists hold no vectors, only codes of one byte per component. A code's error is bounded, so it
+rules most candidates out for certain, and a full vector is sent only to where it may have a link.
+
 Floods of copies are not compared pair by pair. Equal vectors collapse into one, and vectors
 within half the linking angle of the same pivot are all linked by the triangle inequality.
 """
@@ -11,6 +14,7 @@ within half the linking angle of the same pivot are all linked by the triangle i
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -20,11 +24,13 @@ from pyspark.sql import functions as F
 from tillroll.llm.tiles import TILE, deal_into_tiles
 from tillroll.llm.words import list_array, struct_array
 from tillroll.operators.components import connected_components
-from tillroll.operators.joins import join_lookup
-from tillroll.sources.scratch import materialize, release
+from tillroll.operators.joins import broadcast_if_few, join_lookup
+from tillroll.sources.scratch import materialize, materialize_counted, release
 
 _LIST = ["dimensions", "pivot"]
+_PLACE = [*_LIST, *TILE, "block", "node"]
 _CELLS_AT_ONCE = 2**21
+_ROWS_AT_ONCE = 1024
 
 
 @dataclass(frozen=True)
@@ -33,7 +39,8 @@ class PivotIndex:
 
     It is fitted on a sample of ``pivots_per_root`` times the square root of the number of distinct
     vectors, and never more than ``max_pivots``. Every vector is then described by ``described``
-    pivots and entered in ``posted`` lists. A task compares about twice ``block_rows`` at most.
+    pivots and entered in ``posted`` lists. A task holds two blocks of a list. Blocks have
+    ``block_rows`` vectors, or more where the usual list has, up to ``block_components`` numbers.
     """
 
     pivots_per_root: float = 8
@@ -42,6 +49,17 @@ class PivotIndex:
     posted: int = 8
     min_shared: int = 6
     block_rows: int = 1024
+    block_components: int = 2**22
+
+    def pivots_for(self, vectors: int) -> int:
+        """The size of the sample for so many distinct vectors."""
+        return min(math.ceil(self.pivots_per_root * math.sqrt(vectors)), self.max_pivots)
+
+    def block_rows_for(self, vectors: int, dimensions: int) -> int:
+        """A block size that leaves usual lists uncut, since cutting a list repeats its members."""
+        usual_list = vectors * self.posted // self.pivots_for(vectors)
+        fitting = self.block_components // (dimensions + self.described)
+        return max(self.block_rows, min(2 * usual_list, fitting))
 
 
 def _unit_rows(vectors: pa.Array) -> np.ndarray:
@@ -72,7 +90,7 @@ def _choose_pivots(distinct: DataFrame, threshold: float, index: PivotIndex) ->
     commonest = lengths.orderBy(F.desc("count"), "dimensions").first()
     if commonest is None:
         return np.ones((1, 1))
-    wanted = min(math.ceil(index.pivots_per_root * math.sqrt(commonest["count"])), index.max_pivots)
+    wanted = index.pivots_for(commonest["count"])
     usual = distinct.where(F.col("dimensions") == commonest["dimensions"])
     sample = usual.orderBy("digest").limit(wanted).select("vector").toArrow()
     points = _unit_rows(sample["vector"].combine_chunks())
@@ -84,26 +102,36 @@ def _choose_pivots(distinct: DataFrame, threshold: float, index: PivotIndex) ->
     return points[apart]
 
 
+def _codes(points: np.ndarray) -> list[bytes]:
+    """Each point stretched until a component reaches 127, and rounded to whole numbers."""
+    stretched = points * (127 / np.abs(points).max(axis=1, keepdims=True))
+    return [code.tobytes() for code in np.rint(stretched).astype(np.int8)]
+
+
 def _description(pivots: np.ndarray, described: int) -> Column:
-    """A vector's ``nearest`` pivots in order, and its ``cosine`` with the first."""
+    """A vector's ``nearest`` pivots in order, its ``cosine`` with the first, and its ``code``."""
     described = min(described, len(pivots))
     step = max(_CELLS_AT_ONCE // len(pivots), 1)
+    number, number_type = (np.int16, "short") if len(pivots) <= 2**15 else (np.int32, "int")
 
     def describe(vectors: pa.Array) -> pa.Array:
-        nearest, cosine = np.zeros((len(vectors), described), np.int32), np.zeros(len(vectors))
-        lengths = vectors.value_lengths().to_numpy()
+        nearest, cosine = np.zeros((len(vectors), described), number), np.zeros(len(vectors))
+        lengths, codes = vectors.value_lengths().to_numpy(), np.empty(len(vectors), object)
         for length in np.unique(lengths):
             same = np.flatnonzero(lengths == length)
             for rows in np.split(same, range(step, len(same), step)):
-                cosines = _folded(_unit_rows(vectors.take(rows)), pivots.shape[1]) @ pivots.T
+                points = _unit_rows(vectors.take(rows))
+                codes[rows] = np.array(_codes(points), object)
+                cosines = _folded(points, pivots.shape[1]) @ pivots.T
                 best = np.argpartition(-cosines, described - 1, axis=1)[:, :described]
                 order = np.argsort(-np.take_along_axis(cosines, best, axis=1), axis=1)
                 nearest[rows] = np.take_along_axis(best, order, axis=1)
                 cosine[rows] = cosines.max(axis=1) if length == pivots.shape[1] else 0
         listed = list_array(nearest.ravel(), [described] * len(vectors))
-        return struct_array(nearest=listed, cosine=cosine)
+        return struct_array(nearest=listed, cosine=cosine, code=pa.array(codes, pa.binary()))
 
-    return F.arrow_udf(describe, "nearest array<int>, cosine double")("vector")
+    schema = f"nearest array<{number_type}>, cosine double, code binary"
+    return F.arrow_udf(describe, schema)("vector")
 
 
 def _folded(points: np.ndarray, width: int) -> np.ndarray:
@@ -119,30 +147,59 @@ def _shared_pivots(left: np.ndarray, right: np.ndarray, below: int) -> np.ndarra
     return sum(holders[pivots] for pivots in left.T)
 
 
-def _search_tile(tile: pa.Table, threshold: float, index: PivotIndex) -> pa.Table:
-    """For each linked member, the ``links`` found here and the ``root`` family that they reach."""
-    block, family, copies = (tile[name].to_numpy() for name in ("block", "family", "copies"))
+def _candidates(tile: pa.Table, index: PivotIndex) -> Iterator[tuple]:
+    """Some ``left`` and ``right`` members at a time, and which of their pairs are candidates."""
+    block, family = (tile[name].to_numpy() for name in ("block", "family"))
     pivot, low, high = (tile[name][0].as_py() for name in ("pivot", *TILE))
-    left, right = np.flatnonzero(block == low), np.flatnonzero(block == high)
+    nearest = tile["nearest"].combine_chunks().flatten().to_numpy().astype(np.int32)
+    nearest = nearest.reshape(len(tile), -1)
+    posted, by_family = nearest[:, : index.posted], np.argsort(family)
+
+    def portions(side: int) -> list[np.ndarray]:
+        members = by_family[block[by_family] == side]
+        return np.split(members, range(_ROWS_AT_ONCE, len(members), _ROWS_AT_ONCE))
+
+    for left, right in product(portions(low), portions(high)):
+        pairs = (np.less if low == high else np.not_equal)(family[left, None], family[right])
+        if pairs.any():
+            shared = _shared_pivots(nearest[left], nearest[right], below=index.max_pivots)
+            pairs &= shared >= min(index.min_shared, nearest.shape[1])
+            # A pair that is in several lists counts in the first of them only.
+            pairs &= _shared_pivots(posted[left], posted[right], below=pivot) == 0
+        if pairs.any():
+            yield _without_loners(left, right, pairs)
+
+
+def _screen_tile(tile: pa.Table, threshold: float, index: PivotIndex) -> pa.Table:
+    """The places of the members that have a candidate which the codes cannot rule out."""
+    codes = np.frombuffer(b"".join(tile["code"].to_pylist()), np.int8).reshape(len(tile), -1)
+    norms = np.sqrt(np.einsum("ij,ij->i", codes, codes, dtype=np.float64))[:, None]
+    # Rounding moved each component by a half at most, which turned the vector by this angle at
+    # most. A cosine changes by no more than its angle does.
+    error = np.arcsin(np.minimum(math.sqrt(codes.shape[1]) / 2 / norms, 1))
+    hopeful = np.zeros(len(tile), bool)
+    for left, right, pairs in _candidates(tile, index):
+        cosines = (codes[left] / norms[left]) @ (codes[right] / norms[right]).T
+        pairs &= cosines + error[left] >= threshold - error[right].T
+        left, right, _ = _without_loners(left, right, pairs)
+        hopeful[left] = hopeful[right] = True
+    return tile.select(_PLACE).filter(hopeful)
+
+
+def _verify_tile(tile: pa.Table, threshold: float, index: PivotIndex) -> pa.Table:
+    """For each linked member, the ``links`` found here and the ``root`` family that they reach."""
+    family, copies = (tile[name].to_numpy() for name in ("family", "copies"))
+    vectors = tile["vector"].combine_chunks()
     links, root = np.zeros(len(tile), np.int64), family.copy()
-    if len(left) and len(right):
-        nearest = tile["nearest"].combine_chunks().flatten().to_numpy().reshape(len(tile), -1)
-        posted = nearest[:, : index.posted]
-        shared = _shared_pivots(nearest[left], nearest[right], below=index.max_pivots)
-        pairs = shared >= min(index.min_shared, nearest.shape[1])
-        # A pair that is in several lists counts in the first of them only.
-        pairs &= _shared_pivots(posted[left], posted[right], below=pivot) == 0
-        pairs &= (np.less if low == high else np.not_equal)(family[left, None], family[right])
+    for left, right, pairs in _candidates(tile, index):
+        pairs &= _unit_rows(vectors.take(left)) @ _unit_rows(vectors.take(right)).T >= threshold
         left, right, pairs = _without_loners(left, right, pairs)
-        if pairs.size:
-            vectors = tile["vector"].combine_chunks()
-            pairs &= _unit_rows(vectors.take(left)) @ _unit_rows(vectors.take(right)).T >= threshold
-            left, right, pairs = _without_loners(left, right, pairs)
-            links[left] += pairs @ copies[right]
-            links[right] += copies[left] @ pairs
-            for member, partners in zip(left, pairs):
-                reached = root[right[partners]]
-                root[np.isin(root, reached[reached != root[member]])] = root[member]
+        links[left] += pairs @ copies[right]
+        links[right] += copies[left] @ pairs
+        for member, partners in zip(left, pairs):
+            reached = root[right[partners]]
+            if (reached != root[member]).any():
+                root[np.isin(root, reached)] = root[member]
     found = {"node": tile["node"], "links": links, "family": family, "root": root}
     return pa.table(found).filter(links > 0)
 
@@ -163,11 +220,35 @@ def _indexed(rows: DataFrame, threshold: float, index: PivotIndex) -> DataFrame:
     found = _description(_choose_pivots(distinct, threshold, index), index.described)
     in_core = found["cosine"] > math.cos(math.acos(threshold) / 2) + 1e-9
     family = F.when(in_core, -1 - found["nearest"][0]).otherwise(F.col("node"))
-    nodes = materialize(distinct.withColumns({"nearest": found["nearest"], "family": family}))
+    described = {"nearest": found["nearest"], "code": found["code"], "family": family}
+    nodes = materialize(distinct.withColumns(described))
     release(distinct)
     return nodes
 
 
+def _links(nodes: DataFrame, threshold: float, index: PivotIndex) -> DataFrame:
+    """Search all lists by their codes, then verify on the full vectors of what is left of them."""
+    vectors, dimensions = nodes.agg(F.count("*"), F.max("dimensions")).first()
+    postings = nodes.select("dimensions", "node", "family", "nearest", "code").withColumns(
+        {"pivot": F.explode(F.slice("nearest", 1, index.posted)), "load": F.lit(1)}
+    )
+    block_rows = index.block_rows_for(vectors, dimensions) if vectors else index.block_rows
+    tiles = deal_into_tiles(postings, _LIST, block_rows).drop("load")
+    places, count = materialize_counted(
+        tiles.groupBy(*_LIST, *TILE).applyInArrow(
+            lambda tile: _screen_tile(tile, threshold, index), tiles.select(*_PLACE).schema
+        )
+    )
+    whole = nodes.select("node", "family", "copies", "nearest", "vector")
+    remaining = whole.join(broadcast_if_few(places, count), "node").groupBy(*_LIST, *TILE)
+    schema = "node long, links long, family long, root long"
+    found = materialize(
+        remaining.applyInArrow(lambda tile: _verify_tile(tile, threshold, index), schema)
+    )
+    release(places)
+    return found
+
+
 def near_duplicate_vectors(
     rows: DataFrame,
     threshold: float = 0.9,
@@ -190,14 +271,7 @@ def near_duplicate_vectors(
         raise ValueError("the threshold must be above 0 and at most 1")
     keyed = _keyed(rows, vector, vec_id)
     nodes = _indexed(keyed, threshold, index)
-    postings = nodes.drop("digest").withColumns(
-        {"pivot": F.explode(F.slice("nearest", 1, index.posted)), "load": F.lit(1)}
-    )
-    tiles = deal_into_tiles(postings, _LIST, index.block_rows).groupBy(*_LIST, *TILE)
-    schema = "node long, links long, family long, root long"
-    found = materialize(
-        tiles.applyInArrow(lambda tile: _search_tile(tile, threshold, index), schema)
-    )
+    found = _links(nodes, threshold, index)
     components = connected_components(found.select("family", "root").toDF("a", "b"))
     linked = nodes.select("digest", "node", "family")
     for key, lookup in (
