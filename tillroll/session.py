@@ -1,8 +1,10 @@
 """Starting a Spark session and working with one that the caller owns."""
 
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import AbstractContextManager, contextmanager
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -61,6 +63,17 @@ def small_files(spark: SparkSession) -> AbstractContextManager[None]:
     return settings(spark, unset)
 
 
+def side_by_side(spark: SparkSession, *jobs: Callable[[], object]) -> list:
+    """Run independent jobs at once, so that one uses the cores that another leaves idle.
+
+    They keep the caller's job group and are cancelled with it. All have ended when their results
+    are returned or the first one's failure is raised.
+    """
+    with ThreadPoolExecutor(len(jobs)) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
+    return [job.result() for job in running]
+
+
 def literal_rows(spark: SparkSession, rows: Sequence[Sequence], schema: str) -> DataFrame:
     """A few rows as a DataFrame. Unlike ``createDataFrame`` it starts no Python workers."""
     structs = [F.struct(*map(F.lit, row)).cast(f"struct<{schema}>") for row in rows]

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -10,6 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tillroll.functions.columns import ColumnLike
 from tillroll.functions.rules import is_purchase
 from tillroll.operators.cleaning import CLEANING_COLUMNS
+from tillroll.session import side_by_side
 from tillroll.sources import files
 from tillroll.sources.scratch import staged
 from tillroll.streaming.seen import SeenIds
@@ -82,7 +84,7 @@ def for_each_clean_increment(
     def handle_clean(increment: DataFrame, stamp: Stamp) -> None:
         rows = increment.select(*CLEANING_COLUMNS, *carried)
         with staged(spark, seen.first_unseen(rows, stamp.number)) as firsts:
-            handle(firsts.where(is_purchase()), stamp)
-            seen.add(firsts, stamp.number)
+            remember = partial(seen.add, firsts, stamp.number)
+            side_by_side(spark, partial(handle, firsts.where(is_purchase()), stamp), remember)
 
     return for_each_increment(raw, progress, handle_clean)
