@@ -40,6 +40,7 @@ SQL = {
     "archive_old_totals": plans_sql.SERVED_AND_ARCHIVED_TOTALS,
     "trace_purchase_to_totals": plans_sql.TRACED_PURCHASES,
     "retract_delivery": plans_sql.TOTALS_CHANGED_BY_RETRACTION,
+    "erase_inactive_customers": plans_sql.ROWS_AROUND_ERASURE,
     "csv_landing_scan": sources_sql.LANDING_RECORDS,
     "export_csv_batches": sources_sql.EXPORTED_RECORDS,
     "table_scan": sources_sql.ALL_RAW_ROWS,

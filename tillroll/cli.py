@@ -10,7 +10,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.catalog import QUERIES
-from tillroll.plans import bronze, etl, lookups, maintenance, retraction, serving, silver
+from tillroll.plans import bronze, erasure, etl, lookups, maintenance, retraction, serving, silver
 from tillroll.plans.reports import StageReport
 from tillroll.plans.warehouse import Warehouse, export
 from tillroll.session import small_files, start_session
@@ -159,6 +159,7 @@ COMMANDS: dict[str, Callable] = {
     "stream": _stream,
     "merge-increments": _merge_increments,
     "retract": _retract,
+    "erase": erasure.erase_inactive,
     "lookup": lookups.find_transaction,
     "history": lookups.find_totals,
     "read": _read,

@@ -198,3 +198,24 @@ SELECT customer_id, day AS transaction_date,
     count(*) FILTER (NOT stays) AS removed_rows, count(*) FILTER (NOT was) AS promoted_rows,
     {total("amount", "FILTER (was)")} AS old_total, {total("amount", "FILTER (stays)")} AS new_total
 FROM counting GROUP BY 1, 2 HAVING removed_rows + promoted_rows > 0"""
+
+_PERSON = r"""translate(regexp_replace(customer_id, '^[ \t-\r]+|[ \t-\r]+$', '', 'g'),
+    'abcdefghijklmnopqrstuvwxyz', 'ABCDEFGHIJKLMNOPQRSTUVWXYZ')"""
+ROWS_AROUND_ERASURE = f"""
+WITH stored AS (
+    SELECT 'bronze_transactions' AS table_name, customer_id, {DAY} AS day FROM bronze_transactions
+    UNION ALL SELECT 'served_transactions', customer_id, {DAY} FROM served_transactions
+    UNION ALL SELECT 'silver_totals', customer_id, transaction_date FROM silver_totals
+    UNION ALL SELECT 'served_totals', customer_id, transaction_date FROM served_totals),
+judged AS (
+    SELECT *, customer_id IS NOT NULL
+        AND coalesce(max(day) OVER (PARTITION BY {_PERSON}) < DATE '2024-03-18', false) AS erased
+    FROM stored)
+SELECT table_name, customer_id,
+    count(*) FILTER (was) AS rows_before, count(*) FILTER (stays) AS rows_after
+FROM (
+    SELECT table_name, customer_id, true AS was, NOT erased AS stays FROM judged
+    UNION ALL
+    SELECT table_name, NULL, false, true FROM judged
+    WHERE erased AND table_name LIKE '%transactions')
+GROUP BY ALL"""

@@ -8,6 +8,7 @@ import datetime
 import uuid
 from collections.abc import Mapping
 from contextlib import suppress
+from functools import partial, reduce
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -16,10 +17,11 @@ from pyspark.sql import functions as F
 from tillroll.operators.cleaning import clean_with_day
 from tillroll.operators.joins import join_lookup
 from tillroll.operators.upsert import replace_rows
-from tillroll.plans import bronze, etl, lookups, maintenance, retraction, serving, silver
+from tillroll.plans import bronze, erasure, etl, lookups, maintenance, retraction, serving, silver
 from tillroll.plans.reports import StageReport, reports_as_rows
 from tillroll.plans.warehouse import SERVED_TOTALS, SERVED_TRANSACTIONS, Warehouse
 from tillroll.schemas import TOTALS_COLUMNS, TOTALS_KEY, TRANSACTION_COLUMNS, TRANSACTION_KEY
+from tillroll.session import side_by_side
 from tillroll.sources import deliveries, landing
 from tillroll.sources.catalog import sql_text
 from tillroll.sources.datasets import load, location, restored_landing_folder
@@ -30,8 +32,15 @@ from tillroll.sources.tables import Table
 BACKFILL_DAYS = (datetime.date(2024, 3, 1), datetime.date(2024, 3, 7))
 ARCHIVE_CUTOFF = datetime.date(2024, 2, 1)
 RETRACTED_DAY = datetime.date(2024, 3, 1)
+RETENTION_CUTOFF = datetime.date(2024, 3, 18)
 GENERATION_SEED = 42
 
+_LAYOUTS = {
+    "silver_totals": silver.SILVER_LAYOUT,
+    "served_transactions": serving.TRANSACTIONS_LAYOUT,
+    "served_totals": serving.TOTALS_LAYOUT,
+}
+
 
 class DrillStop(RuntimeError):
     """Raised on purpose to rehearse a run that stops midway."""
@@ -54,18 +63,26 @@ def _catalogued_warehouse(spark: SparkSession) -> Warehouse:
     return warehouse
 
 
-def _serving_warehouse(spark: SparkSession, data_dir: str, *names: str) -> Warehouse:
-    """A new warehouse in which the named serving tables start as the data folder's."""
+def _warehouse_with(spark: SparkSession, data_dir: str, *names: str) -> Warehouse:
+    """A new warehouse in which the named tables start as copies of the data folder's."""
     warehouse = _empty_warehouse(spark)
-    if SERVED_TRANSACTIONS in names:
-        table = Table(spark, warehouse.served_transactions, serving.TRANSACTIONS_LAYOUT)
-        table.append(load(spark, data_dir, "served_transactions"))
-    if SERVED_TOTALS in names:
-        table = Table(spark, warehouse.served_totals, serving.TOTALS_LAYOUT)
-        table.append(load(spark, data_dir, "served_totals"))
+
+    def copy(name: str) -> None:
+        Table(spark, warehouse.tables[name], _LAYOUTS.get(name)).append(load(spark, data_dir, name))
+
+    side_by_side(spark, *[partial(copy, name) for name in names])
     return warehouse
 
 
+def _ready_to_run(spark: SparkSession, data_dir: str) -> list:
+    """The data folder's landing folder, and a warehouse that has its two serving tables."""
+    return side_by_side(
+        spark,
+        partial(restored_landing_folder, spark, data_dir),
+        partial(_warehouse_with, spark, data_dir, "served_transactions", "served_totals"),
+    )
+
+
 def _stop_after(name: str, stages: Mapping[str, etl.Stage], journal: etl.Journal) -> None:
     """Run until the worst moment: a stage has done its work, but the journal does not say so."""
 
@@ -101,7 +118,7 @@ def ingest_landing_to_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _serve_transactions(spark: SparkSession, data_dir: str, keep_known_fields: bool) -> DataFrame:
-    warehouse = _serving_warehouse(spark, data_dir, SERVED_TRANSACTIONS)
+    warehouse = _warehouse_with(spark, data_dir, "served_transactions")
     serving.serve_transactions(
         spark,
         location(data_dir, "bronze_transactions"),
@@ -139,7 +156,7 @@ def silver_append(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def serve_daily_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The served totals after each key's newest silver total has replaced the stored one."""
-    warehouse = _serving_warehouse(spark, data_dir, SERVED_TOTALS)
+    warehouse = _warehouse_with(spark, data_dir, "served_totals")
     serving.serve_totals(
         spark,
         location(data_dir, "silver_totals"),
@@ -165,16 +182,15 @@ def upsert_daily_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def etl_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
     """The served totals after one whole run over the landing files."""
-    warehouse = _serving_warehouse(spark, data_dir, SERVED_TRANSACTIONS, SERVED_TOTALS)
-    etl.run_etl(spark, restored_landing_folder(spark, data_dir), warehouse)
+    folder, warehouse = _ready_to_run(spark, data_dir)
+    etl.run_etl(spark, folder, warehouse)
     return Table(spark, warehouse.served_totals).read()
 
 
 def stage_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows that each job of one whole run reads, sends, sets aside and leaves stored."""
-    warehouse = _serving_warehouse(spark, data_dir, SERVED_TRANSACTIONS, SERVED_TOTALS)
-    reports = etl.run_etl(spark, restored_landing_folder(spark, data_dir), warehouse)
-    return reports_as_rows(spark, reports)
+    folder, warehouse = _ready_to_run(spark, data_dir)
+    return reports_as_rows(spark, etl.run_etl(spark, folder, warehouse))
 
 
 def etl_rerun_with_new_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -263,21 +279,31 @@ def trace_purchase_to_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def retract_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
     """The served totals that change when the rows landed on :data:`RETRACTED_DAY` are withdrawn."""
-    warehouse = _loaded_warehouse(spark, data_dir)
+    warehouse = _warehouse_with(spark, data_dir, "bronze_transactions")
     _serve_all(spark, warehouse.bronze, warehouse)
     return retraction.retract_landing_day(spark, warehouse, RETRACTED_DAY)
 
 
-def _loaded_warehouse(spark: SparkSession, data_dir: str) -> Warehouse:
-    """A new warehouse whose raw table starts as the data folder's."""
-    warehouse = _empty_warehouse(spark)
-    Table(spark, warehouse.bronze).append(load(spark, data_dir, "bronze_transactions"))
-    return warehouse
+def erase_inactive_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each customer's rows per table, before and after the inactive customers are erased."""
+    warehouse = _warehouse_with(spark, data_dir, "bronze_transactions", *_LAYOUTS)
+    erasure.erase_inactive(spark, RETENTION_CUTOFF, *warehouse.tables.values())
+    states = [
+        rows.select(F.lit(name).alias("table_name"), "customer_id", F.lit(after).alias("is_after"))
+        for name, path in warehouse.tables.items()
+        for after, rows in ((False, load(spark, data_dir, name)), (True, Table(spark, path).read()))
+    ]
+    groups = reduce(DataFrame.union, states).groupBy("table_name", "customer_id")
+    is_after = F.col("is_after")
+    return groups.agg(
+        F.count_if(~is_after).alias("rows_before"), F.count_if(is_after).alias("rows_after")
+    )
 
 
 def incremental_bronze_append(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows that the landing files add to the raw table: one per id that it lacked."""
-    warehouse, folder = _loaded_warehouse(spark, data_dir), restored_landing_folder(spark, data_dir)
+    warehouse = _warehouse_with(spark, data_dir, "bronze_transactions")
+    folder = restored_landing_folder(spark, data_dir)
     quarantine = warehouse.quarantine("bronze")
     report = bronze.append_new_transactions(spark, folder, warehouse.bronze, quarantine)
     appended = Table(spark, warehouse.bronze).read().where(F.col("run_id") == report.run_id)
@@ -286,7 +312,8 @@ def incremental_bronze_append(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def incremental_totals_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored totals of bronze that change when the landing records are added to it."""
-    warehouse, lines = _loaded_warehouse(spark, data_dir), load(spark, data_dir, "landing_lines")
+    warehouse = _warehouse_with(spark, data_dir, "bronze_transactions")
+    lines = load(spark, data_dir, "landing_lines")
     raw, totals = warehouse.bronze, warehouse.derived("running_totals")
     silver.refresh_totals(spark, raw, totals)
     bronze.append_records(landing.records_of_archive(lines, bronze.next_load(spark, raw)), raw)
@@ -335,13 +362,13 @@ def totals_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def backfill_totals_range(spark: SparkSession, data_dir: str) -> DataFrame:
     """The served totals after :data:`BACKFILL_DAYS` have been recomputed from the raw table."""
-    served = _serving_warehouse(spark, data_dir, SERVED_TOTALS).served_totals
+    served = _warehouse_with(spark, data_dir, "served_totals").served_totals
     raw = location(data_dir, "bronze_transactions")
     return maintenance.backfill_totals(spark, raw, served, *BACKFILL_DAYS)
 
 
 def archive_old_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The served totals and the monthly archive of those before :data:`ARCHIVE_CUTOFF`."""
-    warehouse = _serving_warehouse(spark, data_dir, SERVED_TOTALS)
+    warehouse = _warehouse_with(spark, data_dir, "served_totals")
     archive = warehouse.derived("archive")
     return maintenance.archive_totals(spark, warehouse.served_totals, archive, ARCHIVE_CUTOFF)

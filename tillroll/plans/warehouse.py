@@ -67,6 +67,16 @@ class Warehouse:
         """Totals keyed by customer and day."""
         return self._served(SERVED_TOTALS)
 
+    @property
+    def tables(self) -> dict[str, str]:
+        """The four tables above, by the names that they have in a data folder."""
+        return {
+            "bronze_transactions": self.bronze,
+            "silver_totals": self.silver,
+            "served_transactions": self.served_transactions,
+            "served_totals": self.served_totals,
+        }
+
     @property
     def journals(self) -> str:
         """The folder in which each run records its finished stages."""
@@ -99,11 +109,5 @@ class Warehouse:
 
 def export(spark: SparkSession, warehouse: Warehouse, data_dir: str) -> None:
     """Copy a warehouse's four tables to a new data folder, for the ready-made queries."""
-    sources = {
-        "bronze_transactions": warehouse.bronze,
-        "silver_totals": warehouse.silver,
-        "served_transactions": warehouse.served_transactions,
-        "served_totals": warehouse.served_totals,
-    }
-    for name, source in sources.items():
+    for name, source in warehouse.tables.items():
         read_table(spark, source).write.parquet(location(data_dir, name))

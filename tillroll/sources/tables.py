@@ -224,6 +224,10 @@ class Table:
         """Store the current rows as one increment. Returns their number."""
         return self.replace(self.read(with_notes=True), self.last_token())
 
+    def superseded(self) -> list[str]:
+        """The folders that no reader uses: replaced files, and the drafts of killed jobs."""
+        return files.matching(self.spark, f"{self.location}/{{_replaced,_draft-*}}")
+
     def _root(self) -> str:
         """Where the rows are: still aside, if a job stopped while it moved them into place."""
         return self._replacement if files.names_in(self.spark, self._replacement) else self.location
