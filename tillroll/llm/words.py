@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.functions.columns import ColumnLike, as_column
@@ -18,6 +18,9 @@ WORD = r"[^\x20\x09-\x0D]+"
 # A row costs memory even if its text is empty.
 _ROW_BYTES = 256
 
+# A batch is held several times over on its way to Python, all outside the executor's heap.
+BATCH_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4 * 2**20
+
 
 def word_count(text: ColumnLike, pattern: str = WORD) -> Column:
     """The number of words in a text; 0 for null."""
@@ -41,7 +44,14 @@ def text_slices(batches: Iterable[pa.Array], size: int = 2**20) -> Iterator[pa.A
 def map_texts(
     text: ColumnLike, function: Callable[[pa.Array], pa.Array], schema: str, size: int = 2**20
 ) -> Column:
-    """A column that ``function`` computes from slices of whole texts, none of which is null."""
+    """A column that ``function`` computes from slices of whole texts, none of which is null.
+
+    A session without a :data:`BATCH_SETTING` gets :data:`BATCH_BYTES` and keeps it, since Spark
+    reads it only when the column is computed. A longer text still travels whole.
+    """
+    settings = SparkSession.active().conf
+    if settings.get(BATCH_SETTING, None) is None:
+        settings.set(BATCH_SETTING, BATCH_BYTES)
 
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         yield from map(function, text_slices(batches, size))
