@@ -1,5 +1,7 @@
 """Small documents for the corpus operators. All their text is made up for the tests."""
 
+import tracemalloc
+from collections.abc import Callable
 from random import Random
 
 from pyspark.sql import DataFrame
@@ -76,3 +78,12 @@ def least_reachable(ids: list, links: list[tuple[int, int]]) -> list:
             for place in groups[b]:
                 groups[place] = groups[a]
     return [min({ids[place] for place in group} - {None}, default=None) for group in groups]
+
+
+def with_peak_bytes(function: Callable, *arguments: object) -> tuple:
+    """A function's result, and the most memory that Python and NumPy held for it at once."""
+    tracemalloc.start()
+    try:
+        return function(*arguments), tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()

@@ -8,8 +8,10 @@ from random import Random
 import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
+from tokenizers.models import BPE
+from tokenizers.pre_tokenizers import ByteLevel
 
-from tests.llm.corpus import DOCUMENTS, ODD_DOCUMENTS, with_clashing_columns
+from tests.llm.corpus import DOCUMENTS, ODD_DOCUMENTS, with_clashing_columns, with_peak_bytes
 from tillroll.llm.bpe import DEFAULT_FILE, decode_tokens, encode_texts, load_vocabulary
 from tillroll.llm.queries import token_round_trip
 from tillroll.llm.tables import load
@@ -47,6 +49,28 @@ def test_a_batch_of_one_fragment_or_none(vocabulary, library_ids, text):
     assert vocabulary.encode(pa.array([text])).to_pylist() == [library_ids(text)]
 
 
+@pytest.mark.parametrize("letters", ["a", " ", "ACGT", "0123456789"])
+def test_a_long_text_without_any_cut_takes_little_memory(vocabulary, library_ids, letters):
+    text = "".join(Random(0).choices(letters, k=300_001))
+    encoded, peak = with_peak_bytes(vocabulary.encode, pa.array([text, text[:99]]))
+    assert encoded.to_pylist() == [library_ids(text), library_ids(text[:99])]
+    assert peak < 100 * len(text)
+
+
+@pytest.mark.parametrize("seed", range(5))
+def test_merges_in_any_order_apply_as_in_the_library(tmp_path, seed):
+    random = Random(seed)
+    merges = [("a", "b"), ("a", "a"), ("b", "a"), ("ab", "a"), ("aa", "a"), ("ab", "ab")]
+    random.shuffle(merges)
+    tokens = [*ByteLevel.alphabet(), *map("".join, merges)]
+    tokenizer = Tokenizer(BPE({token: number for number, token in enumerate(tokens)}, merges))
+    tokenizer.pre_tokenizer = ByteLevel(add_prefix_space=False)
+    tokenizer.save(f"{tmp_path}/tokenizer.json")
+    texts = ["".join(random.choices("ab", k=length)) for length in range(1, 200)]
+    encoded = load_vocabulary(f"{tmp_path}/tokenizer.json").encode(pa.array(texts))
+    assert encoded.to_pylist() == [tokenizer.encode(text).ids for text in texts]
+
+
 def test_a_word_is_cut_between_bytes_that_no_token_joins(vocabulary):
     fragments, _ = vocabulary.split(pa.array(["iraqZone here"]))
     assert fragments.to_pylist() == [b"iraq", b"Zone", b" here"]

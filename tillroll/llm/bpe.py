@@ -26,9 +26,10 @@ from tillroll.llm.words import list_array, map_texts, struct_array
 
 DEFAULT_FILE = "byte_bpe_50k.json"
 
-# Fragments up to this length are merged side by side; longer ones go through a heap.
+# Fragments up to this length merge one pair each per round, and longer ones a whole rank.
 _SHORT_FRAGMENT = 64
 _SLICE_BYTES = 2**21
+_PAIRS_AT_ONCE = 2**20
 
 
 def _byte_spellings() -> list[str]:
@@ -55,6 +56,36 @@ def _byte_pairs(data: np.ndarray) -> np.ndarray:
     return data[:-1].astype(np.uint16) << 8 | data[1:]
 
 
+class _RankQueue:
+    """Places that wait for a merge, taken out together by its rank, the best first."""
+
+    def __init__(self):
+        self._heap: list[int] = []
+        self._places: dict[int, list[np.ndarray]] = {}
+
+    def push(self, ranks: np.ndarray, places: np.ndarray) -> None:
+        order = np.argsort(ranks)
+        ranks, places = ranks[order], places[order]
+        starts = np.flatnonzero(np.diff(ranks, prepend=-1))
+        for rank, (start, end) in zip(ranks[starts].tolist(), pairwise([*starts, None])):
+            if rank not in self._places:
+                heapq.heappush(self._heap, rank)
+            self._places.setdefault(rank, []).append(places[start:end])
+
+    def __iter__(self) -> Iterator[tuple[int, np.ndarray]]:
+        while self._heap:
+            rank = heapq.heappop(self._heap)
+            places = np.sort(np.concatenate(self._places.pop(rank)))
+            yield rank, places[np.append(True, places[1:] != places[:-1])]
+
+
+def _without_overlaps(lefts: np.ndarray, rights: np.ndarray) -> np.ndarray:
+    """The sorted pairs that can merge at once: of a run of equal tokens, every other one."""
+    number = np.arange(len(lefts), dtype=np.int32)
+    opens_run = np.append(True, lefts[1:] != rights[:-1])
+    return lefts[(number - np.maximum.accumulate(number * opens_run)) % 2 == 0]
+
+
 @dataclass(frozen=True)
 class Vocabulary:
     """A byte-level BPE tokenizer as arrays, as :func:`load_vocabulary` reads it."""
@@ -63,6 +94,7 @@ class Vocabulary:
     byte_ids: np.ndarray
     merges: pd.Index  # pairs of ids as one number each, by rank
     merged_ids: np.ndarray
+    first_use: np.ndarray  # for each id, the best rank of a merge that takes it
     joinable: np.ndarray  # for each pair of bytes, whether any token holds it
     added_ids: dict[bytes, int]
 
@@ -92,29 +124,35 @@ class Vocabulary:
             stays = np.flatnonzero(stays)
             places, ranks, lengths = places[stays], ranks[stays], lengths - 1
 
-    def _merge_long(self, ids: list[int]) -> list[int]:
-        """Merge one fragment of any length, best and leftmost pair first. Spent places get -1."""
-        after, before = list(range(1, len(ids) + 1)), list(range(-1, len(ids)))
-
-        def rank_at(left: int) -> int | None:
-            if left < 0 or after[left] == len(ids):
-                return None
-            pair = ids[left] << 32 | ids[after[left]]
-            return self.merges.get_loc(pair) if pair in self.merges else None
-
-        heap = [(rank, at) for at in range(len(ids)) if (rank := rank_at(at)) is not None]
-        heapq.heapify(heap)
-        while heap:
-            rank, at = heapq.heappop(heap)
-            if rank != rank_at(at):
+    def _merge_long(self, ids: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+        """Merge fragments of any length, all pairs of one rank per round. Spent places get -1."""
+        # Each fragment is a linked list whose ends point at one spent place after the last.
+        ids, ends, queue = np.append(ids, np.int32(-1)), np.cumsum(lengths), _RankQueue()
+        places = np.arange(len(ids), dtype=np.int32)
+        after, before = places + 1, places - 1
+        after[ends - 1] = after[-1] = before[ends - lengths] = -1
+
+        def offer(lefts: np.ndarray) -> None:
+            for start in range(0, len(lefts), _PAIRS_AT_ONCE):
+                some = lefts[start : start + _PAIRS_AT_ONCE]
+                ranks = self._ranks(ids[some], ids[after[some]])
+                merging = ranks < len(self.merges)
+                queue.push(ranks[merging], some[merging])
+
+        offer(places)
+        for rank, at in queue:
+            (left, right), merged = divmod(self.merges[rank], 2**32), self.merged_ids[rank]
+            at = at[(ids[at] == left) & (ids[after[at]] == right)]
+            if not len(at):
                 continue
-            ids[at], ids[after[at]] = int(self.merged_ids[rank]), -1
+            # If a better merge may take the new token, that comes before this rank's other pairs.
+            at, postponed = np.split(at, [1 if self.first_use[merged] < rank else len(at)])
+            at = _without_overlaps(at, after[at])
+            ids[at], ids[after[at]] = merged, -1
             after[at] = after[after[at]]
             before[after[at]] = at
-            for left in (before[at], at):
-                if (rank := rank_at(left)) is not None:
-                    heapq.heappush(heap, (rank, left))
-        return ids
+            offer(np.concatenate([before[at], at, postponed]))
+        return ids[:-1]
 
     def _encode_fragments(self, fragments: pa.Array) -> pa.ListArray:
         data, bounds = _flat_bytes(fragments)
@@ -128,9 +166,9 @@ class Vocabulary:
                 ids[bounds[at]] = token_id
         short = plain & (lengths <= _SHORT_FRAGMENT)
         self._merge_short(ids, np.flatnonzero(np.repeat(short, lengths)), lengths[short])
-        for at in np.flatnonzero(plain & ~short):
-            fragment = slice(bounds[at], bounds[at + 1])
-            ids[fragment] = self._merge_long(ids[fragment].tolist())
+        long = plain & ~short
+        in_long = np.repeat(long, lengths)
+        ids[in_long] = self._merge_long(ids[in_long], lengths[long])
         left = np.flatnonzero(ids >= 0)
         return list_array(ids[left], np.diff(np.searchsorted(left, bounds)))
 
@@ -202,11 +240,15 @@ def load_vocabulary(path: str | None = None) -> Vocabulary:
     joinable = np.zeros(2**16, bool)
     joinable[[a << 8 | b for token in tokens.values() for a, b in pairwise(token)]] = True
     merges = [m.split(" ") if isinstance(m, str) else m for m in config["model"]["merges"]]
+    pairs = np.array([(ids[left], ids[right]) for left, right in merges], np.int64).reshape(-1, 2)
+    first_use = np.full(max(tokens) + 1, len(merges), np.int32)
+    np.minimum.at(first_use, pairs, np.arange(len(merges), dtype=np.int32)[:, None])
     return Vocabulary(
         tokens=pa.array([tokens.get(token_id, b"") for token_id in range(max(tokens) + 1)]),
         byte_ids=np.array([ids[spelling] for spelling in spellings], np.int32),
-        merges=pd.Index([ids[left] << 32 | ids[right] for left, right in merges], np.int64),
+        merges=pd.Index(pairs[:, 0] << 32 | pairs[:, 1]),
         merged_ids=np.array([ids[left + right] for left, right in merges], np.int32),
+        first_use=first_use,
         joinable=joinable,
         added_ids=added,
     )
