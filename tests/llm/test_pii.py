@@ -9,8 +9,15 @@ from random import Random
 import numpy as np
 import pytest
 
-from tests.llm.corpus import DOCUMENTS, ODD_DOCUMENTS, document, prose, with_clashing_columns
-from tillroll.llm import pii
+from tests.llm.corpus import (
+    DOCUMENTS,
+    ODD_DOCUMENTS,
+    document,
+    prose,
+    with_clashing_columns,
+    with_peak_bytes,
+)
+from tillroll.llm import pii, pii_features
 from tillroll.llm.pii_examples import made_up_examples
 from tillroll.llm.pii_patterns import pattern_spans
 from tillroll.llm.queries import personal_data_spans
@@ -88,6 +95,30 @@ def test_model_is_accurate_on_held_out_sentences():
         pii.fit_span_model([("1 " * 1000, [])])
 
 
+def test_candidates_do_not_depend_on_where_a_text_is_cut(monkeypatch):
+    def candidates(text: str) -> list[tuple]:
+        return [
+            (passage.bounds.tolist(), np.vstack([c.features for c in passage.stretches()]).tolist())
+            for passage in pii_features.passages(text)
+        ]
+
+    text = " ".join(sentence for sentence, _ in made_up_examples(60, seed=2)) + " jo[at](at)_x" * 9
+    whole = candidates(text)
+    monkeypatch.setattr(pii_features, "_CHARACTERS_AT_ONCE", 2)
+    monkeypatch.setattr(pii_features, "_STRETCH", 1)
+    assert candidates(text) == whole
+
+
+def test_a_long_table_of_numbers_takes_little_memory():
+    def count_tokens(text: str) -> int:
+        return sum(c.tokens for passage in pii_features.passages(text) for c in passage.stretches())
+
+    (_, usual), (tokens, peak) = (with_peak_bytes(count_tokens, "7;" * n) for n in (2000, 30_000))
+    assert tokens == 60_000 and peak - usual < 50 * tokens
+    for text in ("7" * 10**6, "x@" + "a." * 10**6):
+        assert with_peak_bytes(pattern_spans, text)[1] < 5 * len(text)
+
+
 def test_redaction_replaces_what_patterns_miss_and_leaves_the_rest(frame):
     changed = {
         "Write to jo.ek@mail.example.org.": "Write to [EMAIL].",

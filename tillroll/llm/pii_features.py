@@ -7,6 +7,7 @@ as "password". Segments elsewhere are no candidates, so plain prose costs next t
 import re
 import zlib
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 
@@ -23,11 +24,13 @@ ANCHOR = rf"[0-9@]|\[at\]|\(at\)|AKIA|\b(?:{'|'.join(_CUES)})\b"
 
 _ANCHOR = re.compile(ANCHOR, re.ASCII)
 _TOKEN = re.compile(r"(\[at\]|\(at\)|[^\W_]+|\S)")
+_BETWEEN_TOKENS = re.compile(r"[\W_](?<!\[at\])(?<!\(at\))|\Z")
 _HEX = re.compile(r"[0-9a-f]+|[0-9A-F]+")
 _SEPARATORS = ".-:@/,()+"
 _CUE_DISTANCE = 4
 _CONTEXT = 3
 _STRETCH = 1024
+_CHARACTERS_AT_ONCE = 2**16
 
 
 def _shape(token: str) -> str:
@@ -57,24 +60,20 @@ def _describe(token: str) -> tuple[int, ...]:
     )
 
 
-class Passage:
-    """A run of tokens. ``bounds`` holds the start and end of each in its text."""
+class _Excerpt:
+    """A bounded run of a text's tokens, described for the features."""
 
-    def __init__(self, tokens: list[str], bounds: np.ndarray):
-        self.bounds, self._tokens = bounds, tokens
+    def __init__(self, text: str, bounds: np.ndarray):
+        self._tokens = [text[start:end] for start, end in bounds.tolist()]
         margin = [_describe("\n")] * (_CUE_DISTANCE + 1)
-        columns = np.array([*margin, *map(_describe, tokens), *margin], np.uint64).T
+        described = {token: _describe(token) for token in set(self._tokens)}
+        columns = np.array([*margin, *map(described.get, self._tokens), *margin], np.uint64).T
         self._margin = len(margin)
         self._word, self._start, self._shape, self._may_end, self._may_start = columns[:5]
         self._spaced = np.ones(columns.shape[1], np.uint64)
         self._spaced[len(margin) + 1 : -len(margin)] = bounds[1:, 0] > bounds[:-1, 1]
         self._running = np.vstack([columns[5:], self._spaced]).cumsum(axis=1)
 
-    def stretches(self) -> Iterator[Candidates]:
-        """The candidates, a bounded number at a time."""
-        for start in range(0, len(self._tokens), _STRETCH):
-            yield self.candidates(start, min(start + _STRETCH, len(self._tokens)))
-
     def candidates(self, start: int, stop: int) -> Candidates:
         """The candidates whose last token is in the given range."""
         last = np.arange(start, stop)[:, None] + self._margin
@@ -125,19 +124,46 @@ class Passage:
         return (hashed.T >> np.uint64(64 - FEATURE_BITS)).astype(np.int32)
 
 
+class Passage(NamedTuple):
+    """A run of tokens of any length. ``bounds`` holds the start and end of each in the text."""
+
+    text: str
+    bounds: np.ndarray
+
+    def stretches(self) -> Iterator[Candidates]:
+        """The candidates, a bounded number at a time."""
+        for start in range(0, len(self.bounds), _STRETCH):
+            yield self.candidates(start, min(start + _STRETCH, len(self.bounds)))
+
+    def candidates(self, start: int, stop: int) -> Candidates:
+        """The candidates whose last token is in the given range."""
+        skipped = max(start - MAX_SEGMENT - _CUE_DISTANCE, 0)
+        excerpt = _Excerpt(self.text, self.bounds[skipped : stop + _CONTEXT])
+        return excerpt.candidates(start - skipped, stop - skipped)
+
+
+def _tokenized(text: str) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For one part of a text after another, its tokens' bounds and the numbers of the anchors."""
+    start, earlier_tokens, cues = 0, 0, frozenset(_CUES)
+    while start < len(text):
+        end = _BETWEEN_TOKENS.search(text, start + _CHARACTERS_AT_ONCE).start()
+        pieces = _TOKEN.split(text[start:end])
+        bounds = start + np.cumsum(list(map(len, pieces)), dtype=np.int32)[:-1].reshape(-1, 2)
+        anchors = [
+            number
+            for number, token in enumerate(pieces[1::2], earlier_tokens)
+            if (token in cues or "AKIA" in token or not token.isalpha()) and _ANCHOR.search(token)
+        ]
+        yield bounds, np.array(anchors, np.int32)
+        start, earlier_tokens = end, earlier_tokens + len(bounds)
+
+
 def passages(text: str) -> Iterator[Passage]:
     """The runs of tokens that are within reach of an anchor, and so hold every candidate."""
-    pieces = _TOKEN.split(text)
-    tokens = pieces[1::2]
-    bounds = np.cumsum(list(map(len, pieces)))[:-1].reshape(-1, 2)
-    cues = frozenset(_CUES)
-    anchors = [
-        place
-        for place, token in enumerate(tokens)
-        if (token in cues or "AKIA" in token or not token.isalpha()) and _ANCHOR.search(token)
-    ]
+    if not text:
+        return
+    bounds, anchors = map(np.concatenate, zip(*_tokenized(text)))
     before, after = MAX_SEGMENT + _CONTEXT, MAX_SEGMENT + _CUE_DISTANCE + _CONTEXT
     for run in np.split(anchors, np.flatnonzero(np.diff(anchors) > before + after) + 1):
         if len(run):
-            reach = slice(max(run[0] - before, 0), run[-1] + after)
-            yield Passage(tokens[reach], bounds[reach])
+            yield Passage(text, bounds[max(run[0] - before, 0) : run[-1] + after])

@@ -9,9 +9,11 @@ BASE_KINDS = ("email", "ip", "card", "phone")
 KINDS = (*BASE_KINDS, "ssn", "iban", "secret", "name", "address")
 
 _MAILBOX = string.ascii_letters + string.digits + "._%+-"
-_AT_DOMAIN = re.compile(r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
+# Domains and card numbers run lazily until nothing continues them. A repeated group would match
+# the same, but keep a way back in memory for every repetition.
+_AT_DOMAIN = re.compile(r"@[A-Za-z0-9-]+\.[A-Za-z0-9-][A-Za-z0-9.-]*?(?!\.?[A-Za-z0-9-])")
+_CARD = re.compile(r"[0-9][ -]?[0-9][0-9 -]*?(?![ -]?[0-9])")
 _IP = re.compile(r"[0-9](?<![0-9]{2})[0-9]*(?:\.[0-9]+){3}")
-_CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _NOT_DIGIT = re.compile(r"[^0-9]")
 
