@@ -4,9 +4,18 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from tests.llm.corpus import DOCUMENTS, ODD_DOCUMENTS, document, prose, with_clashing_columns
+from tests.llm.corpus import (
+    DOCUMENTS,
+    ODD_DOCUMENTS,
+    document,
+    prose,
+    with_clashing_columns,
+    with_peak_bytes,
+)
+from tillroll.llm import language
 from tillroll.llm.frames import distinct_sample
 from tillroll.llm.language import fit_language_model, identify_language
 from tillroll.llm.queries import document_languages
@@ -62,6 +71,15 @@ def test_the_whole_text_counts_and_odd_rows_are_defined(frame, model):
             assert (row.lang_pred, row.score, row.rejected) == ("und", 0, True)
 
 
+def test_subwords_are_looked_up_in_portions_that_change_no_score(model, monkeypatch):
+    predict, long = language._Predictor(model), "kato sen " * 200_000
+    assert with_peak_bytes(predict, pa.array([long]))[1] < 25 * len(long)
+    short = pa.array(["", *[row[1] for row in texts(range(20), 2)], "12", "ka"])
+    at_once = predict(short).field("score").to_pylist()
+    monkeypatch.setattr(language, "_PLACES_AT_ONCE", 7)
+    assert predict(short).field("score").to_pylist() == pytest.approx(at_once)
+
+
 def test_the_sample_is_bounded_and_serves_rare_labels_first(frame):
     rows = [("big", f"text {number}") for number in range(500)] + [("rare", "copy")] * 500
     sample = distinct_sample(frame("label string, value string", rows), per_label=20, max_rows=15)

@@ -26,31 +26,36 @@ _BATCH = 64
 _LEARNING_RATE = 1.0
 _CALIBRATION_SHARE = 5
 _SCORE_STEPS = 1000
+_PLACES_AT_ONCE = 2**16
 
 # A training text is shown as runs of characters from all over it, so its length does not matter.
 _RUNS, _RUN_LENGTH = 8, 32
 _EXCERPT_LENGTHS = (4, 8, 16, 32, 64)
 
 
-def _subwords(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The bucket of each subword, by length and place, and the number of places in each text."""
+def _letters(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """All code points, with 0 for non-letters; where subwords start; how many do in each text."""
     padded = [f" {text.lower()} " for text in texts.to_pylist()]
-    joined = "".join(padded) + " " * _LONGEST_SUBWORD
-    codes = np.frombuffer(joined.encode("utf-32-le"), np.uint32)
+    joined = "".join([*padded, " " * _LONGEST_SUBWORD])
+    codes = np.frombuffer(bytearray(joined, "utf-32-le"), np.uint32)
     letter = np.char.isalpha(codes.view("U1"))
-    codes = codes * letter
-    size = len(codes) - _LONGEST_SUBWORD
-    places = np.flatnonzero(letter[:size] | letter[1 : size + 1])
+    codes *= letter
+    places = np.flatnonzero(letter[:-1] | letter[1:])
+    ends = np.searchsorted(places, np.cumsum([len(text) for text in padded]))
+    return codes, places, np.diff(ends, prepend=0)
+
 
+def _buckets(codes: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """The bucket of each subword that starts at one of the places, by length and place."""
     buckets = np.empty((_LONGEST_SUBWORD, len(places)), np.intp)
-    hashes, in_word = np.ones(size, np.uint32), np.ones(size, bool)
+    hashes, in_word = np.ones(len(places), np.uint32), np.ones(len(places), bool)
     for step in range(_LONGEST_SUBWORD):
-        hashes = (hashes ^ codes[step : size + step] * in_word) * np.uint32(0x9E3779B1)
-        buckets[step] = (hashes >> np.uint32(32 - _BUCKET_BITS)).take(places)
+        reached = codes[step:].take(places)
+        hashes = (hashes ^ reached * in_word) * np.uint32(0x9E3779B1)
+        buckets[step] = hashes >> np.uint32(32 - _BUCKET_BITS)
         if step:
-            in_word &= letter[step : size + step]
-    ends = np.searchsorted(places, np.cumsum([len(text) for text in padded]))
-    return buckets, np.diff(ends, prepend=0)
+            in_word &= reached > 0
+    return buckets
 
 
 def _softmax(logits: np.ndarray) -> np.ndarray:
@@ -84,18 +89,26 @@ class _Predictor:
         self._table = np.ascontiguousarray(self._table.T)
         self._model = replace(model, embeddings=np.empty(0))
 
+    def _sums(self, codes: np.ndarray, places: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+        """Each text's sum over all its places, of which a bounded number is looked up at a time."""
+        sums, starts = np.zeros((len(self._table), len(lengths))), np.cumsum(lengths) - lengths
+        for at in range(0, len(places), _PLACES_AT_ONCE):
+            buckets = _buckets(codes, places[at : at + _PLACES_AT_ONCE])
+            met = (starts < at + _PLACES_AT_ONCE) & (starts + lengths > at)
+            offsets = np.maximum(starts[met] - at, 0)
+            for total, column in zip(sums, self._table):
+                by_place = column.take(buckets).mean(axis=0)
+                total[met] += np.add.reduceat(by_place, offsets, dtype=np.float64)
+        return sums.T
+
     def __call__(self, texts: pa.Array) -> pa.Array:
-        buckets, lengths = _subwords(texts)
+        codes, places, lengths = _letters(texts)
         languages = np.array([*self._model.languages, UNDETERMINED], object)
         best, score = np.full(len(texts), -1), np.zeros(len(texts))
         known = (lengths > 0) & bool(self._model.languages)
         if known.any():
-            starts, lengths = (np.cumsum(lengths) - lengths)[known], lengths[known]
-            sums = [
-                np.add.reduceat(column.take(buckets).mean(axis=0), starts, dtype=np.float64)
-                for column in self._table
-            ]
-            logits = (np.stack(sums, axis=1) / lengths[:, None]) @ self._weights
+            lengths = lengths[known]
+            logits = (self._sums(codes, places, lengths) / lengths[:, None]) @ self._weights
             chances = self._model.probabilities(logits, lengths)
             best[known], score[known] = chances.argmax(axis=1), chances.max(axis=1)
         return struct_array(
@@ -107,12 +120,12 @@ class _Predictor:
 
 def _training_runs(texts: pa.Array) -> pa.Array:
     """The subwords of runs spread evenly over each text; nothing for a text without letters."""
-    buckets, lengths = _subwords(texts)
+    codes, places, lengths = _letters(texts)
     starts, filled = (np.cumsum(lengths) - lengths)[lengths > 0, None], lengths[lengths > 0, None]
     run, step = np.divmod(np.arange(_RUNS * _RUN_LENGTH), _RUN_LENGTH)
-    shown = buckets.T[starts + (run * filled // _RUNS + step) % filled]
+    shown = places[starts + (run * filled // _RUNS + step) % filled].ravel()
     sizes = (lengths > 0) * _RUNS * _RUN_LENGTH * _LONGEST_SUBWORD
-    return list_array(shown.astype(np.int32).ravel(), sizes)
+    return list_array(_buckets(codes, shown).T.astype(np.int32).ravel(), sizes)
 
 
 def _descend(
