@@ -14,6 +14,8 @@ from tillroll.operators.duckdb_sql import CLEAN_ROWS
 from tillroll.plans.serving import set_up_serving
 from tillroll.plans.warehouse import Warehouse
 from tillroll.schemas import TOTALS_COLUMNS
+from tillroll.session import settings
+from tillroll.sources import files
 from tillroll.sources.datasets import SCHEMAS, load
 from tillroll.sources.deliveries import restore_files
 from tillroll.sources.tables import Table
@@ -224,11 +226,12 @@ def test_streamed_files_keep_the_serving_tables_current(spark, awkward_dir, tmp_
     set_up_serving(spark, warehouse)
     lines = load(spark, awkward_dir, "landing_lines")
     # The second delivery holds only a header.
-    for files in ("file_id < 0", "file_id = 0", "file_id > 0"):
+    for delivered in ("file_id < 0", "file_id = 0", "file_id > 0"):
         assert warehouse.served_totals in merge_increments(spark, warehouse)
-        restore_files(lines.where(files), folder)
+        restore_files(lines.where(delivered), folder)
         start_stream(spark, "bronze", folder, warehouse).awaitTermination()
         start_stream(spark, "totals", warehouse.derived("bronze"), warehouse).awaitTermination()
+    assert files.names_in(spark, Progress(warehouse.checkpoint("totals")).seen_ids) == ["8.2"]
     start_stream(spark, "transactions", warehouse.derived("bronze"), warehouse).awaitTermination()
     totals = f"FROM {daily_totals(RECORDS)} WHERE transaction_date IS NOT NULL"
     assert_same_rows(spark.table("streamed.daily_customer_totals"), run_sql(awkward_dir, totals))
@@ -250,3 +253,32 @@ def test_a_file_is_loaded_once_even_if_its_increment_is_repeated(spark, progress
     assert tuples(Table(spark, places[-1]).read().select("transaction_id")) == [("T1",)]
     with pytest.raises(FileExistsError):
         loading.load_landing_files(*places, Progress(f"{tmp_path}/another checkpoint"))
+
+
+@pytest.mark.parametrize("moves_before_power_cut", [0, 1])
+def test_compacted_ids_take_few_files_and_none_is_forgotten(
+    spark, frame, tmp_path, moves_before_power_cut
+):
+    def rows(*ids: str | None):
+        return frame("seq bigint, transaction_id string", list(enumerate(ids)))
+
+    def move_until_power_cut(*arguments, move=files.move) -> None:
+        if moving.call_count > moves_before_power_cut:
+            raise OSError("power cut")
+        move(*arguments)
+
+    def unseen_in_repeated_increment() -> list[tuple]:
+        return tuples(SeenIds(spark, str(tmp_path)).first_unseen(rows(*old, "last", "new"), 2))
+
+    old, seen = [None, *[f"T{number}" for number in range(40)]], SeenIds(spark, str(tmp_path))
+    for increment, ids in ((0, old[:20]), (1, old[20:]), (1, old[20:]), (2, ["last"])):
+        seen.add(rows(*ids), increment)
+    with mock.patch.object(files, "move", side_effect=move_until_power_cut) as moving:
+        with pytest.raises(OSError, match="power cut"):
+            seen.compact()
+    assert unseen_in_repeated_increment() == [(41, "last"), (42, "new")]
+
+    with settings(spark, {"spark.sql.shuffle.partitions": 3}):
+        assert SeenIds(spark, str(tmp_path)).compact() == 42
+    assert len(list(tmp_path.glob("[0-9]*/month=*/*.parquet"))) == 3
+    assert unseen_in_repeated_increment() == [(41, "last"), (42, "new")]

@@ -105,7 +105,7 @@ def _read(spark: SparkSession, table: str) -> DataFrame:
 
 
 def _merge_increments(spark: SparkSession, root: str, namespace: str = Warehouse.namespace) -> dict:
-    """Fold the increments of a warehouse's keyed tables together, while its streams are stopped."""
+    """Compact a warehouse's keyed tables and seen ids, while its streams are stopped."""
     return merge_increments(spark, Warehouse(root, namespace))
 
 

@@ -44,6 +44,11 @@ class Progress:
     checkpoint: str
     every: str | None = None
 
+    @property
+    def seen_ids(self) -> str:
+        """Where a stream that drops repeats keeps the ids that it has seen."""
+        return f"{self.checkpoint}/seen_ids"
+
 
 def for_each_increment(stream: DataFrame, progress: Progress, handle: Handler) -> StreamingQuery:
     """Start a stream that hands each increment's new or updated rows to ``handle``.
@@ -79,7 +84,7 @@ def for_each_clean_increment(
     arbitrary row of an increment, and send all copies of a hot id to one task.
     """
     spark = raw.sparkSession
-    seen = SeenIds(spark, f"{progress.checkpoint}/seen_ids")
+    seen = SeenIds(spark, progress.seen_ids)
 
     def handle_clean(increment: DataFrame, stamp: Stamp) -> None:
         rows = increment.select(*CLEANING_COLUMNS, *carried)

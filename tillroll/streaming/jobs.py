@@ -7,9 +7,11 @@ from pyspark.sql import SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tillroll.plans.warehouse import Warehouse
+from tillroll.sources import files
 from tillroll.sources.tables import Table
 from tillroll.streaming import loading, monitor, spend
 from tillroll.streaming.increments import Progress
+from tillroll.streaming.seen import SeenIds
 
 # Each job over raw rows, and where its second table lies if it has one.
 _OVER_RAW_ROWS = {
@@ -45,7 +47,7 @@ def start_stream(
 
 
 def merge_increments(spark: SparkSession, warehouse: Warehouse) -> dict[str, int]:
-    """Compact each keyed table that streams append to, and give its number of rows.
+    """Compact the streams' keyed tables and their seen ids, and give each one's number of rows.
 
     Run it while those streams are stopped; they resume from their checkpoints afterwards.
     """
@@ -53,4 +55,9 @@ def merge_increments(spark: SparkSession, warehouse: Warehouse) -> dict[str, int
     places = [running_totals, warehouse.state("alerts")]
     places += [result_of(name, warehouse) for name in _OVER_RAW_ROWS]
     tables = [Table(spark, place) for place in places]
-    return {table.location: table.compact() for table in tables if table.layout.key}
+    counts = {table.location: table.compact() for table in tables if table.layout.key}
+    for name in _OVER_RAW_ROWS:
+        folder = Progress(warehouse.checkpoint(name)).seen_ids
+        if files.names_in(spark, folder):
+            counts[folder] = SeenIds(spark, folder).compact()
+    return counts

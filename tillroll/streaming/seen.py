@@ -21,25 +21,40 @@ def _issue_month() -> Column:
     return F.zeroifnull(F.expr(TRANSACTIONS_LAYOUT.split_by)).alias("month")
 
 
+def _table_name(spark: SparkSession, folder: str) -> str:
+    return f"seen_ids_{hashlib.sha256(files.absolute(spark, folder).encode()).hexdigest()[:16]}"
+
+
+def _register(spark: SparkSession, folder: str, buckets: int) -> str:
+    """Enter a folder in the catalog as a bucketed table, and return the table's name."""
+    name = _table_name(spark, folder)
+    files.make_folder(spark, folder)
+    spark.sql(
+        f"""CREATE TABLE IF NOT EXISTS {name} (id_key string, increment bigint, month int)
+        USING parquet OPTIONS (`parquet.enable.dictionary#id_key` false) PARTITIONED BY (month)
+        CLUSTERED BY (id_key) SORTED BY (id_key) INTO {buckets} BUCKETS
+        LOCATION {sql_text(files.absolute(spark, folder))}"""
+    )
+    spark.catalog.recoverPartitions(name)
+    return name
+
+
 class SeenIds:
     """A catalog table in a folder, partitioned by the month in which an id was issued.
 
-    It gets a bucket per shuffle partition, a number that a stream keeps from its first start.
+    It starts with a bucket per shuffle partition, and keeps that number until it is compacted.
+    Each compaction makes a subfolder, ``<buckets>.<generation>``, of which the latest counts.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
-        self._spark = spark
-        self._buckets = int(next(iter(files.names_in(spark, folder)), shuffle_tasks(spark)))
-        location = files.absolute(spark, f"{folder}/{self._buckets}")
-        self._name = f"seen_ids_{hashlib.sha256(location.encode()).hexdigest()[:16]}"
-        files.make_folder(spark, location)
-        spark.sql(
-            f"""CREATE TABLE IF NOT EXISTS {self._name} (id_key string, increment bigint, month int)
-            USING parquet OPTIONS (`parquet.enable.dictionary#id_key` false) PARTITIONED BY (month)
-            CLUSTERED BY (id_key) SORTED BY (id_key) INTO {self._buckets} BUCKETS
-            LOCATION {sql_text(location)}"""
-        )
-        spark.catalog.recoverPartitions(self._name)
+        self._spark, self._folder = spark, folder
+        self._open_latest()
+
+    def _open_latest(self) -> None:
+        stored = files.names_in(self._spark, self._folder) or [str(shuffle_tasks(self._spark))]
+        self._generation, latest = max((int(name.partition(".")[2] or 0), name) for name in stored)
+        self._buckets = int(latest.partition(".")[0])
+        self._name = _register(self._spark, f"{self._folder}/{latest}", self._buckets)
 
     def first_unseen(self, rows: DataFrame, increment: int) -> DataFrame:
         """The first row by ``seq`` of each id that no earlier increment had; null is one id."""
@@ -53,3 +68,28 @@ class SeenIds:
         """Remember the rows' ids. An increment never looks at its own, so it may be repeated."""
         ids = rows.select(_id_key(), F.lit(increment).cast("bigint"), _issue_month())
         ids.repartition(self._buckets, "id_key").write.insertInto(self._name)
+
+    def compact(self) -> int:
+        """Leave one file per bucket and month instead of one per increment; count the ids.
+
+        The table takes this session's number of shuffle partitions as its buckets, so a history
+        that has outgrown them can be spread wider. The stream must be stopped meanwhile.
+        """
+        spark, folder, buckets = self._spark, self._folder, shuffle_tasks(self._spark)
+        superseded = files.names_in(spark, folder)
+        by_id = spark.table(self._name).repartition(buckets, "id_key").groupBy("id_key", "month")
+        ids = by_id.agg(F.min("increment").alias("first")).select("id_key", "first", "month")
+        draft = files.OwnFolder(spark, folder, "_draft")
+        drafted = f"{draft.path}/ids"
+        try:
+            ids.write.insertInto(_register(spark, drafted, buckets))
+            files.move(spark, drafted, f"{folder}/{buckets}.{self._generation + 1}")
+        finally:
+            spark.sql(f"DROP TABLE IF EXISTS {_table_name(spark, drafted)}")
+            draft.remove()
+        for name in superseded:
+            earlier = f"{folder}/{name}"
+            spark.sql(f"DROP TABLE IF EXISTS {_table_name(spark, earlier)}")
+            files.move(spark, earlier, f"{folder}/_replaced/{name}")
+        self._open_latest()
+        return spark.table(self._name).count()
