@@ -2,6 +2,7 @@
 
 import contextlib
 import datetime
+import os
 from unittest import mock
 
 import pytest
@@ -282,3 +283,16 @@ def test_compacted_ids_take_few_files_and_none_is_forgotten(
         assert SeenIds(spark, str(tmp_path)).compact() == 42
     assert len(list(tmp_path.glob("[0-9]*/month=*/*.parquet"))) == 3
     assert unseen_in_repeated_increment() == [(41, "last"), (42, "new")]
+
+
+def test_a_backlog_is_loaded_whole_in_bounded_increments(spark, tmp_path):
+    warehouse, folder = Warehouse(str(tmp_path)), tmp_path / "landing"
+    folder.mkdir()
+    for number in (1, 2, 3):
+        (folder / f"batch_{number}.csv").write_text(f"header\nT{number}\n")
+        os.utime(folder / f"batch_{number}.csv", (0, NOON.timestamp() + number))
+    start_stream(spark, "bronze", str(folder), warehouse, max_files=2).awaitTermination()
+    loaded = loading.read_bronze(spark, warehouse.derived("bronze"))
+    assert tuples(loaded.select("run_id", "transaction_id")) == [(1, "T1"), (1, "T2"), (2, "T3")]
+    with pytest.raises(ValueError):
+        start_stream(spark, "totals", warehouse.derived("bronze"), warehouse, max_files=2)

@@ -93,10 +93,12 @@ def _stream(
     root: str,
     namespace: str = Warehouse.namespace,
     every: str | None = None,
+    max_files: int | None = None,
 ) -> None:
     """Run a stream until it has caught up, or for good with --every '5 minutes'."""
+    warehouse = Warehouse(root, namespace)
     with small_files(spark):
-        start_stream(spark, stream, source, Warehouse(root, namespace), every).awaitTermination()
+        start_stream(spark, stream, source, warehouse, every, max_files).awaitTermination()
 
 
 def _read(spark: SparkSession, table: str) -> DataFrame:

@@ -196,9 +196,14 @@ def records_of_archive(lines: DataFrame, load: Load) -> DataFrame:
     return _as_raw_rows(records.withColumns(placed), load).drop("record_no")
 
 
-def stream_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """The lines of landing files as they appear; see :func:`records_of_increment`."""
-    return _pieces(spark.readStream.options(**_ANY_AGE).text(folder, recursiveFileLookup=True))
+def stream_lines(spark: SparkSession, folder: str, max_files: int | None = None) -> DataFrame:
+    """The lines of landing files as they appear; see :func:`records_of_increment`.
+
+    An increment takes all waiting files, or the oldest ``max_files`` of them.
+    """
+    limit = {} if max_files is None else {"maxFilesPerTrigger": max_files}
+    reader = spark.readStream.options(**_ANY_AGE, **limit)
+    return _pieces(reader.text(folder, recursiveFileLookup=True))
 
 
 def records_of_increment(lines: DataFrame, load: Load) -> DataFrame:

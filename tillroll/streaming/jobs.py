@@ -33,14 +33,21 @@ def result_of(name: str, warehouse: Warehouse) -> str:
 
 
 def start_stream(
-    spark: SparkSession, name: str, source: str, warehouse: Warehouse, every: str | None = None
+    spark: SparkSession,
+    name: str,
+    source: str,
+    warehouse: Warehouse,
+    every: str | None = None,
+    max_files: int | None = None,
 ) -> StreamingQuery:
-    """Start or resume one of :data:`STREAMS`."""
+    """Start or resume one of :data:`STREAMS`. ``max_files`` bounds an increment of ``bronze``."""
+    if max_files is not None and name != "bronze":
+        raise ValueError("only bronze takes max_files: raw rows keep their order in whole runs")
     if warehouse.uses_cassandra:
         raise ValueError("streams keep Parquet serving tables only")
     result, progress = result_of(name, warehouse), Progress(warehouse.checkpoint(name), every)
     if name == "bronze":
-        return loading.load_landing_files(spark, source, result, progress)
+        return loading.load_landing_files(spark, source, result, progress, max_files)
     job, second_table = _OVER_RAW_ROWS[name]
     tables = [result, second_table(warehouse, name)] if second_table else [result]
     return job(loading.stream_bronze(spark, source), *tables, progress)

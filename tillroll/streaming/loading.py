@@ -48,13 +48,20 @@ def _store_increment(lines: DataFrame, bronze: str, number: int) -> None:
 
 
 def load_landing_files(
-    spark: SparkSession, landing_folder: str, bronze: str, progress: Progress
+    spark: SparkSession,
+    landing_folder: str,
+    bronze: str,
+    progress: Progress,
+    max_files: int | None = None,
 ) -> StreamingQuery:
     """Append the records of each CSV file to the raw table as it lands, exactly once.
 
     Every increment becomes a run of its own, with ``seq`` values after all earlier ones. The table
     is plain Parquet, so that it can be read as a stream in turn, and belongs to this checkpoint.
     With many small files, run it in a session that has :func:`tillroll.session.small_files`.
+
+    ``max_files`` works a backlog off in increments of so many files, the oldest first, so that a
+    failure repeats only one of them. File numbers then give the order within each increment only.
     """
 
     def append(lines: DataFrame, stamp: Stamp) -> None:
@@ -64,7 +71,8 @@ def load_landing_files(
     if files.names_in(spark, bronze) and not files.names_in(spark, progress.checkpoint):
         raise FileExistsError(f"{bronze} holds rows that {progress.checkpoint} has no record of")
     files.make_folder(spark, bronze)
-    return for_each_increment(landing.stream_lines(spark, landing_folder), progress, append)
+    lines = landing.stream_lines(spark, landing_folder, max_files)
+    return for_each_increment(lines, progress, append)
 
 
 def load_clean_rows(raw: DataFrame, cleaned: str, progress: Progress) -> StreamingQuery:
