@@ -16,6 +16,9 @@ from tillroll.sources.scratch import materialize, materialize_counted, release
 # all follow in the next.
 _STEPS_PER_DRAW = 2
 
+# The last steps have few edges, and would otherwise write as many files as the first.
+_EDGES_PER_TASK = 50_000
+
 
 def _new_names(edges: DataFrame, draw: int) -> DataFrame:
     lower_end = F.least(
@@ -48,11 +51,12 @@ def connected_components(edges: DataFrame) -> DataFrame:
     edges, remaining = materialize_counted(_simplified(edges))
     steps = {}
     while remaining:
-        names, nodes = materialize_counted(_new_names(edges, draw=len(steps) // _STEPS_PER_DRAW))
+        draw, tasks = len(steps) // _STEPS_PER_DRAW, remaining // _EDGES_PER_TASK + 1
+        names, nodes = materialize_counted(_new_names(edges, draw).coalesce(tasks))
         steps[names] = nodes
         lookup = broadcast_if_few(names, nodes)
         renamed = _renamed(_renamed(edges, "a", lookup), "b", lookup)
-        contracted, remaining = materialize_counted(_simplified(renamed))
+        contracted, remaining = materialize_counted(_simplified(renamed).coalesce(tasks))
         release(edges)
         edges = contracted
 
