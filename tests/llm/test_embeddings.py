@@ -47,6 +47,22 @@ def test_recall_of_pairs_barely_above_the_threshold(frame):
     assert measure_recall(rows, result, queries=4500) == pytest.approx(found.sum() / true.sum())
 
 
+@pytest.mark.parametrize("scattered", [0, 6000])
+def test_recall_in_a_dense_topic_with_thousands_of_pivots(frame, scattered):
+    random = np.random.default_rng(3)
+    own = unit(random.normal(size=(3500, 383)))
+    own = np.vstack([own, turned(own[:500], 0.604, random)])
+    # The common direction puts unrelated vectors at a cosine of 0.75, and twins at 0.901.
+    topic = np.hstack([np.full((len(own), 1), math.sqrt(0.75)), math.sqrt(0.25) * own])
+    points = np.vstack([topic, unit(random.normal(size=(scattered, 384)))])
+    rows = frame(EMBEDDINGS, as_rows(points))
+    result = near_duplicate_vectors(rows, index=PivotIndex(pivots_per_root=50))
+    found = np.array([row.n_links for row in sorted(result.collect())])
+    true = np.pad(true_links(topic).sum(axis=1), (0, scattered))
+    assert (found <= true).all()
+    assert found.sum() / true.sum() > 0.98
+
+
 def test_a_flood_of_copies_in_small_tiles_and_odd_rows(frame):
     random = np.random.default_rng(1)
     points = unit(random.normal(size=(100, 16)))

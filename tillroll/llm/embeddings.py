@@ -1,8 +1,9 @@
 """Near-duplicate vectors through a pivot-permutation index (Amato and Savino, 2008).
 
-A vector is described by its nearest *pivots*, reference points drawn from the data, in order. It
-is entered in the inverted lists of the first few. Two vectors of a list are candidates if their
-descriptions share enough pivots, and candidates are verified by their exact cosine.
+A vector is entered in the inverted lists of its nearest *pivots*, reference points drawn from the
+data. Any two vectors of a list are candidates, and candidates are verified by their exact cosine.
+The more pivots there are and the denser the vectors lie, the fewer pivots two linked ones share, so
+the number of lists grows with the pivots and is then fitted to true links of the table itself.
 
 The lists hold no vectors, only codes of one byte per component. A code's error is bounded, so it
 rules most candidates out for certain, and a full vector is sent only to where it may have a link.
@@ -13,7 +14,7 @@ within half the linking angle of the same pivot are all linked by the triangle i
 
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from itertools import product
 
 import numpy as np
@@ -38,16 +39,16 @@ class PivotIndex:
     """The shape of the index.
 
     It is fitted on a sample of ``pivots_per_root`` times the square root of the number of distinct
-    vectors, and never more than ``max_pivots``. Every vector is then described by ``described``
-    pivots and entered in ``posted`` lists. A task holds two blocks of a list. Blocks have
-    ``block_rows`` vectors, or more where the usual list has, up to ``block_components`` numbers.
+    vectors, and never more than ``max_pivots``. Every vector is entered in at least ``posted``
+    lists, and in as many as it takes for each of ``probes`` sampled vectors to meet the farthest
+    one that it links with. A task holds two blocks of a list. Blocks have ``block_rows`` vectors,
+    or more where the usual list has, up to ``block_components`` numbers.
     """
 
     pivots_per_root: float = 8
     max_pivots: int = 16_384
-    described: int = 32
     posted: int = 8
-    min_shared: int = 6
+    probes: int = 2000
     block_rows: int = 1024
     block_components: int = 2**22
 
@@ -55,10 +56,14 @@ class PivotIndex:
         """The size of the sample for so many distinct vectors."""
         return min(math.ceil(self.pivots_per_root * math.sqrt(vectors)), self.max_pivots)
 
+    def posted_for(self, pivots: int) -> int:
+        """The least number of lists per vector, for links too rare for the probes to have any."""
+        return max(self.posted, math.ceil(math.sqrt(pivots) / 3))
+
     def block_rows_for(self, vectors: int, dimensions: int) -> int:
         """A block size that leaves usual lists uncut, since cutting a list repeats its members."""
         usual_list = vectors * self.posted // self.pivots_for(vectors)
-        fitting = self.block_components // (dimensions + self.described)
+        fitting = self.block_components // (dimensions + self.posted)
         return max(self.block_rows, min(2 * usual_list, fitting))
 
 
@@ -102,6 +107,58 @@ def _choose_pivots(distinct: DataFrame, threshold: float, index: PivotIndex) ->
     return points[apart]
 
 
+def _by_length(vectors: pa.Array) -> dict[int, tuple[np.ndarray, np.ndarray]]:
+    """For each length, the places of the vectors that have it and their unit vectors."""
+    lengths = vectors.value_lengths().to_numpy()
+    places = {length: np.flatnonzero(lengths == length) for length in np.unique(lengths)}
+    return {length: (rows, _unit_rows(vectors.take(rows))) for length, rows in places.items()}
+
+
+def _weakest_links(distinct: DataFrame, probes: pa.Array, threshold: float) -> pa.Table:
+    """For each ``probe``, the farthest ``vector`` that it links with, by comparing it with all."""
+    asked, step = _by_length(probes), max(_CELLS_AT_ONCE // len(probes), 1)
+    count = len(probes)
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        least, partners = np.full(count, np.inf), {}
+        blocks = (batch[at : at + step] for batch in batches for at in range(0, len(batch), step))
+        for held in (_by_length(block["vector"]) for block in blocks):
+            for length in held.keys() & asked.keys():
+                (numbers, points), (_, others) = asked[length], held[length]
+                cosines = points @ others.T
+                for row in np.flatnonzero(cosines.max(axis=1) >= threshold):
+                    column = np.where(cosines[row] >= threshold, cosines[row], np.inf).argmin()
+                    if cosines[row, column] < least[probe := numbers[row]]:
+                        least[probe], partners[probe] = cosines[row, column], others[column].copy()
+        if linked := list(partners):
+            vectors = list(partners.values())
+            yield pa.record_batch({"probe": linked, "cosine": least[linked], "vector": vectors})
+
+    schema = "probe long, cosine double, vector array<double>"
+    found = distinct.select("vector").mapInArrow(search, schema)
+    return found.groupBy("probe").agg(F.min_by("vector", "cosine").alias("vector")).toArrow()
+
+
+def _lists_needed(
+    distinct: DataFrame, pivots: np.ndarray, threshold: float, index: PivotIndex
+) -> int:
+    """In how many lists a vector must be for no probe to miss its weakest link."""
+    needed = index.posted_for(len(pivots))
+    if needed >= len(pivots):
+        return len(pivots)
+    # Pivots come from the other end of this order. Their own links are easier to find.
+    sample = distinct.orderBy(F.desc("digest")).limit(index.probes).select("vector").toArrow()
+    probes = sample["vector"].combine_chunks()
+    links = _weakest_links(distinct, probes, threshold)
+    starts = _by_length(probes.take(links["probe"].combine_chunks()))
+    for length, (_, ends) in _by_length(links["vector"].combine_chunks()).items():
+        for pair in np.stack([starts[length][1], ends], axis=1):
+            first, second = np.argsort(-_folded(pair, pivots.shape[1]) @ pivots.T)
+            while not np.isin(first[:needed], second[:needed]).any():
+                needed += 1
+    return needed
+
+
 def _codes(points: np.ndarray) -> list[bytes]:
     """Each point stretched until a component reaches 127, and rounded to whole numbers."""
     stretched = points * (127 / np.abs(points).max(axis=1, keepdims=True))
@@ -110,7 +167,6 @@ def _codes(points: np.ndarray) -> list[bytes]:
 
 def _description(pivots: np.ndarray, described: int) -> Column:
     """A vector's ``nearest`` pivots in order, its ``cosine`` with the first, and its ``code``."""
-    described = min(described, len(pivots))
     step = max(_CELLS_AT_ONCE // len(pivots), 1)
     number, number_type = (np.int16, "short") if len(pivots) <= 2**15 else (np.int32, "int")
 
@@ -140,20 +196,22 @@ def _folded(points: np.ndarray, width: int) -> np.ndarray:
     return padded.reshape(len(points), -1, width).sum(axis=1)
 
 
-def _shared_pivots(left: np.ndarray, right: np.ndarray, below: int) -> np.ndarray:
-    """For each pair of descriptions, how many pivots with a number under ``below`` both hold."""
-    holders = np.zeros((max(left.max(), right.max()) + 1, len(right)), np.uint8)
+def _share_a_pivot(left: np.ndarray, right: np.ndarray, below: int) -> np.ndarray:
+    """For each pair of descriptions, whether both hold a pivot with a number under ``below``."""
+    holders = np.zeros((max(left.max(), right.max()) + 1, len(right)), bool)
     holders[right, np.arange(len(right))[:, None]] = right < below
-    return sum(holders[pivots] for pivots in left.T)
+    shared = np.zeros((len(left), len(right)), bool)
+    for pivots in left.T:
+        shared |= holders[pivots]
+    return shared
 
 
-def _candidates(tile: pa.Table, index: PivotIndex) -> Iterator[tuple]:
+def _candidates(tile: pa.Table) -> Iterator[tuple]:
     """Some ``left`` and ``right`` members at a time, and which of their pairs are candidates."""
     block, family = (tile[name].to_numpy() for name in ("block", "family"))
     pivot, low, high = (tile[name][0].as_py() for name in ("pivot", *TILE))
     nearest = tile["nearest"].combine_chunks().flatten().to_numpy().astype(np.int32)
-    nearest = nearest.reshape(len(tile), -1)
-    posted, by_family = nearest[:, : index.posted], np.argsort(family)
+    nearest, by_family = nearest.reshape(len(tile), -1), np.argsort(family)
 
     def portions(side: int) -> list[np.ndarray]:
         members = by_family[block[by_family] == side]
@@ -162,15 +220,13 @@ def _candidates(tile: pa.Table, index: PivotIndex) -> Iterator[tuple]:
     for left, right in product(portions(low), portions(high)):
         pairs = (np.less if low == high else np.not_equal)(family[left, None], family[right])
         if pairs.any():
-            shared = _shared_pivots(nearest[left], nearest[right], below=index.max_pivots)
-            pairs &= shared >= min(index.min_shared, nearest.shape[1])
             # A pair that is in several lists counts in the first of them only.
-            pairs &= _shared_pivots(posted[left], posted[right], below=pivot) == 0
+            pairs &= ~_share_a_pivot(nearest[left], nearest[right], below=pivot)
         if pairs.any():
             yield _without_loners(left, right, pairs)
 
 
-def _screen_tile(tile: pa.Table, threshold: float, index: PivotIndex) -> pa.Table:
+def _screen_tile(tile: pa.Table, threshold: float) -> pa.Table:
     """The places of the members that have a candidate which the codes cannot rule out."""
     codes = np.frombuffer(b"".join(tile["code"].to_pylist()), np.int8).reshape(len(tile), -1)
     norms = np.sqrt(np.einsum("ij,ij->i", codes, codes, dtype=np.float64))[:, None]
@@ -178,7 +234,7 @@ def _screen_tile(tile: pa.Table, threshold: float, index: PivotIndex) -> pa.Tabl
     # most. A cosine changes by no more than its angle does.
     error = np.arcsin(np.minimum(math.sqrt(codes.shape[1]) / 2 / norms, 1))
     hopeful = np.zeros(len(tile), bool)
-    for left, right, pairs in _candidates(tile, index):
+    for left, right, pairs in _candidates(tile):
         cosines = (codes[left] / norms[left]) @ (codes[right] / norms[right]).T
         pairs &= cosines + error[left] >= threshold - error[right].T
         left, right, _ = _without_loners(left, right, pairs)
@@ -186,12 +242,12 @@ def _screen_tile(tile: pa.Table, threshold: float, index: PivotIndex) -> pa.Tabl
     return tile.select(_PLACE).filter(hopeful)
 
 
-def _verify_tile(tile: pa.Table, threshold: float, index: PivotIndex) -> pa.Table:
+def _verify_tile(tile: pa.Table, threshold: float) -> pa.Table:
     """For each linked member, the ``links`` found here and the ``root`` family that they reach."""
     family, copies = (tile[name].to_numpy() for name in ("family", "copies"))
     vectors = tile["vector"].combine_chunks()
     links, root = np.zeros(len(tile), np.int64), family.copy()
-    for left, right, pairs in _candidates(tile, index):
+    for left, right, pairs in _candidates(tile):
         pairs &= _unit_rows(vectors.take(left)) @ _unit_rows(vectors.take(right)).T >= threshold
         left, right, pairs = _without_loners(left, right, pairs)
         links[left] += pairs @ copies[right]
@@ -217,7 +273,8 @@ def _indexed(rows: DataFrame, threshold: float, index: PivotIndex) -> DataFrame:
         .withColumn("dimensions", F.size("vector"))
         .withColumn("node", F.monotonically_increasing_id())
     )
-    found = _description(_choose_pivots(distinct, threshold, index), index.described)
+    pivots = _choose_pivots(distinct, threshold, index)
+    found = _description(pivots, _lists_needed(distinct, pivots, threshold, index))
     in_core = found["cosine"] > math.cos(math.acos(threshold) / 2) + 1e-9
     family = F.when(in_core, -1 - found["nearest"][0]).otherwise(F.col("node"))
     described = {"nearest": found["nearest"], "code": found["code"], "family": family}
@@ -228,22 +285,24 @@ def _indexed(rows: DataFrame, threshold: float, index: PivotIndex) -> DataFrame:
 
 def _links(nodes: DataFrame, threshold: float, index: PivotIndex) -> DataFrame:
     """Search all lists by their codes, then verify on the full vectors of what is left of them."""
-    vectors, dimensions = nodes.agg(F.count("*"), F.max("dimensions")).first()
+    sizes = nodes.agg(F.count("*"), F.max("dimensions"), F.max(F.size("nearest")))
+    vectors, dimensions, posted = sizes.first()
+    index = replace(index, posted=posted or index.posted)
     postings = nodes.select("dimensions", "node", "family", "nearest", "code").withColumns(
-        {"pivot": F.explode(F.slice("nearest", 1, index.posted)), "load": F.lit(1)}
+        {"pivot": F.explode("nearest"), "load": F.lit(1)}
     )
     block_rows = index.block_rows_for(vectors, dimensions) if vectors else index.block_rows
     tiles = deal_into_tiles(postings, _LIST, block_rows).drop("load")
     places, count = materialize_counted(
         tiles.groupBy(*_LIST, *TILE).applyInArrow(
-            lambda tile: _screen_tile(tile, threshold, index), tiles.select(*_PLACE).schema
+            lambda tile: _screen_tile(tile, threshold), tiles.select(*_PLACE).schema
         )
     )
     whole = nodes.select("node", "family", "copies", "nearest", "vector")
     remaining = whole.join(broadcast_if_few(places, count), "node").groupBy(*_LIST, *TILE)
     schema = "node long, links long, family long, root long"
     found = materialize(
-        remaining.applyInArrow(lambda tile: _verify_tile(tile, threshold, index), schema)
+        remaining.applyInArrow(lambda tile: _verify_tile(tile, threshold), schema)
     )
     release(places)
     return found
