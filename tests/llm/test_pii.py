@@ -7,6 +7,7 @@ from itertools import pairwise
 from random import Random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tests.llm.corpus import (
@@ -19,7 +20,7 @@ from tests.llm.corpus import (
 )
 from tillroll.llm import pii, pii_features
 from tillroll.llm.pii_examples import made_up_examples
-from tillroll.llm.pii_patterns import pattern_spans
+from tillroll.llm.pii_patterns import KINDS, pattern_spans
 from tillroll.llm.queries import personal_data_spans
 from tillroll.llm.semi_markov import Candidates, SegmentModel, expected_counts
 from tillroll.llm.tables import load
@@ -95,6 +96,39 @@ def test_model_is_accurate_on_held_out_sentences():
         pii.fit_span_model([("1 " * 1000, [])])
 
 
+def test_names_are_found_however_their_cue_is_written(frame):
+    cues = ["Dr.", "DR.", "dr.", "Name:", "NAME:", "first_name:"]
+    docs = frame(DOCUMENTS, [document(1, f"{cue} Mara Quill") for cue in cues])
+    redacted = [row.text for row in pii.redact_personal_data(docs).collect()]
+    assert redacted == [f"{cue} [NAME]" for cue in cues]
+
+
+def test_a_model_finds_names_after_cues_of_its_own():
+    examples = [("ask nurse Mara now", [("name", 10, 14)]), ("ask about Mara now", [])] * 200
+    model = pii.fit_span_model(examples)
+    assert pii.model_spans("ask nurse Mara now", model) == [("name", 10, 14)]
+    assert pii.model_spans("ask about Mara now", model) == []
+
+
+@pytest.mark.parametrize("noise", [0, 0.5, 1.5])
+def test_pruning_and_searching_texts_together_change_no_span(monkeypatch, noise):
+    random, fitted = np.random.default_rng(4), pii.default_span_model()
+    parts = fitted.weights, fitted.transitions
+    model = SegmentModel(*(part + random.normal(0, noise, part.shape) for part in parts))
+    texts = [text for text, _ in made_up_examples(80, seed=3)]
+    texts += [prose(2, 500), "", " ", "Dr.", "Mara Quill", "!" * 700, "078-05", "-1120"]
+    (passage,) = pii_features.passages(" ".join(texts))
+    unpruned = [
+        (KINDS[label - 1], passage.bounds[start, 0], passage.bounds[end - 1, 1])
+        for start, end, label in model.best_segments(passage.stretches(), len(passage.bounds))
+    ]
+    assert unpruned and pii.model_spans(passage.text, model) == unpruned
+    monkeypatch.setattr(pii_features, "_SCREENED_AT_ONCE", 97)
+    assert pii.model_spans(passage.text, model) == unpruned
+    apart = [pii._spans_of_each(pa.array([text]), model)[0] for text in texts]
+    assert pii._spans_of_each(pa.array(texts), model) == apart
+
+
 def test_candidates_do_not_depend_on_where_a_text_is_cut(monkeypatch):
     def candidates(text: str) -> list[tuple]:
         return [

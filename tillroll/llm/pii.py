@@ -6,17 +6,18 @@ phone numbers, disguised addresses, names, credentials, and numbers that run int
 the fixed patterns find is always reported as well.
 """
 
+from bisect import bisect_right
 from collections.abc import Iterable, Iterator, Sequence
 from functools import cache
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.llm.pii_examples import made_up_examples
-from tillroll.llm.pii_features import ANCHOR, passages
+from tillroll.llm.pii_examples import made_up_examples, made_up_prose
+from tillroll.llm.pii_features import BETWEEN_TEXTS, passages
 from tillroll.llm.pii_patterns import KINDS, Span, pattern_spans
 from tillroll.llm.semi_markov import Candidates, Segment, SegmentModel, fit_segment_model
 from tillroll.llm.words import map_texts
@@ -55,31 +56,42 @@ def fit_span_model(
 
 @cache
 def default_span_model(examples: int = 2500, seed: int = 0) -> SegmentModel:
-    """A model fitted to so many made-up sentences, for when there are no labelled ones."""
-    return fit_span_model(made_up_examples(examples, seed), seed=seed)
+    """A model fitted to so many made-up sentences and some prose, for want of labelled ones."""
+    lessons = [*made_up_examples(examples, seed), *made_up_prose(examples // 4, seed)]
+    return fit_span_model(lessons, seed=seed)
 
 
 def model_spans(text: str, model: SegmentModel) -> list[Span]:
     """The entities of the model's best segmentation of a whole text."""
-    return [
-        Span(KINDS[label - 1], int(passage.bounds[start, 0]), int(passage.bounds[end - 1, 1]))
-        for passage in passages(text)
-        for start, end, label in model.best_segments(passage.stretches(), len(passage.bounds))
-    ]
+    found = []
+    for passage in passages(text):
+        for first, stop in passage.contested(model):
+            bounds, stretches = passage.bounds[first:stop], passage.stretches(first, stop)
+            found += [
+                Span(KINDS[label - 1], int(bounds[start, 0]), int(bounds[end - 1, 1]))
+                for start, end, label in model.best_segments(stretches, len(bounds))
+            ]
+    return found
 
 
-def _all_spans(text: str, model: SegmentModel) -> list[tuple[str, int, int, bool]]:
+def _all_spans(text: str, modelled: Sequence[Span]) -> list[tuple[str, int, int, bool]]:
     base, covered = pattern_spans(text), np.zeros(len(text), bool)
     for _, start, end in base:
         covered[start:end] = True
-    added = [span for span in model_spans(text, model) if not covered[span.start : span.end].all()]
+    added = [span for span in modelled if not covered[span.start : span.end].all()]
     found = [*[(*span, True) for span in base], *[(*span, False) for span in added]]
     return sorted(found, key=lambda span: (KINDS.index(span[0]), *span[1:]))
 
 
 def _spans_of_each(texts: pa.Array, model: SegmentModel) -> list[list[tuple]]:
-    anchored = pc.match_substring_regex(texts, ANCHOR).to_pylist()
-    return [_all_spans(text.as_py(), model) if may else [] for text, may in zip(texts, anchored)]
+    # One search of all the texts weighs each word and pattern once.
+    whole = texts.to_pylist()
+    offsets = list(accumulate((len(text) + len(BETWEEN_TEXTS) for text in whole), initial=0))
+    modelled = [[] for _ in whole]
+    for kind, start, end in model_spans(BETWEEN_TEXTS.join(whole), model):
+        row = bisect_right(offsets, start) - 1
+        modelled[row].append(Span(kind, start - offsets[row], end - offsets[row]))
+    return list(map(_all_spans, whole, modelled))
 
 
 def find_personal_data(

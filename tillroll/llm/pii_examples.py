@@ -122,3 +122,18 @@ def made_up_examples(count: int, seed: int) -> Iterator[tuple[str, list[Span]]]:
                 text += before + entity + after
             text += f"{random.choice(_ENDINGS)} {_prose(random)}"
         yield text, spans
+
+
+def made_up_prose(count: int, seed: int) -> Iterator[tuple[str, list[Span]]]:
+    """Sentences and headings without personal data, which teach that capitals make no name."""
+    random = Random(seed)
+    for _ in range(count):
+        text = ""
+        for _ in range(4):
+            words = " ".join(
+                _word(random) if random.random() < 0.7 else random.choice(_COMMON_WORDS)
+                for _ in range(random.randint(1, 7))
+            )
+            text += random.choice([*[words.capitalize(), words.title()] * 3, words, words.upper()])
+            text += random.choice([". ", ". ", ".\n", ", ", ": ", "\n"])
+        yield text, []

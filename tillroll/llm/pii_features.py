@@ -1,58 +1,65 @@
 """The tokens of a text, its candidate segments and their whole-span features.
 
-Personal data holds an *anchor* or follows one closely: a digit, an at sign, a title or a word such
-as "password". Segments elsewhere are no candidates, so plain prose costs next to nothing.
+Segments anywhere in a text are candidates. Plain prose is still cheap, because a model's own
+weights bound what a segment can score, and most cannot score enough to be in a best segmentation.
 """
 
 import re
+import struct
 import zlib
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
+from numpy.lib.stride_tricks import sliding_window_view
 
 from tillroll.llm.pii_patterns import is_card_number, is_octet
-from tillroll.llm.semi_markov import FEATURE_BITS, MAX_SEGMENT, Candidates
+from tillroll.llm.semi_markov import FEATURE_BITS, MAX_SEGMENT, Candidates, SegmentModel
 from tillroll.llm.words import scrambled
 
-# Words after which a name or a credential may follow.
-_CUES = (
-    "Mr Mrs Ms Miss Dr Prof Dear Herr Frau Mme Sr Sra name Name"
-    " password Password PASSWORD passwd pwd secret SECRET token TOKEN key KEY Bearer"
-).split()
-ANCHOR = rf"[0-9@]|\[at\]|\(at\)|AKIA|\b(?:{'|'.join(_CUES)})\b"
-
-_ANCHOR = re.compile(ANCHOR, re.ASCII)
 _TOKEN = re.compile(r"(\[at\]|\(at\)|[^\W_]+|\S)")
 _BETWEEN_TOKENS = re.compile(r"[\W_](?<!\[at\])(?<!\(at\))|\Z")
 _HEX = re.compile(r"[0-9a-f]+|[0-9A-F]+")
 _SEPARATORS = ".-:@/,()+"
-_CUE_DISTANCE = 4
 _CONTEXT = 3
 _STRETCH = 1024
 _CHARACTERS_AT_ONCE = 2**16
+_SCREENED_AT_ONCE = 2**16
+
+# The token beyond a text's ends, which no segment may hold. No valid text has a lone surrogate.
+_EDGE = "\ud800"
+_MARGIN = MAX_SEGMENT + _CONTEXT
+# Texts joined by this have the same candidates and features as they have apart.
+BETWEEN_TEXTS = f" {_EDGE}" * _CONTEXT + " "
 
 
 def _shape(token: str) -> str:
+    if token.isalpha():
+        case = "A" if token.isupper() else "Aa" if token.istitle() else "a"
+        return case + "+" if len(token) >= 16 else case
     if token.isdigit():
         return "9" * min(len(token), 20)
     if not token.isalnum():
         return token
-    size = "+" * ((len(token) >= 16) + (len(token) > 4 and not token.isalpha()))
-    if token.isalpha():
-        return ("A" if token.isupper() else "Aa" if token.istitle() else "a") + size
+    size = "+" * ((len(token) >= 16) + (len(token) > 4))
     return ("hex" if _HEX.fullmatch(token) else "A9" if token.isupper() else "a9") + size
 
 
-def _describe(token: str) -> tuple[int, ...]:
+def _describe(token: str) -> bytes:
     """A token's word, start and shape as hashes, and what it adds to a span's counts."""
+    is_edge = token == _EDGE
+    token = "\n" if is_edge else token
     shape = _shape(token)
     word = token.lower() if token.isalpha() else shape
-    return (
-        *(zlib.crc32(part.encode()) for part in (word, token[:4].rstrip("0123456789"), shape)),
+    return struct.pack(
+        "10Q",
+        zlib.crc32(word.encode()),
+        zlib.crc32(token[:4].rstrip("0123456789").encode()),
+        zlib.crc32(shape.encode()),
         token.isalnum(),
         token.isalnum() or token in "+(",
-        _ANCHOR.search(token) is not None,
+        is_edge,
         0 if token.isalpha() else sum(map(str.isdigit, token)),
         token.isalnum() and not token.isdigit(),
         token.isdigit() and not is_octet(token),
@@ -60,68 +67,176 @@ def _describe(token: str) -> tuple[int, ...]:
     )
 
 
+def _hashed(pairs: dict[int, tuple[np.ndarray, np.ndarray]]) -> list[np.ndarray]:
+    """The features for pairs of values, each pair under the number of its own slot."""
+    hashes = (
+        scrambled(scrambled(left + np.uint64(slot << 56)) + right.astype(np.uint64, copy=False))
+        for slot, (left, right) in pairs.items()
+    )
+    return [(hashed >> np.uint64(64 - FEATURE_BITS)).astype(np.int32) for hashed in hashes]
+
+
+def _numbered(values: np.ndarray) -> np.ndarray:
+    """Numbers from 0 that are equal where the values are."""
+    return pa.array(values).dictionary_encode().indices.to_numpy().astype(np.int64)
+
+
+def _distinct_tokens(text: str, bounds: np.ndarray) -> tuple[list[str], np.ndarray]:
+    """The distinct tokens within the bounds, and each token's place among them."""
+    points = text[bounds[0, 0] : bounds[-1, 1]].encode("utf-32-le", "surrogatepass")
+    offsets = 4 * (bounds.ravel() - bounds[0, 0]).astype(np.int64)
+    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(points)]
+    with_gaps = pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers)
+    coded = with_gaps.take(np.arange(0, len(with_gaps), 2)).dictionary_encode()
+    codes, examples = coded.indices.to_numpy(), np.empty(len(coded.dictionary), np.intp)
+    examples[codes] = np.arange(len(codes))
+    return [text[start:end] for start, end in zip(*bounds[examples].T.tolist())], codes
+
+
+def _portions(values: np.ndarray, size: int) -> list[np.ndarray]:
+    return np.split(values, range(size, len(values), size))
+
+
 class _Excerpt:
     """A bounded run of a text's tokens, described for the features."""
 
     def __init__(self, text: str, bounds: np.ndarray):
-        self._tokens = [text[start:end] for start, end in bounds.tolist()]
-        margin = [_describe("\n")] * (_CUE_DISTANCE + 1)
-        described = {token: _describe(token) for token in set(self._tokens)}
-        columns = np.array([*margin, *map(described.get, self._tokens), *margin], np.uint64).T
-        self._margin = len(margin)
+        self._text, self._bounds = text, bounds
+        distinct, codes = _distinct_tokens(text, bounds)
+        self._code = np.pad(codes, _MARGIN, constant_values=len(distinct))
+        described = list(map(_describe, [*distinct, _EDGE]))
+        numbers = np.frombuffer(b"".join(described), np.uint64)
+        self._vocabulary = np.ascontiguousarray(numbers.reshape(len(described), -1).T)
+        columns = self._vocabulary.take(self._code, axis=1)
         self._word, self._start, self._shape, self._may_end, self._may_start = columns[:5]
+        self._has_digit, self._is_word = columns[6:8] > 0
         self._spaced = np.ones(columns.shape[1], np.uint64)
-        self._spaced[len(margin) + 1 : -len(margin)] = bounds[1:, 0] > bounds[:-1, 1]
+        self._spaced[_MARGIN + 1 : -_MARGIN] = bounds[1:, 0] > bounds[:-1, 1]
         self._running = np.vstack([columns[5:], self._spaced]).cumsum(axis=1)
 
     def candidates(self, start: int, stop: int) -> Candidates:
         """The candidates whose last token is in the given range."""
-        last = np.arange(start, stop)[:, None] + self._margin
-        first = np.maximum(last - np.arange(MAX_SEGMENT), self._margin - 1)
-        anchors = self._running[0]
-        anchored = anchors[last] > anchors[first - _CUE_DISTANCE - 1]
-        row, extra = np.nonzero(self._may_end[last] * self._may_start[first] * anchored)
+        ends = np.arange(start, stop) + _MARGIN
+        row, extra, layout = self._segments(ends)
+        features = self._features(ends[row] - extra, ends[row], layout)
+        return Candidates(stop - start, row, extra, np.array(features).T)
+
+    def contenders(self, start: int, stop: int, model: SegmentModel) -> Iterator[tuple[int, int]]:
+        """The token ranges of those candidates that have a model's least evidence for an entity.
+
+        The most that its opening, its inside and its closing can add bounds a segment's evidence.
+        Each is weighed once for all that share it, and a segment is only if the bound suffices.
+        """
+        least = model.least_evidence().astype(model.weights.dtype)
+
+        def most(features: Iterable[np.ndarray], less: np.ndarray | int = 0) -> np.ndarray:
+            summed = sum((model.weights.take(feature, axis=0) for feature in features), -less)
+            return np.ascontiguousarray(summed.T).max(axis=0)
+
+        firsts = np.arange(start - MAX_SEGMENT + 1, stop) + _MARGIN
+        ends = firsts[MAX_SEGMENT - 1 :]
+        opening = most(self._opening(firsts, np.ones(len(firsts), bool)), least)
+        bare = np.flatnonzero(~self._is_word[firsts])
+        wordless = most(self._opening(firsts[bare], np.zeros(len(bare), bool)), least)
+        opening[bare] = np.maximum(opening[bare], wordless)
+        of_first, of_last = self._most_across(model)
+        opening += of_first[self._code[firsts]]
+        closing = most(self._closing(ends)) + of_last[self._code[ends]]
+
+        patterns = _numbered(self._patterns()[ends])
+        examples = np.empty(patterns.max() + 1, np.intp)
+        examples[patterns] = ends
+        inside = np.full((len(examples), MAX_SEGMENT), -np.inf, opening.dtype)
+        for some in _portions(examples, _STRETCH):
+            row, extra, layout = self._segments(some)
+            last = some[row]
+            inside[patterns[last - ends[0]], extra] = most(self._inside(last - extra, last, layout))
+
+        bound = inside.take(patterns, axis=0) + sliding_window_view(opening, MAX_SEGMENT)[:, ::-1]
+        hopeful = bound >= -closing[:, None]
+        for some in _portions(np.flatnonzero(hopeful.any(axis=1)), _STRETCH):
+            row, extra, layout = self._segments(ends[some], hopeful[some])
+            last = ends[some[row]]
+            enough = most(self._features(last - extra, last, layout), least) >= 0
+            yield from zip((last - extra - _MARGIN)[enough], (last + 1 - _MARGIN)[enough])
+
+    def _most_across(self, model: SegmentModel) -> np.ndarray:
+        """The most that each distinct token adds as first and as last, opposite any shape."""
+        word, start, shape, _, may_start = self._vocabulary[:5]
+        best = np.ascontiguousarray(model.weights.T).max(axis=0)
+        shapes = np.unique(np.append(shape[may_start > 0], shape[0]))[:, None]
+        portions = zip(_portions(start, _STRETCH), _portions(word, _STRETCH))
+        features = (self._across(starts, shapes, words, shapes) for starts, words in portions)
+        return np.hstack([best.take(both).max(axis=1) for both in features])
+
+    def _patterns(self) -> np.ndarray:
+        """A number per token. Equally long segments that end on equal ones are alike inside."""
+        # A shape tells all that a word without digits adds to a span's counts.
+        plain = self._is_word & ~self._has_digit
+        kinds = np.where(plain, self._shape.astype(np.int64), -1 - self._code)
+        patterns, width = _numbered(2 * kinds + self._spaced.astype(np.int64)), 1
+        while width < MAX_SEGMENT:
+            patterns = _numbered(patterns * len(patterns) + np.roll(patterns, width))
+            width *= 2
+        return patterns
+
+    def _segments(self, ends: np.ndarray, wanted: np.ndarray | bool = True) -> tuple:
+        """For each segment up to one of ``ends``: which one, its length less one, its layout."""
+        last = ends[:, None]
+        first, edges = last - np.arange(MAX_SEGMENT), self._running[0]
+        in_one_text = edges[last] == edges[first - 1]
+        row, extra = np.nonzero(self._may_end[last] * self._may_start[first] * in_one_text * wanted)
 
         # The shapes of all of a span's tokens, and the gaps between them, as one hash.
         weights = scrambled(np.arange(1, MAX_SEGMENT + 1, dtype=np.uint64))
         gaps = self._spaced[first] * weights
-        layout = ((self._shape[first] * weights + gaps).cumsum(axis=1) - gaps)[row, extra]
-        features = self._features(first[row, extra], last[row, 0], layout)
-        return Candidates(stop - start, row, extra, features)
+        return row, extra, ((self._shape[first] * weights + gaps).cumsum(axis=1) - gaps)[row, extra]
 
-    def _features(self, first: np.ndarray, last: np.ndarray, layout: np.ndarray) -> np.ndarray:
-        word, shape, spaced = self._word, self._shape, self._spaced
-        counts = self._running[:, last] - self._running[:, first - 1]
+    def _features(self, first: np.ndarray, last: np.ndarray, layout: np.ndarray) -> list:
+        shape, words = self._shape, self._running[2]
+        return [
+            *self._inside(first, last, layout),
+            *self._across(self._start[first], shape[first], self._word[last], shape[last]),
+            *self._opening(first, words[last] > words[first - 1]),
+            *self._closing(last),
+        ]
+
+    def _inside(self, first: np.ndarray, last: np.ndarray, layout: np.ndarray) -> list:
+        counts = self._running.take(last, axis=1) - self._running.take(first - 1, axis=1)
         _, digits, words, over_255, signs, gaps = counts
-        gaps, length = gaps - spaced[first], (last - first).astype(np.uint64)
+        gaps, length = gaps - self._spaced[first], (last - first).astype(np.uint64)
         luhn = np.zeros(len(first), np.uint64)
         for at in np.flatnonzero((words == 0) & (digits >= 13) & (digits <= 19)):
-            span = slice(first[at] - self._margin, last[at] + 1 - self._margin)
-            luhn[at] = 1 + is_card_number("".join(self._tokens[span]))
-        pairs = np.array(
-            [
-                (layout, layout),
-                (layout, luhn),
-                (luhn, gaps > 0),
-                (signs, np.minimum(gaps, 3)),
-                (signs + (gaps << np.uint64(48)), (over_255 > 0) + 2 * np.minimum(words, 1)),
-                (digits, np.minimum(words, 3)),
-                (length, shape[first] + 3 * shape[last]),
-                (self._start[first], shape[last]),
-                (word[last], shape[first]),
-                (shape[first - 1] + spaced[first], shape[first]),
-                (shape[last + 1] + spaced[last + 1], shape[last]),
-                (shape[first - 1] + spaced[first], spaced[first - 1]),
-                (shape[last + 1] + spaced[last + 1], spaced[last + 2]),
-                (word[first - 2], word[first - 1]),
-                *[(word[first - back], words > 0) for back in range(1, _CONTEXT + 1)],
-                *[(word[first - back], shape[first]) for back in range(1, _CONTEXT + 1)],
-            ],
-            np.uint64,
+            span = self._bounds[first[at] - _MARGIN : last[at] + 1 - _MARGIN]
+            luhn[at] = 1 + is_card_number(self._text[span[0, 0] : span[-1, 1]])
+        return _hashed(
+            {
+                0: (layout, layout),
+                1: (layout, luhn),
+                2: (luhn, gaps > 0),
+                3: (signs, np.minimum(gaps, 3)),
+                4: (signs + (gaps << np.uint64(48)), (over_255 > 0) + 2 * np.minimum(words, 1)),
+                5: (digits, np.minimum(words, 3)),
+                6: (length, self._shape[first] + 3 * self._shape[last]),
+            }
         )
-        slots = np.arange(len(pairs), dtype=np.uint64)[:, None] << np.uint64(56)
-        hashed = scrambled(scrambled(pairs[:, 0] + slots) + pairs[:, 1])
-        return (hashed.T >> np.uint64(64 - FEATURE_BITS)).astype(np.int32)
+
+    @staticmethod
+    def _across(
+        start: np.ndarray, first_shape: np.ndarray, word: np.ndarray, last_shape: np.ndarray
+    ) -> list:
+        return _hashed({7: (start, last_shape), 8: (word, first_shape)})
+
+    def _opening(self, first: np.ndarray, has_words: np.ndarray) -> list:
+        shape, before = self._shape[first], self._shape[first - 1] + self._spaced[first]
+        words = [self._word[first - back] for back in range(1, _CONTEXT + 1)]
+        context = [(word, other) for other in (has_words, shape) for word in words]
+        pairs = {9: (before, shape), 11: (before, self._spaced[first - 1])}
+        return _hashed(pairs | dict(enumerate([(words[1], words[0]), *context], 13)))
+
+    def _closing(self, last: np.ndarray) -> list:
+        after = self._shape[last + 1] + self._spaced[last + 1]
+        return _hashed({10: (after, self._shape[last]), 12: (after, self._spaced[last + 2])})
 
 
 class Passage(NamedTuple):
@@ -130,40 +245,43 @@ class Passage(NamedTuple):
     text: str
     bounds: np.ndarray
 
-    def stretches(self) -> Iterator[Candidates]:
-        """The candidates, a bounded number at a time."""
-        for start in range(0, len(self.bounds), _STRETCH):
-            yield self.candidates(start, min(start + _STRETCH, len(self.bounds)))
+    def stretches(self, start: int = 0, stop: int | None = None) -> Iterator[Candidates]:
+        """The candidates that end in a range of tokens, a bounded number at a time."""
+        stop = len(self.bounds) if stop is None else stop
+        for at in range(start, stop, _STRETCH):
+            yield self.candidates(at, min(at + _STRETCH, stop))
 
     def candidates(self, start: int, stop: int) -> Candidates:
         """The candidates whose last token is in the given range."""
-        skipped = max(start - MAX_SEGMENT - _CUE_DISTANCE, 0)
-        excerpt = _Excerpt(self.text, self.bounds[skipped : stop + _CONTEXT])
+        skipped, excerpt = self._excerpt(start, stop)
         return excerpt.candidates(start - skipped, stop - skipped)
 
+    def contested(self, model: SegmentModel) -> list[list[int]]:
+        """The ranges of tokens outside which a model's weights rule every entity out."""
+        covered = np.zeros(len(self.bounds), bool)
+        for start in range(0, len(self.bounds), _SCREENED_AT_ONCE):
+            stop = min(start + _SCREENED_AT_ONCE, len(self.bounds))
+            skipped, excerpt = self._excerpt(start, stop)
+            for first, end in excerpt.contenders(start - skipped, stop - skipped, model):
+                covered[skipped + first : skipped + end] = True
+        return np.flatnonzero(np.diff(covered, prepend=False, append=False)).reshape(-1, 2).tolist()
 
-def _tokenized(text: str) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """For one part of a text after another, its tokens' bounds and the numbers of the anchors."""
-    start, earlier_tokens, cues = 0, 0, frozenset(_CUES)
+    def _excerpt(self, start: int, stop: int) -> tuple[int, _Excerpt]:
+        skipped = max(start - _MARGIN, 0)
+        return skipped, _Excerpt(self.text, self.bounds[skipped : stop + _CONTEXT])
+
+
+def _tokenized(text: str) -> Iterator[np.ndarray]:
+    """For one part of a text after another, its tokens' bounds."""
+    start = 0
     while start < len(text):
         end = _BETWEEN_TOKENS.search(text, start + _CHARACTERS_AT_ONCE).start()
-        pieces = _TOKEN.split(text[start:end])
-        bounds = start + np.cumsum(list(map(len, pieces)), dtype=np.int32)[:-1].reshape(-1, 2)
-        anchors = [
-            number
-            for number, token in enumerate(pieces[1::2], earlier_tokens)
-            if (token in cues or "AKIA" in token or not token.isalpha()) and _ANCHOR.search(token)
-        ]
-        yield bounds, np.array(anchors, np.int32)
-        start, earlier_tokens = end, earlier_tokens + len(bounds)
+        lengths = np.fromiter(map(len, _TOKEN.split(text[start:end])), np.int32)
+        yield start + lengths.cumsum(dtype=np.int32)[:-1].reshape(-1, 2)
+        start = end
 
 
 def passages(text: str) -> Iterator[Passage]:
-    """The runs of tokens that are within reach of an anchor, and so hold every candidate."""
-    if not text:
-        return
-    bounds, anchors = map(np.concatenate, zip(*_tokenized(text)))
-    before, after = MAX_SEGMENT + _CONTEXT, MAX_SEGMENT + _CUE_DISTANCE + _CONTEXT
-    for run in np.split(anchors, np.flatnonzero(np.diff(anchors) > before + after) + 1):
-        if len(run):
-            yield Passage(text, bounds[max(run[0] - before, 0) : run[-1] + after])
+    """All of a text's tokens as one passage, or nothing if it has none."""
+    if _TOKEN.search(text):
+        yield Passage(text, np.concatenate(list(_tokenized(text))))

@@ -19,6 +19,8 @@ _BATCH = 32
 _LEARNING_RATE = 0.4
 # Untrained segments start this far behind, so that only evidence makes an entity.
 _ENTITY_COST = 5.0
+# More than the order of adding can change a sum of single-precision weights.
+_ROUNDING = 1e-3
 
 
 class Segment(NamedTuple):
@@ -54,6 +56,17 @@ class SegmentModel:
         scores[candidates.last, candidates.extra_length, 1:] = summed
         return scores
 
+    def least_evidence(self) -> np.ndarray:
+        """For each entity label, the sum of weights below which a segment is in no best path.
+
+        Below it, leaving the segment's tokens outside scores more, whatever labels surround them.
+        """
+        steps = self.transitions
+        entering = (steps[:, 1:] - steps[:, :1]).max(axis=0)
+        leaving = (steps[1:] - steps[0]).max(axis=1)
+        staying_outside = min(steps[0, 0], 0) * (MAX_SEGMENT - 1)
+        return _ENTITY_COST + staying_outside - entering - leaving - _ROUNDING
+
     def best_segments(self, stretches: Iterable[Candidates], tokens: int) -> list[Segment]:
         """The entities of the best segmentation, whose boundaries and labels are chosen jointly."""
         labels = len(self.transitions)
