@@ -67,3 +67,21 @@ def test_long_crowded_and_odd_dialogues_come_whole_in_bounded_parts(frame):
     parts = rotate_perspectives(turns, turns_per_part=4).collect()
     assert joined(parts) == rendered_by_hand(rows)
     assert max(len(part.messages) for part in parts) <= 16
+
+
+def test_a_dialogue_gives_the_same_examples_however_often_it_is_delivered(frame):
+    rows = [(1, turn, f"p{turn % 2}", f"says {turn}") for turn in range(8)]
+    once, often = (sorted(rotate_perspectives(frame(TURNS, rows * n)).collect()) for n in (1, 257))
+    assert [len(part.messages) for part in often] == [8, 8]
+    assert often == once
+
+
+def test_only_a_crowded_turn_number_is_split_off(frame):
+    rows = [(1, turn, f"p{turn % 2}", f"says {turn}") for turn in range(8)]
+    rows += [(1, 4, "p0", f"tie {number}") for number in range(40)]
+    rows += [(2, number % 8, "p2", f"tie {number}") for number in range(40)]
+    parts = rotate_perspectives(frame(TURNS, rows), turns_per_part=8).collect()
+    sizes = sorted((part.assistant, part.first_turn, len(part.messages)) for part in parts)
+    assert [size[1:] for size in sizes if size[0] == "p1" and size[1] != 4] == [(0, 4), (5, 3)]
+    assert [size[1:] for size in sizes if size[0] == "p2"] == [(0, 25), (5, 15)]
+    assert joined(parts) == rendered_by_hand(rows)

@@ -6,7 +6,7 @@ names. The loss mask covers what that participant said. System turns belong to n
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.columns import floor_div
@@ -15,7 +15,7 @@ from tillroll.sources.scratch import materialize, materialize_counted, release
 
 UNKNOWN_SPEAKER = "unknown"
 
-# A part may hold this many times its share of rows before equal turn numbers are spread out.
+# A part may hold this many times its share of turns before equal turn numbers are spread out.
 _CROWDED = 4
 
 
@@ -30,22 +30,51 @@ class ChatTemplate:
     separator: str = "\n"
 
 
-def _parts(turns: DataFrame, census: DataFrame, turns_per_part: int) -> DataFrame:
-    """The turns gathered into ordered lists of bounded length."""
-    blocks = census.groupBy("conv_id", "block").agg(F.sum("rows").alias("rows"))
-    crowded = blocks.where(F.col("rows") > _CROWDED * turns_per_part).select(
-        "conv_id", "block", F.ceil(F.col("rows") / turns_per_part).alias("pieces")
+def _crowded_turns(turns: DataFrame, census: DataFrame, turns_per_part: int) -> DataFrame:
+    """For each turn number of a block that no part can hold, its ``part`` and how many ``pieces``.
+
+    A number with more than a part's share of turns stands alone. The runs of numbers between such
+    ones stay together as far as they fit.
+    """
+    block, most = ["conv_id", "block"], _CROWDED * turns_per_part
+    # Rows may be repeats, so their number only tells where distinct turns are worth counting.
+    full = census.groupBy(*block).agg(F.sum("rows").alias("rows")).where(F.col("rows") > most)
+    full, count = materialize_counted(full.select(*block))
+    said = F.struct("speaker", F.sha2("content", 256))
+    numbers = (
+        join_lookup(turns, broadcast_if_few(full, count), block, "left_semi")
+        .groupBy(*block, "turn")
+        .agg(F.count_distinct(said).alias("size"))
+    )
+    size, alone = F.col("size"), (F.col("size") > turns_per_part).cast("int")
+    in_block, in_run = Window.partitionBy(*block), Window.partitionBy(*block, "run")
+    earlier = F.sum(size).over(in_run.orderBy("turn")) - size
+    crowded = (
+        numbers.withColumn("total", F.sum(size).over(in_block))
+        .where(F.col("total") > most)
+        .withColumn("run", 2 * F.sum(alone).over(in_block.orderBy("turn")) - alone)
+        .withColumn("earlier", F.when(F.sum(size).over(in_run) > most, earlier).otherwise(0))
+        .select(
+            "conv_id",
+            "turn",
+            F.struct("run", floor_div("earlier", most - turns_per_part).alias("lap")).alias("part"),
+            F.ceil(size / turns_per_part).alias("pieces"),
+        )
     )
     lookup = broadcast_if_few(*materialize_counted(crowded))
+    release(full)
+    return lookup
+
+
+def _parts(turns: DataFrame, census: DataFrame, turns_per_part: int) -> DataFrame:
+    """The turns gathered into ordered lists of bounded length."""
+    lookup = _crowded_turns(turns, census, turns_per_part)
     tie = F.crc32(F.concat("speaker", "content"))
-    spread = join_lookup(turns, lookup, ["conv_id", "block"], "left").withColumns(
-        {
-            "lone_turn": F.when(F.col("pieces").isNotNull(), F.col("turn")),
-            "piece": F.zeroifnull(F.shiftright(tie * F.col("pieces"), 32)),
-        }
+    spread = join_lookup(turns, lookup, ["conv_id", "turn"], "left").withColumn(
+        "piece", F.zeroifnull(F.shiftright(tie * F.col("pieces"), 32))
     )
     gathered = F.sort_array(F.collect_set(F.struct("turn", tie, "speaker", "content")))
-    return spread.groupBy("conv_id", "block", "lone_turn", "piece").agg(gathered.alias("turns"))
+    return spread.groupBy("conv_id", "block", "part", "piece").agg(gathered.alias("turns"))
 
 
 def _speakers_of_long_dialogues(census: DataFrame, turns_per_part: int, system: str) -> DataFrame:
@@ -108,8 +137,9 @@ def rotate_perspectives(
     message cannot move them.
 
     A dialogue continues in a new row every ``turns_per_part`` turn numbers, and sooner if far more
-    rows than that share those numbers. Ordered by ``first_turn`` and ``piece``, an assistant's
-    rows add up to the whole dialogue; nothing is cut off.
+    distinct turns than that share those numbers: a crowded number gets rows of its own, while the
+    turns before it stay together, as do those after it. Ordered by ``first_turn`` and ``piece``,
+    an assistant's rows add up to the whole dialogue; nothing is cut off.
 
     A null ``conv_id`` is one dialogue, null turns come first, a null speaker is
     :data:`UNKNOWN_SPEAKER` and a null text is empty. Equal turn numbers are ordered by the CRC-32
