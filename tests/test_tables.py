@@ -138,3 +138,14 @@ def test_a_cluster_must_name_its_shared_folder():
     session.sparkContext.master = "yarn"
     with pytest.raises(RuntimeError, match=scratch.CHECKPOINT_SETTING):
         scratch.shared_folder(session)
+
+
+def test_newest_rows_are_found_without_sorting_whole_files(spark, keyed, frame):
+    keyed.append(frame(PAIRS, [("a1", 5)]), removed=frame("key string", [("b1",), (None,)]))
+    catalog.register(keyed, "sorted_after_shuffle")
+    for rows in (keyed.read(), spark.table("sorted_after_shuffle")):
+        assert tuples(rows) == [("a1", 5), ("a2", 2)]
+        plan = final_plan(rows)
+        assert plan.count("Exchange ") == 1
+        assert "Sort " not in plan.partition("Exchange ")[2]
+    spark.sql("DROP VIEW sorted_after_shuffle")

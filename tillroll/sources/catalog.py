@@ -51,6 +51,6 @@ def register(table: Table, name: str) -> None:
         f"""CREATE OR REPLACE VIEW {name} TBLPROPERTIES ({listed}) AS
         SELECT {columns} FROM (
             SELECT *, row_number() OVER (PARTITION BY {key} ORDER BY {INCREMENT} DESC) AS newness
-            FROM {sql_name("parquet", location)}
+            FROM (SELECT * FROM {sql_name("parquet", location)} DISTRIBUTE BY {key})
         ) WHERE newness = 1 AND {REMOVED} IS NULL"""
     )

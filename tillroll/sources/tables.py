@@ -153,7 +153,10 @@ class Table:
         if keys is not None:
             rows = join_lookup(rows, keys, keys.columns, "left_semi")
         if repeats_keys:
-            rows = keep_last(rows, self._as_stored()[1].key, [INCREMENT])
+            # A key has one row per increment, so none is hot. Reducing ahead of the shuffle would
+            # save little, and make each task sort all the files that it scans.
+            key = self._as_stored()[1].key
+            rows = keep_last(rows.repartition(*key), key, [INCREMENT])
         if is_keyed:
             rows = rows.where(F.col(REMOVED).isNull())
         return rows.select(*self.schema.names, *(self.layout.notes if with_notes else ()))
