@@ -9,7 +9,7 @@ from unittest import mock
 import pytest
 
 from tests.compare import assert_same_rows, run_sql, tuples
-from tillroll.session import settings
+from tillroll.session import settings, shuffle_tasks
 from tillroll.sources import deliveries, landing
 from tillroll.sources.datasets import SCHEMAS, load
 from tillroll.sources.duckdb_sql import EXPORTED_RECORDS, LANDING_RECORDS
@@ -100,6 +100,23 @@ def test_the_loader_reads_exported_quotes_commas_and_breaks_back(spark, frame, t
     assert "4 records" in caplog.text
 
 
+def test_a_mounted_disk_gets_the_same_files_without_a_folder_for_each(spark, frame, tmp_path):
+    spark._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.twin.link./data", tmp_path.as_uri())
+    texts = itertools.cycle(['say "hi"', " a ", "", None, "#", "a,b", "É\n"])
+    rows = [(n % 50 - 1, n, t, t, n / 7 if t else None, t, t) for n, t in zip(range(400), texts)]
+    exported = frame(f"file_id bigint, seq bigint, {SCHEMAS['served_transactions']}", rows)
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": 5}):
+        deliveries.write_batches(exported, f"{tmp_path}/on disk", ["seq"])
+    deliveries.write_batches(exported, "viewfs://twin/data/far", ["seq"])
+
+    mounted, far = (list((tmp_path / name).rglob("*.csv")) for name in ("on disk", "far"))
+    assert len(mounted) == 50
+    assert {path.stem.removeprefix("batch_"): path.read_bytes() for path in mounted} == {
+        path.parent.name.removeprefix("file_id="): path.read_bytes() for path in far
+    }
+    assert len({path.parent for path in mounted}) <= shuffle_tasks(spark)
+
+
 def test_a_failed_delivery_leaves_nothing_to_load(spark, small_dir, tmp_path):
     rows = load(spark, small_dir, "bronze_transactions").withColumnRenamed("batch_id", "file_id")
     with mock.patch("tillroll.sources.files.move", side_effect=OSError), pytest.raises(OSError):

@@ -1,15 +1,18 @@
 """Adding CSV files to a landing folder.
 
 Each call makes one *delivery*: a new subfolder that Spark writes under a hidden name, and that is
-renamed when all its files are complete. Each file lies in a folder ``file_id=<number>``. Earlier
-files are never touched.
+renamed when all its files are complete. A file is named ``batch_<number>.csv`` on a mounted disk,
+and lies in a folder ``file_id=<number>`` on any other file system. Earlier files are never touched.
 """
 
 import logging
+import os
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
-from pyspark.sql import DataFrame, Observation, SparkSession, Window
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.columns import any_of
@@ -20,8 +23,8 @@ from tillroll.sources import files, landing
 
 logger = logging.getLogger(__name__)
 
-# On a mounted disk Hadoop would put a checksum file beside every file, and would then refuse to
-# load one that somebody has corrected by hand.
+# Behind a view of a mounted disk Hadoop would put a checksum file beside every file, and would then
+# refuse to load one that somebody has corrected by hand.
 _NO_CHECKSUM_FILES = {
     "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
     "fs.file.impl.disable.cache": "true",
@@ -33,13 +36,53 @@ def delivery_folder(folder: str, name: str | None = None) -> str:
     return f"{folder.rstrip('/')}/delivery-{name or uuid.uuid4().hex[:12]}"
 
 
-def _deliver(rows: DataFrame, delivery: str, **options: object) -> str:
-    """Write rows that are partitioned and sorted by ``file_id``, then in file order."""
-    draft = files.OwnFolder(rows.sparkSession, delivery.rpartition("/")[0], "_draft")
+def _write_mounted(lines: DataFrame, draft: str, header: str) -> list[str]:
+    """Write each ``file_id``'s terminated ``line`` bytes; return the subfolders that hold them.
+
+    Every attempt at a task fills a subfolder of its own, so a failed one leaves nothing in those.
+    """
+
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        folder = None
+        for batch in batches:
+            if not folder:
+                folder = f"part-{uuid.uuid4().hex[:16]}"
+                os.mkdir(f"{draft}/{folder}")
+            runs = pc.run_end_encode(batch["file_id"])
+            per_file = pa.ListArray.from_arrays([0, *runs.run_ends.to_pylist()], batch["line"])
+            texts = pc.binary_join(per_file, pa.scalar(b"", batch["line"].type))
+            for file_id, text in zip(runs.values.to_pylist(), texts):
+                with open(f"{draft}/{folder}/batch_{file_id}.csv", "ab") as file:
+                    if not file.tell():
+                        file.write(header.encode())
+                    file.write(text.as_buffer())
+        if folder:
+            yield pa.record_batch({"folder": [folder]})
+
+    return [folder for (folder,) in lines.mapInArrow(write, "folder string").collect()]
+
+
+def _deliver(rows: DataFrame, delivery: str, head: str, line: Column, **options: object) -> str:
+    """Write rows that are partitioned and sorted by ``file_id``, then in file order.
+
+    ``head`` and each row's ``line`` are what Spark's writer gives with ``options``. That writer is
+    not used on a mounted disk, where Hadoop, lacking its native library, starts a ``chmod`` process
+    for every file and folder, which takes far longer than writing a batch.
+    """
+    spark = rows.sparkSession
+    draft = files.OwnFolder(spark, delivery.rpartition("/")[0], "_draft")
+    complete = f"{draft.path}/files"
     try:
-        writer = rows.write.partitionBy("file_id").option("maxRecordsPerFile", 0)
-        writer.save(f"{draft.path}/files", **_NO_CHECKSUM_FILES, **options)
-        files.move(rows.sparkSession, f"{draft.path}/files", delivery)
+        if mounted := files.mounted_path(spark, draft.path):
+            terminated = F.concat(F.coalesce(line, F.lit("")), F.lit("\n")).cast("binary")
+            lines = rows.select("file_id", terminated.alias("line"))
+            files.make_folder(spark, complete)
+            for folder in _write_mounted(lines, mounted, head):
+                files.move(spark, f"{draft.path}/{folder}", f"{complete}/{folder}")
+        else:
+            writer = rows.write.partitionBy("file_id").option("maxRecordsPerFile", 0)
+            writer.save(complete, **_NO_CHECKSUM_FILES, **options)
+        files.move(spark, complete, delivery)
     finally:
         draft.remove()
     return delivery
@@ -73,7 +116,8 @@ def write_batches(
         .select("file_id", *fields)
     )
     delivery = delivery_folder(folder, name)
-    _deliver(records, delivery, format="csv", header=True, **CSV_DIALECT)
+    head, line = ",".join(LANDING_HEADER) + "\n", F.to_csv(F.struct(*LANDING_HEADER), CSV_DIALECT)
+    _deliver(records, delivery, head, line, format="csv", header=True, **CSV_DIALECT)
     logger.info("delivered %d records in %s", counts.get["records"], delivery)
     if counts.get["escaped"]:
         logger.warning("%d records of %s have escaped line breaks", counts.get["escaped"], delivery)
@@ -98,5 +142,6 @@ def restore_files(lines: DataFrame, folder: str) -> str:
         .repartition(shuffle_tasks(lines.sparkSession), "file_id")
         .withColumn("text", padded)
         .sortWithinPartitions("file_id", "line_no")
+        .select("file_id", "text")
     )
-    return _deliver(texts.select("file_id", "text"), delivery_folder(folder), format="text")
+    return _deliver(texts, delivery_folder(folder), "", F.col("text"), format="text")

@@ -17,6 +17,13 @@ def absolute(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(located).toString()
 
 
+def mounted_path(spark: SparkSession, path: str) -> str | None:
+    """The path as the operating system knows it, or None if it is not on a mounted disk."""
+    file_system, located = _locate(spark, path)
+    uri = file_system.makeQualified(located).toUri()
+    return uri.getPath() if uri.getScheme() == "file" else None
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at the path."""
     file_system, located = _locate(spark, path)
