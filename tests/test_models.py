@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.brute_force import grouped
-from tests.compare import assert_same_rows, records, rows_on_disk, run_sql, tuples
+from tests.compare import assert_same_rows, final_plan, records, rows_on_disk, run_sql, tuples
 from tillroll.functions.duckdb_sql import CLEAN
 from tillroll.models import customers, imputation, merchants, purchases, queries
 from tillroll.models.queries import FORECAST_FROM, HELD_OUT_FROM
@@ -124,6 +124,32 @@ def test_imputed_merchants_beat_the_commonest_without_seeing_the_answers(raw, kn
     assert_same_rows(blind.predictions, predictions)
 
 
+def test_a_purchase_is_judged_in_one_row_however_many_habits_its_customer_has(frame):
+    early, late = HELD_OUT_FROM - timedelta(days=1), HELD_OUT_FROM
+    shops = [(f"SHOP_{kind}", f"kind {kind}", 3.0**kind) for kind in range(10)]
+    bought = [(early, "C1", amount, shop) for shop, _, amount in shops] * 3
+    bought += [(late, who, amount, None) for who in ("C1", "C2", None) for *_, amount in shops]
+    rows = [
+        (seq, 1, 1, landed_at, f"T{seq}", customer, amount, None, shop)
+        for seq, (landed_at, customer, amount, shop) in enumerate(bought)
+    ]
+    raw = frame(SCHEMAS["bronze_transactions"], rows)
+    known = frame(SCHEMAS["known_merchants"], [shop[:2] for shop in shops])
+    plans, store = [], imputation.materialize
+
+    def store_with_plan(step):
+        plans.append(final_plan(step))
+        return store(step)
+
+    with mock.patch.object(imputation, "materialize", store_with_plan):
+        predictions = imputation.impute_merchants(raw, known, HELD_OUT_FROM).predictions
+    # A setting fits its own category with 35 and nine others with 5. C1 has 3 visits to each, and
+    # everyone a prior of 0.2 and an evidence of 10: 3.2 * 35 / (3 * 80 + 10), and 0.2 * 35 / 10.
+    expected = [(shop, confidence) for confidence in (0.448, 0.7, 0.7) for shop, *_ in shops]
+    assert [row[2:] for row in tuples(predictions)] == expected
+    assert not [line for line in plans[-1].splitlines() if "Aggregate" in line and "seq#" in line]
+
+
 def test_suggestions_are_the_best_unused_merchants_and_beat_the_popular_ones(raw, known):
     visits = raw.dropna(subset="customer_id").join(known, "merchant")
     early, later = (

@@ -8,14 +8,14 @@ merchants.
 
 import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.dates import purchase_instant, utc_hour
 from tillroll.functions.rules import has_corrupt_merchant, has_customer, is_finite
 from tillroll.models.fitting import Evaluated, stable
-from tillroll.operators.joins import join_lookup
-from tillroll.sources.scratch import materialize, release
+from tillroll.operators.joins import broadcast_if_few, join_lookup
+from tillroll.sources.scratch import materialize, materialize_counted, release
 
 # Imagined purchases, spread like everyone's, that are added to a customer's and a setting's own.
 _CUSTOMER_PRIOR = 2.0
@@ -52,38 +52,58 @@ def _favourites(weights: DataFrame, *keys: str) -> DataFrame:
     )
 
 
-def _weighed_up(options: DataFrame, keys: list[str], whose: str) -> DataFrame:
-    """Per key, the best of its favourites given their ``fit``, and the evidence for them all."""
-    fit = F.zeroifnull("fit") + _SETTING_PRIOR
-    scored = F.struct(stable(F.col("weight") * fit).alias("score"), "favourite")
-    return options.groupBy(*keys).agg(
-        F.max(scored).alias(f"{whose}_best"), F.sum(F.col("mass") * fit).alias(f"{whose}_evidence")
-    )
+def _scored(weight: Column, favourite: Column, fit: Column) -> Column:
+    return F.struct(stable(weight * fit).alias("score"), favourite.alias("favourite"))
+
+
+def _common_choice(fit: Column) -> list[Column]:
+    """Aggregates: the best of everyone's favourites given their fit, and the evidence for all."""
+    fit = fit + _SETTING_PRIOR
+    return [
+        F.max(_scored(F.col("weight"), F.col("favourite"), fit)).alias("common_best"),
+        F.sum(F.col("mass") * fit).alias("common_evidence"),
+    ]
+
+
+def _own_choice() -> dict[str, Column]:
+    """The best of a row's ``habits`` given its ``fits``, and the evidence for them all.
+
+    They are weighed within the row, so no task holds or sorts a row per purchase and category.
+    """
+
+    def fit(habit: Column) -> Column:
+        return F.coalesce(F.col("fits")[habit["category"]], F.lit(0.0)) + _SETTING_PRIOR
+
+    scores = F.transform("habits", lambda own: _scored(own["weight"], own["favourite"], fit(own)))
+    evidence = F.aggregate("habits", F.lit(0.0), lambda total, own: total + own["mass"] * fit(own))
+    return {"own_best": F.array_max(scores), "own_evidence": evidence}
 
 
 def _predict(training: DataFrame, catalog: DataFrame, rows: DataFrame) -> DataFrame:
     """Add ``predicted_merchant`` and ``confidence``; ``catalog`` has each merchant's ``share``."""
     prior = F.col("share") * _CUSTOMER_PRIOR
     common = _favourites(catalog.withColumns({"weight": prior, "mass": prior}))
-    fits = materialize(
+    fits, fit_count = materialize_counted(
         training.groupBy(*_SETTING, "category")
         .count()
         .join(common, "category")
         .withColumn("fit", F.col("count") * _CUSTOMER_PRIOR / F.col("mass"))
     )
+    by_category = F.map_from_entries(F.collect_list(F.struct("category", "fit"))).alias("fits")
+    settings = fits.groupBy(*_SETTING).agg(by_category, *_common_choice(F.col("fit")))
+
     visits = training.where(has_customer()).groupBy("customer_id", "merchant").count()
     weights = {"weight": F.col("count") + prior, "mass": F.col("count")}
     habits = join_lookup(visits, catalog, ["merchant"]).withColumns(weights)
-    own = materialize(_favourites(habits, "customer_id"))
+    listed = F.sort_array(F.collect_list(F.struct("category", "favourite", "weight", "mass")))
+    own = _favourites(habits, "customer_id").groupBy("customer_id").agg(listed.alias("habits"))
 
-    options = join_lookup(rows, own, ["customer_id"], "left")
-    cell = [*_SETTING, "category"]
-    options = join_lookup(options, fits.select(*cell, "fit"), cell, "left")
-    judged = _weighed_up(options, rows.drop("customer_id").columns, "own")
-    judged = join_lookup(judged, _weighed_up(fits, _SETTING, "common"), _SETTING, "left")
+    judged = join_lookup(rows, own, ["customer_id"], "left")
+    judged = join_lookup(judged, broadcast_if_few(settings, fit_count), _SETTING, "left")
+    judged = judged.withColumns(_own_choice())
 
     # In a setting that training never saw, every category fits alike.
-    anywhere = _weighed_up(common.withColumn("fit", F.lit(0.0)), [], "common")
+    anywhere = common.agg(*_common_choice(F.lit(0.0)))
     winner = F.greatest("own_best", "common_best", anywhere.select("common_best").scalar())
     evidence = F.zeroifnull("own_evidence") + F.greatest(
         "common_evidence", F.lit(_CUSTOMER_PRIOR * _SETTING_PRIOR)
