@@ -1,5 +1,7 @@
 """The properties of physical plans that scale depends on."""
 
+import datetime
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -8,7 +10,7 @@ from tillroll.catalog import QUERIES
 from tillroll.operators.cleaning import daily_totals
 from tillroll.operators.joins import join_lookup
 from tillroll.session import settings
-from tillroll.sources.datasets import load
+from tillroll.sources.datasets import SCHEMAS, load, location
 from tillroll.streaming.seen import SeenIds
 
 # Under these a few megabytes are handled the way terabytes are under the defaults.
@@ -74,6 +76,17 @@ def test_landing_records_are_numbered_without_a_shuffle(spark, small_dir):
     assert "content" not in file_list_side
 
 
+def test_generated_rows_meet_both_serving_tables_by_their_id(spark, frame, tmp_path):
+    landed_at = datetime.datetime(2024, 3, 5, tzinfo=datetime.timezone.utc)
+    listed = frame(SCHEMAS["landing_files"], [(1, "batch_1.csv", landed_at, None)])
+    listed.write.parquet(location(str(tmp_path), "landing_files"))
+    rows = QUERIES["etl_generate_to_serving"](spark, str(tmp_path))
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        plan = final_plan(rows)
+    assert "Exchange hashpartitioning(coalesce(transaction_id" in plan
+    assert "Exchange hashpartitioning(seq" not in plan
+
+
 @pytest.mark.parametrize(
     "name",
     [

@@ -243,16 +243,19 @@ def etl_generate_to_serving(spark: SparkSession, data_dir: str) -> DataFrame:
 
     raw = Table(spark, warehouse.bronze).read()
     totals = _beside_served_totals(clean_with_day(raw), warehouse)
-    counted = totals.select("seq", F.lit(True).alias("counted"), "served_total")
+    counting = totals.select(*TRANSACTION_KEY, F.col("seq").alias("counted_seq"), "served_total")
     served = Table(spark, warehouse.served_transactions).read()
     amounts = served.select(*TRANSACTION_KEY, F.col("amount").alias("served_amount"))
-    return join_lookup(raw.join(counted, "seq", "left"), amounts, TRANSACTION_KEY, "left").select(
+    # Both have one row per id. Joined to each other first, they cost the raw rows one shuffle.
+    per_id = amounts.join(counting, TRANSACTION_KEY, "full")
+    counted = F.col("seq").eqNullSafe(F.col("counted_seq"))
+    return join_lookup(raw, per_id, TRANSACTION_KEY, "left").select(
         F.col("batch_id").alias("file_id"),
         (F.col("record_no") - 1).cast("int").alias("row_index"),
         *TRANSACTION_COLUMNS,
-        F.col("counted").isNotNull().alias("counted"),
+        counted.alias("counted"),
         "served_amount",
-        "served_total",
+        F.when(counted, F.col("served_total")).alias("served_total"),
     )
 
 
