@@ -3,6 +3,7 @@
 import contextlib
 import io
 import math
+import re
 from pathlib import Path
 
 import duckdb
@@ -57,6 +58,15 @@ def final_plan(rows: DataFrame) -> str:
     return printed.getvalue().partition("== Initial Plan ==")[0]
 
 
+def rows_per_shuffle(rows: DataFrame) -> list[float]:
+    """How many rows each shuffle has really moved to compute the rows, to three digits."""
+    rows.toArrow()
+    with contextlib.redirect_stdout(io.StringIO()) as printed:
+        rows.explain("formatted")
+    counts = re.findall(r"ShuffleQueryStage .*rowCount=([\d.E+]+)", printed.getvalue())
+    return [float(count) for count in counts]
+
+
 def _kind(data_type: pa.DataType) -> str:
     return "timestamp" if pa.types.is_timestamp(data_type) else str(data_type)
 

@@ -1,6 +1,7 @@
 """Joins from many rows to a keyed lookup."""
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -9,6 +10,10 @@ from tillroll.functions.columns import all_of
 
 MAX_BROADCAST_ROWS = 500_000
 
+# A screen has 16 MB of bits at most, of which only the words that some key uses are broadcast.
+_SCREEN_WORDS = 2**21
+_SCREEN_BITS_PER_KEY = 3
+
 
 def broadcast_if_few(lookup: DataFrame, rows: int) -> DataFrame:
     """Mark a lookup of short rows for broadcast if their counted number allows it."""
@@ -41,6 +46,27 @@ def join_lookup(
     return joined.drop(*renamed.values())
 
 
+def screened(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """All rows with a key that ``wanted`` has, and some others, found without shuffling ``rows``.
+
+    The keys, which need the same types on both sides, are broadcast as a Bloom filter of bounded
+    size. A key's rows pass all or not at all, and null is a key like any other. More wanted keys
+    let more others pass, but never lose a row.
+    """
+    hashed = F.xxhash64(*keys)
+    word_no = F.shiftright(hashed, 32).bitwiseAND(_SCREEN_WORDS - 1)
+    places = [
+        F.shiftright(hashed, 6 * number).bitwiseAND(63).cast("int")
+        for number in range(_SCREEN_BITS_PER_KEY)
+    ]
+    bits = [F.call_function("shiftleft", F.lit(1).cast("bigint"), place) for place in places]
+    words = wanted.groupBy(word_no.alias("_word_no")).agg(
+        F.bit_or(reduce(lambda mask, bit: mask.bitwiseOR(bit), bits)).alias("_word")
+    )
+    has_bits = all_of(F.getbit("_word", place) == 1 for place in places)
+    return rows.join(F.broadcast(words), (word_no == F.col("_word_no")) & has_bits, "left_semi")
+
+
 def at_listed_merchants(rows: DataFrame, known_merchants: DataFrame) -> DataFrame:
     """The rows whose merchant is exactly a listed name."""
     return join_lookup(rows, known_merchants.select("merchant"), ["merchant"], "left_semi")

@@ -6,11 +6,10 @@ import logging
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.functions import money
-from tillroll.functions.dates import DAY_MICROS, time_slot
-from tillroll.operators.cleaning import clean_with_day
+from tillroll.functions.dates import DAY_MICROS, purchase_day, time_slot
+from tillroll.operators.cleaning import clean_with_day, daily_totals
 from tillroll.operators.dedup import keep_last
-from tillroll.operators.joins import join_lookup
+from tillroll.operators.joins import join_lookup, screened
 from tillroll.plans.serving import totals_table, transactions_table
 from tillroll.plans.silver import SILVER_LAYOUT, as_run, latest_run
 from tillroll.plans.warehouse import Warehouse
@@ -24,11 +23,11 @@ logger = logging.getLogger(__name__)
 RETRACTED = "retracted"
 
 
-def _changed_totals(raw: DataFrame, of_same_ids: DataFrame, is_withdrawn: Column) -> DataFrame:
-    """Each key that loses or gains a counting row, with the ``daily_total`` that remains."""
+def _changed_keys(of_same_ids: DataFrame, is_withdrawn: Column) -> DataFrame:
+    """Each key that loses or gains a counting row, which only a row of a withdrawn id can be."""
     withdrawn = of_same_ids.where(is_withdrawn)
     first_withdrawn = withdrawn.groupBy(*TRANSACTION_KEY).agg(F.min("seq").alias("withdrawn_seq"))
-    remaining = clean_with_day(raw.where(~is_withdrawn), F.lit(False).alias("is_lost"))
+    remaining = clean_with_day(of_same_ids.where(~is_withdrawn), F.lit(False).alias("is_lost"))
     lost = clean_with_day(of_same_ids, is_withdrawn.alias("is_lost")).where("is_lost")
     return (
         join_lookup(remaining, first_withdrawn, TRANSACTION_KEY, "left")
@@ -37,12 +36,22 @@ def _changed_totals(raw: DataFrame, of_same_ids: DataFrame, is_withdrawn: Column
         .agg(
             F.count_if("is_lost").alias("removed_rows"),
             F.count_if(F.col("withdrawn_seq") < F.col("seq")).alias("promoted_rows"),
-            money.total(F.when(~F.col("is_lost"), F.col("amount"))).alias("daily_total"),
         )
         .where(F.col("removed_rows") + F.col("promoted_rows") > 0)
     )
 
 
+def _with_totals(keys: DataFrame, raw: DataFrame) -> DataFrame:
+    """Add each key's ``daily_total`` over the raw rows, or null if none of them counts for it.
+
+    Every id with a row under one of the keys is cleaned with all its rows, so these totals are
+    whole. Those of other keys are not, and are dropped.
+    """
+    of_keys = screened(raw.withColumn("transaction_date", purchase_day()), keys, TOTALS_KEY)
+    totals = daily_totals(screened(raw, of_keys, TRANSACTION_KEY))
+    return join_lookup(keys, totals, TOTALS_KEY, "left")
+
+
 def _restore_served_rows(served: Table, of_same_ids: DataFrame, is_withdrawn: Column) -> None:
     rows = of_same_ids.dropna(subset=TRANSACTION_KEY).withColumn("stays", ~is_withdrawn)
     last = keep_last(rows, TRANSACTION_KEY, ["stays", "seq"])
@@ -76,12 +85,16 @@ def retract_landing_day(spark: SparkSession, warehouse: Warehouse, day: datetime
     is_withdrawn = time_slot("landed_at", DAY_MICROS).eqNullSafe(epoch_day)
     withdrawn_ids = raw.where(is_withdrawn).select(*TRANSACTION_KEY).distinct()
 
-    def beside_served(rows: DataFrame, name: str) -> DataFrame:
-        return rows.join(totals.read().withColumnRenamed("daily_total", name), TOTALS_KEY, "left")
+    def beside_served(rows: DataFrame, keys: DataFrame, name: str) -> DataFrame:
+        served = screened(totals.read(), keys, TOTALS_KEY)
+        return rows.join(served.withColumnRenamed("daily_total", name), TOTALS_KEY, "left")
 
-    with staged(spark, join_lookup(raw, withdrawn_ids, TRANSACTION_KEY, "left_semi")) as involved:
-        changed = beside_served(_changed_totals(raw, involved, is_withdrawn), "old_total")
-        changes, count = materialize_counted(changed)
+    likely = screened(raw, withdrawn_ids, TRANSACTION_KEY)
+    of_same_ids = join_lookup(likely, withdrawn_ids, TRANSACTION_KEY, "left_semi")
+    with staged(spark, of_same_ids) as involved:
+        with staged(spark, _changed_keys(involved, is_withdrawn)) as keys:
+            changed = _with_totals(keys, raw.where(~is_withdrawn))
+            changes, count = materialize_counted(beside_served(changed, keys, "old_total"))
         withdrawn = involved.where(is_withdrawn)
         if not withdrawn.isEmpty():
             quarantine = Table(spark, warehouse.quarantine(RETRACTED)).create(withdrawn.schema)
@@ -92,4 +105,4 @@ def retract_landing_day(spark: SparkSession, warehouse: Warehouse, day: datetime
             bronze.replace(raw.where(~is_withdrawn))
     logger.info("retracted the rows of %s, which changes %d totals", day, count)
     dated = changes.dropna(subset=TOTALS_KEY).drop("daily_total")
-    return beside_served(dated, "new_total")
+    return beside_served(dated, dated, "new_total")
