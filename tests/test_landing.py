@@ -7,8 +7,9 @@ import os
 from unittest import mock
 
 import pytest
+from pyspark.sql import functions as F
 
-from tests.compare import assert_same_rows, run_sql, tuples
+from tests.compare import assert_same_rows, final_plan, run_sql, tuples
 from tillroll.session import settings, shuffle_tasks
 from tillroll.sources import deliveries, landing
 from tillroll.sources.datasets import SCHEMAS, load
@@ -117,6 +118,33 @@ def test_a_mounted_disk_gets_the_same_files_without_a_folder_for_each(spark, fra
     assert len({path.parent for path in mounted}) <= shuffle_tasks(spark)
 
 
+def test_tiny_batches_share_tasks_and_larger_ones_do_not_crowd_into_one(spark, tmp_path):
+    cores = spark.sparkContext.defaultParallelism
+    larger, tiny = range(4), range(4, 4 + 20 * cores)
+    for number in (*larger, *tiny):
+        merchant = "M" * (600_000 if number in larger else 1)
+        (tmp_path / f"batch_{number}.csv").write_text(f"header\nT{number},,,,{merchant}\n")
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "1m"}):
+        records = deliveries.read_batches(spark, str(tmp_path))
+        read_by = tuples(records.select("file_id", F.spark_partition_id()))
+    assert [number for number, _ in read_by] == [*larger, *tiny]
+    assert len({task for number, task in read_by if number in larger}) == len(larger)
+    assert len({task for number, task in read_by if number in tiny}) == cores
+
+
+@pytest.mark.parametrize("suffix", ["", ".gz"])
+def test_batches_are_read_back_without_the_list_of_files(spark, tmp_path, suffix):
+    text = b"header\nT1,C1,1\nT1,C1,1\n\n,,,,\n,C2\n"
+    (tmp_path / f"batch_1.csv{suffix}").write_bytes(gzip.compress(text) if suffix else text)
+    for name, content in {"unnumbered": text, "batch_2": b"header\n", "batch_3": b""}.items():
+        (tmp_path / f"{name}.csv").write_bytes(content)
+    read_back = deliveries.read_batches(spark, str(tmp_path))
+    loaded = landing.by_file_and_record(landing.read_records(spark, str(tmp_path)))
+    assert_same_rows(read_back, loaded)
+    assert read_back.count() == 8
+    assert final_plan(read_back).count("FileScan binaryFile") == 1
+
+
 def test_a_failed_delivery_leaves_nothing_to_load(spark, small_dir, tmp_path):
     rows = load(spark, small_dir, "bronze_transactions").withColumnRenamed("batch_id", "file_id")
     with mock.patch("tillroll.sources.files.move", side_effect=OSError), pytest.raises(OSError):

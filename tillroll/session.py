export_csv_batches: read batches back at the cost of their bytes

Symptom: Reading an export back took a task for every four CSV files, twice over, and broadcast a list of all files that grows with the export.
Evidence: 3,000,003 rows in 7,311 files ran two stages of 1,828 tasks, 81 of about 110 task seconds. The small-file setting had expired before the lazy rows were computed, and the list only serves the load order, which a read-back drops.
Fix: Tiny files share tasks up to the session's partition size, and a read-back takes each batch's number from its path instead of joining the list.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 810 -> 607 s, shuffle 1.49 -> 1.49 GB, spill 0.00 -> 0.00 GB, read 2.83 -> 2.83 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 42 -> 42 MB; at 6 GB of input CPU 3847 -> 2472 s, shuffle 8.91 -> 8.91 GB, spill 0.00 -> 0.00 GB, read 17.07 -> 17.07 GB, longest task 9 -> 10 s, peak JVM execution memory of a task 201 -> 201 MB; with hot keys, at 1 GB of input CPU 916 -> 659 s, shuffle 1.81 -> 1.81 GB, spill 0.00 -> 0.00 GB, read 3.39 -> 3.31 GB, longest task 19 -> 17 s, peak JVM execution memory of a task 906 -> 906 MB.

@@ -1,5 +1,6 @@
 """Starting a Spark session and working with one that the caller owns."""
 
+import math
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import AbstractContextManager, contextmanager
@@ -19,6 +20,9 @@ _DEFAULTS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# What opening a small file is worth in bytes read. Spark's default is 4 MB.
+_OPEN_COST_BYTES = 32 * 2**10
+
 
 def start_session(overrides: Mapping[str, str] | None = None) -> SparkSession:
     """Get or start a session; its master and sizes come from ``spark-submit`` or ``overrides``."""
@@ -57,12 +61,24 @@ def small_files(spark: SparkSession) -> AbstractContextManager[None]:
     cores = spark.sparkContext.defaultParallelism
     defaults = {
         "spark.sql.sources.parallelPartitionDiscovery.parallelism": cores,
-        "spark.sql.files.openCostInBytes": 32 * 2**10,
+        "spark.sql.files.openCostInBytes": _OPEN_COST_BYTES,
     }
     unset = {name: value for name, value in defaults.items() if spark.conf.get(name, None) is None}
     return settings(spark, unset)
 
 
+def small_file_tasks(spark: SparkSession, file_count: int, file_bytes: int) -> int:
+    """How many tasks a :func:`small_files` block gives to so many files of one size.
+
+    Spark packs files when rows are computed, so the block does nothing for rows that outlive it.
+    """
+    with small_files(spark):
+        conf = spark._jsparkSession.sessionState().conf()
+        cost = file_count * (file_bytes + conf.filesOpenCostInBytes())
+    tasks = math.ceil(cost / conf.filesMaxPartitionBytes())
+    return max(tasks, spark.sparkContext.defaultParallelism)
+
+
 def side_by_side(spark: SparkSession, *jobs: Callable[[], object]) -> list:
     """Run independent jobs at once, so that one uses the cores that another leaves idle.
 

@@ -127,7 +127,7 @@ def write_batches(
 def read_batches(spark: SparkSession, delivery: str) -> DataFrame:
     """Load back what :func:`write_batches` wrote, by ``file_id`` and ``record_no``."""
     with small_files(spark):
-        return landing.by_file_and_record(landing.read_records(spark, delivery))
+        return landing.by_file_and_record(landing.read_records(spark, delivery, with_arrival=False))
 
 
 def restore_files(lines: DataFrame, folder: str) -> str:

@@ -21,10 +21,14 @@ from tillroll.functions.dates import MINUTE_MICROS, time_slot
 from tillroll.operators.joins import join_lookup
 from tillroll.operators.ordered import least_of, row_count, seq_block, sum_of, with_preceding
 from tillroll.schemas import TRANSACTION_COLUMNS
+from tillroll.session import small_file_tasks
 from tillroll.sources.scratch import materialize
 
 WHOLE_FILE_BYTES = 8 * 2**20
 
+# A task that reads only a few files of up to this size costs more to start than to run.
+TINY_FILE_BYTES = 256 * 2**10
+
 # A list of up to this many files is sorted by one task and broadcast. A longer one is shuffled.
 SHORT_LIST_FILES = 500_000
 
@@ -108,10 +112,20 @@ def _open(
 ) -> tuple[DataFrame, DataFrame | None, int]:
     """The small files, the lines of the others if there are any, and the number of all files."""
     is_plain = ~F.col("_metadata.file_name").rlike(_COMPRESSED)
-    is_small = (F.col("_metadata.file_size") <= whole_bytes) & is_plain
+    size = F.col("_metadata.file_size")
+    is_small = (size <= whole_bytes) & is_plain
+    is_tiny = is_small & (size <= TINY_FILE_BYTES)
     files = spark.read.load(folder, format="binaryFile", recursiveFileLookup=True)
-    file_count, large_count = files.agg(F.count("*"), F.count_if(~is_small)).first()
-    small = files.where(is_small).select(*_file_columns(), "length", "content")
+    file_count, large_count, tiny_count, tiny_bytes = files.agg(
+        F.count("*"), F.count_if(~is_small), F.count_if(is_tiny), F.max(F.when(is_tiny, size))
+    ).first()
+
+    # Spark lines files up by size, so merging the tasks of all would put the largest into one.
+    columns = [*_file_columns(), "length", "content"]
+    tasks = small_file_tasks(spark, tiny_count, tiny_bytes or 0)
+    small = files.where(is_tiny).select(*columns).coalesce(tasks)
+    if tiny_count + large_count < file_count:
+        small = files.where(is_small & ~is_tiny).select(*columns).union(small)
     if not large_count:
         return small, None, file_count
     large = spark.read.text(folder, recursiveFileLookup=True).where(~is_small)
@@ -163,12 +177,17 @@ def read_lines(spark: SparkSession, folder: str, whole_bytes: int = WHOLE_FILE_B
 
 
 def read_records(
-    spark: SparkSession, folder: str, load: Load = Load(), whole_bytes: int = WHOLE_FILE_BYTES
+    spark: SparkSession,
+    folder: str,
+    load: Load = Load(),
+    whole_bytes: int = WHOLE_FILE_BYTES,
+    with_arrival: bool = True,
 ) -> DataFrame:
     """Every record of a landing folder as a raw row, unfiltered, with fields bound by position.
 
     Beside the five fields a row has its file (``batch_id``), its ``record_no`` there from 1,
-    ``run_id``, ``landed_at`` and ``seq``, which is unique and rises in order of arrival.
+    ``run_id``, ``landed_at`` and ``seq``, which is unique and rises in order of arrival. Without
+    ``with_arrival`` the last two are left out, which spares joining the list of all files.
     """
     small, pieces, file_count = _open(spark, folder, whole_bytes)
     files = small.drop("content")
@@ -176,12 +195,19 @@ def read_records(
         files = files.unionByName(_files_of(pieces))
     files = _with_stretches(files, file_count)
 
-    contents = small.select("file_path", "content").join(files, "file_path")
+    def with_file(rows: DataFrame) -> DataFrame:
+        if with_arrival:
+            return join_lookup(rows, files, ["file_path"])
+        unknown = dict.fromkeys(["stretch_start", "landed_at"], F.lit(None))
+        return rows.withColumns({"batch_id": _file_id(), **unknown})
+
+    contents = with_file(small.select("file_path", "content"))
     lines = _split_whole_files(contents, _LINE_END_AND_BLANK_LINES)
     records = lines.where(F.col("place") > 0).withColumnRenamed("place", "record_no")
     if pieces is not None:
-        records = records.unionByName(join_lookup(_records_of(pieces), files, ["file_path"]))
-    return _as_raw_rows(records, load)
+        records = records.unionByName(with_file(_records_of(pieces)))
+    raw = _as_raw_rows(records, load)
+    return raw if with_arrival else raw.drop("seq", "landed_at")
 
 
 def records_of_archive(lines: DataFrame, load: Load) -> DataFrame:
