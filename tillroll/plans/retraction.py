@@ -13,10 +13,10 @@ from tillroll.operators.joins import join_lookup, screened
 from tillroll.plans.serving import totals_table, transactions_table
 from tillroll.plans.silver import SILVER_LAYOUT, as_run, latest_run
 from tillroll.plans.warehouse import Warehouse
-from tillroll.schemas import TOTALS_COLUMNS, TOTALS_KEY, TRANSACTION_COLUMNS, TRANSACTION_KEY
+from tillroll.schemas import PURCHASE_COLUMNS, TOTALS_COLUMNS, TOTALS_KEY, TRANSACTION_KEY
 from tillroll.sources.connectors import open_lake
-from tillroll.sources.scratch import materialize_counted, staged
-from tillroll.sources.tables import Table
+from tillroll.sources.scratch import materialize_counted, release, staged
+from tillroll.sources.tables import Table, removed_if
 
 logger = logging.getLogger(__name__)
 
@@ -25,18 +25,14 @@ RETRACTED = "retracted"
 
 def _changed_keys(of_same_ids: DataFrame, is_withdrawn: Column) -> DataFrame:
     """Each key that loses or gains a counting row, which only a row of a withdrawn id can be."""
-    withdrawn = of_same_ids.where(is_withdrawn)
-    first_withdrawn = withdrawn.groupBy(*TRANSACTION_KEY).agg(F.min("seq").alias("withdrawn_seq"))
-    remaining = clean_with_day(of_same_ids.where(~is_withdrawn), F.lit(False).alias("is_lost"))
-    lost = clean_with_day(of_same_ids, is_withdrawn.alias("is_lost")).where("is_lost")
+    before = clean_with_day(of_same_ids, is_withdrawn.alias("is_lost"))
+    after = clean_with_day(of_same_ids.where(~is_withdrawn)).withColumn("is_after", F.lit(True))
+    # A counting row that stays goes on counting, so any others that count afterwards are promoted.
+    promoted = F.count_if("is_after") - F.count_if(~F.col("is_lost"))
     return (
-        join_lookup(remaining, first_withdrawn, TRANSACTION_KEY, "left")
-        .unionByName(lost, allowMissingColumns=True)
+        before.unionByName(after, allowMissingColumns=True)
         .groupBy(*TOTALS_KEY)
-        .agg(
-            F.count_if("is_lost").alias("removed_rows"),
-            F.count_if(F.col("withdrawn_seq") < F.col("seq")).alias("promoted_rows"),
-        )
+        .agg(F.count_if("is_lost").alias("removed_rows"), promoted.alias("promoted_rows"))
         .where(F.col("removed_rows") + F.col("promoted_rows") > 0)
     )
 
@@ -54,15 +50,16 @@ def _with_totals(keys: DataFrame, raw: DataFrame) -> DataFrame:
 
 def _restore_served_rows(served: Table, of_same_ids: DataFrame, is_withdrawn: Column) -> None:
     rows = of_same_ids.dropna(subset=TRANSACTION_KEY).withColumn("stays", ~is_withdrawn)
-    last = keep_last(rows, TRANSACTION_KEY, ["stays", "seq"])
-    served.append(last.where("stays").select(*TRANSACTION_COLUMNS), removed=last.where("NOT stays"))
+    stays = F.col("stays")
+    blanked = rows.withColumns({name: F.when(stays, F.col(name)) for name in PURCHASE_COLUMNS})
+    last = keep_last(blanked, TRANSACTION_KEY, ["stays", "seq"])
+    served.append(last.select(*TRANSACTION_KEY, *PURCHASE_COLUMNS, removed_if(~stays)))
 
 
 def _correct_totals(warehouse: Warehouse, served: Table, changes: DataFrame) -> None:
     spark, has_total = changes.sparkSession, F.col("daily_total").isNotNull()
     corrected = changes.where(has_total).select(*TOTALS_COLUMNS)
-    gone = changes.where(~has_total)
-    served.append(corrected.dropna(subset=TOTALS_KEY), removed=gone.dropna(subset=TOTALS_KEY))
+    served.append(changes.dropna(subset=TOTALS_KEY).select(*TOTALS_COLUMNS, removed_if(~has_total)))
     silver = open_lake(spark, warehouse.silver, SILVER_LAYOUT)
     untouched = join_lookup(silver.read(with_notes=True), changes, TOTALS_KEY, "left_anti")
     restated = as_run(corrected, latest_run(silver) + 1)
@@ -83,20 +80,23 @@ def retract_landing_day(spark: SparkSession, warehouse: Warehouse, day: datetime
     totals = totals_table(spark, warehouse.served_totals)
     raw, epoch_day = bronze.read(), (day - datetime.date(1970, 1, 1)).days
     is_withdrawn = time_slot("landed_at", DAY_MICROS).eqNullSafe(epoch_day)
-    withdrawn_ids = raw.where(is_withdrawn).select(*TRANSACTION_KEY).distinct()
+    withdrawn_ids, id_count = materialize_counted(
+        raw.where(is_withdrawn).select(*TRANSACTION_KEY).distinct()
+    )
 
     def beside_served(rows: DataFrame, keys: DataFrame, name: str) -> DataFrame:
-        served = screened(totals.read(), keys, TOTALS_KEY)
+        served = totals.read(screen=keys)
         return rows.join(served.withColumnRenamed("daily_total", name), TOTALS_KEY, "left")
 
     likely = screened(raw, withdrawn_ids, TRANSACTION_KEY)
     of_same_ids = join_lookup(likely, withdrawn_ids, TRANSACTION_KEY, "left_semi")
     with staged(spark, of_same_ids) as involved:
+        release(withdrawn_ids)
         with staged(spark, _changed_keys(involved, is_withdrawn)) as keys:
             changed = _with_totals(keys, raw.where(~is_withdrawn))
             changes, count = materialize_counted(beside_served(changed, keys, "old_total"))
-        withdrawn = involved.where(is_withdrawn)
-        if not withdrawn.isEmpty():
+        if id_count:
+            withdrawn = involved.where(is_withdrawn)
             quarantine = Table(spark, warehouse.quarantine(RETRACTED)).create(withdrawn.schema)
             quarantine.append(withdrawn.subtract(quarantine.read()))
             served_rows = transactions_table(spark, warehouse.served_transactions)

@@ -149,6 +149,13 @@ def check_keys(
     return Changes(rows.where(has_key), list(keyed), sum(keyed.values()), set_aside)
 
 
+def _rows_stored(target: Table | CassandraTable, changes: Changes, written: int | None) -> int:
+    """A table's size after a rewrite. Rows that were counted as they were written are not read."""
+    if written is None:
+        return target.count()
+    return written + target.count(target.partitions().difference(changes.partitions))
+
+
 def serve_transactions(
     spark: SparkSession,
     bronze: str,
@@ -169,8 +176,10 @@ def serve_transactions(
     merge = replace_known_fields if keep_known_fields else replace_rows
     # A rebuilt raw table numbers its rows anew, so a stream could not compare with their seq.
     sent = target.layout.with_notes(changes.rows)
-    target.rewrite(changes.partitions, lambda stored: merge(stored, sent, TRANSACTION_KEY, ["seq"]))
-    return changes.report("serve_transactions", target.count())
+    written = target.rewrite(
+        changes.partitions, lambda stored: merge(stored, sent, TRANSACTION_KEY, ["seq"])
+    )
+    return changes.report("serve_transactions", _rows_stored(target, changes, written))
 
 
 def serve_totals(
@@ -193,9 +202,9 @@ def serve_totals(
     if from_run is not None:
         rows = rows.where(F.col("run_id") >= from_run)
     changes = check_keys(rows, target.layout, quarantine)
-    target.rewrite(
+    written = target.rewrite(
         changes.partitions,
         lambda stored: replace_rows_gathered(stored, changes.rows, TOTALS_KEY, NEWEST_TOTAL),
         is_gathered=True,
     )
-    return changes.report("serve_totals", target.count())
+    return changes.report("serve_totals", _rows_stored(target, changes, written))

@@ -35,7 +35,13 @@ RUNNING_TOTALS_LAYOUT = Layout(TOTALS_KEY, split_by=TOTALS_LAYOUT.split_by)
 
 
 def latest_run(silver: Table | DeltaTable) -> int:
-    """The highest run number in silver; 0 if there is none."""
+    """The highest run number in silver; 0 if there is none.
+
+    Until silver is compacted the names of its partitions tell, and no row is read.
+    """
+    names = silver.partitions() if isinstance(silver, Table) else ()
+    if names and all(name.startswith("run_") for name in names):
+        return max(int(name.removeprefix("run_")) for name in names)
     return silver.read().agg(F.zeroifnull(F.max("run_id"))).first()[0] if silver.exists() else 0
 
 

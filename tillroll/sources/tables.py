@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from tillroll.operators.dedup import keep_last
-from tillroll.operators.joins import broadcast_if_few, join_lookup
+from tillroll.operators.joins import broadcast_if_few, join_lookup, screened
 from tillroll.sources import files
 
 # The columns that order a key's rows and mark the key as deleted.
@@ -89,6 +89,11 @@ class Layout:
         return counts.withColumn("part", name)
 
 
+def removed_if(condition: Column) -> Column:
+    """A column that makes a row delete its key when it is appended to a keyed table."""
+    return F.when(condition, True).alias(REMOVED)
+
+
 def check_columns(given: StructType, expected: StructType, location: str) -> None:
     """Raise :class:`SchemaMismatchError` unless both have the same names and types."""
     given_types, expected_types = (
@@ -140,16 +145,20 @@ class Table:
         partitions: Collection[str] | None = None,
         keys: DataFrame | None = None,
         with_notes: bool = False,
+        screen: DataFrame | None = None,
     ) -> DataFrame:
         """The current rows, or at least those of some ``partitions``.
 
         ``keys`` has some of the key's columns. Only rows that match it are returned, and no other
-        row is sorted to find the newest. The result can be used until rows are replaced.
+        row is sorted to find the newest. ``screen`` has whole keys and lets a few other rows pass
+        too, but shuffles none of the rest. The result can be used until rows are replaced.
         """
         is_keyed = bool((self._as_stored()[1] or Layout()).key)
         folders = self._folders(partitions)
         repeats_keys = is_keyed and len(folders) > len(set(folders.values()))
         rows = self._scan(list(folders), repeats_keys)
+        if screen is not None:
+            rows = screened(rows, screen, self.layout.key)
         if keys is not None:
             rows = join_lookup(rows, keys, keys.columns, "left_semi")
         if repeats_keys:
@@ -167,9 +176,9 @@ class Table:
         keys = broadcast_if_few(rows.select(*self.layout.key).distinct(), sum(counts.values()))
         return self.read(counts, keys, with_notes=True)
 
-    def count(self) -> int:
-        """The number of rows."""
-        return self.read().count()
+    def count(self, partitions: Collection[str] | None = None) -> int:
+        """The number of rows that :meth:`read` gives."""
+        return self.read(partitions).count() if self._folders(partitions) else 0
 
     def partitions(self) -> set[str]:
         """The names of the stored partitions."""
@@ -212,16 +221,19 @@ class Table:
         partitions: Collection[str],
         change: Callable[[DataFrame], DataFrame],
         is_gathered: bool = False,
-    ) -> None:
+    ) -> int:
         """Put ``change(stored)`` in place of some partitions of a keyed table, notes included.
 
         ``is_gathered`` says that the result is already shuffled by the layout's partition key.
+        Returns the number of rows written.
         """
         self._adopt_layout()
         superseded = self._folders(partitions)
-        self._write(change(self.read(partitions, with_notes=True)), is_gathered=is_gathered)
+        changed = change(self.read(partitions, with_notes=True))
+        written = self._write(changed, is_gathered=is_gathered)
         # Oldest first, so that a stop midway brings no deleted key back.
         self._set_aside(superseded)
+        return written
 
     def compact(self) -> int:
         """Store the current rows as one increment. Returns their number."""
