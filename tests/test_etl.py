@@ -11,7 +11,9 @@ from pyspark.errors import AnalysisException
 from tests.compare import records, rows_on_disk, tuples
 from tillroll.plans import bronze, etl, maintenance, queries, retraction, serving, silver
 from tillroll.plans.warehouse import SERVED_TOTALS, SERVED_TRANSACTIONS, Warehouse
-from tillroll.sources.tables import SchemaMismatchError, Table
+from tillroll.sources import deliveries
+from tillroll.sources.tables import Layout, SchemaMismatchError, Table
+from tillroll.synthetic.generator import new_batches
 
 EDGE_CASES = """\
 transaction_id,customer_id,amount,timestamp,merchant
@@ -162,6 +164,39 @@ def test_a_restarted_run_generates_each_batch_once(spark, small_dir):
         assert row["served_total"] == (cents[row["key"]] / 100 if row["counted"] else None)
 
 
+def test_a_delivery_is_counted_once_however_often_its_stage_is_repeated(spark, folder, warehouse):
+    landed_at = datetime.datetime(2024, 3, 5, tzinfo=datetime.timezone.utc)
+    generation = etl.Generation(new_batches(spark, 2, landed_at), seed=1, batch_size=5)
+    stages = etl.etl_stages(spark, str(folder), warehouse, 1, generation)
+    with mock.patch.object(deliveries, "read_batches", wraps=deliveries.read_batches) as read:
+        first = stages["generate"]()
+        reports = etl.run_etl(spark, str(folder), warehouse, generation=generation)
+    assert first == reports[0] == ("generate", 0, 10, 0, 10)
+    assert reports[1] == ("bronze", 26, 26, 0, 26)
+    assert read.call_count == 1
+
+
+def test_a_first_run_counts_the_raw_rows_only_as_it_loads_them(spark, folder, warehouse):
+    def watched(owner: type, name: str):
+        return mock.patch.object(owner, name, autospec=True, side_effect=getattr(owner, name))
+
+    with watched(Table, "count") as count, watched(Layout, "count_by_partition") as count_keys:
+        assert etl.run_etl(spark, str(folder), warehouse) == REPORTS
+    assert warehouse.bronze not in [call.args[0].location for call in count.mock_calls]
+    assert serving.TRANSACTIONS_LAYOUT not in [call.args[0] for call in count_keys.mock_calls]
+
+
+def test_a_restart_reports_the_raw_table_as_it_is_by_then(spark, folder, warehouse):
+    journal, raw = etl.Journal.current(spark, warehouse), Table(spark, warehouse.bronze)
+    stages = etl.etl_stages(spark, str(folder), warehouse, journal.run_id)
+    etl.run_stages({"bronze": stages["bronze"]}, journal)
+    raw.append(raw.read())
+    assert etl.run_etl(spark, str(folder), warehouse)[1:3] == [
+        ("serve_transactions", 32, 28, 4, 11),
+        ("silver", 32, 7, 0, 7),
+    ]
+
+
 def test_a_run_may_stop_after_the_writes_of_any_stage(spark, folder, warehouse):
     journal = etl.Journal.current(spark, warehouse)
     jobs = etl.etl_stages(spark, str(folder), warehouse, journal.run_id)

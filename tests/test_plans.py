@@ -85,6 +85,7 @@ def test_generated_rows_meet_both_serving_tables_by_their_id(spark, frame, tmp_p
         plan = final_plan(rows)
     assert "Exchange hashpartitioning(coalesce(transaction_id" in plan
     assert "Exchange hashpartitioning(seq" not in plan
+    assert plan.count("Exchange hashpartitioning(transaction_id") == 2
 
 
 @pytest.mark.parametrize(

etl_generate_to_serving: reuse what earlier steps have worked out

Symptom: A run that generates 1,988,000 rows and is restarted once read 14.9 million rows in 21 scans.
Evidence: The generating stage, its retry and the restart each read all 4,970 CSV files only to count them. Two later stages counted the raw table that the load had just counted, and the result shuffled the counting rows by id twice.
Fix: A delivery keeps its count in a hidden receipt, and the load hands its count to the stages after it; a restart past the load counts anew. Served amounts join the counting rows while those are still gathered by id.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1102 -> 1088 s, shuffle 4.36 -> 4.36 GB, spill 0.00 -> 0.00 GB, read 8.18 -> 5.20 GB, longest task 7 -> 9 s, peak JVM execution memory of a task 470 -> 470 MB; at 6 GB of input CPU 5745 -> 5875 s, shuffle 26.08 -> 26.08 GB, spill 0.00 -> 0.00 GB, read 49.12 -> 31.25 GB, longest task 17 -> 22 s, peak JVM execution memory of a task 805 -> 805 MB; with hot keys, at 1 GB of input CPU 1233 -> 1312 s, shuffle 4.36 -> 4.36 GB, spill 0.00 -> 0.00 GB, read 8.18 -> 5.20 GB, longest task 8 -> 11 s, peak JVM execution memory of a task 470 -> 470 MB.

@@ -71,10 +71,15 @@ class Journal:
 
 def _generate(generation: Generation, landing_folder: str, name: str) -> StageReport:
     batches, seed, batch_size = generation
-    delivery = deliveries.delivery_folder(landing_folder, name)
-    if not files.exists(batches.sparkSession, delivery):
+    spark, delivery = batches.sparkSession, deliveries.delivery_folder(landing_folder, name)
+    if not files.exists(spark, delivery):
         land_batches(batches, landing_folder, seed, batch_size, name=name)
-    records = deliveries.read_batches(batches.sparkSession, delivery).count()
+    # The count stays with the delivery, hidden from loaders, so a retry reads no file again.
+    receipt = f"{delivery}/_receipt.json"
+    if not files.exists(spark, receipt):
+        records = deliveries.read_batches(spark, delivery).count()
+        files.publish_json(spark, receipt, {"records": records})
+    records = files.read_json(spark, receipt)["records"]
     return StageReport("generate", 0, records, 0, records).logged()
 
 
@@ -91,16 +96,25 @@ def etl_stages(
     if generation:
         name = f"{started_at:%Y%m%d%H%M%S%f}"
         stages["generate"] = partial(_generate, generation, landing_folder, name)
+    # Only a load by these stages tells the raw table's size: before a restart it may have changed.
+    raw_rows = None
+
+    def load() -> StageReport:
+        nonlocal raw_rows
+        report = rebuild_bronze(spark, landing_folder, bronze, run_id)
+        raw_rows = report.rows_stored
+        return report
+
     return stages | {
-        "bronze": partial(rebuild_bronze, spark, landing_folder, bronze, run_id),
-        "serve_transactions": partial(
-            serve_transactions,
+        "bronze": load,
+        "serve_transactions": lambda: serve_transactions(
             spark,
             bronze,
             warehouse.served_transactions,
             quarantine(SERVED_TRANSACTIONS),
+            raw_rows=raw_rows,
         ),
-        "silver": partial(append_daily_totals, spark, bronze, silver, run_id, started_at),
+        "silver": lambda: append_daily_totals(spark, bronze, silver, run_id, started_at, raw_rows),
         _LAST_STAGE: partial(
             serve_totals, spark, silver, warehouse.served_totals, quarantine(SERVED_TOTALS), run_id
         ),

@@ -242,12 +242,15 @@ def etl_generate_to_serving(spark: SparkSession, data_dir: str) -> DataFrame:
     etl.run_etl(spark, folder, warehouse, generation=generation)
 
     raw = Table(spark, warehouse.bronze).read()
-    totals = _beside_served_totals(clean_with_day(raw), warehouse)
-    counting = totals.select(*TRANSACTION_KEY, F.col("seq").alias("counted_seq"), "served_total")
+    counting = clean_with_day(raw).withColumnRenamed("seq", "counted_seq")
     served = Table(spark, warehouse.served_transactions).read()
     amounts = served.select(*TRANSACTION_KEY, F.col("amount").alias("served_amount"))
-    # Both have one row per id. Joined to each other first, they cost the raw rows one shuffle.
+    # Both have one row per id. Joined to each other first, they cost the raw rows one shuffle,
+    # and the counting rows none, because cleaning has left those gathered by id.
     per_id = amounts.join(counting, TRANSACTION_KEY, "full")
+    # Ids that do not count have no day, and so no total. This keeps them from meeting in one task.
+    per_id = per_id.withColumn("customer_id", F.coalesce("customer_id", "transaction_id"))
+    per_id = _beside_served_totals(per_id, warehouse).drop(*TOTALS_KEY, "amount")
     counted = F.col("seq").eqNullSafe(F.col("counted_seq"))
     return join_lookup(raw, per_id, TRANSACTION_KEY, "left").select(
         F.col("batch_id").alias("file_id"),

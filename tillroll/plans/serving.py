@@ -110,10 +110,10 @@ def describe_serving(spark: SparkSession, warehouse: Warehouse) -> DataFrame:
 
 
 class Changes(NamedTuple):
-    """The rows that may be sent to a keyed table, and the partitions that they belong to."""
+    """The rows that may be sent to a keyed table, and their partitions if those are known."""
 
     rows: DataFrame
-    partitions: list[str]
+    partitions: list[str] | None
     sent: int
     set_aside: int
 
@@ -124,15 +124,26 @@ class Changes(NamedTuple):
 
 
 def check_keys(
-    rows: DataFrame, layout: Layout, quarantine: str | None, token: str | None = None
+    rows: DataFrame,
+    layout: Layout,
+    quarantine: str | None,
+    token: str | None = None,
+    row_count: int | None = None,
 ) -> Changes:
     """Set aside the rows that have a null key, before anything is written to a keyed table.
 
     They go to the ``quarantine`` table, or raise :class:`NullKeyError` if there is none. Without
     a ``token`` the rows are a whole source, whose keyless rows replace the quarantine's. With one
     they are an increment, and only those that the quarantine lacks are added.
+
+    A whole source with a quarantine and a known ``row_count`` is not counted again, which leaves
+    its partitions unknown.
     """
     has_key = all_of(F.col(name).isNotNull() for name in layout.key)
+    if quarantine and not token and row_count is not None:
+        set_aside = Table(rows.sparkSession, quarantine).replace(rows.where(~has_key))
+        return Changes(rows.where(has_key), None, row_count - set_aside, set_aside)
+
     counts = layout.count_by_partition(rows, has_key.alias("has_key")).collect()
     keyed = {row["part"]: row["count"] for row in counts if row["has_key"]}
     set_aside = sum(row["count"] for row in counts if not row["has_key"])
@@ -153,6 +164,8 @@ def _rows_stored(target: Table | CassandraTable, changes: Changes, written: int
     """A table's size after a rewrite. Rows that were counted as they were written are not read."""
     if written is None:
         return target.count()
+    if changes.partitions is None:
+        return written
     return written + target.count(target.partitions().difference(changes.partitions))
 
 
@@ -162,17 +175,20 @@ def serve_transactions(
     served: str,
     quarantine: str | None = None,
     keep_known_fields: bool = False,
+    raw_rows: int | None = None,
 ) -> StageReport:
     """Upsert the uncleaned raw table into the table keyed by transaction id.
 
     An id's last row replaces the stored one whole, or with ``keep_known_fields`` field by field,
-    so that a null in a resend erases nothing.
+    so that a null in a resend erases nothing. ``raw_rows``, the size of the raw table, spares a
+    pass over its ids unless that is needed to find the stored months that stay as they are.
     """
     if served.startswith(CASSANDRA):
         target = CassandraTable(spark, served, TRANSACTIONS_LAYOUT, keep_known_fields)
     else:
         target = transactions_table(spark, served)
-    changes = check_keys(read_table(spark, bronze), target.layout, quarantine)
+    row_count = None if isinstance(target, Table) and target.partitions() else raw_rows
+    changes = check_keys(read_table(spark, bronze), target.layout, quarantine, row_count=row_count)
     merge = replace_known_fields if keep_known_fields else replace_rows
     # A rebuilt raw table numbers its rows anew, so a stream could not compare with their seq.
     sent = target.layout.with_notes(changes.rows)

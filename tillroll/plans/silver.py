@@ -57,12 +57,14 @@ def append_daily_totals(
     silver: str,
     run_id: int = 1,
     run_at: datetime.datetime | None = None,
+    raw_rows: int | None = None,
 ) -> StageReport:
     """Clean the raw table, total it per customer and day, and append the totals to silver.
 
     Silver is created if absent and keeps its earlier rows; one with other columns or types is
     refused. The totals become the run after silver's latest, or ``run_id`` if that is higher. The
     moment ``run_at`` at which a run started identifies it, so a retry with it doubles nothing.
+    The raw table is counted for the report, unless ``raw_rows`` gives its size.
     """
     source, target = open_lake(spark, bronze), open_lake(spark, silver, SILVER_LAYOUT)
     stored = written = 0
@@ -75,7 +77,8 @@ def append_daily_totals(
     if not written:
         written = target.append(as_run(daily_totals(source.read()), run_id, run_at))
         stored += written
-    return StageReport("silver", source.count(), written, 0, stored).logged()
+    rows_read = source.count() if raw_rows is None else raw_rows
+    return StageReport("silver", rows_read, written, 0, stored).logged()
 
 
 def _additions(purchases: DataFrame) -> DataFrame:

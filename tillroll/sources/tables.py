@@ -218,14 +218,14 @@ class Table:
 
     def rewrite(
         self,
-        partitions: Collection[str],
+        partitions: Collection[str] | None,
         change: Callable[[DataFrame], DataFrame],
         is_gathered: bool = False,
     ) -> int:
         """Put ``change(stored)`` in place of some partitions of a keyed table, notes included.
 
         ``is_gathered`` says that the result is already shuffled by the layout's partition key.
-        Returns the number of rows written.
+        None stands for all partitions. Returns the number of rows written.
         """
         self._adopt_layout()
         superseded = self._folders(partitions)
